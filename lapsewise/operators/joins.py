@@ -37,6 +37,7 @@ def salted_join(
     hot_keys = largest.select(*keys, slices.alias("_slices"))
     found = hot_keys.collect()
 
+    columns = [*rows.columns, *(column for column in lookup.columns if column not in keys)]
     join_keys = list(keys)
     if found:
         hot = F.broadcast(small_frame(rows.sparkSession, found, hot_keys.schema))
@@ -51,5 +52,4 @@ def salted_join(
     matches = [F.col(key) == F.col(other) for key, other in renamed.items()]
     if condition is not None:
         matches.append(condition)
-    joined = rows.join(lookup.withColumnsRenamed(renamed), matches, how)
-    return joined.drop("_slice", "_slices", *renamed.values())
+    return rows.join(lookup.withColumnsRenamed(renamed), matches, how).select(*columns)

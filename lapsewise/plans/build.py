@@ -17,8 +17,7 @@ from lapsewise.plans import core, labels, staging, tables
 from lapsewise.plans.model import CHURN_RULE_NOTE, RECIPES, Model
 from lapsewise.session import run_together
 from lapsewise.sources import exports, schemas
-from lapsewise.sources.scratch import scratch_folder
-from lapsewise.sources.warehouse import Load, Table, Warehouse, link
+from lapsewise.sources.warehouse import Load, Table, Warehouse, link, open_target
 
 BUILT = "built"
 KEPT = "kept"
@@ -34,8 +33,8 @@ LOADED_FROM = {
 NATURALLY_KEYED = (tables.DIM_CUSTOMER, tables.FACT_SUBSCRIPTIONS)
 
 _FEED_STATE = {
-    tables.FACT_USAGE_DAILY: (tables.MERGED_USAGE_RECORDS, tables.quarantine("usage_feed")),
-    tables.FACT_PAYMENTS: (tables.APPENDED_PAYMENT_RECORDS, tables.quarantine("payment_feed")),
+    tables.FACT_USAGE_DAILY: (tables.MERGED_USAGE_RECORDS,),
+    tables.FACT_PAYMENTS: (tables.APPENDED_PAYMENT_RECORDS,),
     tables.CHURN_LABELS: (tables.LABELLED_UPDATES,),
 }
 
@@ -58,7 +57,7 @@ class Build:
 
     def run(self, wanted: Iterable[Table] = (*tables.RAW, *tables.STORED)) -> dict[Table, str]:
         """Bring these tables and their inputs up to date. Tells which were built and which kept."""
-        create_layers(self.target)
+        self.target.create_layers()
         order = _with_inputs(wanted)
         steps: dict[Table, Future[str]] = {}
         with ThreadPoolExecutor(len(order)) as pool:
@@ -132,17 +131,6 @@ class Build:
         return not self.force and self.target.has(table) and recorded == signature
 
 
-def create_layers(warehouse: Warehouse) -> None:
-    """Create the folders of the four layers where they are missing."""
-    for layer in tables.LAYERS:
-        warehouse.root.make_folder(layer)
-
-
-def open_target(spark: SparkSession, target: str | None) -> Warehouse:
-    """The warehouse at ``target``, or a new one in scratch space for a trial run."""
-    return Warehouse(spark, target or scratch_folder(spark, "warehouse"))
-
-
 def build_tables(
     spark: SparkSession,
     source: str,

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from lapsewise.sources.warehouse import Table
 
-LAYERS = ("raw", "staging", "core", "analytics")
-
 
 def by_month(day: str) -> str:
     """Partitioning by a date's month, written like 202607."""

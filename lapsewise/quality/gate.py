@@ -7,7 +7,6 @@ supposed to be clean, where such rows mean that the export as a whole is suspect
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -66,6 +65,6 @@ def publish_through_gate(
         if strict and not audit.accepted:
             raise KeyViolation(str(table), table.key, audit.null_key_rows, audit.duplicate_keys)
 
-    writes = [partial(warehouse.stage, t, candidates[t]) for t in candidates if audits[t].accepted]
-    warehouse.publish(*run_together(spark, *writes))
+    accepted = {table: rows for table, rows in candidates.items() if audits[table].accepted}
+    warehouse.publish(*warehouse.stage_all(accepted))
     return small_frame(spark, [(table.name, *audit) for table, audit in audits.items()], _VERDICTS)

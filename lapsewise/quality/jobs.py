@@ -11,10 +11,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewise.plans import tables
-from lapsewise.plans.build import build_tables, open_target, warehouse_with
+from lapsewise.plans.build import build_tables, warehouse_with
 from lapsewise.plans.model import Model, open_model
 from lapsewise.quality import cleaning_audits, counters, gate, reconciliation, validation
-from lapsewise.sources.warehouse import Table
+from lapsewise.sources.warehouse import Table, open_target
 
 # The day after which a signup is implausible, unless the caller names another.
 CHECK_DATE = date(2026, 8, 1)

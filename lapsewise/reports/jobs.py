@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewise.plans import tables
-from lapsewise.plans.build import open_target, warehouse_with
+from lapsewise.plans.build import warehouse_with
 from lapsewise.plans.model import open_model
 from lapsewise.reports import questions
 from lapsewise.reports.datasets import DATASETS, list_datasets, publish_datasets
+from lapsewise.sources.warehouse import open_target
 
 
 def channel_loyalty(spark: SparkSession, source: str) -> DataFrame:

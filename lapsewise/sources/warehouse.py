@@ -12,7 +12,8 @@ import json
 import threading
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,11 @@ from pyspark.sql.types import StructType
 
 from lapsewise.operators.frames import empty_frame
 from lapsewise.operators.keys import enforce_key
+from lapsewise.session import run_together
 from lapsewise.sources.files import Folder
+from lapsewise.sources.scratch import scratch_folder
+
+LAYERS = ("raw", "staging", "core", "analytics")
 
 _MANIFESTS = "_manifests"
 _PARTITION = "part"
@@ -72,6 +77,18 @@ class Warehouse:
         self._version = max((int(name.removesuffix(".json")) for name in names), default=0)
         self._manifest = self._read_manifest(self._version)
 
+    def create_layers(self) -> None:
+        """Create the folders of the four layers where they are missing."""
+        for layer in LAYERS:
+            self.root.make_folder(layer)
+
+    def refresh(self) -> None:
+        """Catch up with what other jobs have published."""
+        with _PUBLISHING:
+            latest = self._latest_from(self._version)
+            if latest > self._version:
+                self._version, self._manifest = latest, self._read_manifest(latest)
+
     def has(self, table: Table) -> bool:
         """Whether the table is published."""
         return str(table) in self._manifest["tables"]
@@ -95,29 +112,30 @@ class Warehouse:
         """The rows of one load, whether or not it is published."""
         return self._scan(load.schema, [f for folders in load.folders.values() for f in folders])
 
-    def stage(self, table: Table, rows: DataFrame) -> Load:
-        """Write ``rows`` as the table's next contents."""
+    def stage(self, table: Table, rows: DataFrame, partitions: Sequence[str] | None = None) -> Load:
+        """Write ``rows`` as the next contents of the table, or of just those partitions."""
         folder = f"{table.layer}/{table.name}/{uuid.uuid4().hex}"
         location = self.root.locate(folder)
         if table.partition_by is None:
             ordered = rows.sortWithinPartitions(*table.sort_by) if table.sort_by else rows
             ordered.write.parquet(location)
-            return Load(table, rows.schema, {_WHOLE_TABLE: [folder]})
+            return Load(table, rows.schema, {_WHOLE_TABLE: [folder]}, partitions)
         # Rebalancing gathers each partition into few files, yet splits a large one over tasks.
         placed = rows.withColumn(_PARTITION, F.expr(table.partition_by))
         gathered = placed.hint("rebalance", _PARTITION)
         ordered = gathered.sortWithinPartitions(_PARTITION, *table.sort_by)
         ordered.write.partitionBy(_PARTITION).parquet(location)
         written = [name for name in self.root.entries(folder) if name.startswith(f"{_PARTITION}=")]
-        return Load(table, rows.schema, {n.partition("=")[2]: [f"{folder}/{n}"] for n in written})
-
-    def stage_partitions(self, table: Table, rows: DataFrame, partitions: Sequence[str]) -> Load:
-        """Write ``rows`` as the next contents of those partitions; the others stay."""
-        return replace(self.stage(table, rows), supersedes=partitions)
+        folders = {name.partition("=")[2]: [f"{folder}/{name}"] for name in written}
+        return Load(table, rows.schema, folders, partitions)
 
     def stage_append(self, table: Table, rows: DataFrame) -> Load:
         """Write ``rows`` as an addition to the table. New columns are null in older rows."""
-        return self.stage_partitions(table, rows, ())
+        return self.stage(table, rows, partitions=())
+
+    def stage_all(self, contents: Mapping[Table, DataFrame]) -> list[Load]:
+        """Write the next contents of several tables side by side."""
+        return run_together(self.spark, *(partial(self.stage, *item) for item in contents.items()))
 
     def materialize(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace a table, provided that its key holds, and return it as stored."""
@@ -139,8 +157,7 @@ class Warehouse:
                 if self.root.create_text(_manifest_file(version), json.dumps(successor)):
                     self._version, self._manifest = version, successor
                     return
-                while self.root.has(_manifest_file(version + 1)):
-                    version += 1
+                version = self._latest_from(version)
                 manifest = self._read_manifest(version)
                 for name in changed:
                     if manifest["tables"].get(name) != self._manifest["tables"].get(name):
@@ -156,12 +173,22 @@ class Warehouse:
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*map(self.root.locate, folders))
 
+    def _latest_from(self, version: int) -> int:
+        while self.root.has(_manifest_file(version + 1)):
+            version += 1
+        return version
+
     def _read_manifest(self, version: int) -> dict:
         if version == 0:
             return {"tables": {}, "notes": {}}
         return json.loads(self.root.read_text(_manifest_file(version)))
 
 
+def open_target(spark: SparkSession, target: str | None) -> Warehouse:
+    """The warehouse at ``target``, or a new one in scratch space for a trial run."""
+    return Warehouse(spark, target or scratch_folder(spark, "warehouse"))
+
+
 def link(table: Table, schema: StructType, locations: Sequence[str]) -> Load:
     """A load that points to Parquet files where they already lie, instead of copying them."""
     return Load(table, schema, {_WHOLE_TABLE: list(locations)})

@@ -3,21 +3,45 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from lapsewise.sources import schemas
+from lapsewise.sources.warehouse import Warehouse
 
 SOURCE_SCHEMAS = {f"raw_{name}": schema for name, schema in schemas.EXPORTS.items()} | schemas.FEEDS
 
 
+class Stopped(Exception):
+    """Stands for a job being killed at the point where a test raises it."""
+
+
+def reopen(warehouse: Warehouse) -> Warehouse:
+    """The warehouse as a newly started job would find it."""
+    return Warehouse(warehouse.spark, warehouse.root.uri)
+
+
+@contextmanager
+def setting(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def instant(text: str) -> datetime:
     """A moment in UTC."""
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
