@@ -8,8 +8,8 @@ job if ``strict`` is set.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,6 +26,12 @@ UNSIGNED_INTEGER = r"[0-9]+"
 SIGNED_INTEGER = r"-?[0-9]+"
 UNSIGNED_DECIMAL = r"[0-9]+(\.[0-9]+)?"
 
+# The shapes of a date's parts.
+_TWO_DIGITS = "[0-9]{2}"
+_YEAR = "(?!0000)[0-9]{4}"
+_MONTH = "(?:0[1-9]|1[0-2])"
+_DAY_OF_EVERY_MONTH = "(?:0[1-9]|1[0-9]|2[0-8])"
+
 
 def parse_id(text: Column, strict: bool = False) -> Column:
     """The number left after removing every non-digit, so 'CUST-007' and '7' are one id."""
@@ -34,15 +40,22 @@ def parse_id(text: Column, strict: bool = False) -> Column:
     return _or_fail(value, text, text.rlike("[0-9]")) if strict else value
 
 
+def is_id(text: Column) -> Column:
+    """Whether ``parse_id`` gives a number. Only text long enough to overflow is converted."""
+    cannot_overflow = F.octet_length(text) <= 18
+    return F.when(cannot_overflow, text.rlike("[0-9]")).otherwise(parse_id(text).isNotNull())
+
+
 def parse_date(text: Column, strict: bool = False, formats: Sequence[str] = DATE_FORMATS) -> Column:
     """The date written, zero-padded, in one of ``formats``, from the year 0001 on."""
-    shapes = [_date_shape(layout) for layout in formats]
     readings = [
-        F.when(_has_shape(text, shape), _as_iso_text(text, layout).try_cast("date"))
-        for layout, shape in zip(formats, shapes)
+        F.when(_has_shape(text, _date_shape(layouts)), _as_iso_text(text, order))
+        for order, layouts in groupby(formats, key=lambda layout: layout.replace("/", "-"))
     ]
-    value = F.coalesce(*readings)
-    return _or_fail(value, text, _has_shape(text, "|".join(shapes))) if strict else value
+    value = F.coalesce(*readings).try_cast("date")
+    if strict:
+        return _or_fail(value, text, _has_shape(text, _date_shape(formats, month=_TWO_DIGITS)))
+    return value
 
 
 def parse_usage_date(text: Column, strict: bool = False) -> Column:
@@ -50,6 +63,12 @@ def parse_usage_date(text: Column, strict: bool = False) -> Column:
     return parse_date(text, strict, USAGE_DATE_FORMATS)
 
 
+def is_usage_date(text: Column) -> Column:
+    """Whether ``parse_usage_date`` gives a date. Days up to the 28th need no conversion."""
+    certain = _has_shape(text, _date_shape(USAGE_DATE_FORMATS, day=_DAY_OF_EVERY_MONTH))
+    return F.when(certain, True).otherwise(parse_usage_date(text).isNotNull())
+
+
 def parse_label_date(text: Column, strict: bool = False) -> Column:
     """As ``parse_date``, but only for dates written with dashes."""
     return parse_date(text, strict, LABEL_DATE_FORMATS)
@@ -68,7 +87,10 @@ def parse_floored_int(text: Column, strict: bool = False) -> Column:
 
 def parse_rounded_count(text: Column, strict: bool = False) -> Column:
     """An unsigned number, rounded half up to a whole one."""
-    return _convert(text, UNSIGNED_DECIMAL, text.try_cast("decimal(10,0)").try_cast("int"), strict)
+    rounded = text.try_cast("decimal(10,0)").try_cast("int")
+    # Most values are a few plain digits, for which the detour through a decimal doubles the cost.
+    plain = F.when(text.rlike(r"^[0-9]{1,9}\z"), text.try_cast("int"))
+    return plain.otherwise(_convert(text, UNSIGNED_DECIMAL, rounded, strict))
 
 
 def parse_amount(text: Column, strict: bool = False) -> Column:
@@ -98,8 +120,8 @@ def _or_fail(value: Column, text: Column, well_formed: Column) -> Column:
     return F.coalesce(value, F.when(well_formed, F.raise_error(message)))
 
 
-def _date_shape(layout: str) -> str:
-    return re.sub("DD|MM", "[0-9]{2}", re.escape(layout)).replace("YYYY", "(?!0000)[0-9]{4}")
+def _date_shape(layouts: Iterable[str], month: str = _MONTH, day: str = _TWO_DIGITS) -> str:
+    return "|".join(layouts).replace("YYYY", _YEAR).replace("MM", month).replace("DD", day)
 
 
 def _as_iso_text(text: Column, layout: str) -> Column:

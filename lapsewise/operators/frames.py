@@ -12,9 +12,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all frames, matched by column name."""
-    return reduce(lambda left, right: left.unionByName(right), frames)
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """The rows of all frames, matched by column name; ``fill_missing`` allows columns to differ."""
+    return reduce(lambda left, right: left.unionByName(right, fill_missing), frames)
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -14,6 +14,8 @@ MAX_SLICES = 10_000
 # Bounds the broadcast list of hot keys. A key that misses the list holds at most one row in
 # this many, and is joined unsplit like any other.
 MAX_HOT_KEYS = 10_000
+# Counting this many rows per slice sizes a hot key to within about a tenth.
+_COUNTED_PER_SLICE = 100
 
 
 def salted_join(
@@ -27,13 +29,15 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left join on ``keys`` and ``condition``, where a key may hold most of ``rows``.
 
-    A counting pass finds the keys with more than ``rows_per_slice`` rows. Their rows are dealt
+    A first pass estimates which keys have more than ``rows_per_slice`` rows. Their rows are dealt
     into slices by a hash of ``spread_by``, a column that tells them apart, and their ``lookup``
-    rows are repeated for each slice. Nothing is random, so a retried task deals them the same way.
+    rows are repeated for each slice. The estimate decides only where rows are joined, never
+    whether. The dealing is not random, so a retried task deals its rows the same way.
     """
-    slices = F.least(F.ceil(F.col("count") / rows_per_slice), F.lit(MAX_SLICES)).cast("int")
-    sizes = rows.groupBy(*keys).count().where(F.col("count") > rows_per_slice)
-    largest = sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+    counted_per_slice = min(_COUNTED_PER_SLICE, rows_per_slice)
+    sizes = rows.sample(counted_per_slice / rows_per_slice, seed=0).groupBy(*keys).count()
+    slices = F.least(F.ceil(F.col("count") / counted_per_slice), F.lit(MAX_SLICES)).cast("int")
+    largest = sizes.where(slices > 1).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
     hot_keys = largest.select(*keys, slices.alias("_slices"))
     found = hot_keys.collect()
 

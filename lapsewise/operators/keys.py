@@ -6,6 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType
+
+from lapsewise.functions import bitmaps
 
 
 class KeyViolation(ValueError):
@@ -64,12 +67,27 @@ def audit_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return counters.selectExpr("*", "null_key_rows = 0 AND duplicate_keys = 0 AS accepted")
 
 
+def holds_key(rows: DataFrame, key: Sequence[str]) -> bool:
+    """Whether the key is filled and unique in every row.
+
+    Stored tables keep neighbouring ids and days together. Comparing row counts with bitmaps of
+    the last key column therefore shuffles a small part of what ``audit_key`` does.
+    """
+    *leading, last = key
+    kind = rows.schema[last].dataType
+    if not isinstance(kind, (IntegralType, DateType)):
+        return audit_key(rows, key).first().accepted
+    number = F.unix_date(last) if isinstance(kind, DateType) else F.col(last)
+    distinct = F.bit_count(bitmaps.mask(number, where=F.expr(_all_filled(key))))
+    blocks = rows.groupBy(*leading, bitmaps.block(number))
+    return blocks.agg((F.count("*") > distinct).alias("broken")).where("broken").count() == 0
+
+
 def enforce_key(rows: DataFrame, key: Sequence[str], table: str) -> DataFrame:
     """Return ``rows``, or raise ``KeyViolation`` if their key is null or repeated anywhere."""
-    if key:
+    if key and not holds_key(rows, key):
         audit = audit_key(rows, key).first()
-        if not audit.accepted:
-            raise KeyViolation(table, key, audit.null_key_rows, audit.duplicate_keys)
+        raise KeyViolation(table, key, audit.null_key_rows, audit.duplicate_keys)
     return rows
 
 

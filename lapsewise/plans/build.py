@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Iterable
+from collections.abc import Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
@@ -12,7 +12,6 @@ from datetime import date
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewise.operators.keys import enforce_key
 from lapsewise.plans import core, labels, staging, tables
 from lapsewise.plans.model import CHURN_RULE_NOTE, RECIPES, Model
 from lapsewise.session import run_together
@@ -32,7 +31,8 @@ LOADED_FROM = {
 # The core tables whose key comes from the export, so that two exported rows can contest it.
 NATURALLY_KEYED = (tables.DIM_CUSTOMER, tables.FACT_SUBSCRIPTIONS)
 
-_FEED_STATE = {
+# What the feeds have added to a table, which no longer holds once that table is replaced.
+FEED_STATE = {
     tables.FACT_USAGE_DAILY: (tables.MERGED_USAGE_RECORDS,),
     tables.FACT_PAYMENTS: (tables.APPENDED_PAYMENT_RECORDS,),
     tables.CHURN_LABELS: (tables.LABELLED_UPDATES,),
@@ -55,16 +55,22 @@ class Build:
     grace_days: int = labels.GRACE_DAYS
     force: bool = False
 
-    def run(self, wanted: Iterable[Table] = (*tables.RAW, *tables.STORED)) -> dict[Table, str]:
-        """Bring these tables and their inputs up to date. Tells which were built and which kept."""
+    def run(self, wanted: Sequence[Table] = (*tables.RAW, *tables.STORED)) -> dict[Table, str]:
+        """Bring these tables up to date, and tell which were built and which kept.
+
+        Inputs that the target holds are brought up to date first. Other inputs are derived on
+        the way and not stored, so one KPI table can be had without writing the facts behind it.
+        """
         self.target.create_layers()
+        stored = {*wanted, *filter(self.target.has, RECIPES)}
         order = _with_inputs(wanted)
         steps: dict[Table, Future[str]] = {}
         with ThreadPoolExecutor(len(order)) as pool:
             for table in order:
-                upstream = [steps[needed] for needed in _inputs(table)]
-                step = inheritable_thread_target(self.target.spark)(self._update)
-                steps[table] = pool.submit(step, table, upstream)
+                if table in tables.RAW or table in stored:
+                    upstream = [steps[t] for t in _with_inputs([table]) if t in steps]
+                    step = inheritable_thread_target(self.target.spark)(self._update)
+                    steps[table] = pool.submit(step, table, upstream)
             return {table: step.result() for table, step in steps.items()}
 
     def _update(self, table: Table, upstream: list[Future[str]]) -> str:
@@ -83,51 +89,58 @@ class Build:
         schemas.require_columns(table.name, found, declared)
         if self._is_current(table, signature):
             return KEPT
-        self.target.publish(link(table, declared, locations), notes={_note(table): signature})
+        notes = {signature_note(table): signature}
+        self.target.publish(link(table, declared, locations), notes=notes)
         return BUILT
 
     def _build_table(self, table: Table) -> str:
         signature = self._signature(table)
         if self._is_current(table, signature):
             return KEPT
-        model, notes = Model(self.target), {_note(table): signature}
-        if table == tables.CHURN_LABELS:
+        model, notes = Model(self.target), {signature_note(table): signature}
+        if self._labels_churn(table):
             subscriptions = model[tables.SUBSCRIPTIONS_CLEAN]
             rule = labels.churn_rule(subscriptions, self.analysis_date, self.grace_days)
             model, notes[CHURN_RULE_NOTE] = Model(self.target, rule), rule.to_json()
-
-        load = self.target.stage(table, model.derive(table))
-        staged = self.target.read_staged(load)
-        rejected, _ = run_together(
-            self.target.spark,
-            lambda: self._stage_rejected(model, table, staged),
-            lambda: enforce_key(staged, table.key, str(table)),
-        )
-        self.target.publish(load, *rejected, notes=notes, retire=_FEED_STATE.get(table, ()))
+        loads = self._stage_with_rejects(model, table)
+        self.target.publish(*loads, notes=notes, retire=FEED_STATE.get(table, ()))
         return BUILT
 
-    def _stage_rejected(self, model: Model, table: Table, loaded: DataFrame) -> list[Load]:
+    def _labels_churn(self, table: Table) -> bool:
+        """Whether deriving the table applies the churn rule, instead of reading stored labels."""
+        derived = (needed for needed in _inputs(table) if not self.target.has(needed))
+        return table == tables.CHURN_LABELS or any(map(self._labels_churn, derived))
+
+    def _stage_with_rejects(self, model: Model, table: Table) -> list[Load]:
+        target = self.target
         if table not in LOADED_FROM:
-            return []
+            return [target.stage_checked(table, model.derive(table))]
         view = LOADED_FROM[table]
-        raw = model[view.raw]
-        rejected = view.unkeyed(raw)
+        raw, quarantine = model[view.raw], tables.quarantine(view.raw.name)
         if table in NATURALLY_KEYED:
-            rejected = rejected.unionByName(core.conflicting_rows(view, raw, loaded, table.key[0]))
-        return [self.target.stage(tables.quarantine(view.raw.name), rejected)]
+            load = target.stage_checked(table, model.derive(table))
+            left_out = core.rows_left_out(view, raw, target.read_staged(load))
+            return [load, target.stage(quarantine, left_out)]
+        return run_together(
+            target.spark,
+            lambda: target.stage_checked(table, model.derive(table)),
+            lambda: target.stage(quarantine, view.unkeyed(raw)),
+        )
 
     def _signature(self, table: Table) -> str:
-        # Folders are never rewritten, so their names identify the contents of a stored input.
-        parts = [
-            self.target.note(_note(needed)) if needed in tables.RAW else self.target.folders(needed)
-            for needed in _inputs(table)
-        ]
+        parts = [self._version_of(needed) for needed in _inputs(table)]
         if table == tables.CHURN_LABELS:
             parts += [str(self.analysis_date), self.grace_days]
         return hashlib.sha256(json.dumps(parts).encode()).hexdigest()
 
+    def _version_of(self, table: Table) -> str | list[str]:
+        if table in tables.RAW:
+            return self.target.note(signature_note(table))
+        # Folders are never rewritten, so their names identify the contents of a stored table.
+        return self.target.folders(table) if self.target.has(table) else self._signature(table)
+
     def _is_current(self, table: Table, signature: str) -> bool:
-        recorded = self.target.note(_note(table))
+        recorded = self.target.note(signature_note(table))
         return not self.force and self.target.has(table) and recorded == signature
 
 
@@ -135,7 +148,7 @@ def build_tables(
     spark: SparkSession,
     source: str,
     target: str | None,
-    wanted: Iterable[Table],
+    wanted: Sequence[Table],
     analysis_date: date | None = None,
 ) -> Warehouse:
     """Bring some tables of ``target`` up to date with the exports, and return the warehouse."""
@@ -158,7 +171,8 @@ def warehouse_with(
     return build_tables(spark, source, target, needed)
 
 
-def _note(table: Table) -> str:
+def signature_note(table: Table) -> str:
+    """The name of the note that says from which inputs a table was built."""
     return f"signature:{table}"
 
 
@@ -166,7 +180,7 @@ def _inputs(table: Table) -> tuple[Table, ...]:
     return RECIPES[table].inputs if table in RECIPES else ()
 
 
-def _with_inputs(wanted: Iterable[Table]) -> list[Table]:
+def _with_inputs(wanted: Sequence[Table]) -> list[Table]:
     needed = set(wanted)
     for table in reversed(RECIPES):
         if table in needed:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.operators.cleansing import repair_date_range
-from lapsewise.operators.keys import one_row_per_key, with_filled
+from lapsewise.operators.keys import one_row_per_key
 from lapsewise.operators.ordering import assign_surrogate_key
 from lapsewise.plans import staging
 
@@ -70,13 +70,14 @@ def merge_usage_days(usage: DataFrame) -> DataFrame:
     )
 
 
-def conflicting_rows(view: staging.View, raw: DataFrame, loaded: DataFrame, key: str) -> DataFrame:
-    """The raw rows, with their ``reason``, that have a key but were not loaded under it.
+def rows_left_out(view: staging.View, raw: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The raw rows, with their ``reason``, that lack a key or were not loaded under their first.
 
     Pass the stored table as ``loaded``: both sides are then plain scans, so adaptive execution
-    can split a key that holds very many raw rows.
+    can split a key that holds very many raw rows, and likewise the rows without one.
     """
-    parsed = {f"_{name}": view.field(name).value() for name in view.required}
-    keyed = with_filled(raw.withColumns(parsed), *parsed)
-    left_out = keyed.join(loaded.select(F.col(key).alias(f"_{key}")), f"_{key}", "left_anti")
-    return left_out.select(*raw.columns, F.lit(staging.CONFLICTING_KEY).alias("reason"))
+    key = view.keys[0]
+    keyed = raw.withColumn("_key", F.when(view.has_keys, key.value()))
+    left_out = keyed.join(loaded.select(F.col(key.name).alias("_key")), "_key", "left_anti")
+    reason = F.nvl2("_key", F.lit(staging.CONFLICTING_KEY), F.lit(staging.MISSING_KEY))
+    return left_out.select(*raw.columns, reason.alias("reason"))

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapsewise.functions import bitmaps
 from lapsewise.functions.dates import date_literal
 from lapsewise.functions.decimals import TOTAL, ratio
 
@@ -54,14 +55,21 @@ def payment_features(payments: DataFrame) -> DataFrame:
 
 def usage_features(fact_usage_daily: DataFrame) -> DataFrame:
     """Per customer: days and minutes of use. Days without minutes count in both ratios."""
-    days, minutes = F.count("*"), F.sum("minutes_used_clean")
     mobile_days = F.count_if(F.col("is_mobile_user_clean") == "TRUE")
-    return fact_usage_daily.groupBy("customer_id").agg(
-        days.alias("usage_days_count"),
-        minutes.alias("total_minutes_used"),
-        ratio(minutes, days, TOTAL).alias("avg_minutes_per_active_day"),
-        ratio(mobile_days, days).alias("mobile_user_share"),
+    return _usage_per_customer(fact_usage_daily, F.count("*"), mobile_days)
+
+
+def usage_features_from_records(records: DataFrame) -> DataFrame:
+    """The same as ``usage_features``, without first merging the records into a row per day."""
+    day, flag = F.unix_date("usage_date_clean"), F.col("is_mobile_user_clean")
+    spans = records.groupBy("customer_id", bitmaps.block(day)).agg(
+        bitmaps.mask(day).alias("used"),
+        bitmaps.mask(day, flag == "TRUE").alias("mobile"),
+        bitmaps.mask(day, flag == "UNKNOWN").alias("in_doubt"),
+        F.sum("minutes_used_clean").alias("minutes_used_clean"),
     )
+    mobile_days = F.expr("sum(bit_count(mobile & ~in_doubt))")
+    return _usage_per_customer(spans, F.sum(F.bit_count("used")), mobile_days)
 
 
 def customer_profiles(
@@ -84,3 +92,13 @@ def customer_profiles(
 def customer_features(profiles: DataFrame) -> DataFrame:
     """The feature table: the label and all eleven features, without the customer's attributes."""
     return profiles.select("customer_id", "churned", "churn_date", "analysis_date", *FEATURES)
+
+
+def _usage_per_customer(usage: DataFrame, days: Column, mobile_days: Column) -> DataFrame:
+    minutes = F.sum("minutes_used_clean")
+    return usage.groupBy("customer_id").agg(
+        days.alias("usage_days_count"),
+        minutes.alias("total_minutes_used"),
+        ratio(minutes, days, TOTAL).alias("avg_minutes_per_active_day"),
+        ratio(mobile_days, days).alias("mobile_user_share"),
+    )

@@ -78,7 +78,9 @@ class Model:
             return features.subscription_features(self[fact], self.rule.analysis_date)
         if fact == tables.FACT_PAYMENTS:
             return features.payment_features(self.payments)
-        return features.usage_features(self[fact])
+        if self.warehouse.has(fact):
+            return features.usage_features(self[fact])
+        return features.usage_features_from_records(self.usage)
 
     def features(self, *facts: Table) -> DataFrame:
         """Each customer's label, tenure and at least the features that come from ``facts``."""

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,33 +40,42 @@ class Category(Field):
     """A value from a vocabulary."""
 
 
+@dataclass(frozen=True)
+class Key(Parsed):
+    """An id or date without which a row cannot be loaded, and a quick test of its text."""
+
+    is_readable: Callable[[Column], Column]
+
+
 @dataclass(frozen=True)
 class View:
-    """How one raw table is cleaned, and the columns without which a row cannot be loaded."""
+    """How one raw table is cleaned."""
 
     table: Table
     raw: Table
-    required: tuple[str, ...]
     fields: tuple[Field, ...]
 
-    def field(self, name: str) -> Field:
-        """The field with that cleaned name."""
-        return next(field for field in self.fields if field.name == name)
+    @property
+    def keys(self) -> list[Key]:
+        """The fields that a row needs in order to be loaded."""
+        return [field for field in self.fields if isinstance(field, Key)]
+
+    @cached_property
+    def has_keys(self) -> Column:
+        """Whether a raw row has them all; never null."""
+        return reduce(and_, (key.is_readable(F.col(key.source)) for key in self.keys))
 
     def clean(self, raw: DataFrame, keep: Sequence[str] = (), strict: bool = False) -> DataFrame:
         """Every row, typed, after the ``keep`` columns. ``strict`` stops at an impossible value."""
         return raw.select(*keep, *(field.value(strict).alias(field.name) for field in self.fields))
 
     def keyed(self, cleaned: DataFrame) -> DataFrame:
-        """The cleaned rows that have all required columns."""
-        return with_filled(cleaned, *self.required)
+        """The cleaned rows that have their keys."""
+        return with_filled(cleaned, *(key.name for key in self.keys))
 
     def unkeyed(self, raw: DataFrame) -> DataFrame:
         """The raw rows that ``keyed`` leaves out, with their ``reason``."""
-        filled = F.lit(True)
-        for name in self.required:
-            filled &= self.field(name).value().isNotNull()
-        return raw.where(~filled).withColumn("reason", F.lit(MISSING_KEY))
+        return raw.where(~self.has_keys).withColumn("reason", F.lit(MISSING_KEY))
 
 
 @cache
@@ -75,12 +85,11 @@ def _expression(field: Field, strict: bool) -> Column:
     return field.rule(text, strict=True) if strict else field.rule(text)
 
 
-_CUSTOMER_ID = Parsed("customer_id", "customer_id", parsing.parse_id)
+_CUSTOMER_ID = Key("customer_id", "customer_id", parsing.parse_id, parsing.is_id)
 
 CUSTOMERS = View(
     tables.CUSTOMERS_CLEAN,
     tables.RAW_CUSTOMERS,
-    required=("customer_id",),
     fields=(
         _CUSTOMER_ID,
         Parsed("signup_date", "signup_date_clean", parsing.parse_date),
@@ -94,9 +103,8 @@ CUSTOMERS = View(
 SUBSCRIPTIONS = View(
     tables.SUBSCRIPTIONS_CLEAN,
     tables.RAW_SUBSCRIPTIONS,
-    required=("subscription_id", "customer_id"),
     fields=(
-        Parsed("subscription_id", "subscription_id", parsing.parse_id),
+        Key("subscription_id", "subscription_id", parsing.parse_id, parsing.is_id),
         _CUSTOMER_ID,
         Parsed("start_date", "start_date_clean", parsing.parse_date),
         Parsed("end_date", "end_date_clean", parsing.parse_date),
@@ -111,7 +119,6 @@ SUBSCRIPTIONS = View(
 PAYMENTS = View(
     tables.PAYMENTS_CLEAN,
     tables.RAW_PAYMENTS,
-    required=("customer_id",),
     fields=(
         _CUSTOMER_ID,
         Parsed("payment_date", "payment_date_clean", parsing.parse_date),
@@ -124,10 +131,9 @@ PAYMENTS = View(
 USAGE = View(
     tables.USAGE_CLEAN,
     tables.RAW_USAGE,
-    required=("customer_id", "usage_date_clean"),
     fields=(
         _CUSTOMER_ID,
-        Parsed("usage_date", "usage_date_clean", parsing.parse_usage_date),
+        Key("usage_date", "usage_date_clean", parsing.parse_usage_date, parsing.is_usage_date),
         Parsed("logins", "logins_clean", parsing.parse_rounded_count),
         Parsed("minutes_used", "minutes_used_clean", parsing.parse_rounded_count),
         Parsed("core_features_used", "core_features_used_clean", parsing.parse_rounded_count),
@@ -137,7 +143,6 @@ USAGE = View(
 CHURN_NOTES = View(
     tables.CHURN_LABELS_CLEAN,
     tables.RAW_CHURN_LABELS,
-    required=("customer_id",),
     fields=(
         _CUSTOMER_ID,
         Parsed("churn_date", "churn_date_clean", parsing.parse_label_date),

@@ -66,7 +66,7 @@ STORED = (*CORE, *ANALYTICS)
 
 VALIDATION_REPORT = Table("quality", "validation_suite")
 
-# What the feeds have already added to a table. Rebuilding that table from the exports resets it.
+# What the feeds have already added to the facts and the labels.
 MERGED_USAGE_RECORDS = Table("feeds", "merged_usage_records", ("record_id",), BY_EXPORT_MONTH)
 APPENDED_PAYMENT_RECORDS = Table(
     "feeds", "appended_payment_records", ("record_id",), BY_EXPORT_MONTH

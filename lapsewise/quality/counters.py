@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -92,7 +92,7 @@ def core_table_checks(model: Model) -> DataFrame:
     orphaned = {"orphan_customer_id": ORPHANED_ROWS}
     return _counters(
         *(findings(table, model[table], row_checks[table]) for table in row_checks),
-        *(_duplicate_counter(model, table) for table in tables.CORE),
+        *_duplicate_counters(model, *tables.CORE),
         *(findings(fact, orphans(model, fact), orphaned) for fact in tables.FACTS),
     )
 
@@ -107,7 +107,7 @@ def analytics_table_checks(model: Model) -> DataFrame:
     }
     return _counters(
         *(findings(table, model[table], row_checks[table]) for table in row_checks),
-        *(_duplicate_counter(model, table) for table in row_checks if table.key),
+        *_duplicate_counters(model, tables.CHURN_LABELS, tables.CUSTOMER_FEATURES),
     )
 
 
@@ -143,6 +143,7 @@ def _counters(*parts: DataFrame) -> DataFrame:
     return union_all(parts).drop("layer")
 
 
-def _duplicate_counter(model: Model, table: Table) -> DataFrame:
-    key_name = table.key[0] if len(table.key) == 1 else "composite_key"
-    return findings(table, duplicates(model, table), {f"duplicate_{key_name}": ROWS})
+def _duplicate_counters(model: Model, *keyed: Table) -> Iterator[DataFrame]:
+    for table, found in duplicates(model, *keyed).items():
+        key_name = table.key[0] if len(table.key) == 1 else "composite_key"
+        yield findings(table, found, {f"duplicate_{key_name}": ROWS})

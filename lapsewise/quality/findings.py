@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from lapsewise.operators.keys import repeated_keys
+from lapsewise.operators.keys import holds_key, repeated_keys
 from lapsewise.plans import tables
 from lapsewise.plans.model import Model
+from lapsewise.session import run_together
 from lapsewise.sources.warehouse import Table
 
 ROWS = "count(*)"
@@ -32,9 +34,16 @@ def findings(table: Table, rows: DataFrame, checks: Mapping[str, str]) -> DataFr
     )
 
 
-def duplicates(model: Model, table: Table) -> DataFrame:
-    """One row for each value of the table's primary key that occurs more than once."""
-    return repeated_keys(model[table], table.key)
+def duplicates(model: Model, *keyed: Table) -> dict[Table, DataFrame]:
+    """For each table, one row for every value of its primary key that occurs more than once.
+
+    Finding them shuffles every key, so that is done only where a much cheaper test fails.
+    """
+    tests = (partial(holds_key, model[table], table.key) for table in keyed)
+    return {
+        table: repeated_keys(model[table].limit(0) if sound else model[table], table.key)
+        for table, sound in zip(keyed, run_together(model.warehouse.spark, *tests))
+    }
 
 
 def orphans(model: Model, fact: Table) -> DataFrame:

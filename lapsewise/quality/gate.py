@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from lapsewise.operators.frames import small_frame
 from lapsewise.operators.keys import KeyViolation, audit_key, with_filled
 from lapsewise.plans import core, features, labels, tables
+from lapsewise.plans.build import FEED_STATE, signature_note
 from lapsewise.plans.model import Model
 from lapsewise.session import run_together
 from lapsewise.sources.warehouse import Table, Warehouse
@@ -66,5 +67,10 @@ def publish_through_gate(
             raise KeyViolation(str(table), table.key, audit.null_key_rows, audit.duplicate_keys)
 
     accepted = {table: rows for table, rows in candidates.items() if audits[table].accepted}
-    warehouse.publish(*warehouse.stage_all(accepted))
+    warehouse.publish(
+        *warehouse.stage_all(accepted),
+        # A later build must not mistake these tables for its own.
+        notes=dict.fromkeys(map(signature_note, accepted)),
+        retire=[state for table in accepted for state in FEED_STATE.get(table, ())],
+    )
     return small_frame(spark, [(table.name, *audit) for table, audit in audits.items()], _VERDICTS)

@@ -74,32 +74,21 @@ def label_reconciliation(churn_notes: DataFrame, churn_labels: DataFrame) -> Dat
 
 def orphan_customers(model: Model) -> DataFrame:
     """Customer ids with facts but no dimension row, and what the features therefore miss."""
-    sightings = {
-        "subscription_count": model[tables.FACT_SUBSCRIPTIONS],
-        "payment_count": model.payments,
-        "usage_days_count": model[tables.FACT_USAGE_DAILY],
-        "exported_rows": staging.CUSTOMERS.keyed(model[tables.CUSTOMERS_CLEAN]),
-        "dimension_rows": model.customers,
-    }
-    seen = union_all(
-        rows.selectExpr(
-            "customer_id",
-            f"{kind} AS kind",
-            "amount_clean" if "amount_clean" in rows.columns else "NULL AS amount_clean",
-        )
-        for kind, rows in enumerate(sightings.values())
-    )
-    counts = seen.groupBy("customer_id").agg(
-        *(F.expr(f"count_if(kind = {kind})").alias(name) for kind, name in enumerate(sightings)),
-        total("amount_clean").alias("total_payments_amount"),
-    )
-    facts = ("subscription_count", "payment_count", "usage_days_count")
-    return counts.where((F.col("dimension_rows") == 0) & (F.greatest(*facts) > 0)).selectExpr(
-        "customer_id",
-        "if(exported_rows > 0, 'rejected', 'unknown') AS cause",
-        *facts,
-        "total_payments_amount",
+    exported = staging.CUSTOMERS.keyed(model[tables.CUSTOMERS_CLEAN])
+    sightings = [
+        *map(model.features_from, tables.FACTS),
+        exported.selectExpr("customer_id", "true AS exported"),
+        model.customers.selectExpr("customer_id", "true AS in_dimension"),
+    ]
+    counts = ("subscription_count", "payment_count", "usage_days_count")
+    customers = union_all(sightings, fill_missing=True).groupBy("customer_id")
+    seen = customers.agg(
+        F.expr("if(count(exported) > 0, 'rejected', 'unknown')").alias("cause"),
+        *(total(count, result_type="bigint").alias(count) for count in counts),
+        total("total_payments_amount").alias("total_payments_amount"),
+        F.count("in_dimension").alias("known"),
     )
+    return seen.where((F.col("known") == 0) & (F.greatest(*counts) > 0)).drop("known")
 
 
 def duplicate_payments(payments: DataFrame) -> DataFrame:

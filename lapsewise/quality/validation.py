@@ -64,7 +64,7 @@ def validate_core(model: Model) -> DataFrame:
     }
     no_orphans = {"orphan_customer_id": _expect_none(ORPHANED_ROWS, "orphans")}
     return _report(
-        *(_unique_key(model, table) for table in tables.CORE),
+        *_unique_keys(model, *tables.CORE),
         *(findings(table, model[table], row_checks[table]) for table in row_checks),
         *(findings(fact, orphans(model, fact), no_orphans) for fact in tables.FACTS),
     )
@@ -82,9 +82,8 @@ def validate_analytics(model: Model) -> DataFrame:
     both_labels = model[features].join(in_dimension, "customer_id")
     agreement = _expect_none("count_if(churned != expected)", "mismatches")
     return _report(
-        _unique_key(model, labels),
+        *_unique_keys(model, labels, features),
         findings(labels, model[labels], label_checks),
-        _unique_key(model, features),
         findings(features, model[features], {"negative_tenure": _expect_none(NEGATIVE_TENURES)}),
         findings(features, both_labels, {"churned_mismatch_with_dim": agreement}),
     )
@@ -98,8 +97,9 @@ def _expect_none(violations: str, unit: str = "rows") -> str:
     return f"if({violations} = 0, '{PASS}', concat('{FAIL}', {violations}, ' {unit}'))"
 
 
-def _unique_key(model: Model, table: Table) -> DataFrame:
-    return findings(table, duplicates(model, table), {"duplicate_pk": _expect_none(ROWS, "dupes")})
+def _unique_keys(model: Model, *keyed: Table) -> list[DataFrame]:
+    check = {"duplicate_pk": _expect_none(ROWS, "dupes")}
+    return [findings(table, found, check) for table, found in duplicates(model, *keyed).items()]
 
 
 def _plausible_signups(today: date) -> str:

@@ -51,18 +51,19 @@ def land_raw(warehouse: Warehouse, csv_folder: str, line_end: str | None = None)
 
 def raw_layer_profile(warehouse: Warehouse) -> DataFrame:
     """Rows, filled values, distinct values and characters per raw column, as control totals."""
-    cells = union_all(
-        warehouse.read(Table("raw", name))
-        .unpivot([], schema.names, "column_name", "value")
-        .withColumn("table_name", F.lit(name))
-        for name, schema in schemas.EXPORTS.items()
-    )
-    values = cells.groupBy("table_name", "column_name", "value").count()
-    declared = [(name, c, None, 0) for name, schema in schemas.EXPORTS.items() for c in schema.names]
-    every_column = values.unionByName(small_frame(warehouse.spark, declared, values.schema))
-    return every_column.groupBy("table_name", "column_name").agg(
-        F.sum("count").alias("row_count"),
-        F.expr("sum(if(value IS NULL, 0, count))").alias("filled_count"),
-        F.count("value").alias("distinct_count"),
-        F.expr("sum(coalesce(length(value), 0) * count)").alias("total_chars"),
-    )
+
+    def profile(name: str) -> DataFrame:
+        rows = warehouse.read(Table("raw", name))
+        values = rows.select(F.posexplode(F.array(*rows.columns))).groupBy("pos", "col").count()
+        no_values = [(place, None, 0) for place in range(len(rows.columns))]
+        columns = values.union(small_frame(warehouse.spark, no_values, values.schema)).groupBy("pos")
+        return columns.agg(
+            F.lit(name).alias("table_name"),
+            F.get(F.lit(rows.columns), "pos").alias("column_name"),
+            F.sum("count").alias("row_count"),
+            F.expr("sum(if(col IS NULL, 0, count))").alias("filled_count"),
+            F.count("col").alias("distinct_count"),
+            F.expr("sum(coalesce(length(col), 0) * count)").alias("total_chars"),
+        ).drop("pos")
+
+    return union_all(map(profile, schemas.EXPORTS))

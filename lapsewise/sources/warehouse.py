@@ -137,11 +137,15 @@ class Warehouse:
         """Write the next contents of several tables side by side."""
         return run_together(self.spark, *(partial(self.stage, *item) for item in contents.items()))
 
-    def materialize(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Replace a table, provided that its key holds, and return it as stored."""
+    def stage_checked(self, table: Table, rows: DataFrame) -> Load:
+        """Write the table's next contents, and raise ``KeyViolation`` unless their key holds."""
         load = self.stage(table, rows)
         enforce_key(self.read_staged(load), table.key, str(table))
-        self.publish(load)
+        return load
+
+    def materialize(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Replace a table, provided that its key holds, and return it as stored."""
+        self.publish(self.stage_checked(table, rows))
         return self.read(table)
 
     def publish(
