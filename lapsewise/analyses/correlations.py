@@ -10,15 +10,12 @@ from pyspark.sql import functions as F
 
 from lapsewise.operators.frames import small_frame
 from lapsewise.operators.joins import salted_join
-from lapsewise.operators.ordering import count_below
+from lapsewise.operators.ordering import count_below, widening_range
 from lapsewise.plans.features import FEATURES
 from lapsewise.sources.scratch import cut_lineage
 
 VARIABLES = ("churned", *FEATURES)
 
-# Ranges that widen with the value, so that neither rates nor large totals crowd into one.
-_VALUE_RANGE = "floor(signum(value) * log1p(abs(value)) * 256)"
-
 
 def feature_correlations(features: DataFrame, variables: Sequence[str] = VARIABLES) -> DataFrame:
     """One row per pair of variables. A correlation with a constant variable is null."""
@@ -60,6 +57,6 @@ def feature_correlations(features: DataFrame, variables: Sequence[str] = VARIABL
 def _mean_ranks(values: DataFrame) -> DataFrame:
     """The ``rank`` of each distinct value of each variable; equal values share their mean rank."""
     frequencies = values.groupBy("variable", "value").count()
-    counted = count_below(frequencies, "value", F.expr(_VALUE_RANGE), within=["variable"])
+    counted = count_below(frequencies, "value", widening_range("value"), within=["variable"])
     ranks = counted.selectExpr("variable", "value", "below + (count + 1) / 2 AS rank")
     return cut_lineage(ranks, "ranks")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewise.functions.dates import date_literal
@@ -18,6 +18,13 @@ from lapsewise.operators.timelines import (
 
 WEEKS_BEFORE_CHURN = 12
 BASELINE_WEEKS = 7
+# Engagement levels, by the least number of active days in a month.
+LEVELS = {"idle": 0, "light": 1, "regular": 4, "heavy": 10}
+
+
+def level_number(days_active: Column) -> Column:
+    """The place in ``LEVELS`` that this many active days reach, counted from 0."""
+    return sum((days_active >= least).cast("int") for least in LEVELS.values() if least)
 
 
 def rolling_active_customers(usage: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Analysis jobs. ``source`` is a built warehouse, or a folder of exports to answer from directly."""
+"""Analysis jobs. ``source`` is a built warehouse, or a folder of exports to answer from."""
 
 from __future__ import annotations
 
@@ -7,7 +7,19 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewise.analyses import billing, churn, cohorts, correlations, engagement, lifecycle, snapshots
+from lapsewise.analyses import (
+    billing,
+    churn,
+    cohorts,
+    correlations,
+    coverage,
+    drift,
+    engagement,
+    lifecycle,
+    recurring_revenue,
+    retention,
+    snapshots,
+)
 from lapsewise.plans import tables
 from lapsewise.plans.labels import GRACE_DAYS
 from lapsewise.plans.model import open_model
@@ -58,7 +70,38 @@ def survival_by_plan(spark: SparkSession, source: str) -> DataFrame:
 def mrr_movements(spark: SparkSession, source: str) -> DataFrame:
     """Explain each month's change in recurring revenue by the kind of customer change."""
     model = open_model(spark, source)
-    return lifecycle.mrr_movements(model[tables.FACT_SUBSCRIPTIONS], model.rule)
+    return recurring_revenue.mrr_movements(model[tables.FACT_SUBSCRIPTIONS], model.rule)
+
+
+def net_revenue_retention(
+    spark: SparkSession, source: str, months: int = recurring_revenue.RETENTION_MONTHS
+) -> DataFrame:
+    """Show how much of the recurring revenue of a year earlier the same customers still bring."""
+    model = open_model(spark, source)
+    subscriptions = model[tables.FACT_SUBSCRIPTIONS]
+    return recurring_revenue.net_revenue_retention(subscriptions, model.rule, months)
+
+
+def onboarding_activation(
+    spark: SparkSession, source: str, stay_days: int = retention.STAY_DAYS
+) -> DataFrame:
+    """Show how use in a subscriber's first 30 days goes with staying for half a year."""
+    model = open_model(spark, source)
+    subscriptions = model[tables.FACT_SUBSCRIPTIONS]
+    return retention.onboarding_activation(subscriptions, model.usage, model.rule, stay_days)
+
+
+def customers_in_grace(spark: SparkSession, source: str) -> DataFrame:
+    """List the customers who will count as churned unless they return within their days left."""
+    model = open_model(spark, source)
+    subscriptions = model[tables.FACT_SUBSCRIPTIONS]
+    return retention.customers_in_grace(model.customers, subscriptions, model.usage, model.rule)
+
+
+def win_back_rates(spark: SparkSession, source: str) -> DataFrame:
+    """Show how many of those who left come back, by their reason for leaving."""
+    model = open_model(spark, source)
+    return retention.win_back_rates(model[tables.FACT_SUBSCRIPTIONS], model.rule)
 
 
 def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
@@ -102,6 +145,27 @@ def match_payments_to_subscriptions(spark: SparkSession, source: str) -> DataFra
     return billing.match_payments_to_subscriptions(payments, subscriptions)
 
 
+def billing_gaps(spark: SparkSession, source: str) -> DataFrame:
+    """Count the customers who were subscribed for a whole month without paying in it."""
+    model = open_model(spark, source)
+    return coverage.billing_gaps(model[tables.FACT_SUBSCRIPTIONS], model.payments, model.rule)
+
+
+def usage_by_subscription_state(
+    spark: SparkSession, source: str, grace_days: int = GRACE_DAYS
+) -> DataFrame:
+    """Show how much of each month's use comes from customers who were not subscribed."""
+    model = open_model(spark, source)
+    subscriptions, usage = model[tables.FACT_SUBSCRIPTIONS], model[tables.FACT_USAGE_DAILY]
+    return coverage.usage_by_subscription_state(subscriptions, usage, grace_days)
+
+
+def overlapping_subscriptions(spark: SparkSession, source: str) -> DataFrame:
+    """List the customers with several subscriptions at once: teams, or people billed twice."""
+    model = open_model(spark, source)
+    return coverage.overlapping_subscriptions(model[tables.FACT_SUBSCRIPTIONS], model.rule)
+
+
 def feature_correlations(spark: SparkSession, source: str) -> DataFrame:
     """Show how the customer features move with churn and with each other."""
     return correlations.feature_correlations(open_model(spark, source)[tables.CUSTOMER_FEATURES])
@@ -115,3 +179,14 @@ def customer_snapshots(
 ) -> DataFrame:
     """Store subscribers' features as they stood at past dates, beside what happened next."""
     return snapshots.store_snapshots(open_target(spark, target), open_model(spark, source), cutoffs)
+
+
+def feature_drift(
+    spark: SparkSession,
+    source: str,
+    earlier: date = snapshots.CUTOFFS[0],
+    later: date = snapshots.CUTOFFS[-1],
+) -> DataFrame:
+    """Measure how far each snapshot feature has shifted, to tell when models need retraining."""
+    both = snapshots.customer_snapshots(open_model(spark, source), [earlier, later])
+    return drift.feature_drift(both, earlier, later)

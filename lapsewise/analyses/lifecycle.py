@@ -1,4 +1,4 @@
-"""Subscribers over time: spells, survival, and month-by-month churn and recurring revenue.
+"""Subscribers over time: spells, survival, and churn month by month.
 
 A subscription covers the days from its start through its end. One without an end is endless,
 and one without a start is left out.
@@ -10,19 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewise.functions.dates import date_literal, endless, month_number, numbered_month
-from lapsewise.functions.decimals import TOTAL
-from lapsewise.operators.frames import rows_of
 from lapsewise.operators.timelines import accumulate_changes, merge_intervals
 from lapsewise.plans.labels import GRACE_DAYS, ChurnRule
 
 _STATES = ("active", "grace", "churned")
-_MOVEMENTS = {
-    "new_mrr": "before = 0 AND NOT paid_earlier",
-    "reactivated_mrr": "before = 0 AND paid_earlier",
-    "expansion_mrr": "before > 0 AND after > before",
-    "contraction_mrr": "after > 0 AND after < before",
-    "lost_mrr": "after = 0",
-}
 
 
 def covered_periods(fact_subscriptions: DataFrame) -> DataFrame:
@@ -109,44 +100,16 @@ def monthly_churn_history(fact_subscriptions: DataFrame, rule: ChurnRule) -> Dat
         "int(state = 'churned' AND previous != 'churned') AS newly_churned",
         "int(state != 'churned' AND previous = 'churned') AS won_back",
     )
-    return _by_month_end(changes, [f"{state}_customers" for state in _STATES], rule)
+    return by_month_end(changes, [f"{state}_customers" for state in _STATES], rule)
 
 
-def mrr_movements(fact_subscriptions: DataFrame, rule: ChurnRule) -> DataFrame:
-    """Recurring revenue at each month end, and the kinds of customer change that moved it."""
-    fee = F.expr("coalesce(monthly_fee_clean, 0)")
-    edges = rows_of(
-        {"month": month_number("first_day"), "fee": fee},
-        {"month": month_number(F.date_add("last_day", 1)), "fee": -fee},
-    )
-    shifts = (
-        covered_periods(fact_subscriptions)
-        .select("customer_id", edges)
-        .where(F.col("month") <= _last_complete_month(rule))
-        .groupBy("customer_id", "month")
-        .agg(F.sum("fee").alias("mrr"))
-    )
-    in_order = Window.partitionBy("customer_id").orderBy("month")
-    after = F.sum("mrr").over(in_order)
-    values = shifts.withColumns(
-        {
-            "after": after,
-            "before": after - F.col("mrr"),
-            "paid_earlier": F.count_if(F.col("mrr") != 0).over(in_order) > 1,
-        }
-    )
-    changes = values.selectExpr(
-        "month", "mrr", *(f"if({when}, abs(mrr), 0) AS {kind}" for kind, when in _MOVEMENTS.items())
-    )
-    history = _by_month_end(changes, ["mrr"], rule)
-    return history.withColumns({name: F.col(name).cast(TOTAL) for name in ("mrr", *_MOVEMENTS)})
-
-
-def _last_complete_month(rule: ChurnRule) -> Column:
+def last_complete_month(rule: ChurnRule) -> Column:
+    """The number of the last month that has ended by the analysis date."""
     return month_number(F.date_add(date_literal(rule.analysis_date), 1)) - 1
 
 
-def _by_month_end(changes: DataFrame, levels: list[str], rule: ChurnRule) -> DataFrame:
-    months = accumulate_changes(changes, "month", levels, _last_complete_month(rule))
+def by_month_end(changes: DataFrame, levels: list[str], rule: ChurnRule) -> DataFrame:
+    """Accumulate changes by numbered ``month`` into a row for every complete ``month_end``."""
+    months = accumulate_changes(changes, "month", levels, last_complete_month(rule))
     dated = months.withColumn("month", F.last_day(numbered_month("month")))
     return dated.withColumnRenamed("month", "month_end")

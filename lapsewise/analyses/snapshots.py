@@ -20,7 +20,11 @@ from lapsewise.plans.model import Model
 from lapsewise.sources.warehouse import Table, Warehouse
 
 CUSTOMER_SNAPSHOTS = Table(
-    "analytics", "customer_snapshots", ("cutoff", "customer_id"), "int(replace(cutoff, '-'))"
+    "analytics",
+    "customer_snapshots",
+    key=("cutoff", "customer_id"),
+    partition_by="int(replace(cutoff, '-'))",
+    gather=False,
 )
 CUTOFFS = (date(2025, 7, 1), date(2026, 1, 1))
 SNAPSHOT_FEATURES = (

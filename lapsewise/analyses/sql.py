@@ -325,3 +325,128 @@ CUSTOMER_SNAPSHOTS = query(
     paid=plans.FACT_PAYMENTS,
     used=plans.FACT_USAGE_DAILY,
 )
+_SNAPSHOT_FEATURES = (
+    "tenure_days monthly_fee late_payment_rate paid_90d usage_days_90d usage_days_30d minutes_30d"
+).split()
+FEATURE_DRIFT = query(
+    """
+    SELECT feature, avg(value) FILTER (early) AS earlier_mean,
+           avg(value) FILTER (NOT early) AS later_mean, max(abs(gap)) AS distance,
+           distance > 1.358 * sqrt(1 / count_if(early) + 1 / count_if(NOT early)) AS significant
+    FROM (SELECT *, sum(early) OVER so_far / sum(early) OVER everyone
+                  - sum(NOT early) OVER so_far / sum(NOT early) OVER everyone AS gap
+          FROM cells
+          WINDOW everyone AS (PARTITION BY feature), so_far AS (PARTITION BY feature ORDER BY value))
+    GROUP BY 1 HAVING count(DISTINCT early) = 2
+    """,
+    snapshots=CUSTOMER_SNAPSHOTS,
+    cells=" UNION ALL ".join(
+        f"""SELECT '{name}' AS feature, {name}::DOUBLE AS value, cutoff = '2025-07-01' AS early
+            FROM snapshots"""
+        for name in _SNAPSHOT_FEATURES
+    ),
+)
+
+NET_REVENUE_RETENTION = query(
+    f"""
+    SELECT now.month_end, {_money("earlier.worth")} AS starting_mrr,
+           {_money("least(earlier.worth, now.worth)")} AS gross_retained_mrr,
+           {_money("now.worth")} AS net_retained_mrr,
+           {ratio("gross_retained_mrr", "starting_mrr")} AS gross_retention,
+           {ratio("net_retained_mrr", "starting_mrr", 24, 4)} AS net_retention
+    FROM worths earlier JOIN worths now ON now.customer_id = earlier.customer_id
+         AND now.month_end = last_day(earlier.month_end + INTERVAL 12 MONTHS)
+    WHERE earlier.worth > 0 GROUP BY 1
+    """,
+    periods=_PERIODS,
+    judged_at=plans.ANALYSIS_DATE,
+    month_ends=_MONTH_ENDS,
+    worths=f"""
+        SELECT customer_id, month_end, {_money("monthly_fee_clean", "ends >= month_end")} AS worth
+        FROM periods JOIN month_ends ON opens <= month_end GROUP BY 1, 2
+    """,
+)
+ONBOARDING_ACTIVATION = query(
+    f"""
+    SELECT CASE WHEN days = 0 THEN 'idle' WHEN days < 4 THEN 'light' WHEN days < 10 THEN 'regular'
+                ELSE 'heavy' END AS early_engagement,
+           count(*) AS customers, count(*) FILTER (stayed) AS stayed_customers,
+           {ratio("stayed_customers", "customers")} AS stay_rate
+    FROM (SELECT coalesce(spell_end - spell_start >= 180, true) AS stayed,
+                 (SELECT count(*) FROM used WHERE customer_id = spells.customer_id
+                  AND usage_date_clean - spell_start BETWEEN 0 AND 29) AS days
+          FROM spells WHERE spell_number = 1 AND ({plans.ANALYSIS_DATE}) - spell_start >= 210)
+    GROUP BY 1
+    """,
+    spells=SUBSCRIPTION_SPELLS,
+    used=plans.FACT_USAGE_DAILY,
+)
+CUSTOMERS_IN_GRACE = query(
+    """
+    SELECT customer_id, plan_type_clean AS plan, ends AS last_covered_day,
+           (ends + 30 - (FROM judged_at))::INTEGER AS days_left, monthly_fee_clean AS monthly_fee,
+           cancellation_reason_clean AS reason,
+           (SELECT max(usage_date_clean) FROM used WHERE customer_id = latest.customer_id
+            AND usage_date_clean <= (FROM judged_at)) AS last_usage_date
+    FROM latest JOIN customers USING (customer_id) WHERE (FROM judged_at) - ends BETWEEN 1 AND 30
+    """,
+    judged_at=plans.ANALYSIS_DATE,
+    customers=plans.ACCEPTED_CUSTOMERS,
+    used=plans.FACT_USAGE_DAILY,
+    latest=f"""SELECT DISTINCT ON (customer_id) * FROM ({_PERIODS})
+        ORDER BY ends DESC, subscription_id DESC""",
+)
+WIN_BACK_RATES = query(
+    f"""
+    SELECT reason, within_days, count(*) AS ended_spells,
+           count(*) FILTER (returned - spell_end <= within_days) AS won_back,
+           {ratio("won_back", "ended_spells")} AS win_back_rate
+    FROM (SELECT spell_end, unnest([90, 180, 365]) AS within_days,
+                 (SELECT min(start_date_clean) FROM held WHERE customer_id = spells.customer_id
+                  AND start_date_clean > spell_end) AS returned,
+                 (SELECT arg_max(cancellation_reason_clean, subscription_id) FROM held
+                  WHERE customer_id = spells.customer_id AND end_date_clean = spell_end) AS reason
+          FROM spells)
+    WHERE ({plans.ANALYSIS_DATE}) - spell_end >= within_days GROUP BY 1, 2
+    """,
+    spells=SUBSCRIPTION_SPELLS,
+    held=plans.FACT_SUBSCRIPTIONS,
+)
+
+_SUBSCRIPTIONS_HELD_DAILY = f"""
+    SELECT customer_id, day, count(*) AS held
+    FROM (SELECT customer_id, {_calendar("opens", "least(ends, today)", "DAY")} AS day
+          FROM (SELECT *, ({plans.ANALYSIS_DATE}) AS today FROM ({_PERIODS})) WHERE opens <= today)
+    GROUP BY 1, 2
+"""
+OVERLAPPING_SUBSCRIPTIONS = f"""
+    SELECT customer_id, min(day) AS first_overlap_day, max(day) AS last_overlap_day,
+           count(*) AS overlap_days, max(held) AS peak_subscriptions
+    FROM ({_SUBSCRIPTIONS_HELD_DAILY}) WHERE held > 1 GROUP BY 1
+"""
+BILLING_GAPS = query(
+    f"""
+    SELECT month_end, count(*) AS subscribers, count(*) - count(paid.month_end) AS unbilled,
+           {ratio("unbilled", "subscribers")} AS unbilled_rate
+    FROM whole_months LEFT JOIN paid USING (customer_id, month_end) GROUP BY 1
+    """,
+    whole_months=f"""SELECT customer_id, last_day(day) AS month_end
+        FROM ({_SUBSCRIPTIONS_HELD_DAILY}) GROUP BY 1, 2 HAVING count(*) = dayofmonth(month_end)""",
+    paid=f"""SELECT DISTINCT customer_id, last_day(payment_date_clean) AS month_end
+        FROM ({plans.FACT_PAYMENTS})""",
+)
+USAGE_BY_SUBSCRIPTION_STATE = query(
+    f"""
+    SELECT {month("usage_date_clean")} AS month,
+           CASE WHEN lapse <= 0 THEN 'subscribed' WHEN lapse <= 30 THEN 'in_grace'
+                WHEN lapse > 30 THEN 'lapsed' ELSE 'not_yet_subscribed' END AS state,
+           count(DISTINCT customer_id) AS customers, count(*) AS usage_days,
+           coalesce(sum(minutes_used_clean), 0)::BIGINT AS total_minutes
+    FROM (SELECT *, usage_date_clean - (SELECT max(ends) FROM periods
+                    WHERE customer_id = used.customer_id AND opens <= usage_date_clean) AS lapse
+          FROM used)
+    GROUP BY 1, 2
+    """,
+    periods=_PERIODS,
+    used=plans.FACT_USAGE_DAILY,
+)

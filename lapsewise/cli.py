@@ -12,6 +12,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame
 
 from lapsewise.session import open_session
+from lapsewise.sources.scratch import scratch_space
 
 PACKAGES = (
     "sources",
@@ -57,14 +58,16 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, and print or write its result."""
+    """Run one job, print or write its result, and give up the scratch space it used."""
     options = vars(build_parser().parse_args(argv))
     job, output, file_format, shown = map(options.pop, ("job", "output", "format", "show"))
-    result = job(open_session(), **options)
-    if output:
-        result.write.options(header=True, escape='"').save(output, file_format)
-    else:
-        result.show(shown, truncate=False)
+    spark = open_session()
+    with scratch_space(spark):
+        result = job(spark, **options)
+        if output:
+            result.write.options(header=True, escape='"').save(output, file_format)
+        else:
+            result.show(shown, truncate=False)
 
 
 def _option(parameter: inspect.Parameter) -> dict:

@@ -23,7 +23,7 @@ class Feed:
     @property
     def quarantine(self) -> Table:
         """The table of the feed's records that lack a key."""
-        return Table("quarantine", self.name, (self.id_column,), tables.BY_EXPORT_MONTH)
+        return tables.feed_log("quarantine", self.name, self.id_column)
 
     def clean(self, deliveries: DataFrame) -> DataFrame:
         """Every delivery, typed like the export that the feed continues."""

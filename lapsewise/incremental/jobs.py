@@ -6,15 +6,32 @@ everything happens in scratch space, as a trial run.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewise.incremental import history, payments, subscriptions, usage
+from lapsewise.incremental import history, payments, refresh, subscriptions, usage
 from lapsewise.incremental.feeds import PAYMENT_FEED, SUBSCRIPTION_UPDATES, USAGE_FEED
 from lapsewise.plans import tables
-from lapsewise.plans.build import warehouse_with
-from lapsewise.plans.model import open_model
+from lapsewise.plans.build import Build, warehouse_with
+from lapsewise.plans.labels import GRACE_DAYS
+from lapsewise.plans.model import Model, open_model
+from lapsewise.quality.counters import row_counts
 from lapsewise.sources.exports import read_feed
-from lapsewise.sources.warehouse import open_target
+from lapsewise.sources.warehouse import Warehouse, open_target
+
+
+def refresh_warehouse(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    analysis_date: date | None = None,
+    grace_days: int = GRACE_DAYS,
+) -> DataFrame:
+    """Bring all eleven tables up to date with the exports and all three feeds, and count rows."""
+    warehouse = open_target(spark, target)
+    refresh.refresh_warehouse(Build(Warehouse(spark, source), warehouse, analysis_date, grace_days))
+    return row_counts(Model(warehouse), tables.STORED)
 
 
 def merge_subscription_updates(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from lapsewise.functions.sql import query
+from lapsewise.functions.sql import month, query
 from lapsewise.plans import sql as plans
 
 ACCEPTED_UPDATES = f"""
@@ -19,6 +19,11 @@ WINNING_UPDATES = f"""
     QUALIFY row_number() OVER (PARTITION BY subscription_id
                                ORDER BY exported_at DESC, update_id DESC) = 1
 """
+_UPDATED_SUBSCRIPTIONS = f"""
+    FROM ({WINNING_UPDATES}) UNION ALL BY NAME
+    FROM ({plans.SUBSCRIPTIONS_CLEAN}) ANTI JOIN ({WINNING_UPDATES}) USING (subscription_id)
+"""
+_FED_USAGE = f"SELECT {plans.USAGE_COLUMNS} FROM (SELECT DISTINCT * FROM usage_feed)"
 
 MERGED_SUBSCRIPTIONS = query(
     f"""
@@ -58,11 +63,7 @@ LABEL_CHANGES = query(
     WHERE (earlier.customer_id, churn_date) IS DISTINCT FROM (later.customer_id, new_churn_date)
     """,
     earlier=plans.CHURN_LABELS,
-    winners=WINNING_UPDATES,
-    updated=f"""
-        FROM winners UNION ALL BY NAME
-        FROM ({plans.SUBSCRIPTIONS_CLEAN}) ANTI JOIN winners USING (subscription_id)
-    """,
+    updated=_UPDATED_SUBSCRIPTIONS,
     judged_at="SELECT max(end_date_clean) FROM updated",
     later="""
         SELECT customer_id, if((FROM judged_at) - last_end > 30, last_end, NULL) AS new_churn_date
@@ -78,7 +79,7 @@ MERGED_USAGE_DAYS = query(
     LEFT JOIN stored USING (customer_id, usage_date_clean)
     """,
     stored=plans.FACT_USAGE_DAILY,
-    fed=f"SELECT {plans.USAGE_COLUMNS} FROM (SELECT DISTINCT * FROM usage_feed)",
+    fed=_FED_USAGE,
     records=f"FROM fed UNION ALL {plans.USAGE_CLEAN}",
 )
 APPENDED_PAYMENTS = f"""
@@ -86,3 +87,23 @@ APPENDED_PAYMENTS = f"""
                + row_number() OVER (ORDER BY record_id) AS payment_id, * EXCLUDE (exported_at)
     FROM ({ACCEPTED_PAYMENT_RECORDS})
 """
+REFRESHED_ROW_COUNTS = query(
+    plans.row_counts(
+        core={
+            **plans.CORE,
+            "fact_subscriptions": MERGED_SUBSCRIPTIONS,
+            "fact_payments": "FROM all_payments",
+            "fact_usage_daily": "FROM all_days",
+        },
+        analytics={
+            **plans.ANALYTICS,
+            "churn_labels": "SELECT DISTINCT customer_id FROM updated WHERE customer_id NOT NULL",
+            "monthly_revenue": f"""SELECT DISTINCT {month("payment_date_clean")} FROM all_payments
+                WHERE payment_date_clean IS NOT NULL""",
+            "usage_summary": f"SELECT DISTINCT {month('usage_date_clean')} FROM all_days",
+        },
+    ),
+    updated=_UPDATED_SUBSCRIPTIONS,
+    all_payments=f"FROM ({plans.FACT_PAYMENTS}) UNION ALL BY NAME FROM ({APPENDED_PAYMENTS})",
+    all_days=query(plans.DAYS_OF_RECORDS, records=f"{_FED_USAGE} UNION ALL {plans.USAGE_CLEAN}"),
+)

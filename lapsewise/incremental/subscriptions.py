@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from lapsewise.functions.dates import date_literal
 from lapsewise.incremental.feeds import SUBSCRIPTION_UPDATES, stage_upsert
+from lapsewise.operators.joins import salted_join
 from lapsewise.plans import labels, staging, tables
 from lapsewise.plans.core import repair_subscription_dates
 from lapsewise.plans.model import CHURN_RULE_NOTE, Model
 from lapsewise.session import run_together
+from lapsewise.sources.scratch import cut_lineage
 from lapsewise.sources.warehouse import Table, Warehouse
 
 CHURN_LABEL_CHANGES = Table("analytics", "churn_label_changes", ("customer_id",))
@@ -66,10 +68,10 @@ def refresh_churn_labels(warehouse: Warehouse, deliveries: DataFrame) -> DataFra
     if applied is not None and winners.join(applied, "last_update_id", "left_anti").isEmpty():
         return warehouse.read(CHURN_LABEL_CHANGES)
 
-    subscriptions = _replace_updated(model[tables.SUBSCRIPTIONS_CLEAN], winners)
+    last_ends = _last_ends_after(model[tables.SUBSCRIPTIONS_CLEAN], winners)
     pinned = model.rule.analysis_date if model.rule.pinned else None
-    rule = labels.churn_rule(subscriptions, pinned, model.rule.grace_days)
-    relabelled = warehouse.stage(tables.CHURN_LABELS, labels.churn_labels(subscriptions, rule))
+    rule = labels.churn_rule(last_ends, pinned, model.rule.grace_days)
+    relabelled = warehouse.stage(tables.CHURN_LABELS, labels.churn_labels(last_ends, rule))
     changes = label_changes(model[tables.CHURN_LABELS], warehouse.read_staged(relabelled), rule)
     warehouse.publish(
         relabelled,
@@ -103,9 +105,11 @@ def label_changes(old: DataFrame, new: DataFrame, rule: labels.ChurnRule) -> Dat
     return compared.where("change IS NOT NULL")
 
 
-def _replace_updated(exported: DataFrame, winners: DataFrame) -> DataFrame:
-    # Rows without an id match nothing. A negative stand-in keeps them from meeting in one task.
-    keyed = exported.withColumn("match_on", F.expr("coalesce(subscription_id, ~customer_id)"))
-    kept = keyed.join(winners.selectExpr("subscription_id AS match_on"), "match_on", "left_anti")
-    needed = ("customer_id", "end_date_clean")
-    return kept.select(*needed).union(winners.select(*needed))
+def _last_ends_after(exported: DataFrame, winners: DataFrame) -> DataFrame:
+    """Each customer's latest end, once the winning updates have replaced the exported rows."""
+    last_end = F.max("end_date_clean").alias("end_date_clean")
+    held = exported.groupBy("subscription_id", "customer_id").agg(last_end)
+    updated = winners.select("subscription_id")
+    kept = salted_join(held, updated, ["subscription_id"], spread_by="customer_id", how="left_anti")
+    ends = kept.unionByName(winners.select(*kept.columns)).groupBy("customer_id").agg(last_end)
+    return cut_lineage(ends, "last-ends")

@@ -10,12 +10,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewise.analyses.engagement import LEVELS, level_number
 from lapsewise.functions.dates import month_number
 from lapsewise.operators.frames import small_frame
 from lapsewise.operators.timelines import monthly_activity
 
-# Engagement levels, by the least number of active days in a month.
-LEVELS = {"idle": 0, "light": 1, "regular": 4, "heavy": 10}
 OBSERVED_MOVES = 12
 
 # The revenue trends on trial: months fitted, and how much of the slope survives each month.
@@ -38,17 +37,11 @@ def engagement_forecast(
         f"AND usage_date_clean < DATE '{_add_months(base_month, 1)}'"
     )
     first = month_number(F.lit(first_month))
-    level = " + ".join(f"int(bit_count(day_mask) >= {days})" for days in LEVELS.values() if days)
-    histories = (
-        monthly_activity(observed)
-        .select("customer_id", (month_number("month") - first).alias("step"), F.expr(f"{level} AS n"))
-        .groupBy("customer_id")
-        .agg(
-            F.array(
-                *(F.expr(f"max(if(step = {step}, n, 0))") for step in range(OBSERVED_MOVES + 1))
-            ).alias("levels")
-        )
+    months = monthly_activity(observed).withColumns(
+        {"step": month_number("month") - first, "level": level_number(F.bit_count("day_mask"))}
     )
+    levels = (F.expr(f"max(if(step = {step}, level, 0))") for step in range(OBSERVED_MOVES + 1))
+    histories = months.groupBy("customer_id").agg(F.array(*levels).alias("levels"))
     # The base month has no move; a null destination marks it as the starting point instead.
     tallies = (
         customers.select("customer_id", (month_number("signup_date_clean") - first).alias("joined"))

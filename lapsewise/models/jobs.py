@@ -53,6 +53,16 @@ def churn_risk_scores(
     return _predict(predictions.CHURN_RISK, spark, source, target, train_at, score_at)
 
 
+def churn_risk_deciles(
+    spark: SparkSession,
+    source: str,
+    train_at: date = TRAINING_CUTOFF,
+    score_at: date = SCORING_CUTOFF,
+) -> DataFrame:
+    """Show how well the risk scores rank and how far down the list retention work pays off."""
+    return predictions.risk_deciles(churn_risk_scores(spark, source, None, train_at, score_at))
+
+
 def future_value_estimates(
     spark: SparkSession,
     source: str,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.models import linear
 from lapsewise.models.linear import LinearModel, Scaling
+from lapsewise.operators.ordering import count_below
 from lapsewise.sources.warehouse import Table, Warehouse
 
 
@@ -100,6 +101,30 @@ def _evaluate_risk(scores: DataFrame, baseline: float) -> DataFrame:
     )
 
 
+def risk_deciles(scores: DataFrame, groups: int = 10) -> DataFrame:
+    """Predicted and real lapses in each tenth of the scored customers, highest risk first.
+
+    Equal scores share a decile. ``lift`` is a decile's lapse rate over that of everyone, and
+    ``lapses_reached`` the share of all lapses that working down to this decile would reach.
+    """
+    distinct_scores = scores.groupBy((-F.col("churn_probability")).alias("order")).agg(
+        F.count("*").alias("count"), F.sum("lapsed").alias("lapsed")
+    )
+    ranked = count_below(distinct_scores, "order", coarse=F.floor(F.col("order") * 100_000))
+    deciles = ranked.groupBy(F.expr(f"int(1 + {groups} * below div population)").alias("decile")).agg(
+        F.sum("count").alias("customers"),
+        F.sum("lapsed").alias("lapsed_customers"),
+        (F.sum(-F.col("order") * F.col("count")) / F.sum("count")).alias("predicted_rate"),
+        (F.sum("lapsed") / F.sum("count")).alias("lapse_rate"),
+    )
+    lapses = "sum(lapsed_customers)"
+    return deciles.selectExpr(
+        "*",
+        f"try_divide(lapse_rate * sum(customers) OVER (), {lapses} OVER ()) AS lift",
+        f"try_divide({lapses} OVER (ORDER BY decile), {lapses} OVER ()) AS lapses_reached",
+    ).orderBy("decile")
+
+
 # What an account is worth per month. Behaviour scales it, so large accounts extrapolate well.
 _ACCOUNT_SIZE = "(monthly_fee + paid_90d / 3) / 2"
 _VALUE_INPUTS = {

@@ -35,7 +35,8 @@ SEEDS = (1, 2, 3)
 _AXES = list(COORDINATES)
 _MAX_PASSES = 200
 _CENTRE_TOLERANCE = 2e-3
-_POINTS_PER_TASK = 50_000
+_POINTS_PER_TASK = 250_000
+_MIN_TASKS = 8
 _MAX_TASKS = 20_000
 
 Point = Sequence[float]
@@ -92,7 +93,7 @@ def _best_start(points: DataFrame, point_count: int, count: int) -> list[Point]:
     if point_count <= count:
         return [[0.0] * len(_AXES)]
     # MLlib draws its starting points by position, so the layout must follow from the rows alone.
-    tasks = min(math.ceil(point_count / _POINTS_PER_TASK), _MAX_TASKS)
+    tasks = min(_MIN_TASKS + point_count // _POINTS_PER_TASK, _MAX_TASKS)
     laid_out = points.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
     vectors = laid_out.select(as_vector(_AXES))
     estimator = partial(KMeans, k=count, maxIter=_MAX_PASSES, tol=_CENTRE_TOLERANCE)

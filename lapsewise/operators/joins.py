@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.operators.frames import small_frame
 
-ROWS_PER_SLICE = 250_000
+ROWS_PER_SLICE = 10_000
 MAX_SLICES = 10_000
 # Bounds the broadcast list of hot keys. A key that misses the list holds at most one row in
 # this many, and is joined unsplit like any other.
@@ -26,34 +26,62 @@ def salted_join(
     how: str = "inner",
     condition: Column | None = None,
     rows_per_slice: int = ROWS_PER_SLICE,
+    spread_lookup_by: str | None = None,
 ) -> DataFrame:
-    """An inner or left join on ``keys`` and ``condition``, where a key may hold most of ``rows``.
+    """An inner, left or anti join on ``keys`` and ``condition``, where a key may hold most rows.
 
     A first pass estimates which keys have more than ``rows_per_slice`` rows. Their rows are dealt
     into slices by a hash of ``spread_by``, a column that tells them apart, and their ``lookup``
     rows are repeated for each slice. The estimate decides only where rows are joined, never
     whether. The dealing is not random, so a retried task deals its rows the same way.
+
+    An inner join whose lookup side has hot keys as well splits those by ``spread_lookup_by``.
     """
-    counted_per_slice = min(_COUNTED_PER_SLICE, rows_per_slice)
-    sizes = rows.sample(counted_per_slice / rows_per_slice, seed=0).groupBy(*keys).count()
-    slices = F.least(F.ceil(F.col("count") / counted_per_slice), F.lit(MAX_SLICES)).cast("int")
-    largest = sizes.where(slices > 1).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    hot_keys = largest.select(*keys, slices.alias("_slices"))
-    found = hot_keys.collect()
-
-    columns = [*rows.columns, *(column for column in lookup.columns if column not in keys)]
-    join_keys = list(keys)
-    if found:
-        hot = F.broadcast(small_frame(rows.sparkSession, found, hot_keys.schema))
-        slice_count = F.coalesce("_slices", F.lit(1))
-        own_slice = F.pmod(F.xxhash64(spread_by), slice_count).cast("int")
-        every_slice = F.explode(F.sequence(F.lit(0), slice_count - 1))
-        rows = rows.join(hot, join_keys, "left").withColumn("_slice", own_slice)
-        lookup = lookup.join(hot, join_keys, "left").withColumn("_slice", every_slice)
-        join_keys.append("_slice")
-
-    renamed = {key: f"_lookup_{key}" for key in join_keys}
+    if spread_lookup_by and how != "inner":
+        raise ValueError("Only an inner join can be split on both sides")
+    added = [] if how == "left_anti" else [c for c in lookup.columns if c not in keys]
+    columns, join_keys = [*rows.columns, *added], list(keys)
+    hot_rows = _hot_keys(rows, keys, rows_per_slice)
+    hot_lookups = _hot_keys(lookup, keys, rows_per_slice) if spread_lookup_by else None
+    if hot_rows is not None:
+        rows, lookup = _split(rows, lookup, hot_rows, spread_by, "_row_slice")
+        join_keys.append("_row_slice")
+    if hot_lookups is not None:
+        lookup, rows = _split(lookup, rows, hot_lookups, spread_lookup_by, "_lookup_slice")
+        join_keys.append("_lookup_slice")
+
+    renamed = {key: f"_matched_{key}" for key in join_keys}
     matches = [F.col(key) == F.col(other) for key, other in renamed.items()]
     if condition is not None:
         matches.append(condition)
     return rows.join(lookup.withColumnsRenamed(renamed), matches, how).select(*columns)
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_slice: int) -> DataFrame | None:
+    """The keys that need more than one slice, with their number of ``_slices``, if there are any."""
+    counted_per_slice = min(_COUNTED_PER_SLICE, rows_per_slice)
+    sizes = rows.sample(counted_per_slice / rows_per_slice, seed=0).groupBy(*keys).count()
+    slices = F.least(F.ceil(F.col("count") / counted_per_slice), F.lit(MAX_SLICES)).cast("int")
+    largest = sizes.where(slices > 1).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+    hot = largest.select(*keys, slices.alias("_slices"))
+    found = hot.collect()
+    return F.broadcast(small_frame(rows.sparkSession, found, hot.schema)) if found else None
+
+
+def _split(
+    dealt: DataFrame, repeated: DataFrame, hot: DataFrame, spread_by: str, name: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give each ``dealt`` row one slice of its key, and each ``repeated`` row all of them."""
+    renamed = {key: f"_hot_{key}" for key in hot.columns if key != "_slices"}
+    # Rows without a key match nothing, but they too would meet in one task.
+    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    slices = F.coalesce("_slices", F.lit(1))
+
+    def with_slice(side: DataFrame, number: Column) -> DataFrame:
+        sized = side.join(hot.withColumnsRenamed(renamed), same_key, "left")
+        return sized.select(*side.columns, number.alias(name))
+
+    return (
+        with_slice(dealt, F.pmod(F.xxhash64(spread_by), slices).cast("int")),
+        with_slice(repeated, F.explode(F.sequence(F.lit(0), slices - 1))),
+    )

@@ -60,3 +60,8 @@ def count_below(
     below = F.col("_offset") + F.sum("count").over(in_range) - F.col("count")
     joined = ranged.join(offsets, [*within, "_range"])
     return joined.select(*frequencies.columns, below.alias("below"), "population")
+
+
+def widening_range(value: str) -> Column:
+    """Ranges for ``count_below`` that suit rates and large totals alike: 256 per factor of e."""
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * 256)

@@ -34,6 +34,20 @@ def merge_intervals(intervals: DataFrame, key: str, max_gap_days: int) -> DataFr
     )
 
 
+def as_of_join(events: DataFrame, states: DataFrame, key: str, day: str) -> DataFrame:
+    """Give each event the other columns of its key's latest state on or before its ``day``.
+
+    Both sides are sorted together instead of being paired. They must have at most one row per
+    key and day, so that a window stays small however busy its key is.
+    """
+    state = F.struct(*(column for column in states.columns if column not in (key, day)))
+    both = events.unionByName(states.select(key, day, state.alias("_state")), True)
+    # The default frame includes all rows of the same day, whichever of them is sorted first.
+    latest = F.last("_state", ignorenulls=True).over(Window.partitionBy(key).orderBy(day))
+    joined = both.withColumn("_latest", latest).where("_state IS NULL")
+    return joined.select(*events.columns, "_latest.*")
+
+
 def accumulate_changes(
     changes: DataFrame, step: str, levels: Sequence[str], last_step: Column
 ) -> DataFrame:

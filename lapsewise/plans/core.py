@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.operators.cleansing import repair_date_range
+from lapsewise.operators.joins import salted_join
 from lapsewise.operators.keys import one_row_per_key
 from lapsewise.operators.ordering import assign_surrogate_key
 from lapsewise.plans import staging
@@ -71,13 +72,18 @@ def merge_usage_days(usage: DataFrame) -> DataFrame:
 
 
 def rows_left_out(view: staging.View, raw: DataFrame, loaded: DataFrame) -> DataFrame:
-    """The raw rows, with their ``reason``, that lack a key or were not loaded under their first.
+    """The rows of a raw Parquet table that lack a key or were not ``loaded`` under their first.
 
-    Pass the stored table as ``loaded``: both sides are then plain scans, so adaptive execution
-    can split a key that holds very many raw rows, and likewise the rows without one.
+    Each keeps its raw values and gets a ``reason``.
     """
     key = view.keys[0]
-    keyed = raw.withColumn("_key", F.when(view.has_keys, key.value()))
-    left_out = keyed.join(loaded.select(F.col(key.name).alias("_key")), "_key", "left_anti")
+    keyed = raw.select(
+        *raw.columns,
+        F.when(view.has_keys, key.value()).alias("_key"),
+        # Only their place in the files tells equal copies apart.
+        F.xxhash64("_metadata.file_name", "_metadata.row_index").alias("_place"),
+    )
+    stored = loaded.select(F.col(key.name).alias("_key"))
+    left_out = salted_join(keyed, stored, ["_key"], spread_by="_place", how="left_anti")
     reason = F.nvl2("_key", F.lit(staging.CONFLICTING_KEY), F.lit(staging.MISSING_KEY))
     return left_out.select(*raw.columns, reason.alias("reason"))

@@ -1,6 +1,7 @@
 """Jobs that build the warehouse, or one part of it, from a folder of exports.
 
-Each returns its relation as published. Without a ``target`` it is built in scratch space.
+Each returns its relation as published. Without a ``target`` it is built in scratch space. A view
+that is ``strict`` stops at an impossible date or an overflowing number instead of giving null.
 """
 
 from __future__ import annotations
@@ -11,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.operators.frames import small_frame
-from lapsewise.plans import labels, tables
+from lapsewise.plans import labels, staging, tables
 from lapsewise.plans.build import Build, build_tables
-from lapsewise.plans.model import Model, open_model
+from lapsewise.plans.model import Model, open_model, view_name
 from lapsewise.quality.counters import row_count_summary, row_counts
 from lapsewise.quality.validation import validate
 from lapsewise.sources.warehouse import Table, Warehouse, open_target
@@ -53,37 +54,41 @@ def resume_warehouse_build(
     )
 
 
-def customers_clean(spark: SparkSession, source: str) -> DataFrame:
+def customers_clean(spark: SparkSession, source: str, strict: bool = False) -> DataFrame:
     """Publish the view of typed customers with standard country, channel, plan and student values."""
-    return _published_view(spark, source, tables.CUSTOMERS_CLEAN)
+    return _published_view(spark, source, staging.CUSTOMERS, strict)
 
 
-def subscriptions_clean(spark: SparkSession, source: str) -> DataFrame:
+def subscriptions_clean(spark: SparkSession, source: str, strict: bool = False) -> DataFrame:
     """Publish the view of typed subscriptions with standard status, reason, renewals and fee."""
-    return _published_view(spark, source, tables.SUBSCRIPTIONS_CLEAN)
+    return _published_view(spark, source, staging.SUBSCRIPTIONS, strict)
 
 
-def payments_clean(spark: SparkSession, source: str) -> DataFrame:
+def payments_clean(spark: SparkSession, source: str, strict: bool = False) -> DataFrame:
     """Publish the view of typed payments with standard amount, currency, method and late flag."""
-    return _published_view(spark, source, tables.PAYMENTS_CLEAN)
+    return _published_view(spark, source, staging.PAYMENTS, strict)
 
 
-def usage_clean(spark: SparkSession, source: str) -> DataFrame:
+def usage_clean(spark: SparkSession, source: str, strict: bool = False) -> DataFrame:
     """Publish the view of typed usage records with settled dates and whole counters."""
-    return _published_view(spark, source, tables.USAGE_CLEAN)
+    return _published_view(spark, source, staging.USAGE, strict)
 
 
-def churn_labels_clean(spark: SparkSession, source: str) -> DataFrame:
+def churn_labels_clean(spark: SparkSession, source: str, strict: bool = False) -> DataFrame:
     """Publish the view of churn as noted by hand, which serves only for comparison."""
-    return _published_view(spark, source, tables.CHURN_LABELS_CLEAN)
+    return _published_view(spark, source, staging.CHURN_NOTES, strict)
 
 
 def publish_views(spark: SparkSession, source: str) -> DataFrame:
     """Expose the raw tables, staging views and stored tables to Spark SQL, and count their rows."""
     model = open_model(spark, source)
-    relations = (*tables.RAW, *tables.STAGING, *filter(model.warehouse.has, tables.STORED))
-    model.publish_views(*relations)
-    return row_counts(model, relations)
+    return row_counts(model, _publish_all(model))
+
+
+def run_sql(spark: SparkSession, source: str, statement: str) -> DataFrame:
+    """Answer a Spark SQL query over the raw tables, staging views and stored tables."""
+    _publish_all(open_model(spark, source))
+    return spark.sql(statement)
 
 
 def analysis_date(spark: SparkSession, source: str) -> DataFrame:
@@ -190,10 +195,18 @@ def _complete(build: Build) -> dict[Table, str]:
     return actions
 
 
-def _published_view(spark: SparkSession, source: str, view: Table) -> DataFrame:
-    model = open_model(spark, source)
-    model.publish_views(view)
-    return model[view]
+def _published_view(
+    spark: SparkSession, source: str, view: staging.View, strict: bool
+) -> DataFrame:
+    cleaned = view.clean(open_model(spark, source)[view.raw], strict=strict)
+    cleaned.createOrReplaceTempView(view_name(view.table))
+    return cleaned
+
+
+def _publish_all(model: Model) -> list[Table]:
+    relations = [*tables.RAW, *tables.STAGING, *filter(model.warehouse.has, tables.STORED)]
+    model.publish_views(*relations)
+    return relations
 
 
 def _built(

@@ -6,8 +6,11 @@ from lapsewise.sources.warehouse import Table
 
 
 def by_month(day: str) -> str:
-    """Partitioning by a date's month, written like 202607."""
-    return f"year({day}) * 100 + month({day})"
+    """Partitioning by a date's month, written like 202607.
+
+    Mistyped years outside this century share two partitions, which bounds their number at 1,202.
+    """
+    return f"least(greatest(year({day}) * 100 + month({day}), 200000), 210000)"
 
 
 def by_hash(column: str, buckets: int = 16) -> str:
@@ -15,7 +18,11 @@ def by_hash(column: str, buckets: int = 16) -> str:
     return f"pmod(hash({column}), {buckets})"
 
 
-BY_EXPORT_MONTH = by_month("date_from_unix_date(int(floor(unix_seconds(exported_at) / 86400)))")
+def feed_log(layer: str, name: str, id_column: str) -> Table:
+    """A table to which feed records are appended, partitioned by the UTC month of their export."""
+    exported_on = "date_from_unix_date(int(floor(unix_seconds(exported_at) / 86400)))"
+    return Table(layer, name, (id_column,), by_month(exported_on), gather=False)
+
 
 _CUSTOMER = ("customer_id",)
 _SUBSCRIPTION = ("subscription_id",)
@@ -67,10 +74,8 @@ STORED = (*CORE, *ANALYTICS)
 VALIDATION_REPORT = Table("quality", "validation_suite")
 
 # What the feeds have already added to the facts and the labels.
-MERGED_USAGE_RECORDS = Table("feeds", "merged_usage_records", ("record_id",), BY_EXPORT_MONTH)
-APPENDED_PAYMENT_RECORDS = Table(
-    "feeds", "appended_payment_records", ("record_id",), BY_EXPORT_MONTH
-)
+MERGED_USAGE_RECORDS = feed_log("feeds", "merged_usage_records", "record_id")
+APPENDED_PAYMENT_RECORDS = feed_log("feeds", "appended_payment_records", "record_id")
 LABELLED_UPDATES = Table("feeds", "labelled_updates", _SUBSCRIPTION)
 
 

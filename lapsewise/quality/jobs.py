@@ -115,6 +115,12 @@ def duplicate_payments(spark: SparkSession, source: str) -> DataFrame:
     return reconciliation.duplicate_payments(open_model(spark, source).payments)
 
 
+def subscription_status_audit(spark: SparkSession, source: str) -> DataFrame:
+    """Count the subscriptions whose status contradicts their dates."""
+    model = open_model(spark, source)
+    return reconciliation.subscription_status_audit(model[tables.FACT_SUBSCRIPTIONS], model.rule)
+
+
 def unparsed_values(spark: SparkSession, source: str) -> DataFrame:
     """List the raw ids, numbers and dates that cleaning cannot read."""
     return cleaning_audits.unparsed_values(open_model(spark, source))

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewise.functions.dates import date_literal
 from lapsewise.functions.decimals import TOTAL, total
-from lapsewise.functions.vocabularies import PAYMENT_METHOD
+from lapsewise.functions.vocabularies import CANCELLED_STATUSES, PAYMENT_METHOD
 from lapsewise.operators.frames import union_all
 from lapsewise.plans import staging, tables
 from lapsewise.plans.build import LOADED_FROM
+from lapsewise.plans.labels import ChurnRule
 from lapsewise.plans.model import Model
 from lapsewise.sources.warehouse import Table, Warehouse
 
@@ -106,3 +108,24 @@ def duplicate_payments(payments: DataFrame) -> DataFrame:
     )
     excess = (F.col("amount_clean") * (F.col("copies") - 1)).cast(TOTAL).alias("excess_amount")
     return groups.where("copies > 1").select(*alike, "copies", excess, "methods")
+
+
+def subscription_status_audit(fact_subscriptions: DataFrame, rule: ChurnRule) -> DataFrame:
+    """Cross each subscription's status with what its dates say at the analysis date.
+
+    Churn is judged by dates alone, so the rows marked as ``contradicting`` are those on which the
+    labels and the source system disagree: active though long ended, or cancelled without an end.
+    """
+    end, status = F.col("end_date_clean"), F.col("status_clean")
+    by_dates = (
+        F.when(end.isNull(), "open_ended")
+        .when(rule.has_lapsed(end), "lapsed")
+        .when(end < date_literal(rule.analysis_date), "in_grace")
+        .otherwise("running")
+    )
+    cells = fact_subscriptions.groupBy(status, by_dates.alias("by_dates")).agg(
+        F.count("*").alias("subscriptions"), total("monthly_fee_clean").alias("monthly_fees")
+    )
+    stale = (status == "active") & (F.col("by_dates") == "lapsed")
+    unended = status.isin(*CANCELLED_STATUSES) & (F.col("by_dates") == "open_ended")
+    return cells.withColumn("contradicting", stale | unended)

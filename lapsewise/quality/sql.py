@@ -344,3 +344,15 @@ DATE_FORMAT_AUDIT = query(
         churn_labels="churn_date",
     ),
 )
+SUBSCRIPTION_STATUS_AUDIT = f"""
+    SELECT status_clean,
+           CASE WHEN lapse <= 0 THEN 'running' WHEN lapse <= 30 THEN 'in_grace'
+                WHEN lapse > 30 THEN 'lapsed' ELSE 'open_ended' END AS by_dates,
+           count(*) AS subscriptions,
+           coalesce(sum(monthly_fee_clean), 0)::DECIMAL(20,2) AS monthly_fees,
+           status_clean || ' ' || by_dates
+               IN ('active lapsed', 'cancelled open_ended', 'churned open_ended') AS contradicting
+    FROM (SELECT *, ({plans.ANALYSIS_DATE}) - end_date_clean AS lapse
+          FROM ({plans.FACT_SUBSCRIPTIONS}))
+    GROUP BY 1, 2
+"""

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from lapsewise.operators.frames import union_all
 from lapsewise.plans.model import Model
 from lapsewise.plans.tables import (
+    ANALYTICS,
     CHURN_RATE_BY_COUNTRY,
     CHURN_RATE_BY_PLAN_TYPE,
+    DIM_CUSTOMER,
     FACT_PAYMENTS,
     FACT_SUBSCRIPTIONS,
     FACT_USAGE_DAILY,
@@ -24,6 +26,9 @@ from lapsewise.reports import panels, questions
 from lapsewise.session import run_together
 from lapsewise.sources.warehouse import Load, Table, Warehouse
 
+# The stored tables that answer all datasets, without touching a payment or a day of usage.
+REPORTED_FROM = (DIM_CUSTOMER, FACT_SUBSCRIPTIONS, *ANALYTICS)
+
 DATASETS: dict[str, Callable[[Model], DataFrame]] = {
     "channel_loyalty": lambda m: questions.channel_loyalty(m.profiles(FACT_PAYMENTS)),
     "churned_vs_retained": lambda m: questions.churned_vs_retained(m.features(*FACTS)),

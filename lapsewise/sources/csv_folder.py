@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapsewise.sources import schemas
+from lapsewise.sources.scratch import cut_lineage
 from lapsewise.sources.warehouse import Table, Warehouse
 
 # Files up to this size are taken apart in one piece, which needs no shuffle.
@@ -60,9 +61,12 @@ def read_csv_folder(
     well_formed = F.size("fields") == F.col("layout.width")
     values = [_unquoted(F.get("fields", F.col("layout.places")[c])).alias(c) for c in columns]
     reason = F.format_string("%d fields instead of %d", F.size("fields"), "layout.width")
+    fault = F.when(~well_formed, F.struct("record", reason.alias("reason"))).alias("fault")
+    # Parsing costs far more than storing its result, so both outputs share one pass.
+    judged = cut_lineage(parsed.select("file_name", *values, fault), "csv-records")
     return (
-        parsed.where(well_formed).select("file_name", *values),
-        parsed.where(~well_formed).select("file_name", "record", reason.alias("reason")),
+        judged.where("fault IS NULL").drop("fault"),
+        judged.where("fault IS NOT NULL").select("file_name", "fault.*"),
     )
 
 

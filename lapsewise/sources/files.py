@@ -52,5 +52,9 @@ class Folder:
             stream.close()
         return not self.has(name) and self._files.rename(draft, self._path(name))
 
+    def remove(self, name: str) -> None:
+        """Delete a subfolder with its contents, if it exists."""
+        self._files.delete(self._path(name), True)
+
     def _path(self, name: str):
         return self._new_path(self.locate(name))

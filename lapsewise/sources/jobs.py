@@ -1,11 +1,12 @@
-"""Jobs that load CSV files from ``source`` into the raw layer of the warehouse in ``target``."""
+"""Jobs that load CSV files into the raw layer of a warehouse, and that show what it stores."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapsewise.operators.frames import small_frame
 from lapsewise.sources import csv_exports, csv_folder
-from lapsewise.sources.warehouse import open_target
+from lapsewise.sources.warehouse import Warehouse, open_target
 
 
 def land_raw_layer(
@@ -22,3 +23,13 @@ def ingest_csv_folder(
 ) -> DataFrame:
     """Load CSV files with differing headers as one raw table, setting malformed records aside."""
     return csv_folder.load_csv_folder(open_target(spark, target), source, export)
+
+
+def stored_folders(spark: SparkSession, source: str) -> DataFrame:
+    """List the folders of each table in a warehouse, and which of them are current.
+
+    Outside tools can read the current ones as plain Parquet. The others hold replaced versions
+    and abandoned loads, and may be deleted while no job is running.
+    """
+    schema = "table_name string, location string, is_current boolean"
+    return small_frame(spark, sorted(Warehouse(spark, source).inventory()), schema)

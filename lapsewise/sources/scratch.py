@@ -11,10 +11,31 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapsewise.sources.files import Folder
+
+# The folders that this process has made in scratch space, in order.
+_made: list[str] = []
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused location under ``spark.checkpoint.dir``."""
-    return f"{_shared_folder(spark).rstrip('/')}/lapsewise/{purpose}-{uuid.uuid4().hex}"
+    shared, name = _shared_folder(spark).rstrip("/"), f"lapsewise/{purpose}-{uuid.uuid4().hex}"
+    _made.append(name)
+    return f"{shared}/{name}"
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the scratch folders that this process has made meanwhile.
+
+    Results may be read from those folders, so use or write them inside the block.
+    """
+    earlier = len(_made)
+    try:
+        yield
+    finally:
+        while len(_made) > earlier:
+            Folder(spark, _shared_folder(spark)).remove(_made.pop())
 
 
 def cut_lineage(rows: DataFrame, purpose: str) -> DataFrame:
@@ -41,7 +62,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    own_folder = tempfile.mkdtemp(prefix="lapsewise-")
-    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-    context.setCheckpointDir(f"file://{own_folder}")
+    on_this_machine = tempfile.mkdtemp(prefix="lapsewise-")
+    atexit.register(shutil.rmtree, on_this_machine, ignore_errors=True)
+    context.setCheckpointDir(f"file://{on_this_machine}")
     return context.getCheckpointDir()

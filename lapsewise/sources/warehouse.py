@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -27,6 +27,7 @@ from lapsewise.sources.files import Folder
 from lapsewise.sources.scratch import scratch_folder
 
 LAYERS = ("raw", "staging", "core", "analytics")
+MAX_FOLDERS = 64
 
 _MANIFESTS = "_manifests"
 _PARTITION = "part"
@@ -44,7 +45,8 @@ class Table:
 
     ``partition_by`` is a SQL expression over the table's columns that gives a non-null integer;
     partitions can be read and replaced one by one. ``sort_by`` orders each file, which lets
-    lookups on those columns skip most of it.
+    lookups on those columns skip most of it. ``gather`` shuffles each load by partition, which
+    saves small files if loads are scattered over many partitions, and is wasted otherwise.
     """
 
     layer: str
@@ -52,6 +54,7 @@ class Table:
     key: tuple[str, ...] = ()
     partition_by: str | None = None
     sort_by: tuple[str, ...] = ()
+    gather: bool = True
 
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
@@ -120,13 +123,13 @@ class Warehouse:
             ordered = rows.sortWithinPartitions(*table.sort_by) if table.sort_by else rows
             ordered.write.parquet(location)
             return Load(table, rows.schema, {_WHOLE_TABLE: [folder]}, partitions)
-        # Rebalancing gathers each partition into few files, yet splits a large one over tasks.
         placed = rows.withColumn(_PARTITION, F.expr(table.partition_by))
-        gathered = placed.hint("rebalance", _PARTITION)
-        ordered = gathered.sortWithinPartitions(_PARTITION, *table.sort_by)
+        if table.gather:
+            # Unlike repartitioning, rebalancing still splits a large partition over many tasks.
+            placed = placed.hint("rebalance", _PARTITION)
+        ordered = placed.sortWithinPartitions(_PARTITION, *table.sort_by)
         ordered.write.partitionBy(_PARTITION).parquet(location)
-        written = [name for name in self.root.entries(folder) if name.startswith(f"{_PARTITION}=")]
-        folders = {name.partition("=")[2]: [f"{folder}/{name}"] for name in written}
+        folders = {part: [written] for part, written in self._partitions_in(folder).items()}
         return Load(table, rows.schema, folders, partitions)
 
     def stage_append(self, table: Table, rows: DataFrame) -> Load:
@@ -167,6 +170,28 @@ class Warehouse:
                     if manifest["tables"].get(name) != self._manifest["tables"].get(name):
                         raise ConcurrentChange(f"Another job has changed {name}; run this again")
 
+    def compact(self, table: Table, max_folders: int = MAX_FOLDERS) -> None:
+        """Rewrite the partitions that appends have scattered over too many folders."""
+        stored = self._entry(table)["folders"]
+        crowded = [partition for partition in stored if len(stored[partition]) > max_folders]
+        if crowded:
+            self.publish(self.stage(table, self.read(table, crowded), crowded))
+
+    def inventory(self) -> Iterator[tuple[str, str, bool]]:
+        """Every folder written for a published table: the table, where, and whether it is current."""
+        for name, entry in self._manifest["tables"].items():
+            current = {folder for folders in entry["folders"].values() for folder in folders}
+            home = name.replace(".", "/")
+            for load in self.root.entries(home):
+                folder = f"{home}/{load}"
+                for written in self._partitions_in(folder).values() or [folder]:
+                    yield name, self.root.locate(written), written in current
+
+    def _partitions_in(self, folder: str) -> dict[str, str]:
+        prefix = f"{_PARTITION}="
+        names = (name for name in self.root.entries(folder) if name.startswith(prefix))
+        return {name.removeprefix(prefix): f"{folder}/{name}" for name in names}
+
     def _entry(self, table: Table) -> dict:
         if not self.has(table):
             raise LookupError(f"{table} is not published in {self.root.uri}")

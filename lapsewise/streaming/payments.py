@@ -20,14 +20,14 @@ from lapsewise.sources.warehouse import Load, Table, Warehouse, partitions_of
 from lapsewise.streaming.runner import maintain
 from lapsewise.streaming.subscriptions import cancellations
 
-LATE_PAYMENT_ALERTS = Table("live", "late_payment_alerts", ("record_id",), tables.BY_EXPORT_MONTH)
+LATE_PAYMENT_ALERTS = tables.feed_log("live", "late_payment_alerts", "record_id")
 CHARGES_AFTER_CANCELLATION = Table("live", "charges_after_cancellation", ("update_id", "record_id"))
-SEEN_CANCELLATIONS = Table("feeds", "seen_cancellations", ("update_id",), tables.BY_EXPORT_MONTH)
-SEEN_CHARGES = Table("feeds", "seen_charges", ("record_id",), tables.BY_EXPORT_MONTH)
+SEEN_CANCELLATIONS = tables.feed_log("feeds", "seen_cancellations", "update_id")
+SEEN_CHARGES = tables.feed_log("feeds", "seen_charges", "record_id")
 
 WATCH_HOURS = 720
-# Each charge may pair with many cancellations, so a busy account is split early.
-CHARGES_PER_SLICE = 2_000
+# Each record may pair with many of the other kind, so a busy account is split early.
+RECORDS_PER_SLICE = 2_000
 
 
 def stream_monthly_revenue(
@@ -56,8 +56,13 @@ def stream_late_payment_alerts(
     """
     model = customers or Model(warehouse)
     current = current_customers(model.profiles(tables.FACT_SUBSCRIPTIONS, tables.FACT_PAYMENTS))
-    history = ("plan_type_clean AS plan", "late_payment_rate", "total_payments_amount AS lifetime_value")
-    watched = cut_lineage(current.selectExpr("customer_id", *history), "current-customers")
+    histories = current.selectExpr(
+        "customer_id",
+        "plan_type_clean AS plan",
+        "late_payment_rate",
+        "total_payments_amount AS lifetime_value",
+    )
+    watched = cut_lineage(histories, "current-customers")
     payment = ("record_id", "exported_at", "customer_id", "payment_date_clean", "amount_clean")
 
     def stage_batch(deliveries: DataFrame) -> list[Load]:
@@ -108,7 +113,7 @@ def stream_charges_after_cancellation(
 
 
 def charges_after(
-    cancelled: DataFrame, charged: DataFrame, charges_per_slice: int = CHARGES_PER_SLICE
+    cancelled: DataFrame, charged: DataFrame, records_per_slice: int = RECORDS_PER_SLICE
 ) -> DataFrame:
     """The pairs of a cancellation and a charge to the same customer up to 720 hours later.
 
@@ -127,7 +132,8 @@ def charges_after(
             "unix_micros(charged_at) - unix_micros(cancelled_at) "
             f"BETWEEN 1 AND {WATCH_HOURS * HOUR_SECONDS * 10**6}"
         ),
-        rows_per_slice=charges_per_slice,
+        rows_per_slice=records_per_slice,
+        spread_lookup_by="update_id",
     )
     return pairs.select(
         *CHARGES_AFTER_CANCELLATION.key,

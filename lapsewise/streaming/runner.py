@@ -45,6 +45,8 @@ def maintain(
         if number > applied["batch"]:
             loads = stage_batch(batch)
             warehouse.publish(*loads, notes={progress: {"id": stream_id, "batch": number}})
+            for load in loads:
+                warehouse.compact(load.table)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

@@ -24,11 +24,9 @@ from lapsewise.streaming.runner import maintain
 SUBSCRIPTION_STATE = Table(
     "live", "subscription_state", ("subscription_id",), tables.by_hash("subscription_id")
 )
-APPLIED_UPDATES = Table("feeds", "applied_updates", ("update_id",), tables.BY_EXPORT_MONTH)
+APPLIED_UPDATES = tables.feed_log("feeds", "applied_updates", "update_id")
 CANCELLATION_WINDOWS = Table("live", "cancellation_windows", ("window_start", "reason"))
-COUNTED_CANCELLATIONS = Table(
-    "feeds", "counted_cancellations", ("update_id",), tables.BY_EXPORT_MONTH
-)
+COUNTED_CANCELLATIONS = tables.feed_log("feeds", "counted_cancellations", "update_id")
 
 WINDOW_LENGTH = "24 hours"
 WINDOW_SLIDE = "6 hours"

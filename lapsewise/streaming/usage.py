@@ -27,7 +27,7 @@ ACTIVITY_PERIODS = Table(
     "live", "activity_periods", ("customer_id", "first_day"), tables.by_hash("customer_id")
 )
 DAYS_SEEN = Table("feeds", "days_seen", ("customer_id", "month"), tables.by_month("month"))
-CLEAN_USAGE_RECORDS = Table("live", "usage_records", ("record_id",), tables.BY_EXPORT_MONTH)
+CLEAN_USAGE_RECORDS = tables.feed_log("live", "usage_records", "record_id")
 FEED_QUALITY = Table("live", "usage_feed_quality", ("hour_start",))
 
 # Two days of one month are never further apart than this, so a month is never split.

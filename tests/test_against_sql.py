@@ -23,6 +23,7 @@ RENAMED = {
     "publish_reports": reports.DATASET_SIZES,
     "enforce_keys": quality.KEY_VERDICTS,
     "account_for_raw_rows": quality.RAW_ROW_OUTCOMES,
+    "refresh_warehouse": incremental.REFRESHED_ROW_COUNTS,
     "merge_subscription_updates": incremental.MERGED_SUBSCRIPTIONS,
     "refresh_churn_labels": incremental.LABEL_CHANGES,
     "merge_usage_feed": incremental.MERGED_USAGE_DAYS,
@@ -32,7 +33,7 @@ CASES = {
     name: (job, RENAMED.get(name) or getattr(import_module(f"lapsewise.{package}.sql"), name.upper()))
     for package in ("operators", "plans", "reports", "quality", "incremental", "analyses")
     for name, job in jobs_of(package).items()
-    if name != "resume_warehouse_build"
+    if name not in ("resume_warehouse_build", "run_sql")
 }
 SORTED = {*plans.KPIS, *jobs_of("reports"), "build_warehouse", "row_count_summary"} - {
     "publish_reports"

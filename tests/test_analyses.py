@@ -41,7 +41,18 @@ def test_payments_of_crowded_accounts_match_as_if_every_pair_were_compared(spark
     assert_same(matched, run_sql(sql.MATCH_PAYMENTS_TO_SUBSCRIPTIONS, crowded))
 
 
-@pytest.mark.parametrize("name", ["subscription_spells", "monthly_churn_history", "mrr_movements"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "subscription_spells",
+        "monthly_churn_history",
+        "mrr_movements",
+        "net_revenue_retention",
+        "overlapping_subscriptions",
+        "billing_gaps",
+        "win_back_rates",
+    ],
+)
 def test_lifecycles_of_crowded_accounts_since_the_year_one(spark, crowded, name):
     assert_same(getattr(jobs, name)(spark, crowded), run_sql(getattr(sql, name.upper()), crowded))
 

@@ -6,9 +6,10 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from lapsewise.plans import jobs, sql, tables
-from lapsewise.plans.build import BUILT, Build
+from lapsewise.plans.build import BUILT, KEPT, Build
 from lapsewise.plans.model import Model
 from lapsewise.sources.schemas import ExportError
 from lapsewise.sources.warehouse import Warehouse
@@ -161,6 +162,33 @@ def test_only_tables_downstream_of_a_change_are_rebuilt(spark, tmp_path, warehou
     assert len(rebuilt(spark, source, warehouse, force=True)) == 11
 
 
+def test_a_table_built_alone_stores_no_inputs_yet_follows_their_changes(spark, tmp_path, warehouse):
+    source, features = write_source(tmp_path / "exports", SIX_CUSTOMERS), tables.CUSTOMER_FEATURES
+
+    def action(**options) -> str:
+        return Build(Warehouse(spark, source), warehouse, **options).run([features])[features]
+
+    assert (action(), action(), action(grace_days=29)) == (BUILT, KEPT, BUILT)
+    assert list(filter(warehouse.has, tables.STORED)) == [features]
+    assert Model(reopen(warehouse)).rule.grace_days == 29
+    write_rows(Path(source, "raw_usage.parquet"), "raw_usage", [])
+    assert action(grace_days=29) == BUILT
+
+
+def test_stored_inputs_are_brought_up_to_date_before_they_are_read(spark, tmp_path, warehouse):
+    source, target = write_source(tmp_path / "exports", SIX_CUSTOMERS), warehouse.root.uri
+    jobs.fact_payments(spark, source, target)
+    first_payment = SIX_CUSTOMERS["raw_payments"][:1]
+    write_rows(Path(source, "raw_payments.parquet"), "raw_payments", first_payment)
+    assert as_text(jobs.monthly_revenue(spark, source, target)) == ["2024-01-01 19.99 1"]
+
+
+def test_a_strict_view_stops_at_an_impossible_value(spark, six, messy):
+    assert_same(jobs.usage_clean(spark, six, strict=True), jobs.usage_clean(spark, six))
+    with pytest.raises(PySparkException, match="impossible or out of range"):
+        jobs.usage_clean(spark, messy, strict=True).collect()
+
+
 def test_the_grace_period_is_a_parameter(spark, six, warehouse):
     Build(Warehouse(spark, six), warehouse, grace_days=29).run([tables.CHURN_LABELS])
     churned = warehouse.read(tables.CHURN_LABELS).where("churned = 1").select("customer_id")

@@ -31,3 +31,9 @@ def test_a_result_is_printed_or_written(spark, six_built, tmp_path, capsys):
     output = str(tmp_path / "out")
     cli.main(["at_risk_customers", six_built, "--length", "1", "--output", output, "--format", "csv"])
     assert [row.customer_id for row in spark.read.csv(output, header=True).collect()] == ["6"]
+
+
+def test_sql_runs_over_views_and_stored_tables(spark, six_built, capsys):
+    statement = "SELECT sum(amount_clean) FROM payments_clean JOIN dim_customer USING (customer_id)"
+    cli.main(["run_sql", six_built, "--statement", statement])
+    assert "79.99" in capsys.readouterr().out

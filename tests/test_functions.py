@@ -184,6 +184,24 @@ def test_slash_dates_are_month_first_only_if_the_second_number_is_above_twelve(s
     assert cleaned(spark, parsing.parse_usage_date, cases) == cases
 
 
+@pytest.mark.parametrize(
+    ("is_readable", "parse"),
+    [(parsing.is_id, parsing.parse_id), (parsing.is_usage_date, parsing.parse_usage_date)],
+)
+def test_the_quick_tests_of_keys_agree_with_their_parsers(spark, is_readable, parse):
+    ids = [f"{prefix}{n}" for prefix in ("", "ID-000") for n in (0, 10**18, 2**63 - 1, 2**63)]
+    days = [
+        layout.format(first, second, year)
+        for layout in ("{:02}/{:02}/{}", "{:02}-{:02}-{}", " {2}-{0:02}-{1:02}", "{:02}-{:02}/{}")
+        for first in range(33)
+        for second in range(33)
+        for year in ("0000", "1900", "2024")
+    ]
+    texts = [None, "", "n/a", "no digit in this long text", "１２", "2024-01-01\n", *ids, *days]
+    expected = {text: value is not None for text, value in cleaned(spark, parse, texts).items()}
+    assert cleaned(spark, is_readable, texts) == expected
+
+
 def test_percentages_round_half_away_from_zero_exactly(spark):
     pairs = [(n, d) for d in (*range(1, 90), 2 * 10**9) for n in (*range(-30, 90), 10**6, 10**6 - 1)]
     result = small_frame(spark, pairs, "n bigint, d bigint").select(

@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from lapsewise.incremental import feeds, history, payments, sql, subscriptions, usage
+from lapsewise.incremental import feeds, history, payments, refresh, sql, subscriptions, usage
 from lapsewise.plans import core, kpis, staging, tables
 from lapsewise.plans.build import BUILT, Build, build_tables
 from lapsewise.plans.model import Model, open_model
@@ -112,7 +112,7 @@ def test_merged_usage_equals_a_rebuild_and_counts_no_record_twice(spark, messy):
 
 
 def test_a_merge_rewrites_only_its_months_and_the_next_build_only_what_follows(spark, messy):
-    warehouse = build_tables(spark, messy, None, [tables.USAGE_SUMMARY])
+    warehouse = build_tables(spark, messy, None, [tables.FACT_USAGE_DAILY, tables.USAGE_SUMMARY])
     before = set(warehouse.folders(tables.FACT_USAGE_DAILY))
     in_july = read_feed(spark, messy, "usage_feed").where("usage_date LIKE '2025-07-%'")
     usage.merge_usage_feed(warehouse, in_july)
@@ -124,7 +124,7 @@ def test_a_merge_rewrites_only_its_months_and_the_next_build_only_what_follows(s
 
 
 def test_appended_payments_continue_the_key_and_restate_revenue(spark, messy):
-    warehouse = build_tables(spark, messy, None, [tables.MONTHLY_REVENUE])
+    warehouse = build_tables(spark, messy, None, [tables.FACT_PAYMENTS, tables.MONTHLY_REVENUE])
     original = warehouse.read(tables.FACT_PAYMENTS)
     deliveries = read_feed(spark, messy, "payment_feed")
     stop_before_publishing(payments.append_payment_feed, warehouse, deliveries)
@@ -138,3 +138,18 @@ def test_appended_payments_continue_the_key_and_restate_revenue(spark, messy):
     assert_same(model.payments.where("record_id IS NULL").drop("record_id"), original)
     assert_same(model[tables.MONTHLY_REVENUE], kpis.monthly_revenue(model.payments))
     assert_rejected_once(model.warehouse, feeds.PAYMENT_FEED, deliveries)
+
+
+def test_a_refresh_carries_the_feeds_into_features_and_kpis_once(spark, messy, warehouse):
+    build = Build(Warehouse(spark, messy), warehouse)
+    build.run()
+    stale = warehouse.read(tables.CUSTOMER_FEATURES)
+    refresh.refresh_warehouse(build)
+
+    model = Model(reopen(warehouse))
+    assert sorted_rows(model[tables.CUSTOMER_FEATURES]) != sorted_rows(stale)
+    for table in (tables.DIM_CUSTOMER, tables.CUSTOMER_FEATURES, *tables.KPIS):
+        assert_same(model[table], model.derive(table))
+    refresh.refresh_warehouse(build)
+    for table in tables.STORED:
+        assert_same(warehouse.read(table), model[table])

@@ -14,7 +14,7 @@ from lapsewise.analyses import snapshots
 from lapsewise.analyses.sql import FIRST_STAYS
 from lapsewise.models import forecasts, hazards, jobs, odds, pricing, segments
 from lapsewise.models.linear import FitError
-from lapsewise.models.predictions import CHURN_RISK, FUTURE_VALUE
+from lapsewise.models.predictions import CHURN_RISK, FUTURE_VALUE, risk_deciles
 from lapsewise.operators.frames import small_frame
 from lapsewise.plans import sql
 from lapsewise.plans.model import open_model
@@ -136,6 +136,25 @@ def test_risk_scores_beat_the_baseline_on_later_customers(spark, typical, wareho
     assert loss == pytest.approx(report["log_loss"].model) and loss < report["log_loss"].baseline
 
 
+def test_risk_deciles_match_ranking_every_customer(spark, source):
+    scores = jobs.churn_risk_scores(spark, source)
+    tied = scores.withColumn("churn_probability", F.round("churn_probability", 2))
+    customers = tied.toPandas()
+    riskier = customers.churn_probability.rank(method="min", ascending=False).astype(int) - 1
+    deciles = customers.groupby(1 + 10 * riskier // len(customers))
+    expected = np.c_[
+        list(deciles.groups),
+        deciles.size(),
+        deciles.lapsed.sum(),
+        deciles.churn_probability.mean(),
+        deciles.lapsed.mean(),
+        deciles.lapsed.mean() / customers.lapsed.mean(),
+        deciles.lapsed.sum().cumsum() / customers.lapsed.sum(),
+    ]
+    assert np.allclose(rows(risk_deciles(tied)), expected)
+    assert risk_deciles(scores.limit(0)).isEmpty()
+
+
 def test_value_estimates_beat_the_baseline_on_later_customers(spark, typical, warehouse):
     scores = jobs.future_value_estimates(spark, typical, warehouse.root.uri).toPandas()
     error = (scores.predicted_value - scores.paid_next.astype(float)).abs().mean()

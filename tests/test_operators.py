@@ -66,6 +66,26 @@ def test_salted_join_equals_a_plain_join_without_its_hot_task(spark, how):
         assert largest_task_share(salted) < 0.2 < 1 / 3 < largest_task_share(plain)
 
 
+def test_salted_anti_join_spreads_hot_keys_and_missing_keys(spark):
+    table = skewed(spark).selectExpr("id", "if(id % 3 = 1, NULL, key) AS key")
+    lookup = spark.range(6, 60).selectExpr("id AS key", "id AS attribute")
+    with setting(spark, AS_ON_A_CLUSTER):
+        salted = joins.salted_join(table, lookup, ["key"], "id", "left_anti", rows_per_slice=200)
+        assert_same(salted, table.join(lookup, "key", "left_anti").select("id", "key"))
+        assert largest_task_share(salted) < 0.2
+
+
+def test_salted_join_splits_a_key_that_is_hot_in_the_lookup(spark):
+    table = spark.range(120).selectExpr("id AS row", "id % 60 AS key")
+    options = {"rows_per_slice": 200, "spread_lookup_by": "id"}
+    with setting(spark, AS_ON_A_CLUSTER):
+        salted = joins.salted_join(table, skewed(spark), ["key"], "row", **options)
+        assert_same(salted, table.join(skewed(spark), "key").select("row", "key", "id"))
+        assert largest_task_share(salted) < 0.2
+    with pytest.raises(ValueError, match="Only an inner join"):
+        joins.salted_join(table, skewed(spark), ["key"], "row", "left", **options)
+
+
 def test_salted_join_stays_whole_with_more_hot_keys_than_it_splits(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_HOT_KEYS", 2)
     lookup = spark.range(101).selectExpr("id AS key", "-id AS attribute")
@@ -90,6 +110,21 @@ def test_key_audit_counts_null_rows_and_repeated_keys_separately(spark):
         keys.enforce_key(table, ["a", "b"], "pairs")
 
 
+@pytest.mark.parametrize("last", ["b", "date_from_unix_date(b)", "string(b)"])
+@pytest.mark.parametrize("fault", [None, (1, 63), (1, -1), (2, None), (None, 7)])
+def test_the_quick_key_test_finds_a_single_fault(spark, last, fault):
+    sound = [(a, b) for a in (1, 2) for b in range(-70, 130)]
+    table = small_frame(spark, [*sound, fault] if fault else sound, "a int, b int")
+    assert keys.holds_key(table.withColumn("b", F.expr(last)), ["a", "b"]) == (fault is None)
+
+
+def test_as_of_join_takes_the_latest_state_including_the_same_day_and_its_nulls(spark):
+    events = small_frame(spark, [(1, 1), (1, 2), (1, 4), (1, 6), (2, 9)], "key int, day int")
+    states = small_frame(spark, [(1, 2, "a"), (1, 5, None), (3, 0, "c")], "key int, day int, s string")
+    joined = timelines.as_of_join(events, states, "key", "day")
+    assert as_text(joined.orderBy("key", "day")) == ["1 1 -", "1 2 a", "1 4 a", "1 6 -", "2 9 -"]
+
+
 def test_intervals_merge_up_to_the_gap_and_across_nested_ones(spark):
     spans = [(0, 100), (10, 20), (10, 15), (130, 130), (161, 170)]
     start = date(2024, 1, 1)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lapsewise.operators.frames import union_all
 from lapsewise.operators.keys import KeyViolation
 from lapsewise.plans import tables
+from lapsewise.plans.build import build_tables
 from lapsewise.plans.model import Model
 from lapsewise.quality import jobs
 from lapsewise.sources.warehouse import Warehouse
@@ -130,3 +131,10 @@ def test_the_gate_keeps_the_previous_version_of_a_refused_table(
     assert {v.table_name for v in refused.collect()} == {"dim_customer", "customer_features"}
     assert_same(reopen(warehouse).read(tables.CUSTOMER_FEATURES), features)
     assert reopen(warehouse).read(tables.FACT_PAYMENTS).count() == 0
+
+
+def test_a_build_replaces_tables_that_came_through_the_gate(spark, six, empty, warehouse):
+    build_tables(spark, six, warehouse.root.uri, [tables.FACT_PAYMENTS])
+    jobs.enforce_keys(spark, empty, warehouse.root.uri)
+    rebuilt = build_tables(spark, six, warehouse.root.uri, [tables.FACT_PAYMENTS])
+    assert rebuilt.read(tables.FACT_PAYMENTS).count() == 6

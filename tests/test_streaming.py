@@ -141,7 +141,7 @@ def test_charges_after_cancellation(spark, messy, run_with_stops):
     ]
     assert_rows(warehouse.read(payments.CHARGES_AFTER_CANCELLATION), expected)
     sides = map(warehouse.read, (payments.SEEN_CANCELLATIONS, payments.SEEN_CHARGES))
-    assert_rows(payments.charges_after(*sides, charges_per_slice=3), expected)
+    assert_rows(payments.charges_after(*sides, records_per_slice=3), expected)
 
 
 def test_activity_periods(messy, run_with_stops):

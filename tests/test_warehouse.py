@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from lapsewise.operators.keys import KeyViolation
-from lapsewise.sources.scratch import scratch_folder
+from lapsewise.sources.jobs import stored_folders
+from lapsewise.sources.scratch import cut_lineage, scratch_folder, scratch_space
 from lapsewise.sources.warehouse import ConcurrentChange, Table, Warehouse, partitions_of
 from tests.support import reopen
 
@@ -58,6 +61,27 @@ def test_an_append_may_add_a_column(spark, warehouse):
     assert sorted(warehouse.read(PLAIN).collect()) == [(0, None), (1, 7)]
 
 
+def test_compaction_rewrites_only_crowded_partitions_and_keeps_their_rows(spark, warehouse):
+    for number in (1, 2, 3, 11, 12):
+        warehouse.publish(warehouse.stage_append(SPLIT, spark.range(number, number + 1)))
+    uncrowded = warehouse.folders(SPLIT, ["1"])
+
+    warehouse.compact(SPLIT, max_folders=2)
+    assert (len(warehouse.folders(SPLIT, ["0"])), warehouse.folders(SPLIT, ["1"])) == (1, uncrowded)
+    assert ids(reopen(warehouse).read(SPLIT)) == [1, 2, 3, 11, 12]
+
+
+def test_the_folder_list_tells_current_data_from_replaced_and_abandoned(spark, warehouse):
+    warehouse.materialize(SPLIT, spark.range(5, 20, 10))
+    warehouse.publish(warehouse.stage(SPLIT, spark.range(16, 17), partitions=["1"]))
+    warehouse.stage(SPLIT, spark.range(99, 100))
+
+    listed = stored_folders(spark, warehouse.root.uri).collect()
+    for current, expected in ((True, [5, 16]), (False, [15, 99])):
+        folders = [folder.location for folder in listed if folder.is_current == current]
+        assert ids(spark.read.parquet(*folders)) == expected
+
+
 def test_two_writers_merge_on_different_tables_and_conflict_on_the_same(spark, warehouse):
     second, third = reopen(warehouse), reopen(warehouse)
     warehouse.materialize(PLAIN, spark.range(1))
@@ -79,6 +103,14 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     assert scratch_folder(spark, "work").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_leaving_a_scratch_block_removes_only_what_was_made_inside(spark):
+    earlier = cut_lineage(spark.range(2), "kept")
+    with scratch_space(spark):
+        files = cut_lineage(spark.range(2), "removed").inputFiles()
+    assert files and not any(Path(urlparse(file).path).exists() for file in files)
+    assert ids(earlier) == [0, 1]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
