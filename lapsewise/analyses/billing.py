@@ -9,6 +9,7 @@ from lapsewise.analyses.lifecycle import covered_periods
 from lapsewise.functions.dates import month_start
 from lapsewise.functions.decimals import total
 from lapsewise.operators.joins import ROWS_PER_SLICE, salted_join
+from lapsewise.operators.keys import with_filled
 
 _METHODS = ("credit_card", "paypal", "bank_transfer", "other", "unknown")
 # A payment is compared only with its customer's timeline within a block of this many days.
@@ -18,7 +19,7 @@ _BLOCK_DAYS = 256
 def revenue_by_currency(payments: DataFrame) -> DataFrame:
     """Each month's revenue per currency as written, split by payment method."""
     method, late = F.col("payment_method_clean"), F.col("late_payment_flag_clean") == "TRUE"
-    dated = payments.where("payment_date_clean IS NOT NULL")
+    dated = with_filled(payments, "payment_date_clean")
     return dated.groupBy(month_start("payment_date_clean").alias("month"), "currency_clean").agg(
         F.count("*").alias("payment_count"),
         total("amount_clean").alias("revenue"),

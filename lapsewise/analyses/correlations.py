@@ -8,6 +8,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewise.functions.statistics import correlation
 from lapsewise.operators.frames import small_frame
 from lapsewise.operators.joins import salted_join
 from lapsewise.operators.ordering import count_below, widening_range
@@ -30,10 +31,6 @@ def feature_correlations(features: DataFrame, variables: Sequence[str] = VARIABL
         cells = (f"max(if(variable = {n}, {column}, NULL))" for n in range(len(names)))
         return f"array({', '.join(cells)}) AS {column}s"
 
-    def correlation(column: str) -> str:
-        a, b = f"{column}s[a]", f"{column}s[b]"
-        return f"try_divide(covar_pop({a}, {b}), stddev_pop({a}) * stddev_pop({b}))"
-
     pairs = list(combinations(range(len(names)), 2))
     each_pair = f"inline(array({', '.join(f'({a} AS a, {b} AS b)' for a, b in pairs)}))"
     measured = (
@@ -42,8 +39,8 @@ def feature_correlations(features: DataFrame, variables: Sequence[str] = VARIABL
         .selectExpr("values", "ranks", each_pair)
         .groupBy("a", "b")
         .agg(
-            F.expr(correlation("value")).alias("pearson"),
-            F.expr(correlation("rank")).alias("spearman"),
+            correlation(F.expr("values[a]"), F.expr("values[b]")).alias("pearson"),
+            correlation(F.expr("ranks[a]"), F.expr("ranks[b]")).alias("spearman"),
         )
     )
     listed = small_frame(

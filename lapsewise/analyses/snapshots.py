@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lapsewise.analyses.lifecycle import covered_periods
 from lapsewise.functions.dates import date_literal
 from lapsewise.functions.decimals import ratio, total
+from lapsewise.operators.keys import with_filled
 from lapsewise.plans import tables
 from lapsewise.plans.model import Model
 from lapsewise.sources.warehouse import Table, Warehouse
@@ -24,7 +25,7 @@ CUSTOMER_SNAPSHOTS = Table(
     "customer_snapshots",
     key=("cutoff", "customer_id"),
     partition_by="int(replace(cutoff, '-'))",
-    gather=False,
+    distribution="none",
 )
 CUTOFFS = (date(2025, 7, 1), date(2026, 1, 1))
 SNAPSHOT_FEATURES = (
@@ -70,7 +71,8 @@ def _at_each(rows: DataFrame, cutoffs: Sequence[date], **days: str) -> DataFrame
 
 
 def _subscribers(fact_subscriptions: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
-    periods = _at_each(covered_periods(fact_subscriptions), cutoffs, opens="first_day", ends="last_day")
+    covered = covered_periods(fact_subscriptions)
+    periods = _at_each(covered, cutoffs, opens="first_day", ends="last_day")
     covers = F.expr("opens <= 0 AND ends >= 0")
     outlasts = F.expr(f"opens <= {OUTCOME_DAYS} AND ends >= {LAPSE_FROM_DAY}")
     customers = periods.where(covers | outlasts).groupBy("cutoff", "customer_id")
@@ -82,7 +84,8 @@ def _subscribers(fact_subscriptions: DataFrame, cutoffs: Sequence[date]) -> Data
 
 
 def _spending(payments: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
-    relevant = _at_each(payments, cutoffs, day="payment_date_clean").where(f"day <= {OUTCOME_DAYS}")
+    dated = with_filled(payments, "payment_date_clean")
+    relevant = _at_each(dated, cutoffs, day="payment_date_clean").where(f"day <= {OUTCOME_DAYS}")
     late = F.expr("count_if(day <= 0 AND late_payment_flag_clean = 'TRUE')")
     return relevant.groupBy("cutoff", "customer_id").agg(
         ratio(late, F.expr("count_if(day <= 0)")).alias("late_payment_rate"),

@@ -35,9 +35,9 @@ _DAY_OF_EVERY_MONTH = "(?:0[1-9]|1[0-9]|2[0-8])"
 
 def parse_id(text: Column, strict: bool = False) -> Column:
     """The number left after removing every non-digit, so 'CUST-007' and '7' are one id."""
-    digits = F.regexp_replace(text, "[^0-9]+", "")
-    value = F.nullif(digits, F.lit("")).try_cast("bigint")
-    return _or_fail(value, text, text.rlike("[0-9]")) if strict else value
+    has_digit = text.rlike("[0-9]")
+    value = F.when(has_digit, F.regexp_replace(text, r"\D+", "").try_cast("bigint"))
+    return _or_fail(value, text, has_digit) if strict else value
 
 
 def is_id(text: Column) -> Column:

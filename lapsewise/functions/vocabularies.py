@@ -44,7 +44,8 @@ def spelling_of(text: Column) -> Column:
 
 def currency_code(text: Column) -> Column:
     """The currency as written, in upper case. There is no code list and no conversion."""
-    return F.coalesce(F.nullif(F.upper(F.trim(text)), F.lit("")), F.lit("UNKNOWN"))
+    written = F.trim(text)
+    return F.when(written != "", F.upper(written)).otherwise("UNKNOWN")
 
 
 # The spellings recognised in each categorical column of the exports.

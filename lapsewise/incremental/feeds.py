@@ -46,15 +46,17 @@ USAGE_FEED = Feed("usage_feed", "record_id", staging.USAGE)
 def unseen_records(warehouse: Warehouse, table: Table, deliveries: DataFrame) -> DataFrame:
     """One copy of each record that the table does not hold yet.
 
-    Copies are equal in every column and so share a partition. Only the partitions that the
-    deliveries fall into are searched, however long ago the first copy came.
+    Copies are equal in every column and so share a partition. Only the partitions and the range
+    of ids that the deliveries fall into are searched, however long ago the first copy came.
     """
-    key = list(table.key)
-    records = deliveries.dropDuplicates(key)
-    if warehouse.has(table):
-        held = warehouse.read(table, partitions_of(table, deliveries))
-        records = records.join(held, key, "left_anti")
-    return records
+    (record_id,) = table.key
+    records = deliveries.dropDuplicates([record_id])
+    if not warehouse.has(table):
+        return records
+    partitions = F.collect_set(F.expr(table.partition_by).cast("string"))
+    touched, first, last = deliveries.agg(partitions, F.min(record_id), F.max(record_id)).first()
+    held = warehouse.read(table, touched).where(F.col(record_id).between(first, last))
+    return records.join(held, record_id, "left_anti")
 
 
 def stage_unseen(warehouse: Warehouse, table: Table, deliveries: DataFrame) -> Load:

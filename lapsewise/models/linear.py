@@ -15,6 +15,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewise.functions import statistics
 from lapsewise.operators.frames import small_frame
 
 INTERCEPT = "intercept"
@@ -35,8 +36,8 @@ class Scaling:
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Scaling:
         """Measure the columns in one pass."""
-        moments = (f"array(coalesce(avg({c}), 0), coalesce(stddev_pop({c}), 0))" for c in columns)
-        row_count, *measured = rows.selectExpr("count(*)", *moments).first()
+        moments = (F.array(F.zeroifnull(F.avg(c)), statistics.deviation(c)) for c in columns)
+        row_count, *measured = rows.agg(F.count("*"), *moments).first()
         return cls(dict(zip(columns, map(tuple, measured))), row_count)
 
     @classmethod

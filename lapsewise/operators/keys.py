@@ -25,7 +25,7 @@ def with_filled(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows in which none of ``columns`` is null.
 
     Spark pushes a plain filter below the projection that computes its columns, which would
-    parse every id and date twice. A one-row generator keeps this and later filters above it.
+    parse every id and date twice. A one-row generator keeps filters on ``columns`` above it.
     """
     others = [column for column in rows.columns if column not in columns]
     computed_once = rows.select(F.stack(F.lit(1), *columns).alias(*columns), *others)
@@ -70,8 +70,8 @@ def audit_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def holds_key(rows: DataFrame, key: Sequence[str]) -> bool:
     """Whether the key is filled and unique in every row.
 
-    Stored tables keep neighbouring ids and days together. Comparing row counts with bitmaps of
-    the last key column therefore shuffles a small part of what ``audit_key`` does.
+    This compares row counts with bitmaps of the last key column. Where neighbouring ids or days
+    are stored together, as in the largest facts, it shuffles a fraction of what ``audit_key`` does.
     """
     *leading, last = key
     kind = rows.schema[last].dataType

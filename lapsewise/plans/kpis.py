@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.functions.dates import month_start
 from lapsewise.functions.decimals import ratio
+from lapsewise.operators.keys import with_filled
 
 
 def churn_counts(customers: DataFrame, *segments: str) -> DataFrame:
@@ -28,7 +29,7 @@ def churn_rate_by(dim_customer: DataFrame, segment: str) -> DataFrame:
 
 def monthly_revenue(payments: DataFrame) -> DataFrame:
     """Revenue and payment count per month. Currencies are added up without conversion."""
-    dated = payments.where("payment_date_clean IS NOT NULL")
+    dated = with_filled(payments, "payment_date_clean")
     return dated.groupBy(month_start("payment_date_clean").alias("month")).agg(
         F.sum("amount_clean").alias("revenue"), F.count("*").alias("payment_count")
     )

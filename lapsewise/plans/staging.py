@@ -82,7 +82,10 @@ class View:
 def _expression(field: Field, strict: bool) -> Column:
     # Assembling a rule takes hundreds of calls into the JVM, and streams need it in every batch.
     text = F.col(field.source)
-    return field.rule(text, strict=True) if strict else field.rule(text)
+    value = field.rule(text, strict=True) if strict else field.rule(text)
+    # Spark evaluates a repeated expression once, in a generated method of its own. Otherwise all
+    # rules share one huge method, which the JVM is slow to compile and past 8 KB never does.
+    return F.greatest(value, value)
 
 
 _CUSTOMER_ID = Key("customer_id", "customer_id", parsing.parse_id, parsing.is_id)

@@ -21,7 +21,7 @@ def by_hash(column: str, buckets: int = 16) -> str:
 def feed_log(layer: str, name: str, id_column: str) -> Table:
     """A table to which feed records are appended, partitioned by the UTC month of their export."""
     exported_on = "date_from_unix_date(int(floor(unix_seconds(exported_at) / 86400)))"
-    return Table(layer, name, (id_column,), by_month(exported_on), gather=False)
+    return Table(layer, name, (id_column,), by_month(exported_on), distribution="none")
 
 
 _CUSTOMER = ("customer_id",)
@@ -48,7 +48,12 @@ FACT_SUBSCRIPTIONS = Table(
 )
 FACT_PAYMENTS = Table("core", "fact_payments", ("payment_id",))
 FACT_USAGE_DAILY = Table(
-    "core", "fact_usage_daily", _CUSTOMER_DAY, by_month("usage_date_clean"), sort_by=_CUSTOMER
+    "core",
+    "fact_usage_daily",
+    _CUSTOMER_DAY,
+    by_month("usage_date_clean"),
+    sort_by=_CUSTOMER,
+    distribution="range",
 )
 FACTS = (FACT_SUBSCRIPTIONS, FACT_PAYMENTS, FACT_USAGE_DAILY)
 CORE = (DIM_CUSTOMER, *FACTS)

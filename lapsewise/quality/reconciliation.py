@@ -9,6 +9,7 @@ from lapsewise.functions.dates import date_literal
 from lapsewise.functions.decimals import TOTAL, total
 from lapsewise.functions.vocabularies import CANCELLED_STATUSES, PAYMENT_METHOD
 from lapsewise.operators.frames import union_all
+from lapsewise.operators.keys import with_filled
 from lapsewise.plans import staging, tables
 from lapsewise.plans.build import LOADED_FROM
 from lapsewise.plans.labels import ChurnRule
@@ -102,7 +103,7 @@ def duplicate_payments(payments: DataFrame) -> DataFrame:
         for method in sorted(PAYMENT_METHOD.categories)
     ]
     groups = (
-        payments.where("payment_date_clean IS NOT NULL AND amount_clean IS NOT NULL")
+        with_filled(payments, "payment_date_clean", "amount_clean")
         .groupBy(*alike)
         .agg(F.count("*").alias("copies"), F.concat_ws(",", *methods).alias("methods"))
     )

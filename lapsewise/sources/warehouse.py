@@ -14,7 +14,7 @@ import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import Any
+from typing import Any, Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,8 +45,11 @@ class Table:
 
     ``partition_by`` is a SQL expression over the table's columns that gives a non-null integer;
     partitions can be read and replaced one by one. ``sort_by`` orders each file, which lets
-    lookups on those columns skip most of it. ``gather`` shuffles each load by partition, which
-    saves small files if loads are scattered over many partitions, and is wasted otherwise.
+    lookups on those columns skip most of it.
+
+    ``distribution`` says how a load is shuffled so that it does not leave a small file in every
+    partition from every task: by 'hash' of the partition, by 'range' of partition and ``sort_by``,
+    which also keeps neighbouring rows in one file, or 'none' if loads span few partitions anyway.
     """
 
     layer: str
@@ -54,7 +57,7 @@ class Table:
     key: tuple[str, ...] = ()
     partition_by: str | None = None
     sort_by: tuple[str, ...] = ()
-    gather: bool = True
+    distribution: Literal["hash", "range", "none"] = "hash"
 
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
@@ -124,7 +127,9 @@ class Warehouse:
             ordered.write.parquet(location)
             return Load(table, rows.schema, {_WHOLE_TABLE: [folder]}, partitions)
         placed = rows.withColumn(_PARTITION, F.expr(table.partition_by))
-        if table.gather:
+        if table.distribution == "range":
+            placed = placed.repartitionByRange(_PARTITION, *table.sort_by)
+        elif table.distribution == "hash":
             # Unlike repartitioning, rebalancing still splits a large partition over many tasks.
             placed = placed.hint("rebalance", _PARTITION)
         ordered = placed.sortWithinPartitions(_PARTITION, *table.sort_by)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -104,6 +105,15 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def generated_code(result: DataFrame) -> str:
+    """The Java that Spark compiles for a plan, with the sizes of its methods."""
+    # An adaptive plan has no code before it has run.
+    fixed_plan = setting(result.sparkSession, {"spark.sql.adaptive.enabled": "false"})
+    with fixed_plan, redirect_stdout(io.StringIO()) as printed:
+        result.select("*").explain("codegen")
+    return printed.getvalue()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [
         (field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from lapsewise.functions import dates, decimals, parsing, vocabularies
+from lapsewise.functions import dates, decimals, parsing, statistics, vocabularies
 from lapsewise.operators.cleansing import clean_columns
 from lapsewise.operators.frames import small_frame
 from tests.support import instant, rows, setting
@@ -217,6 +217,16 @@ def test_mean_of_quotients_recognises_a_tie_made_of_thirds(spark):
     assert rows(fees.agg(decimals.mean_of_quotients("fee", "decimal(10,2)"))) == [(Decimal("5.01"),)]
 
 
+def test_a_constant_has_no_deviation_or_correlation_however_it_is_partitioned(spark):
+    samples = spark.range(400, numPartitions=4).selectExpr(
+        "id", "explode(sequence(id, 400)) AS sample", "if(id < 0, 0D, 9.99D) AS fee"
+    )
+    measured = samples.groupBy("sample").agg(
+        statistics.deviation("fee"), statistics.correlation("fee", "id")
+    )
+    assert set(rows(measured.drop("sample"))) == {(0, None)}
+
+
 def test_utc_helpers_ignore_the_session_time_zone(spark):
     moments = [(instant("2026-07-01 23:59:59.999999"),), (instant("1969-12-31 23:59:59.5"),)]
     result = small_frame(spark, moments, "at timestamp").select(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, timedelta
 
 import pytest
@@ -12,7 +13,15 @@ from lapsewise.operators import joins, keys, ordering, timelines
 from lapsewise.operators.frames import small_frame
 from lapsewise.plans import tables
 from lapsewise.plans.model import open_model
-from tests.support import as_text, assert_same, physical_plan, rows, setting, sorted_rows
+from tests.support import (
+    as_text,
+    assert_same,
+    generated_code,
+    physical_plan,
+    rows,
+    setting,
+    sorted_rows,
+)
 
 AS_ON_A_CLUSTER = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -148,7 +157,15 @@ def test_changes_accumulate_into_a_row_for_every_step(spark):
 
 
 def test_cleaning_parses_each_key_once_and_reads_only_needed_columns(spark, six):
-    plan = physical_plan(open_model(spark, six)[tables.USAGE_SUMMARY])
-    assert plan.count("regexp_replace(customer_id") == 1
-    assert "logins" not in plan
-    assert "SortAggregate" not in physical_plan(open_model(spark, six)[tables.FACT_USAGE_DAILY])
+    model = open_model(spark, six)
+    for table in (tables.USAGE_SUMMARY, tables.MONTHLY_REVENUE):
+        code = generated_code(model[table])
+        assert (code.count("toLongExact"), code.count("stringToDate")) == (1, 1)
+    assert "logins" not in physical_plan(model[tables.USAGE_SUMMARY])
+    assert "SortAggregate" not in physical_plan(model[tables.FACT_USAGE_DAILY])
+
+
+@pytest.mark.parametrize("view", tables.STAGING, ids=str)
+def test_cleaning_compiles_to_small_methods(spark, six, view):
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", generated_code(open_model(spark, six)[view]))
+    assert 0 < max(map(int, sizes)) < 2000
