@@ -47,7 +47,9 @@ def churn_segment_significance(
         cramers_v = math.sqrt(statistic / sum(size for size, _ in segments))
         significant = chi_square_tail(statistic, len(segments) - 1) < level
         results.append((attribute, len(segments), statistic, cramers_v, significant))
-    schema = "attribute string, segments int, chi_square double, cramers_v double, significant boolean"
+    schema = (
+        "attribute string, segments int, chi_square double, cramers_v double, significant boolean"
+    )
     return small_frame(dim_customer.sparkSession, results, schema)
 
 

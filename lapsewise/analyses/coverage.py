@@ -14,13 +14,15 @@ from lapsewise.plans.labels import ChurnRule
 
 
 def billing_gaps(fact_subscriptions: DataFrame, payments: DataFrame, rule: ChurnRule) -> DataFrame:
-    """Per month, the customers subscribed throughout it, and how many of them paid nothing in it."""
+    """Per month, the customers subscribed throughout it, and how many of them paid nothing."""
     stretches = _unbroken_coverage(fact_subscriptions)
     whole_months = stretches.select(
         (month_number(F.date_sub("day", 1)) + 1).alias("first"),
         month_number(F.date_add("covered_through", 1)).alias("after_last"),
     ).where("first < after_last")
-    subscribed = whole_months.selectExpr("stack(2, first, 1, after_last, -1) AS (month, subscribers)")
+    subscribed = whole_months.selectExpr(
+        "stack(2, first, 1, after_last, -1) AS (month, subscribers)"
+    )
 
     paid_months = payments.select("customer_id", month_start("payment_date_clean").alias("day"))
     billed = (
@@ -38,7 +40,7 @@ def usage_by_subscription_state(
     fact_subscriptions: DataFrame, fact_usage_daily: DataFrame, grace_days: int
 ) -> DataFrame:
     """Each month's use, by whether the customer was subscribed that day, in grace or long gone."""
-    days = fact_usage_daily.selectExpr("customer_id", "usage_date_clean AS day", "minutes_used_clean")
+    days = fact_usage_daily.withColumnRenamed("usage_date_clean", "day")
     state = F.expr(
         f"""CASE
             WHEN covered_through IS NULL THEN 'not_yet_subscribed'
@@ -73,7 +75,8 @@ def overlapping_subscriptions(fact_subscriptions: DataFrame, rule: ChurnRule) ->
         .select("customer_id", edges)
         .groupBy("customer_id", "day")
         .agg(F.sum("change").alias("change"))
-        .withColumns({"held": F.sum("change").over(in_order), "until": F.lead("day").over(in_order)})
+        .withColumn("held", F.sum("change").over(in_order))
+        .withColumn("until", F.lead("day").over(in_order))
     )
     return (
         stretches.where("held > 1")
@@ -88,7 +91,7 @@ def overlapping_subscriptions(fact_subscriptions: DataFrame, rule: ChurnRule) ->
 
 
 def _unbroken_coverage(fact_subscriptions: DataFrame) -> DataFrame:
-    """The ``day`` on which each gapless run of subscriptions starts, and its ``covered_through``."""
+    """Each gapless run of subscriptions, from its first ``day`` to ``covered_through``."""
     periods = covered_periods(fact_subscriptions).select("customer_id", "first_day", "last_day")
     runs = merge_intervals(periods, "customer_id", max_gap_days=1)
     return runs.selectExpr("customer_id", "first_day AS day", "last_day AS covered_through")

@@ -54,7 +54,9 @@ def monthly_churn_history(spark: SparkSession, source: str) -> DataFrame:
     return lifecycle.monthly_churn_history(model[tables.FACT_SUBSCRIPTIONS], model.rule)
 
 
-def subscription_spells(spark: SparkSession, source: str, grace_days: int = GRACE_DAYS) -> DataFrame:
+def subscription_spells(
+    spark: SparkSession, source: str, grace_days: int = GRACE_DAYS
+) -> DataFrame:
     """Join each customer's subscriptions into spells, to tell short breaks from win-backs."""
     subscriptions = open_model(spark, source)[tables.FACT_SUBSCRIPTIONS]
     return lifecycle.subscription_spells(subscriptions, grace_days)

@@ -58,7 +58,8 @@ def customers_in_grace(
 ) -> DataFrame:
     """The customers whose last subscription has ended but who do not count as churned yet."""
     today = date_literal(rule.analysis_date)
-    ending = F.struct("last_day", "subscription_id", "monthly_fee_clean", "cancellation_reason_clean")
+    details = ("monthly_fee_clean", "cancellation_reason_clean")
+    ending = F.struct("last_day", "subscription_id", *details)
     lapsing = (
         covered_periods(fact_subscriptions)
         .where(F.col("last_day") >= F.date_sub(today, rule.grace_days))

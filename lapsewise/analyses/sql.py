@@ -24,7 +24,8 @@ def _calendar(first: str, last: str, step: str) -> str:
 
 
 _MONTH_ENDS = f"""
-    FROM (SELECT last_day({_calendar(month("min(opens)"), "(FROM judged_at)", "MONTH")}) AS month_end
+    FROM (SELECT last_day({_calendar(month("min(opens)"), "(FROM judged_at)", "MONTH")})
+                     AS month_end
           FROM periods)
     WHERE month_end <= (FROM judged_at)
 """
@@ -294,7 +295,8 @@ FEATURE_CORRELATIONS = query(
 
 def _snapshot(cutoff: str) -> str:
     def own(aggregate: str, table: str, condition: str = "true") -> str:
-        return f"(SELECT {aggregate} FROM {table} WHERE customer_id = c.customer_id AND {condition})"
+        mine = f"customer_id = c.customer_id AND {condition}"
+        return f"(SELECT {aggregate} FROM {table} WHERE {mine})"
 
     def within(column: str, first: int, last: int) -> str:
         return f"{column} - DATE '{cutoff}' BETWEEN {first} AND {last}"
@@ -336,7 +338,8 @@ FEATURE_DRIFT = query(
     FROM (SELECT *, sum(early) OVER so_far / sum(early) OVER everyone
                   - sum(NOT early) OVER so_far / sum(NOT early) OVER everyone AS gap
           FROM cells
-          WINDOW everyone AS (PARTITION BY feature), so_far AS (PARTITION BY feature ORDER BY value))
+          WINDOW everyone AS (PARTITION BY feature),
+                 so_far AS (PARTITION BY feature ORDER BY value))
     GROUP BY 1 HAVING count(DISTINCT early) = 2
     """,
     snapshots=CUSTOMER_SNAPSHOTS,

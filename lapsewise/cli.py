@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -26,6 +27,31 @@ PACKAGES = (
     "models",
     "operators",
 )
+_OPTION_HELP = {
+    "analysis_date": "judge churn at this day instead of at the latest subscription end",
+    "base_month": "a day in the last month that is observed",
+    "customers": "the warehouse or exports in which to look customers up, if not the target",
+    "cutoffs": "the days at which to take snapshots",
+    "earlier": "the first of the two snapshot days to compare",
+    "export": "which export the files hold",
+    "files_per_batch": "take in at most this many files at a time",
+    "first_month": "a day in the first month to forecast",
+    "force": "rebuild tables even if their inputs have not changed",
+    "grace_days": "how many days a lapse may last before it counts as churn",
+    "interval": "keep running, and look for new files this often, such as '1 hour'",
+    "later": "the second of the two snapshot days to compare",
+    "length": "how many customers to list",
+    "line_end": "what separates records, if it cannot be detected",
+    "months": "how many months to look back",
+    "score_at": "the day whose subscribers are scored",
+    "single_line": "no field spans lines, so that large files can be split over tasks",
+    "statement": "the query to run",
+    "stay_days": "how long a first spell must last to count as staying",
+    "strict": "stop with an error instead of tolerating a bad value or key",
+    "target": "the warehouse to write to; without it, this is a trial run",
+    "today": "signups after this day are implausible",
+    "train_at": "the day whose subscribers are learnt from",
+}
 
 
 def jobs_of(package: str) -> dict[str, Callable[..., DataFrame]]:
@@ -47,7 +73,7 @@ def build_parser() -> argparse.ArgumentParser:
             text = inspect.getdoc(job)
             command = commands.add_parser(name, help=text.splitlines()[0], description=text)
             command.set_defaults(job=job)
-            command.add_argument("source", help="the folder to read from")
+            command.add_argument("source", help="the warehouse or folder of files to read from")
             _, _, *parameters = inspect.signature(job, eval_str=True).parameters.values()
             for parameter in parameters:
                 command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
@@ -61,8 +87,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, print or write its result, and give up the scratch space it used."""
     options = vars(build_parser().parse_args(argv))
     job, output, file_format, shown = map(options.pop, ("job", "output", "format", "show"))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("lapsewise").setLevel(logging.INFO)
     spark = open_session()
-    with scratch_space(spark):
+    with scratch_space():
         result = job(spark, **options)
         if output:
             result.write.options(header=True, escape='"').save(output, file_format)
@@ -72,12 +100,15 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _option(parameter: inspect.Parameter) -> dict:
     kind = (typing.get_args(parameter.annotation) or (parameter.annotation,))[0]
+    option = {"help": _OPTION_HELP[parameter.name]}
     if kind is bool:
-        return {"action": "store_true"}
-    option = {"type": date.fromisoformat if kind is date else kind}
+        return {**option, "action": "store_true"}
+    option["type"] = date.fromisoformat if kind is date else kind
     if typing.get_origin(parameter.annotation) is Sequence:
         option["nargs"] = "+"
     if parameter.default is parameter.empty:
         return {**option, "required": True}
-    default = date.today() if parameter.name == "today" else parameter.default
-    return {**option, "default": default, "help": "default: %(default)s"}
+    option["default"] = date.today() if parameter.name == "today" else parameter.default
+    if parameter.default is not None:
+        option["help"] += " (default: %(default)s)"
+    return option

@@ -15,6 +15,6 @@ def block(number: Column) -> Column:
 
 
 def mask(number: Column, where: Column | None = None) -> Column:
-    """Aggregate within one block: a bit for each distinct number in the rows that meet ``where``."""
+    """Aggregate within one block: a bit for each number in the rows that meet ``where``."""
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), number.bitwiseAND(63).cast("int"))
     return F.bit_or(bit if where is None else F.when(where, bit).otherwise(0))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -65,13 +65,19 @@ def stage_unseen(warehouse: Warehouse, table: Table, deliveries: DataFrame) -> L
 
 
 def stage_upsert(
-    warehouse: Warehouse, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
+    warehouse: Warehouse,
+    table: Table,
+    rows: DataFrame,
+    combine: Callable[[DataFrame], DataFrame],
+    touched: Sequence[str] | None = None,
 ) -> Load:
     """Rewrite the partitions that ``rows`` fall into, and no others.
 
     ``combine`` gets their stored rows together with the new ones and gives one row per key.
+    Naming the ``touched`` partitions saves a pass over ``rows``.
     """
-    touched = partitions_of(table, rows) if table.partition_by else None
+    if touched is None and table.partition_by:
+        touched = partitions_of(table, rows)
     if warehouse.has(table):
         rows = warehouse.read(table, touched).unionByName(rows, allowMissingColumns=True)
     return warehouse.stage(table, combine(rows), touched)

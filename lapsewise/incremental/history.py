@@ -60,7 +60,7 @@ def _changes_within_slices(states: DataFrame) -> DataFrame:
 
 
 def _connect_slices(changes: DataFrame) -> DataFrame:
-    """Per slice: whether its first state just ``continued`` a version (1), and what surrounds it."""
+    """Per slice: 1 if its first state only ``continued`` a version, and what surrounds it."""
     summaries = changes.groupBy(*_SLICE).agg(
         F.count("*").alias("places"),
         F.min_by("state", "place").alias("first_state"),

@@ -32,7 +32,8 @@ def latest_states(states: DataFrame, **totals: Column) -> DataFrame:
     A row from the full export has neither, and so loses to any update.
     """
     latest = F.max(F.struct("last_exported_at", "last_update_id", *_ATTRIBUTES)).alias("latest")
-    grouped = states.groupBy("subscription_id").agg(latest, *(c.alias(n) for n, c in totals.items()))
+    named_totals = (total.alias(name) for name, total in totals.items())
+    grouped = states.groupBy("subscription_id").agg(latest, *named_totals)
     fields = [f"latest.{name}" for name in (*_ATTRIBUTES, "last_update_id", "last_exported_at")]
     return grouped.select("subscription_id", *fields, *totals)
 

@@ -79,7 +79,7 @@ def revenue_forecast(monthly_revenue: DataFrame, first_month: date, months: int
     """
     history = max(TREND_MONTHS) + BACKTEST_MONTHS
     calendar = [_add_months(first_month, offset) for offset in range(-history, months)]
-    in_reach = monthly_revenue.where(f"month BETWEEN DATE '{calendar[0]}' AND DATE '{calendar[-1]}'")
+    in_reach = monthly_revenue.where(F.col("month").between(calendar[0], calendar[-1]))
     revenue = dict(in_reach.select("month", "revenue").collect())
 
     days = np.array([monthrange(month.year, month.month)[1] for month in calendar])

@@ -37,7 +37,7 @@ def churn_odds(features: DataFrame, max_iterations: int = linear.MAX_ITERATIONS)
 
     scaled = scaling.apply(rows, inputs)
     model = linear.fit_logistic(scaled, inputs, "churned", PENALTY, max_iterations=max_iterations)
-    # The penalty curves the objective along each weight, the outcome's variance along the intercept.
+    # The penalty curves the objective along a weight, the outcome's variance along the intercept.
     curvature = min(PENALTY, churn_rate * (1 - churn_rate))
     slope = _gradient_length(scaled, model)
     if not slope <= WEIGHT_TOLERANCE * curvature:

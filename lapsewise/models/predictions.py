@@ -82,7 +82,8 @@ def _fit_risk(training: DataFrame, moments: Scaling) -> LinearModel:
 
 def _evaluate_risk(scores: DataFrame, baseline: float) -> DataFrame:
     def log_loss(probability: str) -> Column:
-        return F.expr(f"sum(-ln(greatest(if(lapsed = 1, {probability}, 1 - {probability}), 1e-15)))")
+        likelihood = f"if(lapsed = 1, {probability}, 1 - {probability})"
+        return F.expr(f"sum(-ln(greatest({likelihood}, 1e-15)))")
 
     # Scores are ranked to five places, which bounds the window whatever their number.
     bands = scores.groupBy(F.round("churn_probability", 5).alias("band")).agg(
@@ -111,7 +112,8 @@ def risk_deciles(scores: DataFrame, groups: int = 10) -> DataFrame:
         F.count("*").alias("count"), F.sum("lapsed").alias("lapsed")
     )
     ranked = count_below(distinct_scores, "order", coarse=F.floor(F.col("order") * 100_000))
-    deciles = ranked.groupBy(F.expr(f"int(1 + {groups} * below div population)").alias("decile")).agg(
+    decile = F.expr(f"int(1 + {groups} * below div population)").alias("decile")
+    deciles = ranked.groupBy(decile).agg(
         F.sum("count").alias("customers"),
         F.sum("lapsed").alias("lapsed_customers"),
         (F.sum(-F.col("order") * F.col("count")) / F.sum("count")).alias("predicted_rate"),

@@ -44,7 +44,8 @@ def price_effect_on_churn(profiles: DataFrame, cuts_pct: Sequence[int] = FEE_CUT
     """
     inputs = {"fee": "avg_monthly_fee", **HELD_EQUAL}
     paying = profiles.where("avg_monthly_fee > 0")
-    payers = cut_lineage(linear.with_inputs(paying, inputs, "plan_type_clean", "churned"), "pricing")
+    as_inputs = linear.with_inputs(paying, inputs, "plan_type_clean", "churned")
+    payers = cut_lineage(as_inputs, "pricing")
     scored, slopes = _fit_fee_slopes(payers)
 
     kept_share = 1 - F.col("fee_cut_pct") / 100
@@ -79,7 +80,8 @@ def price_effect_on_churn(profiles: DataFrame, cuts_pct: Sequence[int] = FEE_CUT
 
 def _fit_fee_slopes(payers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The payers with their fitted ``log_odds``, and at most one slope in log fee per plan."""
-    spark, schema = payers.sparkSession, "plan_type_clean string, slope double, standard_error double"
+    spark = payers.sparkSession
+    schema = "plan_type_clean string, slope double, standard_error double"
     plans = payers.groupBy("plan_type_clean").agg(
         F.avg(F.log("fee")).alias("centre"),
         F.expr("min(fee) < max(fee) AND min(churned) < max(churned)").alias("estimable"),

@@ -58,7 +58,7 @@ def salted_join(
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_slice: int) -> DataFrame | None:
-    """The keys that need more than one slice, with their number of ``_slices``, if there are any."""
+    """The keys that need several slices, with their number of ``_slices``, if there are any."""
     counted_per_slice = min(_COUNTED_PER_SLICE, rows_per_slice)
     sizes = rows.sample(counted_per_slice / rows_per_slice, seed=0).groupBy(*keys).count()
     slices = F.least(F.ceil(F.col("count") / counted_per_slice), F.lit(MAX_SLICES)).cast("int")

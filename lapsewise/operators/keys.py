@@ -57,7 +57,7 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def audit_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row: ``row_count``, ``null_key_rows``, ``duplicate_keys`` and whether it is ``accepted``."""
+    """One row of ``row_count``, ``null_key_rows``, ``duplicate_keys`` and ``accepted``."""
     filled = _all_filled(key)
     counters = rows.groupBy(*key).count().selectExpr(
         "coalesce(sum(count), 0) AS row_count",

@@ -10,13 +10,13 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from lapsewise.plans import core, labels, staging, tables
 from lapsewise.plans.model import CHURN_RULE_NOTE, RECIPES, Model
 from lapsewise.session import run_together
 from lapsewise.sources import exports, schemas
-from lapsewise.sources.warehouse import Load, Table, Warehouse, link, open_target
+from lapsewise.sources.warehouse import Load, Table, Warehouse, open_target
 
 BUILT = "built"
 KEPT = "kept"
@@ -90,7 +90,7 @@ class Build:
         if self._is_current(table, signature):
             return KEPT
         notes = {signature_note(table): signature}
-        self.target.publish(link(table, declared, locations), notes=notes)
+        self.target.publish(self.target.stage_link(table, declared, locations), notes=notes)
         return BUILT
 
     def _build_table(self, table: Table) -> str:

@@ -55,7 +55,7 @@ def resume_warehouse_build(
 
 
 def customers_clean(spark: SparkSession, source: str, strict: bool = False) -> DataFrame:
-    """Publish the view of typed customers with standard country, channel, plan and student values."""
+    """Publish the view of typed customers with standard country, channel, plan and student flag."""
     return _published_view(spark, source, staging.CUSTOMERS, strict)
 
 

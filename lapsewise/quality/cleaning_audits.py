@@ -33,7 +33,10 @@ def unparsed_values(model: Model) -> DataFrame:
         fields = [field for field in view.fields if not isinstance(field, Category)]
         values = _count_values(model[view.raw], fields, candidate)
         return values.where("cleaned IS NULL AND trim(raw_value) != ''").select(
-            F.lit(view_name(view.raw)).alias("table_name"), "column_name", "raw_value", "occurrences"
+            F.lit(view_name(view.raw)).alias("table_name"),
+            "column_name",
+            "raw_value",
+            "occurrences",
         )
 
     return union_all(map(lost, VIEWS.values()))
@@ -95,7 +98,7 @@ def _count_everywhere(
 def _count_values(
     raw: DataFrame, fields: Sequence[Field], text_of: Callable[[Field], Column]
 ) -> DataFrame:
-    """Per ``column_name`` and ``raw_value``: its ``occurrences`` and its ``cleaned`` form as text."""
+    """Per ``column_name`` and ``raw_value``: its ``occurrences`` and ``cleaned`` form as text."""
     cells = rows_of(*({"column_name": F.lit(f.source), "raw_value": text_of(f)} for f in fields))
     counts = raw.select(cells).groupBy("column_name", "raw_value").count()
     # Each rule reads its own raw column. The generator keeps later filters above the count.

@@ -95,7 +95,7 @@ def orphan_customers(model: Model) -> DataFrame:
 
 
 def duplicate_payments(payments: DataFrame) -> DataFrame:
-    """Payments that share customer, day, amount and currency, and the revenue they may overstate."""
+    """Payments alike in customer, day, amount and currency, and the revenue they may overstate."""
     alike = ("customer_id", "payment_date_clean", "amount_clean", "currency_clean")
     # A flag per method, unlike a collected set, keeps the aggregate in a hash table.
     methods = [

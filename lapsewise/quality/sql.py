@@ -185,7 +185,9 @@ _CANDIDATE_KEYS = {
     "dim_customer": "SELECT customer_id FROM customers_clean",
     "customer_features": "SELECT customer_id FROM customers_clean",
     "churn_labels": "SELECT DISTINCT customer_id FROM subscriptions_clean",
-    "fact_subscriptions": f"SELECT subscription_id FROM subscriptions_clean WHERE NOT {_NO_CUSTOMER}",
+    "fact_subscriptions": (
+        f"SELECT subscription_id FROM subscriptions_clean WHERE NOT {_NO_CUSTOMER}"
+    ),
     "fact_payments": "SELECT payment_id FROM fact_payments",
     "fact_usage_daily": f"""SELECT customer_id || '/' || usage_date_clean FROM usage_clean
         WHERE NOT {_NO_CUSTOMER} GROUP BY customer_id, usage_date_clean""",

@@ -56,7 +56,8 @@ def returning_customers(usage: DataFrame, horizon_months: int = 12) -> DataFrame
     later = months.selectExpr("month AS later_month", "customers AS later_customers")
     overlap = F.theta_sketch_estimate(F.theta_intersection("customers", "later_customers"))
     pairs = earlier.join(later, F.add_months("month", "months_apart") == F.col("later_month"))
-    return pairs.select("month", "later_month", "months_apart", overlap.alias("returning_customers"))
+    returning = overlap.alias("returning_customers")
+    return pairs.select("month", "later_month", "months_apart", returning)
 
 
 def usage_quantiles(customers: DataFrame, fact_usage_daily: DataFrame) -> DataFrame:

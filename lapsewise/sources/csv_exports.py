@@ -13,27 +13,34 @@ from lapsewise.sources import schemas
 from lapsewise.sources.files import Folder
 from lapsewise.sources.warehouse import Load, Table, Warehouse
 
-# Quotes inside a field are doubled, a backslash is data, and a field may span lines.
-_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "multiLine": True}
+# Quotes inside a field are doubled, and a backslash is data.
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def ingest_csv(
-    spark: SparkSession, location: str, export: str, line_end: str | None = None
+    spark: SparkSession,
+    location: str,
+    export: str,
+    line_end: str | None = None,
+    single_line: bool = False,
 ) -> DataFrame:
     """Read a CSV file, or a folder of files with one header, as the named export.
 
     Columns are matched by name and no type is inferred. A missing column, a differing header
     or a malformed record is an error; ``csv_folder`` loads files that need more patience.
-    Line ends are detected unless ``line_end`` is given.
+    Line ends are detected unless ``line_end`` is given. Each file is read by one task, unless
+    ``single_line`` promises that no field spans lines.
     """
     declared = schemas.EXPORTS[export]
     reader = spark.read.options(**_DIALECT, enforceSchema=False, mode="FAILFAST")
-    rows = reader.csv(location, inferSchema=False, lineSep=line_end)
+    rows = reader.csv(location, inferSchema=False, lineSep=line_end, multiLine=not single_line)
     schemas.require_columns(export, rows.schema, declared)
     return rows.select(*declared.names)
 
 
-def land_raw(warehouse: Warehouse, csv_folder: str, line_end: str | None = None) -> None:
+def land_raw(
+    warehouse: Warehouse, csv_folder: str, line_end: str | None = None, single_line: bool = False
+) -> None:
     """Replace all five raw tables, together, with the exports ``<csv_folder>/<name>.csv``."""
     spark = warehouse.spark
     folder = Folder(spark, csv_folder)
@@ -42,7 +49,7 @@ def land_raw(warehouse: Warehouse, csv_folder: str, line_end: str | None = None)
         raise schemas.ExportError(f"Exports missing from {folder.uri}: {', '.join(missing)}")
 
     def stage(name: str) -> Load:
-        rows = ingest_csv(spark, folder.locate(f"{name}.csv"), name, line_end)
+        rows = ingest_csv(spark, folder.locate(f"{name}.csv"), name, line_end, single_line)
         return warehouse.stage(Table("raw", name), rows)
 
     warehouse.create_layers()
@@ -56,7 +63,8 @@ def raw_layer_profile(warehouse: Warehouse) -> DataFrame:
         rows = warehouse.read(Table("raw", name))
         values = rows.select(F.posexplode(F.array(*rows.columns))).groupBy("pos", "col").count()
         no_values = [(place, None, 0) for place in range(len(rows.columns))]
-        columns = values.union(small_frame(warehouse.spark, no_values, values.schema)).groupBy("pos")
+        even_if_empty = values.union(small_frame(warehouse.spark, no_values, values.schema))
+        columns = even_if_empty.groupBy("pos")
         return columns.agg(
             F.lit(name).alias("table_name"),
             F.get(F.lit(rows.columns), "pos").alias("column_name"),

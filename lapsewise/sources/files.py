@@ -30,6 +30,11 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path(name))]
 
+    def last_match(self, pattern: str) -> str | None:
+        """The name of the entry that sorts last among those that match a glob, if any does."""
+        matches = self._files.globStatus(self._path(pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def make_folder(self, name: str) -> None:
         """Create a subfolder unless it exists."""
         self._files.mkdirs(self._path(name))
@@ -52,9 +57,5 @@ class Folder:
             stream.close()
         return not self.has(name) and self._files.rename(draft, self._path(name))
 
-    def remove(self, name: str) -> None:
-        """Delete a subfolder with its contents, if it exists."""
-        self._files.delete(self._path(name), True)
-
     def _path(self, name: str):
         return self._new_path(self.locate(name))

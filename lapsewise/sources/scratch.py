@@ -7,52 +7,65 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewise.sources.files import Folder
 
-# The folders that this process has made in scratch space, in order.
-_made: list[str] = []
+_open_spaces: list[ExitStack] = []
+
+
+class _OwnFolder(Folder):
+    """A new folder with a random name. The library deletes no other kind."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        shared = _shared_folder(spark).rstrip("/")
+        self.location = f"{shared}/lapsewise/{purpose}-{uuid.uuid4().hex}"
+        super().__init__(spark, self.location)
+
+    def discard(self) -> None:
+        self._files.delete(self._new_path(self.uri), True)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused location under ``spark.checkpoint.dir``."""
-    shared, name = _shared_folder(spark).rstrip("/"), f"lapsewise/{purpose}-{uuid.uuid4().hex}"
-    _made.append(name)
-    return f"{shared}/{name}"
+    folder = _OwnFolder(spark, purpose)
+    if _open_spaces:
+        _open_spaces[-1].callback(folder.discard)
+    return folder.location
 
 
 @contextmanager
-def scratch_space(spark: SparkSession) -> Iterator[None]:
+def scratch_space() -> Iterator[None]:
     """On leaving, remove the scratch folders that this process has made meanwhile.
 
     Results may be read from those folders, so use or write them inside the block.
     """
-    earlier = len(_made)
-    try:
+    with ExitStack() as space:
+        _open_spaces.append(space)
+        space.callback(_open_spaces.remove, space)
         yield
-    finally:
-        while len(_made) > earlier:
-            Folder(spark, _shared_folder(spark)).remove(_made.pop())
 
 
 def cut_lineage(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it."""
-    spark = rows.sparkSession
-    location = scratch_folder(spark, purpose)
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, purpose))
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for a few uses. Blocks lost with one are computed again."""
+def stored_briefly(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """As ``cut_lineage``, but the table is removed on leaving, so that streams leave no trail."""
+    folder = _OwnFolder(rows.sparkSession, purpose)
     try:
-        yield rows.persist()
+        yield _write_and_read(rows, folder.location)
     finally:
-        rows.unpersist()
+        folder.discard()
+
+
+def _write_and_read(rows: DataFrame, location: str) -> DataFrame:
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -9,6 +9,7 @@ changed nothing, and tables published together appear together.
 from __future__ import annotations
 
 import json
+import logging
 import threading
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -34,6 +35,8 @@ _PARTITION = "part"
 _WHOLE_TABLE = ""
 _PUBLISHING = threading.Lock()
 
+log = logging.getLogger(__name__)
+
 
 class ConcurrentChange(RuntimeError):
     """Another job published a table after this job had started to change it."""
@@ -79,8 +82,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Folder(spark, root)
-        names = [name for name in self.root.entries(_MANIFESTS) if name.endswith(".json")]
-        self._version = max((int(name.removesuffix(".json")) for name in names), default=0)
+        latest = self.root.last_match(f"{_MANIFESTS}/*.json")
+        self._version = int(latest.removesuffix(".json")) if latest else 0
         self._manifest = self._read_manifest(self._version)
 
     def create_layers(self) -> None:
@@ -145,6 +148,11 @@ class Warehouse:
         """Write the next contents of several tables side by side."""
         return run_together(self.spark, *(partial(self.stage, *item) for item in contents.items()))
 
+    def stage_link(self, table: Table, schema: StructType, locations: Sequence[str]) -> Load:
+        """Point the table to Parquet files where they already lie, instead of copying them."""
+        folders = [location.removeprefix(f"{self.root.uri}/") for location in locations]
+        return Load(table, schema, {_WHOLE_TABLE: folders})
+
     def stage_checked(self, table: Table, rows: DataFrame) -> Load:
         """Write the table's next contents, and raise ``KeyViolation`` unless their key holds."""
         load = self.stage(table, rows)
@@ -160,7 +168,7 @@ class Warehouse:
         self, *loads: Load, notes: Mapping[str, Any] | None = None, retire: Sequence[Table] = ()
     ) -> None:
         """Make the loads and notes visible, and the ``retire`` tables invisible, in one step."""
-        changed = [str(load.table) for load in loads] + [str(table) for table in retire]
+        loaded = [str(load.table) for load in loads]
         with _PUBLISHING:
             version, manifest = self._version, self._manifest
             while True:
@@ -168,10 +176,11 @@ class Warehouse:
                 version += 1
                 if self.root.create_text(_manifest_file(version), json.dumps(successor)):
                     self._version, self._manifest = version, successor
+                    log.info("Published %s in %s", ", ".join(loaded), self.root.uri)
                     return
                 version = self._latest_from(version)
                 manifest = self._read_manifest(version)
-                for name in changed:
+                for name in (*loaded, *map(str, retire)):
                     if manifest["tables"].get(name) != self._manifest["tables"].get(name):
                         raise ConcurrentChange(f"Another job has changed {name}; run this again")
 
@@ -183,7 +192,7 @@ class Warehouse:
             self.publish(self.stage(table, self.read(table, crowded), crowded))
 
     def inventory(self) -> Iterator[tuple[str, str, bool]]:
-        """Every folder written for a published table: the table, where, and whether it is current."""
+        """Each folder written for a published table: the table, where, and if it is current."""
         for name, entry in self._manifest["tables"].items():
             current = {folder for folders in entry["folders"].values() for folder in folders}
             home = name.replace(".", "/")
@@ -223,11 +232,6 @@ def open_target(spark: SparkSession, target: str | None) -> Warehouse:
     return Warehouse(spark, target or scratch_folder(spark, "warehouse"))
 
 
-def link(table: Table, schema: StructType, locations: Sequence[str]) -> Load:
-    """A load that points to Parquet files where they already lie, instead of copying them."""
-    return Load(table, schema, {_WHOLE_TABLE: list(locations)})
-
-
 def partitions_of(table: Table, rows: DataFrame) -> list[str]:
     """The partitions of ``table`` that ``rows`` fall into."""
     return [str(row[0]) for row in rows.selectExpr(table.partition_by).distinct().collect()]

@@ -1,7 +1,7 @@
 """Jobs that catch up with the Parquet files delivered to ``<source>/<export or feed>/``.
 
 Each takes in the files that are new since its last run into ``target`` and returns the table it
-maintains. For a stream that keeps running, start the function it calls with an ``interval``.
+maintains. Given an ``interval`` such as '1 hour', it keeps running and looks for files that often.
 """
 
 from __future__ import annotations
@@ -21,34 +21,50 @@ from lapsewise.streaming.runner import read_deliveries
 
 
 def stream_usage_daily(
-    spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep the daily usage facts current from raw usage records."""
-    inbox = _Inbox(spark, source, target, files_per_batch)
+    inbox = _Inbox(spark, source, target, files_per_batch, interval)
     return inbox.catch_up(tables.FACT_USAGE_DAILY, usage.stream_usage_daily, "usage")
 
 
 def stream_activity_periods(
-    spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep each customer's periods of use current, split at silences of over 30 days."""
-    inbox = _Inbox(spark, source, target, files_per_batch)
+    inbox = _Inbox(spark, source, target, files_per_batch, interval)
     return inbox.catch_up(usage.ACTIVITY_PERIODS, usage.stream_activity_periods, "usage")
 
 
 def stream_feed_quality(
-    spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Clean the usage feed, and monitor its redeliveries, missing keys and lateness per hour."""
-    inbox = _Inbox(spark, source, target, files_per_batch)
+    inbox = _Inbox(spark, source, target, files_per_batch, interval)
     return inbox.catch_up(usage.FEED_QUALITY, usage.stream_feed_quality, "usage_feed")
 
 
 def stream_monthly_revenue(
-    spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep monthly revenue current from raw payments, restating old months for late ones."""
-    inbox = _Inbox(spark, source, target, files_per_batch)
+    inbox = _Inbox(spark, source, target, files_per_batch, interval)
     revenue = inbox.catch_up(tables.MONTHLY_REVENUE, payments.stream_monthly_revenue, "payments")
     return revenue.orderBy("month")
 
@@ -58,6 +74,7 @@ def stream_late_payment_alerts(
     source: str,
     target: str | None = None,
     files_per_batch: int | None = None,
+    interval: str | None = None,
     customers: str | None = None,
 ) -> DataFrame:
     """Alert the retention team when a current customer pays late.
@@ -66,15 +83,19 @@ def stream_late_payment_alerts(
     """
     model = open_model(spark, customers) if customers else None
     start = partial(payments.stream_late_payment_alerts, customers=model)
-    inbox = _Inbox(spark, source, target, files_per_batch)
+    inbox = _Inbox(spark, source, target, files_per_batch, interval)
     return inbox.catch_up(payments.LATE_PAYMENT_ALERTS, start, "payment_feed")
 
 
 def stream_charges_after_cancellation(
-    spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Flag customers who are charged within 30 days after a cancellation."""
-    return _Inbox(spark, source, target, files_per_batch).catch_up(
+    return _Inbox(spark, source, target, files_per_batch, interval).catch_up(
         payments.CHARGES_AFTER_CANCELLATION,
         payments.stream_charges_after_cancellation,
         "subscription_updates",
@@ -83,10 +104,14 @@ def stream_charges_after_cancellation(
 
 
 def stream_subscription_state(
-    spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep each subscription's latest state from updates that come late and more than once."""
-    return _Inbox(spark, source, target, files_per_batch).catch_up(
+    return _Inbox(spark, source, target, files_per_batch, interval).catch_up(
         subscriptions.SUBSCRIPTION_STATE,
         subscriptions.stream_subscription_state,
         "subscription_updates",
@@ -94,10 +119,14 @@ def stream_subscription_state(
 
 
 def stream_cancellation_windows(
-    spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Watch cancellations and the fees at stake, per reason, in sliding 24-hour windows."""
-    return _Inbox(spark, source, target, files_per_batch).catch_up(
+    return _Inbox(spark, source, target, files_per_batch, interval).catch_up(
         subscriptions.CANCELLATION_WINDOWS,
         subscriptions.stream_cancellation_windows,
         "subscription_updates",
@@ -110,12 +139,15 @@ class _Inbox:
     source: str
     target: str | None
     files_per_batch: int | None
+    interval: str | None
 
-    def catch_up(self, table: Table, start: Callable[..., StreamingQuery], *names: str) -> DataFrame:
+    def catch_up(
+        self, table: Table, start: Callable[..., StreamingQuery], *names: str
+    ) -> DataFrame:
         warehouse = open_target(self.spark, self.target)
         streams = [
             read_deliveries(self.spark, f"{self.source}/{name}", name, self.files_per_batch)
             for name in names
         ]
-        start(warehouse, *streams).awaitTermination()
+        start(warehouse, *streams, interval=self.interval).awaitTermination()
         return warehouse.read(table)

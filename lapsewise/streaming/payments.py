@@ -81,7 +81,7 @@ def stream_charges_after_cancellation(
     payment_feed: DataFrame,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Pair each cancellation with its customer's charges of the next 30 days, whichever comes first.
+    """Pair each cancellation with its customer's charges of the next 30 days, in any arrival order.
 
     A pair is appended by the batch that brings the second of its two records.
     """

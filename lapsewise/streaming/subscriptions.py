@@ -66,7 +66,7 @@ def stream_subscription_state(
 def stream_cancellation_windows(
     warehouse: Warehouse, subscription_updates: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Count cancellations and their fees per reason, in 24-hour windows that start every 6 hours."""
+    """Count cancellations and their fees per reason, in 24-hour windows starting every 6 hours."""
 
     def stage_batch(deliveries: DataFrame) -> list[Load]:
         unseen = stage_unseen(warehouse, COUNTED_CANCELLATIONS, deliveries)

@@ -19,8 +19,8 @@ from lapsewise.operators.timelines import (
 from lapsewise.plans import staging, tables
 from lapsewise.plans.core import merge_usage_days
 from lapsewise.session import run_together
-from lapsewise.sources.scratch import cached
-from lapsewise.sources.warehouse import Load, Table, Warehouse
+from lapsewise.sources.scratch import stored_briefly
+from lapsewise.sources.warehouse import Load, Table, Warehouse, partitions_of
 from lapsewise.streaming.runner import maintain
 
 ACTIVITY_PERIODS = Table(
@@ -42,10 +42,11 @@ def stream_usage_daily(
 
     def stage_batch(batch: DataFrame) -> list[Load]:
         records = staging.USAGE.keyed(staging.USAGE.clean(batch))
+        rejected = staging.USAGE.unkeyed(batch)
         return run_together(
             warehouse.spark,
             lambda: stage_upsert(warehouse, tables.FACT_USAGE_DAILY, records, merge_usage_days),
-            lambda: warehouse.stage_append(tables.quarantine("usage"), staging.USAGE.unkeyed(batch)),
+            lambda: warehouse.stage_append(tables.quarantine("usage"), rejected),
         )
 
     return maintain(warehouse, "usage_daily", usage, stage_batch, interval)
@@ -65,24 +66,36 @@ def stream_activity_periods(
         return masks.groupBy(*month).agg(F.bit_or("day_mask").alias("day_mask"))
 
     def combine_periods(periods: DataFrame) -> DataFrame:
-        return merge_intervals(periods, "customer_id", MAX_SILENCE_DAYS).drop("number", "gap")
+        # A customer has at most two of these a month, so one shuffle can serve the whole merge.
+        by_customer = periods.repartition("customer_id")
+        return merge_intervals(by_customer, "customer_id", MAX_SILENCE_DAYS).drop("number", "gap")
+
+    def as_intervals(activity: DataFrame) -> DataFrame:
+        compared = activity.withColumn("seen", F.lit(0))
+        if warehouse.has(DAYS_SEEN):
+            seen = warehouse.read(DAYS_SEEN, partitions_of(DAYS_SEEN, activity))
+            compared = activity.join(seen.withColumnRenamed("day_mask", "seen"), month, "left")
+        return compared.select(
+            "customer_id",
+            first_active_day().alias("first_day"),
+            last_active_day().alias("last_day"),
+            F.expr("bit_count(day_mask & ~coalesce(seen, 0))").alias("active_days"),
+            "total_minutes",
+        )
+
+    def stage_periods(activity: DataFrame) -> Load:
+        touched = partitions_of(ACTIVITY_PERIODS, activity)
+        intervals = as_intervals(activity)
+        return stage_upsert(warehouse, ACTIVITY_PERIODS, intervals, combine_periods, touched)
 
     def stage_batch(records: DataFrame) -> list[Load]:
         minutes = total("minutes_used_clean", result_type="bigint").alias("total_minutes")
-        with cached(monthly_activity(records, minutes)) as activity:
-            masks = stage_upsert(warehouse, DAYS_SEEN, activity, combine_masks)
-            compared = activity.withColumn("seen", F.lit(0))
-            if warehouse.has(DAYS_SEEN):
-                seen = warehouse.read(DAYS_SEEN, masks.supersedes)
-                compared = activity.join(seen.withColumnRenamed("day_mask", "seen"), month, "left")
-            pieces = compared.select(
-                "customer_id",
-                first_active_day().alias("first_day"),
-                last_active_day().alias("last_day"),
-                F.expr("bit_count(day_mask & ~coalesce(seen, 0))").alias("active_days"),
-                "total_minutes",
+        with stored_briefly(monthly_activity(records, minutes), "activity") as activity:
+            return run_together(
+                warehouse.spark,
+                lambda: stage_upsert(warehouse, DAYS_SEEN, activity, combine_masks),
+                lambda: stage_periods(activity),
             )
-            return [masks, stage_upsert(warehouse, ACTIVITY_PERIODS, pieces, combine_periods)]
 
     records = staging.USAGE.keyed(staging.USAGE.clean(usage))
     needed = records.select("customer_id", "usage_date_clean", "minutes_used_clean")
@@ -110,15 +123,12 @@ def stream_feed_quality(
 def hourly_feed_quality(deliveries: DataFrame, records: DataFrame) -> DataFrame:
     """Per UTC hour of export: all deliveries, and the faults among their distinct typed records."""
     hour = utc_hour("exported_at").alias("hour_start")
-    delay = F.datediff(utc_date("exported_at"), "usage_date_clean")
-    rows = union_all(
-        [
-            records.select(hour, F.lit(True).alias("is_record"), "customer_id", delay.alias("delay")),
-            deliveries.select(hour).selectExpr(
-                "hour_start", "false AS is_record", "NULL AS customer_id", "NULL AS delay"
-            ),
-        ]
-    )
+    delay = F.datediff(utc_date("exported_at"), "usage_date_clean").alias("delay")
+    both = [
+        records.select(hour, F.lit(True).alias("is_record"), "customer_id", delay),
+        deliveries.select(hour, F.lit(False).alias("is_record")),
+    ]
+    rows = union_all(both, fill_missing=True)
     counted = {
         "deliveries": "NOT is_record",
         "records": "is_record",

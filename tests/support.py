@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import math
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
@@ -100,6 +101,13 @@ def assert_same(
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
+def documented_columns(job: str) -> list[str]:
+    """The columns that the documentation promises for a job."""
+    manual = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    section = manual.split(f"### {job}\n")[1].split("\n#")[0]
+    return re.findall(r"`(\w+)`", section.partition("Columns:")[2])
+
+
 def physical_plan(result: DataFrame) -> str:
     """The plan that Spark would run, or has run."""
     return result._jdf.queryExecution().executedPlan().toString()

@@ -13,7 +13,7 @@ from lapsewise.plans import sql as plans
 from lapsewise.plans.jobs import build_warehouse
 from lapsewise.quality import sql as quality
 from lapsewise.reports import sql as reports
-from tests.support import assert_same, physical_plan, run_sql
+from tests.support import assert_same, documented_columns, physical_plan, run_sql
 
 # Statements named for their result, where the job is named for what it does.
 RENAMED = {
@@ -30,7 +30,7 @@ RENAMED = {
     "append_payment_feed": incremental.APPENDED_PAYMENTS,
 }
 CASES = {
-    name: (job, RENAMED.get(name) or getattr(import_module(f"lapsewise.{package}.sql"), name.upper()))
+    name: (job, RENAMED.get(name) or vars(import_module(f"lapsewise.{package}.sql"))[name.upper()])
     for package in ("operators", "plans", "reports", "quality", "incremental", "analyses")
     for name, job in jobs_of(package).items()
     if name not in ("resume_warehouse_build", "run_sql")
@@ -50,6 +50,7 @@ UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPyth
 def check(spark, name: str, source: str, exports: str) -> None:
     job, statement = CASES[name]
     result = job(spark, source)
+    assert result.columns == documented_columns(name)
     assert not [node for node in UNSCALABLE_OPERATORS if node in physical_plan(result)]
     assert_same(result, run_sql(statement, exports), ordered=name in SORTED)
 

@@ -26,7 +26,8 @@ def crowded(tmp_path_factory) -> str:
         start = first + timedelta(random.randrange(500))
         end = start + timedelta(random.choice([0, 0, 1, 2, 3, 7, 8, 20]))
         fee = random.choice([None, "0", "5", "12.5"])
-        held.append(subscription(number, random.choice([1, 1, 1, 1, 1, 1, 2, 2, 3]), start, end, fee))
+        customer = random.choice([1, 1, 1, 1, 1, 1, 2, 2, 3])
+        held.append(subscription(number, customer, start, end, fee))
     days = [date.min, date.max, *(first + timedelta(n) for n in range(-3, 560))]
     paid = [(str(c), str(day), "10", "EUR", "cc", "0") for c in (1, 2, 3, 4) for day in days]
     contents = {"raw_subscriptions": held, "raw_payments": paid}

@@ -86,7 +86,8 @@ def test_a_build_creates_the_layers_and_stores_its_validation_report(spark, six_
 def test_published_views_answer_sql(spark, six_built):
     jobs.publish_views(spark, six_built)
     answer = spark.sql(
-        "SELECT count(*) FROM dim_customer JOIN payments_clean USING (customer_id) WHERE churned = 1"
+        "SELECT count(*) FROM dim_customer JOIN payments_clean USING (customer_id) "
+        "WHERE churned = 1"
     )
     assert rows(answer) == [(2,)]
 
@@ -124,7 +125,9 @@ def test_a_missing_or_misshapen_export_stops_the_build(spark, tmp_path):
         jobs.fact_payments(spark, str(tmp_path))
 
 
-def test_a_build_stopped_between_writing_and_publishing_resumes(spark, messy, warehouse, monkeypatch):
+def test_a_build_stopped_between_writing_and_publishing_resumes(
+    spark, messy, warehouse, monkeypatch
+):
     publish = warehouse.publish
 
     def stop_at_the_dimension(*loads, **options):
@@ -140,7 +143,8 @@ def test_a_build_stopped_between_writing_and_publishing_resumes(spark, messy, wa
     report = jobs.resume_warehouse_build(spark, messy, warehouse.root.uri)
     resumed = reopen(warehouse)
     assert tables.DIM_CUSTOMER not in finished
-    assert {r.table_name for r in report.collect() if r.action == "kept"} == {t.name for t in finished}
+    kept = {row.table_name for row in report.collect() if row.action == "kept"}
+    assert kept == {table.name for table in finished}
     assert {table: resumed.folders(table) for table in finished} == finished
     for table in tables.STORED:
         assert_same(resumed.read(table), run_sql({**sql.CORE, **sql.ANALYTICS}[table.name], messy))

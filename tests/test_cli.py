@@ -7,11 +7,13 @@ from datetime import date
 import pytest
 
 from lapsewise import cli
+from tests.support import documented_columns
 
 
-def test_job_names_are_unique():
+def test_job_names_are_unique_and_documented():
     names = [name for package in cli.PACKAGES for name in cli.jobs_of(package)]
     assert len(names) == len(set(names))
+    assert [name for name in names if not documented_columns(name)] == ["run_sql"]
 
 
 def test_options_are_typed_like_the_parameters():
@@ -29,7 +31,8 @@ def test_a_result_is_printed_or_written(spark, six_built, tmp_path, capsys):
     assert "33.3" in capsys.readouterr().out
 
     output = str(tmp_path / "out")
-    cli.main(["at_risk_customers", six_built, "--length", "1", "--output", output, "--format", "csv"])
+    options = ["--length", "1", "--output", output, "--format", "csv"]
+    cli.main(["at_risk_customers", six_built, *options])
     assert [row.customer_id for row in spark.read.csv(output, header=True).collect()] == ["6"]
 
 

@@ -14,6 +14,7 @@ import pytest
 from lapsewise.plans import tables
 from lapsewise.plans.jobs import customer_features
 from lapsewise.sources import csv_folder, jobs, schemas
+from lapsewise.sources.csv_exports import ingest_csv
 from lapsewise.sources.warehouse import Warehouse
 from tests.samples import SIX_CUSTOMERS
 from tests.support import assert_same, reopen, rows, setting, sorted_rows
@@ -34,7 +35,8 @@ def write_exports(folder: Path, contents: dict, line_end: str = "\n") -> str:
     """The five exports as CSV files, with their columns in reverse order."""
     folder.mkdir()
     for name, schema in schemas.EXPORTS.items():
-        lines = [record(row[::-1], line_end) for row in (schema.names, *contents.get(f"raw_{name}", ()))]
+        exported = (schema.names, *contents.get(f"raw_{name}", ()))
+        lines = [record(row[::-1], line_end) for row in exported]
         (folder / f"{name}.csv").write_bytes("".join(lines).encode())
     return str(folder)
 
@@ -55,6 +57,16 @@ def test_a_warehouse_builds_from_its_own_landed_layer(spark, tmp_path, warehouse
     jobs.land_raw_layer(spark, write_exports(tmp_path / "csv", SIX_CUSTOMERS, "\r\n"), root)
     expected = Warehouse(spark, six_built).read(tables.CUSTOMER_FEATURES)
     assert_same(customer_features(spark, root, root), expected)
+    assert jobs.stored_folders(spark, root).where("NOT is_current").isEmpty()
+
+
+def test_a_file_without_line_breaks_in_its_fields_is_read_by_several_tasks(spark, tmp_path):
+    notes = [(str(number), 'a "quoted", value', None) for number in range(300)]
+    source = write_exports(tmp_path / "csv", {"raw_churn_labels": notes})
+    with setting(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        loaded = ingest_csv(spark, f"{source}/churn_labels.csv", "churn_labels", single_line=True)
+        assert loaded.rdd.getNumPartitions() > 1
+        assert Counter(rows(loaded)) == Counter(notes)
 
 
 def test_landing_stops_at_a_missing_export_or_column(spark, tmp_path):
@@ -76,7 +88,9 @@ def write_uneven_files(folder: Path) -> tuple[Counter, Counter]:
         text = random.choice(["", BYTE_ORDER_MARK, "\r\n\n"]) + record(header, "\r\n", quoting)
         for _ in range(random.choice([0, 5, 300])):
             width = len(header) + random.choice([0] * 20 + [-1, 1])
-            values = [random.choice([None, "plain", *random.choices(AWKWARD, k=3)]) for _ in range(width)]
+            values = [
+                random.choice([None, "plain", *random.choices(AWKWARD, k=3)]) for _ in range(width)
+            ]
             text += record(values, random.choice(["\n", "\r\n", "\n\n", "\r\n\r\n"]), quoting)
             if width == len(header):
                 well_formed[name, *map(dict(zip(header, values)).get, COLUMNS)] += 1
@@ -92,7 +106,9 @@ def write_uneven_files(folder: Path) -> tuple[Counter, Counter]:
 def test_uneven_files_read_the_same_whole_or_in_splits(spark, tmp_path, whole_file_bytes):
     well_formed, malformed = write_uneven_files(tmp_path)
     with setting(spark, {"spark.sql.files.maxPartitionBytes": "900"}):
-        loaded, set_aside = csv_folder.read_csv_folder(spark, str(tmp_path), COLUMNS, whole_file_bytes)
+        loaded, set_aside = csv_folder.read_csv_folder(
+            spark, str(tmp_path), COLUMNS, whole_file_bytes
+        )
         assert Counter(rows(loaded)) == well_formed
         assert Counter(rows(set_aside.drop("reason"))) == malformed
 

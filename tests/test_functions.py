@@ -203,7 +203,8 @@ def test_the_quick_tests_of_keys_agree_with_their_parsers(spark, is_readable, pa
 
 
 def test_percentages_round_half_away_from_zero_exactly(spark):
-    pairs = [(n, d) for d in (*range(1, 90), 2 * 10**9) for n in (*range(-30, 90), 10**6, 10**6 - 1)]
+    numerators = (*range(-30, 90), 10**6, 10**6 - 1)
+    pairs = [(n, d) for d in (*range(1, 90), 2 * 10**9) for n in numerators]
     result = small_frame(spark, pairs, "n bigint, d bigint").select(
         "n", "d", decimals.percent("n", "d", "decimal(22,1)")
     )
@@ -214,7 +215,8 @@ def test_percentages_round_half_away_from_zero_exactly(spark):
 
 def test_mean_of_quotients_recognises_a_tie_made_of_thirds(spark):
     fees = small_frame(spark, [(1000 / 300,), (2003 / 300,)], "fee double")
-    assert rows(fees.agg(decimals.mean_of_quotients("fee", "decimal(10,2)"))) == [(Decimal("5.01"),)]
+    mean = fees.agg(decimals.mean_of_quotients("fee", "decimal(10,2)"))
+    assert rows(mean) == [(Decimal("5.01"),)]
 
 
 def test_a_constant_has_no_deviation_or_correlation_however_it_is_partitioned(spark):

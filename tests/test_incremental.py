@@ -94,7 +94,8 @@ def test_a_pinned_analysis_date_survives_a_refresh(spark, messy):
     pinned = date(2025, 9, 1)
     warehouse = build_tables(spark, messy, None, [tables.CHURN_LABELS], pinned)
     subscriptions.refresh_churn_labels(warehouse, read_feed(spark, messy, "subscription_updates"))
-    assert rows(warehouse.read(tables.CHURN_LABELS).select("analysis_date").distinct()) == [(pinned,)]
+    judged_at = warehouse.read(tables.CHURN_LABELS).select("analysis_date").distinct()
+    assert rows(judged_at) == [(pinned,)]
 
 
 def test_merged_usage_equals_a_rebuild_and_counts_no_record_twice(spark, messy):

@@ -29,7 +29,8 @@ def source(request) -> str:
 
 @pytest.fixture(scope="module")
 def snapshot(spark, messy):
-    return cut_lineage(snapshots.customer_snapshots(open_model(spark, messy), [date(2025, 7, 1)]), "t")
+    subscribers = snapshots.customer_snapshots(open_model(spark, messy), [date(2025, 7, 1)])
+    return cut_lineage(subscribers, "snapshot")
 
 
 def features_of(source: str) -> pd.DataFrame:
@@ -64,7 +65,8 @@ def test_odds_with_a_constant_input_one_outcome_or_too_few_iterations(spark, mes
 
 def test_hazard_ratios_zero_the_gradient_taken_event_by_event(spark, source):
     terms = ", ".join(f"({test})::INTEGER AS {name}" for name, test in hazards.TERMS.items())
-    stays = run_sql(f"SELECT ended, duration_days, {terms} FROM ({FIRST_STAYS})", source).to_pandas()
+    statement = f"SELECT ended, duration_days, {terms} FROM ({FIRST_STAYS})"
+    stays = run_sql(statement, source).to_pandas()
     result = jobs.churn_hazard_ratios(spark, source).toPandas().set_index("term")
     inputs, weights = stays[result.index].to_numpy(), np.log(result.hazard_ratio.to_numpy())
 
@@ -117,7 +119,9 @@ def test_segments_are_tight_stable_and_can_be_assigned_later(spark, typical, war
         ([1] * 200 + [1.01, 1.02, 1.03, 9000], [1] * 200 + [2, 3, 4, 5]),
     ],
 )
-def test_segments_use_as_many_numbers_as_there_are_distinct_points(spark, warehouse, fees, expected):
+def test_segments_use_as_many_numbers_as_there_are_distinct_points(
+    spark, warehouse, fees, expected
+):
     others = ("late_payment_rate", "mobile_user_share", "total_payments_amount", "usage_days_count")
     constants = dict.fromkeys([*others, "avg_minutes_per_active_day"], F.lit(0.1))
     features = small_frame(spark, enumerate(fees), "customer_id bigint, avg_monthly_fee double")
@@ -168,7 +172,8 @@ def test_value_estimates_beat_the_baseline_on_later_customers(spark, typical, wa
 def test_predictions_are_finite_and_ignore_the_scored_outcomes(warehouse, snapshot, predictor):
     scores = predictor.train_and_score(warehouse, snapshot, snapshot).drop(predictor.outcome)
     altered = snapshot.withColumn(predictor.outcome, F.lit(1))
-    assert_same(predictor.train_and_score(warehouse, snapshot, altered).select(scores.columns), scores)
+    rescored = predictor.train_and_score(warehouse, snapshot, altered)
+    assert_same(rescored.select(scores.columns), scores)
     assert np.isfinite(scores.toPandas()[predictor.prediction]).all()
 
 
@@ -203,10 +208,11 @@ def test_engagement_forecast_matches_counting_every_move(spark, source):
             levels = np.digitize([days.get((customer, month), 0) for month in months], [1, 4, 10])
             np.add.at(moves, (levels[:-1], levels[1:]), 1)
             spread[levels[-1]] += 1
-    chain = np.array([row / row.sum() if row.any() else np.eye(4)[n] for n, row in enumerate(moves)])
+    chain = np.array([r / r.sum() if r.any() else np.eye(4)[n] for n, r in enumerate(moves)])
 
     result = rows(jobs.engagement_forecast(spark, source))
-    assert [row[:2] for row in result] == [(n, state) for n in range(13) for state in forecasts.LEVELS]
+    steps = [(n, state) for n in range(13) for state in forecasts.LEVELS]
+    assert [row[:2] for row in result] == steps
     expected = np.concatenate([spread @ np.linalg.matrix_power(chain, n) for n in range(13)])
     assert [row[2] for row in result] == pytest.approx(expected)
 
@@ -243,7 +249,9 @@ def test_price_effect_finds_a_real_effect_and_sees_through_a_spurious_one(spark)
     def churn_probability(fees: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(2 - tenure / 400 - slope * np.log(fees / 20)))
 
-    profiles = pd.DataFrame({"plan_type_clean": plan, "tenure_days": tenure, "avg_monthly_fee": fee})
+    profiles = pd.DataFrame(
+        {"plan_type_clean": plan, "tenure_days": tenure, "avg_monthly_fee": fee}
+    )
     profiles = profiles.assign(
         churned=(random.random(size) < churn_probability(fee)).astype(int),
         signup_date_clean=date(2024, 1, 1),
@@ -267,4 +275,5 @@ def test_price_effect_covers_every_paying_customer(spark, source):
     payers = (features_of(source).avg_monthly_fee > 0).sum()
     assert list(result.groupby("fee_cut_pct").customers.sum()) == [payers] * 3
     estimated = result.dropna()
-    assert estimated.prevented_churn.between(estimated.prevented_low, estimated.prevented_high).all()
+    interval = (estimated.prevented_low, estimated.prevented_high)
+    assert estimated.prevented_churn.between(*interval).all()

@@ -53,7 +53,9 @@ def test_surrogate_keys_equal_a_global_row_number_and_split_equal_rows(spark):
 
 
 def test_count_below_equals_a_single_running_total(spark):
-    frequencies = spark.range(400).selectExpr("id % 2 AS side", "id - 150 AS value", "id % 7 AS count")
+    frequencies = spark.range(400).selectExpr(
+        "id % 2 AS side", "id - 150 AS value", "id % 7 AS count"
+    )
     side = Window.partitionBy("side")
     expected = frequencies.withColumns(
         {
@@ -129,7 +131,8 @@ def test_the_quick_key_test_finds_a_single_fault(spark, last, fault):
 
 def test_as_of_join_takes_the_latest_state_including_the_same_day_and_its_nulls(spark):
     events = small_frame(spark, [(1, 1), (1, 2), (1, 4), (1, 6), (2, 9)], "key int, day int")
-    states = small_frame(spark, [(1, 2, "a"), (1, 5, None), (3, 0, "c")], "key int, day int, s string")
+    changes = [(1, 2, "a"), (1, 5, None), (3, 0, "c")]
+    states = small_frame(spark, changes, "key int, day int, state string")
     joined = timelines.as_of_join(events, states, "key", "day")
     assert as_text(joined.orderBy("key", "day")) == ["1 1 -", "1 2 a", "1 4 a", "1 6 -", "2 9 -"]
 

@@ -42,7 +42,8 @@ def faulty(spark, six_built, tmp_path_factory) -> str:
 
     def with_faults(table):
         healthy = model[table]
-        first, types = healthy.where("customer_id = 1").orderBy(healthy.columns).limit(1), healthy.schema
+        first = healthy.where("customer_id = 1").orderBy(healthy.columns).limit(1)
+        types = healthy.schema
         planted = (
             first.withColumns({c: F.lit(v).cast(types[c].dataType) for c, v in fault.items()})
             for fault in FAULTS[table]
@@ -97,7 +98,9 @@ def test_every_check_reports_its_fault(spark, faulty):
 
 
 def test_the_counters_see_the_same_faults(spark, faulty):
-    counters = jobs.core_table_checks(spark, faulty).union(jobs.analytics_table_checks(spark, faulty))
+    counters = jobs.core_table_checks(spark, faulty).union(
+        jobs.analytics_table_checks(spark, faulty)
+    )
     found = {(table, check): value for table, check, value in rows(counters)}
     assert found["dim_customer", "duplicate_customer_id"] == 1
     assert found["dim_customer", "null_customer_id"] == 1

@@ -23,7 +23,10 @@ BY_HAND = {
         "2024-02-01 20.01 1 20.01 -9.97 -33.3",
         "2024-04-01 15.00 2 7.50 -5.01 -25.0",
     ],
-    jobs.at_risk_customers: ["6 basic DE 395 0.00 0 0.0 1 0.00", "5 pro UK 417 45.00 1 0.0 1 30.00"],
+    jobs.at_risk_customers: [
+        "6 basic DE 395 0.00 0 0.0 1 0.00",
+        "5 pro UK 417 45.00 1 0.0 1 30.00",
+    ],
     jobs.panel_scorecard: ["6 2 4 33.3 390 13.33 8.54"],
     jobs.panel_churn_by_plan: [
         "unknown 1 1 100.0",
@@ -32,7 +35,11 @@ BY_HAND = {
         "starter 1 0 0.0",
     ],
     jobs.panel_engagement: ["2024-01-01 2 76 38.0", "2024-02-01 2 45 22.5"],
-    jobs.panel_cancellation_reasons: ["competition 1 33.3", "high_price 1 33.3", "low_usage 1 33.3"],
+    jobs.panel_cancellation_reasons: [
+        "competition 1 33.3",
+        "high_price 1 33.3",
+        "low_usage 1 33.3",
+    ],
 }
 
 
@@ -42,7 +49,8 @@ def test_report_matches_the_result_worked_out_by_hand(spark, six_built, report):
 
 
 def test_the_churn_panel_rounds_the_stored_rate_again(spark):
-    customers = small_frame(spark, [("pro", int(n < 6)) for n in range(11)], "plan string, churned int")
+    six_of_eleven = [("pro", int(n < 6)) for n in range(11)]
+    customers = small_frame(spark, six_of_eleven, "plan string, churned int")
     panel = panels.churn_by_segment(kpis.churn_rate_by(customers, "plan"), "plan")
     assert as_text(panel) == ["pro 11 6 54.6"]
 
@@ -54,14 +62,16 @@ def test_growth_from_nothing_is_measured_against_one_and_unknown_revenue_gives_n
         [(date(2024, month, 1), revenue, 1) for month, revenue in enumerate(revenues, 1)],
         "month date, revenue decimal(20,2), payment_count bigint",
     )
-    assert as_text(questions.revenue_trend(months).select("mom_growth_pct")) == ["-", "5000.0", "-", "-"]
+    growth = questions.revenue_trend(months).select("mom_growth_pct")
+    assert as_text(growth) == ["-", "5000.0", "-", "-"]
 
 
 def test_a_stopped_refresh_leaves_the_previous_set(spark, six_built, warehouse, monkeypatch):
     jobs.publish_reports(spark, six_built, warehouse.root.uri)
     published = reopen(warehouse)
     for name in datasets.DATASETS:
-        assert_same(published.read(datasets.dataset_table(name)), vars(jobs)[name](spark, six_built))
+        dataset = published.read(datasets.dataset_table(name))
+        assert_same(dataset, vars(jobs)[name](spark, six_built))
 
     def stop(model):
         raise Stopped

@@ -60,7 +60,9 @@ def test_active_customers(spark, source, records):
 def test_returning_customers(spark, source, records):
     active = records.groupby("month").customer_id.agg(set)
     distances = {
-        (a, b): (b.year - a.year) * 12 + b.month - a.month for a in active.index for b in active.index
+        (a, b): (b.year - a.year) * 12 + b.month - a.month
+        for a in active.index
+        for b in active.index
     }
     estimates = rows(jobs.approx_returning_customers(spark, source))
     assert sorted(row[:3] for row in estimates) == sorted(
@@ -88,7 +90,8 @@ def test_usage_quantiles(spark, source):
 
 
 def test_heavy_accounts(spark, source, records):
-    totals, counts = records.groupby("month").size(), records.groupby(["month", "customer_id"]).size()
+    totals = records.groupby("month").size()
+    counts = records.groupby(["month", "customer_id"]).size()
     shares = counts / totals
     listed = rows(jobs.heavy_usage_accounts(spark, source))
     assert set(shares.index[shares >= 0.01]) <= {row[:2] for row in listed}

@@ -161,7 +161,8 @@ def test_feed_quality(spark, messy, run_with_stops):
     warehouse = run_with_stops(usage.stream_feed_quality, "usage_feed")
 
     hours = defaultdict(list)
-    for row in records(f"SELECT record_id, exported_at, {sql.USAGE_COLUMNS} FROM usage_feed", messy):
+    cleaned = f"SELECT record_id, exported_at, {sql.USAGE_COLUMNS} FROM usage_feed"
+    for row in records(cleaned, messy):
         hours[row.exported_at.replace(minute=0, second=0, microsecond=0)].append(row)
     expected = []
     for hour, deliveries in hours.items():
@@ -191,6 +192,21 @@ def test_a_late_day_joins_two_periods_in_a_later_run(spark, tmp_path, warehouse)
     assert deliver("second", "2025-02-01", "2025-01-31") == ["1 2025-01-01 2025-03-03 4 50"]
 
 
+def test_a_running_stream_takes_in_files_as_they_arrive(spark, tmp_path, warehouse):
+    inbox = tmp_path / "payments"
+    inbox.mkdir()
+    deliveries = read_deliveries(spark, str(inbox), "payments")
+    stream = payments.stream_monthly_revenue(warehouse, deliveries, interval="100 milliseconds")
+    try:
+        for name, revenue in (("first", "2025-01-01 10.00 1"), ("second", "2025-01-01 20.00 2")):
+            write_rows(tmp_path / name, "raw_payments", [("1", "2025-01-05", "10", "", "", "")])
+            (tmp_path / name).rename(inbox / name)
+            stream.processAllAvailable()
+            assert as_text(reopen(warehouse).read(tables.MONTHLY_REVENUE)) == [revenue]
+    finally:
+        stream.stop()
+
+
 def test_a_stream_whose_checkpoint_is_lost_refuses_to_start_over(spark, tmp_path, warehouse):
     write_rows(tmp_path / "payments" / "0.parquet", "raw_payments", [])
     warehouse.publish(notes={"stream:monthly_revenue": {"id": "an earlier stream", "batch": 0}})

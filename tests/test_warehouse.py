@@ -29,7 +29,8 @@ def test_staged_rows_are_invisible_until_published(spark, warehouse):
 
     warehouse.publish(*loads, notes={"batch": 4})
     later = reopen(warehouse)
-    assert (ids(later.read(PLAIN)), ids(later.read(SPLIT)), later.note("batch")) == ([0, 1, 2], [], 4)
+    assert (ids(later.read(PLAIN)), ids(later.read(SPLIT))) == ([0, 1, 2], [])
+    assert later.note("batch") == 4
 
 
 def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, warehouse):
@@ -57,7 +58,8 @@ def test_replacing_partitions_leaves_the_others_and_can_empty_one(spark, warehou
 
 def test_an_append_may_add_a_column(spark, warehouse):
     warehouse.materialize(PLAIN, spark.range(1))
-    warehouse.publish(warehouse.stage_append(PLAIN, spark.range(1, 2).selectExpr("id", "7 AS extra")))
+    wider = spark.range(1, 2).selectExpr("id", "7 AS extra")
+    warehouse.publish(warehouse.stage_append(PLAIN, wider))
     assert sorted(warehouse.read(PLAIN).collect()) == [(0, None), (1, 7)]
 
 
@@ -105,7 +107,7 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
 
 def test_leaving_a_scratch_block_removes_only_what_was_made_inside(spark):
     earlier = cut_lineage(spark.range(2), "kept")
-    with scratch_space(spark):
+    with scratch_space():
         files = cut_lineage(spark.range(2), "removed").inputFiles()
     assert files and not any(Path(urlparse(file).path).exists() for file in files)
     assert ids(earlier) == [0, 1]
