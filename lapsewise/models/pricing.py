@@ -3,26 +3,33 @@
 Comparing the mean fees of churned and retained customers misleads: those who never subscribed
 are retained at a fee of 0, plans differ in both price and loyalty, and recent customers pay newer
 prices but have had less time to leave. So this compares paying customers within one plan, at
-equal tenure and behaviour. It is still an observational estimate, and anything unrecorded that
-moves both fee and churn biases it.
+equal tenure, origin and behaviour. It is still an observational estimate, and anything unrecorded
+that moves both fee and churn biases it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapsewise.functions.vocabularies import CHANNEL, COUNTRY
 from lapsewise.models import linear
 from lapsewise.operators.frames import small_frame
 from lapsewise.sources.scratch import cut_lineage
 
 FEE_CUTS_PCT = (5, 10, 20)
 HELD_EQUAL = {
-    "tenure": "least(greatest(tenure_days, 0), 3650)",
-    "log_tenure": "log1p(greatest(tenure_days, 0))",
+    # Both prices and churn follow the signup date, so its effect may bend at several points.
+    **{
+        f"tenure_to_{last}": f"least(greatest(tenure_days, {first}), {last})"
+        for first, last in pairwise((0, 90, 180, 365, 730, 3650))
+    },
+    **{f"from_{country}": f"country_clean = '{country}'" for country in COUNTRY.spellings},
+    **{f"via_{channel}": f"marketing_channel_clean = '{channel}'" for channel in CHANNEL.spellings},
     "unknown_signup": "signup_date_clean IS NULL",
     "student": "is_student_clean = 'student'",
     "lateness": "late_payment_rate",
@@ -39,8 +46,9 @@ def price_effect_on_churn(profiles: DataFrame, cuts_pct: Sequence[int] = FEE_CUT
 
     A logistic model with a fee slope for each plan predicts every customer's churn at their fee
     and at the lower one; ``prevented_churn`` adds up the differences. ``monthly_revenue_change``
-    weighs the customers kept against the discount for all who stay. The estimates are null for
-    a plan whose customers all pay the same, or all have the same outcome.
+    weighs the customers kept against the discount for all who stay. ``extrapolated_share`` is
+    the share of customers whose lower fee is below what 99% of their plan pay. The estimates are
+    null for a plan whose customers all pay the same, or all have the same outcome.
     """
     inputs = {"fee": "avg_monthly_fee", **HELD_EQUAL}
     paying = profiles.where("avg_monthly_fee > 0")
@@ -56,6 +64,7 @@ def price_effect_on_churn(profiles: DataFrame, cuts_pct: Sequence[int] = FEE_CUT
         return linear.probability(F.col("log_odds") + slope * F.log(kept_share))
 
     revenue_change = F.col("fee") * (kept_share * (1 - churn_after_cut(0)) - (1 - churn_now))
+    extrapolated = F.col("fee") * kept_share < F.col("low_fee")
     effects = (
         scored.join(F.broadcast(slopes), "plan_type_clean", "left")
         .withColumn("fee_cut_pct", F.explode(F.lit(list(cuts_pct))))
@@ -68,6 +77,7 @@ def price_effect_on_churn(profiles: DataFrame, cuts_pct: Sequence[int] = FEE_CUT
             F.sum(churn_now - churn_after_cut(-_Z_95)).alias("prevented_low"),
             F.sum(churn_now - churn_after_cut(_Z_95)).alias("prevented_high"),
             F.sum(revenue_change).alias("monthly_revenue_change"),
+            F.avg(extrapolated.cast("int")).alias("extrapolated_share"),
         )
     )
     return effects.selectExpr(
@@ -81,17 +91,18 @@ def price_effect_on_churn(profiles: DataFrame, cuts_pct: Sequence[int] = FEE_CUT
 def _fit_fee_slopes(payers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The payers with their fitted ``log_odds``, and at most one slope in log fee per plan."""
     spark = payers.sparkSession
-    schema = "plan_type_clean string, slope double, standard_error double"
+    schema = "plan_type_clean string, slope double, standard_error double, low_fee double"
     plans = payers.groupBy("plan_type_clean").agg(
         F.avg(F.log("fee")).alias("centre"),
+        F.percentile_approx("fee", 0.01).alias("low_fee"),
         F.expr("min(fee) < max(fee) AND min(churned) < max(churned)").alias("estimable"),
     )
-    terms, estimable = {}, []
-    for plan, centre, has_contrast in plans.collect():
+    terms, estimable = {}, {}
+    for plan, centre, low_fee, has_contrast in plans.collect():
         terms[f"in_{plan}"] = f"plan_type_clean = '{plan}'"
         if has_contrast:
             terms[f"fee_in_{plan}"] = f"if(plan_type_clean = '{plan}', ln(fee) - {centre}D, 0)"
-            estimable.append(plan)
+            estimable[plan] = low_fee
     if not estimable:
         return payers.withColumn("log_odds", F.lit(0.0)), small_frame(spark, [], schema)
 
@@ -102,7 +113,10 @@ def _fit_fee_slopes(payers: DataFrame) -> tuple[DataFrame, DataFrame]:
     model = linear.fit_logistic(design, [*sorted(terms), *held_equal], "churned", penalty)
     scored = design.withColumn("log_odds", model.score())
     errors = _standard_errors(scored, list(model.weights))
-    slopes = [(p, model.weights[f"fee_in_{p}"], errors[f"fee_in_{p}"]) for p in estimable]
+    slopes = [
+        (plan, model.weights[f"fee_in_{plan}"], errors[f"fee_in_{plan}"], low_fee)
+        for plan, low_fee in estimable.items()
+    ]
     return scored, small_frame(spark, slopes, schema)
 
 

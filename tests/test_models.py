@@ -222,6 +222,10 @@ def test_forecasts_without_data_are_zero(spark, empty):
     assert [row[1:] for row in rows(jobs.revenue_forecast(spark, empty))] == [(None, 0)] * 6
 
 
+def test_there_is_no_price_effect_without_customers(spark, empty):
+    assert jobs.price_effect_on_churn(spark, empty).isEmpty()
+
+
 def test_revenue_forecast_is_close_to_what_was_paid(spark, large):
     months, actual, forecast = zip(*rows(jobs.revenue_forecast(spark, large)))
     assert months == tuple(date(2026, month, 1) for month in range(1, 7))
@@ -255,6 +259,8 @@ def test_price_effect_finds_a_real_effect_and_sees_through_a_spurious_one(spark)
     profiles = profiles.assign(
         churned=(random.random(size) < churn_probability(fee)).astype(int),
         signup_date_clean=date(2024, 1, 1),
+        country_clean=random.choice(["DE", "OTHER"], size),
+        marketing_channel_clean="other",
         is_student_clean="unknown",
         late_payment_rate=random.random(size),
         mobile_user_share=0.5,
@@ -268,6 +274,7 @@ def test_price_effect_finds_a_real_effect_and_sees_through_a_spurious_one(spark)
     assert pro.prevented_high - pro.prevented_low < prevented / 2
     assert not basic.significant and basic.monthly_revenue_change < 0
     assert starter.prevented_churn is None
+    assert 0.01 < pro.extrapolated_share < 0.1
 
 
 def test_price_effect_covers_every_paying_customer(spark, source):
