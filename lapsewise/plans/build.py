@@ -160,15 +160,22 @@ def build_tables(
 def warehouse_with(
     spark: SparkSession, source: str, target: str | None, *needed: Table
 ) -> Warehouse:
-    """A warehouse in which the ``needed`` tables are stored.
+    """The warehouse to change: ``target`` as it stands if it has the ``needed`` tables.
 
-    That is ``target`` (or, without one, ``source``) as it stands if it has them all. Otherwise
-    they are built from the exports first.
+    Otherwise they are first built from the exports, in scratch space if there is no target.
     """
-    existing = Warehouse(spark, target or source)
-    if all(map(existing.has, needed)):
-        return existing
-    return build_tables(spark, source, target, needed)
+    warehouse = open_target(spark, target)
+    if not all(map(warehouse.has, needed)):
+        Build(Warehouse(spark, source), warehouse).run(needed)
+    return warehouse
+
+
+def stored_for_reading(spark: SparkSession, source: str, *needed: Table) -> Warehouse:
+    """``source`` if it stores the ``needed`` tables, or else a build of them in scratch space."""
+    warehouse = Warehouse(spark, source)
+    if all(map(warehouse.has, needed)):
+        return warehouse
+    return build_tables(spark, source, None, needed)
 
 
 def signature_note(table: Table) -> str:

@@ -152,7 +152,9 @@ def customer_features_as_of(
     spark: SparkSession, source: str, target: str | None = None, analysis_date: date = PINNED_DATE
 ) -> DataFrame:
     """Build labels, dimension and features together at one pinned date."""
-    return _built(spark, source, target, tables.CUSTOMER_FEATURES, analysis_date)
+    together = (tables.CHURN_LABELS, tables.DIM_CUSTOMER, tables.CUSTOMER_FEATURES)
+    warehouse = build_tables(spark, source, target, together, analysis_date)
+    return warehouse.read(tables.CUSTOMER_FEATURES)
 
 
 def churn_rate_by_plan_type(

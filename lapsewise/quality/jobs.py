@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewise.plans import tables
-from lapsewise.plans.build import build_tables, warehouse_with
+from lapsewise.plans.build import build_tables, stored_for_reading
 from lapsewise.plans.model import Model, open_model
 from lapsewise.quality import cleaning_audits, counters, gate, reconciliation, validation
 from lapsewise.sources.warehouse import Table, open_target
@@ -137,4 +137,4 @@ def date_format_audit(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _stored(spark: SparkSession, source: str, *needed: Table) -> Model:
-    return Model(warehouse_with(spark, source, None, *needed))
+    return Model(stored_for_reading(spark, source, *needed))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewise.plans import tables
-from lapsewise.plans.build import warehouse_with
+from lapsewise.plans.build import stored_for_reading
 from lapsewise.plans.model import open_model
 from lapsewise.reports import questions
 from lapsewise.reports.datasets import DATASETS, REPORTED_FROM, list_datasets, publish_datasets
@@ -82,5 +82,5 @@ def panel_cancellation_reasons(spark: SparkSession, source: str) -> DataFrame:
 def publish_reports(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish all thirteen datasets to ``target`` as one set, and list what was published."""
     output = open_target(spark, target)
-    publish_datasets(warehouse_with(spark, source, None, *REPORTED_FROM), output)
+    publish_datasets(stored_for_reading(spark, source, *REPORTED_FROM), output)
     return list_datasets(output)

@@ -73,10 +73,12 @@ def read_csv_folder(
 def _records_of_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     text = F.regexp_replace("value", _BYTE_ORDER_MARK, "")
     records = F.regexp_extract_all(text, F.lit(_RECORD), 0)
+    # For an inner explode Spark would add an emptiness filter, which splits the text twice more.
+    each_record = F.posexplode_outer("records").alias("place", "record")
     return (
         files.select(_file_name(), records.alias("records"))
         .withColumn("layout", _layout(F.get("records", 0), columns))
-        .select("file_name", "layout", F.posexplode("records").alias("place", "record"))
+        .select("file_name", "layout", each_record)
         .where("place > 0")
         .drop("place")
     )

@@ -68,9 +68,13 @@ class Table:
 
 @dataclass(frozen=True)
 class Load:
-    """Staged rows, and the partitions they supersede once published (None: the whole table)."""
+    """Staged rows, and the partitions they supersede once published (None: the whole table).
+
+    ``basis`` is the table's manifest entry at the time of staging, if it had one.
+    """
 
     table: Table
+    basis: dict | None
     schema: StructType
     folders: Mapping[str, Sequence[str]]
     supersedes: Sequence[str] | None = None
@@ -100,7 +104,7 @@ class Warehouse:
 
     def has(self, table: Table) -> bool:
         """Whether the table is published."""
-        return str(table) in self._manifest["tables"]
+        return _entry_in(self._manifest, table) is not None
 
     def note(self, name: str, default: Any = None) -> Any:
         """A value that was published along with some tables."""
@@ -123,12 +127,13 @@ class Warehouse:
 
     def stage(self, table: Table, rows: DataFrame, partitions: Sequence[str] | None = None) -> Load:
         """Write ``rows`` as the next contents of the table, or of just those partitions."""
+        basis = _entry_in(self._manifest, table)
         folder = f"{table.layer}/{table.name}/{uuid.uuid4().hex}"
         location = self.root.locate(folder)
         if table.partition_by is None:
             ordered = rows.sortWithinPartitions(*table.sort_by) if table.sort_by else rows
             ordered.write.parquet(location)
-            return Load(table, rows.schema, {_WHOLE_TABLE: [folder]}, partitions)
+            return Load(table, basis, rows.schema, {_WHOLE_TABLE: [folder]}, partitions)
         placed = rows.withColumn(_PARTITION, F.expr(table.partition_by))
         if table.distribution == "range":
             placed = placed.repartitionByRange(_PARTITION, *table.sort_by)
@@ -138,7 +143,7 @@ class Warehouse:
         ordered = placed.sortWithinPartitions(_PARTITION, *table.sort_by)
         ordered.write.partitionBy(_PARTITION).parquet(location)
         folders = {part: [written] for part, written in self._partitions_in(folder).items()}
-        return Load(table, rows.schema, folders, partitions)
+        return Load(table, basis, rows.schema, folders, partitions)
 
     def stage_append(self, table: Table, rows: DataFrame) -> Load:
         """Write ``rows`` as an addition to the table. New columns are null in older rows."""
@@ -151,7 +156,7 @@ class Warehouse:
     def stage_link(self, table: Table, schema: StructType, locations: Sequence[str]) -> Load:
         """Point the table to Parquet files where they already lie, instead of copying them."""
         folders = [location.removeprefix(f"{self.root.uri}/") for location in locations]
-        return Load(table, schema, {_WHOLE_TABLE: folders})
+        return Load(table, _entry_in(self._manifest, table), schema, {_WHOLE_TABLE: folders})
 
     def stage_checked(self, table: Table, rows: DataFrame) -> Load:
         """Write the table's next contents, and raise ``KeyViolation`` unless their key holds."""
@@ -168,21 +173,17 @@ class Warehouse:
         self, *loads: Load, notes: Mapping[str, Any] | None = None, retire: Sequence[Table] = ()
     ) -> None:
         """Make the loads and notes visible, and the ``retire`` tables invisible, in one step."""
-        loaded = [str(load.table) for load in loads]
         with _PUBLISHING:
             version, manifest = self._version, self._manifest
             while True:
                 successor = _with_changes(manifest, loads, notes or {}, retire)
                 version += 1
                 if self.root.create_text(_manifest_file(version), json.dumps(successor)):
-                    self._version, self._manifest = version, successor
-                    log.info("Published %s in %s", ", ".join(loaded), self.root.uri)
-                    return
+                    break
                 version = self._latest_from(version)
                 manifest = self._read_manifest(version)
-                for name in (*loaded, *map(str, retire)):
-                    if manifest["tables"].get(name) != self._manifest["tables"].get(name):
-                        raise ConcurrentChange(f"Another job has changed {name}; run this again")
+            self._version, self._manifest = version, successor
+        log.info("Published %s in %s", ", ".join(str(load.table) for load in loads), self.root.uri)
 
     def compact(self, table: Table, max_folders: int = MAX_FOLDERS) -> None:
         """Rewrite the partitions that appends have scattered over too many folders."""
@@ -209,7 +210,7 @@ class Warehouse:
     def _entry(self, table: Table) -> dict:
         if not self.has(table):
             raise LookupError(f"{table} is not published in {self.root.uri}")
-        return self._manifest["tables"][str(table)]
+        return _entry_in(self._manifest, table)
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -241,6 +242,10 @@ def _manifest_file(version: int) -> str:
     return f"{_MANIFESTS}/{version:010d}.json"
 
 
+def _entry_in(manifest: dict, table: Table) -> dict | None:
+    return manifest["tables"].get(str(table))
+
+
 def _with_changes(
     manifest: dict, loads: Sequence[Load], notes: Mapping[str, Any], retire: Sequence[Table]
 ) -> dict:
@@ -248,6 +253,8 @@ def _with_changes(
     tables = {name: entry for name, entry in manifest["tables"].items() if name not in retired}
     for load in loads:
         name = str(load.table)
+        if _entry_in(manifest, load.table) != load.basis:
+            raise ConcurrentChange(f"Another job has changed {name}; run this again")
         folders = {}
         if load.supersedes is not None and name in tables:
             folders = {p: f for p, f in tables[name]["folders"].items() if p not in load.supersedes}

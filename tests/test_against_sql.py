@@ -50,7 +50,6 @@ UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPyth
 def check(spark, name: str, source: str, exports: str) -> None:
     job, statement = CASES[name]
     result = job(spark, source)
-    assert result.columns == documented_columns(name)
     assert not [node for node in UNSCALABLE_OPERATORS if node in physical_plan(result)]
     assert_same(result, run_sql(statement, exports), ordered=name in SORTED)
 
@@ -72,3 +71,8 @@ def test_on_messy_exports(spark, messy, name):
 def test_on_other_data_reading_stored_tables_where_possible(spark, built, name):
     exports, warehouse = built
     check(spark, name, warehouse if name in READ_ONLY else exports, exports)
+
+
+def test_the_documentation_lists_the_same_columns(empty):
+    stated = {name: run_sql(sql, empty).column_names for name, (_, sql) in CASES.items()}
+    assert {name: documented_columns(name) for name in CASES} == stated

@@ -6,13 +6,14 @@ from datetime import date
 
 import pytest
 
-from lapsewise.incremental import feeds, history, payments, refresh, sql, subscriptions, usage
+from lapsewise.incremental import feeds, history, jobs, payments, refresh, sql, subscriptions, usage
 from lapsewise.plans import core, kpis, staging, tables
 from lapsewise.plans.build import BUILT, Build, build_tables
 from lapsewise.plans.model import Model, open_model
 from lapsewise.sources.exports import read_feed
 from lapsewise.sources.warehouse import Warehouse
-from tests.support import Stopped, assert_same, reopen, rows, run_sql, sorted_rows
+from tests.samples import messy_business
+from tests.support import Stopped, assert_same, reopen, rows, run_sql, sorted_rows, write_source
 
 
 def overlapping_parts(deliveries):
@@ -154,3 +155,12 @@ def test_a_refresh_carries_the_feeds_into_features_and_kpis_once(spark, messy, w
     refresh.refresh_warehouse(build)
     for table in tables.STORED:
         assert_same(warehouse.read(table), model[table])
+
+
+def test_a_trial_run_leaves_a_source_that_is_a_warehouse_alone(spark, tmp_path):
+    root = write_source(tmp_path, messy_business())
+    warehouse = build_tables(spark, root, root, [tables.FACT_SUBSCRIPTIONS])
+    merged = jobs.merge_subscription_updates(spark, root)
+    assert_same(merged, run_sql(sql.MERGED_SUBSCRIPTIONS, root))
+    before, after = (w.folders(tables.FACT_SUBSCRIPTIONS) for w in (warehouse, reopen(warehouse)))
+    assert after == before

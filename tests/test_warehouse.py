@@ -95,6 +95,14 @@ def test_two_writers_merge_on_different_tables_and_conflict_on_the_same(spark, w
     assert (ids(warehouse.read(PLAIN)), ids(warehouse.read(SPLIT))) == ([0], [0, 1])
 
 
+def test_a_change_staged_on_an_outdated_table_is_refused_within_one_job(spark, warehouse):
+    first, second = (warehouse.stage(PLAIN, spark.range(size)) for size in (1, 2))
+    warehouse.publish(first)
+    with pytest.raises(ConcurrentChange, match="core.plain"):
+        warehouse.publish(second)
+    assert ids(reopen(warehouse).read(PLAIN)) == [0]
+
+
 def test_a_root_may_contain_spaces(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "churn data"))
     warehouse.materialize(SPLIT, spark.range(12))
