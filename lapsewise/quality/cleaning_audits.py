@@ -1,7 +1,7 @@
 """Audits of what cleaning does to raw values, for finding formats and synonyms that it misses.
 
-Each first counts the distinct raw values and then applies the rules to those, so a rule runs
-once per spelling instead of once per row.
+Where values repeat a lot, the distinct ones are counted first and the rules applied to those, so
+that a rule runs once per spelling instead of once per row.
 """
 
 from __future__ import annotations
@@ -11,11 +11,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewise.functions.parsing import parse_date, parse_id
+from lapsewise.functions.decimals import total
+from lapsewise.functions.parsing import parse_date, parse_id, parse_money
 from lapsewise.functions.vocabularies import spelling_of
 from lapsewise.operators.frames import rows_of, union_all
+from lapsewise.operators.keys import with_filled
 from lapsewise.plans.model import Model, view_name
-from lapsewise.plans.staging import VIEWS, Category, Field, Parsed, View
+from lapsewise.plans.staging import CUSTOMERS, PAYMENTS, VIEWS, Category, Field, Parsed, View
+from lapsewise.plans.tables import RAW
 
 _DAY_FIRST = ("DD/MM/YYYY", "DD-MM-YYYY")
 _MONTH_FIRST = ("MM/DD/YYYY", "MM-DD-YYYY")
@@ -86,6 +89,49 @@ def date_format_audit(model: Model) -> DataFrame:
     )
 
 
+def id_format_audit(model: Model) -> DataFrame:
+    """Per table and form of customer id: its rows, and how many lead to no exported customer.
+
+    A form is the text with each run of digits written as 9. Since only the digits of an id count,
+    a form such as '9.9' turns customer 12 into 120, and shows here by its unknown customers.
+    """
+    text = F.col("customer_id")
+    id_form = F.regexp_replace(spelling_of(text), "[0-9]+", "9").alias("id_form")
+    written = union_all(
+        model[raw].select(F.lit(view_name(raw)).alias("table_name"), text) for raw in RAW
+    )
+    spellings = written.groupBy("table_name", text).count()
+    # No id is negative, so this stand-in matches nothing yet spreads unreadable ids over tasks.
+    number = F.coalesce(parse_id(text), F.xxhash64(text).bitwiseOR(-(2**63))).alias("number")
+    exported = CUSTOMERS.keyed(model[CUSTOMERS.table]).select(text.alias("known")).distinct()
+    looked_up = spellings.select("table_name", id_form, number, "count").join(
+        exported, F.col("number") == F.col("known"), "left"
+    )
+    return looked_up.groupBy("table_name", "id_form").agg(
+        F.sum("count").alias("row_count"),
+        F.expr("sum(if(number < 0, count, 0))").alias("unreadable_rows"),
+        F.expr("sum(if(number >= 0 AND known IS NULL, count, 0))").alias("unknown_customer_rows"),
+    )
+
+
+def uncounted_revenue(raw_payments: DataFrame) -> DataFrame:
+    """Per cause and currency: the payments that add nothing to monthly revenue, and their amount.
+
+    Amounts are read here as leniently as fees are, and those of refunds count as negative.
+    """
+    is_refund = F.col("amount").rlike("^[^0-9]*-[^0-9]*[0-9]")
+    cause = (
+        F.when(is_refund, "refund")
+        .when(F.isnull("customer_id"), "no_customer")
+        .when(F.isnull("payment_date_clean"), "no_date")
+        .when(F.isnull("amount_clean"), "unreadable_amount")
+    )
+    payments = PAYMENTS.clean(raw_payments, keep=["amount"]).withColumn("cause", cause)
+    amount = parse_money(F.col("amount")) * F.when(is_refund, -1).otherwise(1)
+    groups = with_filled(payments, "cause").groupBy("cause", "currency_clean")
+    return groups.agg(F.count("*").alias("payment_count"), total(amount).alias("amount"))
+
+
 def _count_everywhere(
     model: Model, wanted: Callable[[Field], bool], text_of: Callable[[Field], Column]
 ) -> DataFrame:

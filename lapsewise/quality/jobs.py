@@ -136,5 +136,15 @@ def date_format_audit(spark: SparkSession, source: str) -> DataFrame:
     return cleaning_audits.date_format_audit(open_model(spark, source))
 
 
+def id_format_audit(spark: SparkSession, source: str) -> DataFrame:
+    """Show which ways of writing a customer id lead to no customer."""
+    return cleaning_audits.id_format_audit(open_model(spark, source))
+
+
+def uncounted_revenue(spark: SparkSession, source: str) -> DataFrame:
+    """Add up the refunds and unreadable payments that the revenue figure leaves out."""
+    return cleaning_audits.uncounted_revenue(open_model(spark, source)[tables.RAW_PAYMENTS])
+
+
 def _stored(spark: SparkSession, source: str, *needed: Table) -> Model:
     return Model(stored_for_reading(spark, source, *needed))

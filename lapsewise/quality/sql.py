@@ -358,3 +358,31 @@ SUBSCRIPTION_STATUS_AUDIT = f"""
           FROM ({plans.FACT_SUBSCRIPTIONS}))
     GROUP BY 1, 2
 """
+ID_FORMAT_AUDIT = query(
+    f"""
+    SELECT table_name, id_form, count(*) AS row_count,
+           count(*) FILTER (number IS NULL) AS unreadable_rows,
+           count(number) FILTER (number NOT IN (FROM exported)) AS unknown_customer_rows
+    FROM (SELECT table_name, {plans.CLEANED["customer_id"]} AS number,
+                 regexp_replace(coalesce(trim(customer_id, ' '), ''), '[0-9]+', '9', 'g') AS id_form
+          FROM written)
+    GROUP BY 1, 2
+    """,
+    exported=f"SELECT customer_id FROM ({plans.CUSTOMERS_CLEAN}) WHERE customer_id IS NOT NULL",
+    written=" UNION ALL ".join(
+        f"SELECT 'raw_{name}' AS table_name, customer_id FROM raw_{name}"
+        for name in ("customers", "subscriptions", "payments", "usage", "churn_labels")
+    ),
+)
+UNCOUNTED_REVENUE = f"""
+    SELECT CASE WHEN refund THEN 'refund' WHEN customer_id IS NULL THEN 'no_customer'
+                WHEN payment_date_clean IS NULL THEN 'no_date'
+                ELSE 'unreadable_amount' END AS cause,
+           currency_clean, count(*) AS payment_count,
+           coalesce(sum(if(refund, -lenient, lenient)), 0)::DECIMAL(20,2) AS amount
+    FROM (SELECT {plans.PAYMENT_COLUMNS},
+                 {plans.CLEANED["monthly_fee"].replace("monthly_fee", "amount")} AS lenient,
+                 contains(regexp_extract(amount, '^([^0-9]*)[0-9]', 1), '-') AS refund
+          FROM raw_payments)
+    WHERE customer_id IS NULL OR payment_date_clean IS NULL OR amount_clean IS NULL GROUP BY 1, 2
+"""
