@@ -49,6 +49,10 @@ def salted_join(
     if hot_lookups is not None:
         lookup, rows = _split(lookup, rows, hot_lookups, spread_lookup_by, "_lookup_slice")
         join_keys.append("_lookup_slice")
+    if spread_lookup_by and len(join_keys) > len(keys):
+        # Spark sizes tasks by what they read, but these slices give far more rows than that.
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows, lookup = (side.repartition(tasks, *join_keys) for side in (rows, lookup))
 
     renamed = {key: f"_matched_{key}" for key in join_keys}
     matches = [F.col(key) == F.col(other) for key, other in renamed.items()]

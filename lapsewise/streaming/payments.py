@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,7 +29,7 @@ SEEN_CHARGES = tables.feed_log("feeds", "seen_charges", "record_id")
 
 WATCH_HOURS = 720
 # Each record may pair with many of the other kind, so a busy account is split early.
-RECORDS_PER_SLICE = 2_000
+RECORDS_PER_SLICE = 500
 
 
 def stream_monthly_revenue(
@@ -104,8 +106,12 @@ def stream_charges_after_cancellation(
         new_cancellations, new_charges = map(warehouse.read_staged, sides)
         old_cancellations = _within_reach(warehouse, SEEN_CANCELLATIONS, new_charges, -WATCH_HOURS)
         old_charges = _within_reach(warehouse, SEEN_CHARGES, new_cancellations, WATCH_HOURS)
-        pairs = [charges_after(union_all([new_cancellations, *old_cancellations]), new_charges)]
-        pairs += [charges_after(new_cancellations, charges) for charges in old_charges]
+        all_cancellations = union_all([new_cancellations, *old_cancellations])
+        pairs = run_together(
+            warehouse.spark,
+            partial(charges_after, all_cancellations, new_charges),
+            *(partial(charges_after, new_cancellations, charges) for charges in old_charges),
+        )
         return [*sides, warehouse.stage_append(CHARGES_AFTER_CANCELLATION, union_all(pairs))]
 
     both = cancelled.unionByName(charged, allowMissingColumns=True)
