@@ -43,6 +43,7 @@ _OPTION_HELP = {
     "length": "how many customers to list",
     "line_end": "what separates records, if it cannot be detected",
     "months": "how many months to look back",
+    "other": "the warehouse or exports to compare the source with",
     "score_at": "the day whose subscribers are scored",
     "single_line": "no field spans lines, so that large files can be split over tasks",
     "statement": "the query to run",

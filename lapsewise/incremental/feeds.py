@@ -76,11 +76,12 @@ def stage_upsert(
     ``combine`` gets their stored rows together with the new ones and gives one row per key.
     Naming the ``touched`` partitions saves a pass over ``rows``.
     """
+    if not warehouse.has(table):
+        return warehouse.stage(table, combine(rows))
     if touched is None and table.partition_by:
         touched = partitions_of(table, rows)
-    if warehouse.has(table):
-        rows = warehouse.read(table, touched).unionByName(rows, allowMissingColumns=True)
-    return warehouse.stage(table, combine(rows), touched)
+    both = warehouse.read(table, touched).unionByName(rows, allowMissingColumns=True)
+    return warehouse.stage(table, combine(both), touched)
 
 
 def stage_increments(warehouse: Warehouse, table: Table, increments: DataFrame, *by: str) -> Load:

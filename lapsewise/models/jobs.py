@@ -10,7 +10,7 @@ from lapsewise.analyses import snapshots
 from lapsewise.analyses.lifecycle import first_stays
 from lapsewise.models import forecasts, hazards, odds, predictions, pricing, segments
 from lapsewise.plans import tables
-from lapsewise.plans.model import open_model
+from lapsewise.plans.model import Model, open_model
 from lapsewise.sources.scratch import cut_lineage
 from lapsewise.sources.warehouse import open_target
 
@@ -50,7 +50,8 @@ def churn_risk_scores(
     score_at: date = SCORING_CUTOFF,
 ) -> DataFrame:
     """Learn who lapsed after one date, and give the subscribers of a later one a probability."""
-    return _predict(predictions.CHURN_RISK, spark, source, target, train_at, score_at)
+    earlier, later = _snapshots(open_model(spark, source), train_at, score_at)
+    return predictions.CHURN_RISK.train_and_score(open_target(spark, target), earlier, later)
 
 
 def churn_risk_deciles(
@@ -63,6 +64,26 @@ def churn_risk_deciles(
     return predictions.risk_deciles(churn_risk_scores(spark, source, None, train_at, score_at))
 
 
+def retention_priorities(
+    spark: SparkSession,
+    source: str,
+    train_at: date = TRAINING_CUTOFF,
+    score_at: date = SCORING_CUTOFF,
+    length: int = 100,
+) -> DataFrame:
+    """List the subscribers with the most monthly fee at risk, for the retention team to contact.
+
+    If ``churn_risk_scores`` has stored a model in the source, that is used without training.
+    """
+    model, stored_model = open_model(spark, source), predictions.CHURN_RISK.table("model")
+    if model.warehouse.has(stored_model):
+        risk_model, later = model[stored_model], snapshots.customer_snapshots(model, [score_at])
+    else:
+        earlier, later = _snapshots(model, train_at, score_at)
+        risk_model, _ = predictions.CHURN_RISK.train(earlier)
+    return predictions.retention_priorities(risk_model, later, length)
+
+
 def future_value_estimates(
     spark: SparkSession,
     source: str,
@@ -71,7 +92,8 @@ def future_value_estimates(
     score_at: date = SCORING_CUTOFF,
 ) -> DataFrame:
     """Predict what each subscriber will pay in the next 120 days."""
-    return _predict(predictions.FUTURE_VALUE, spark, source, target, train_at, score_at)
+    earlier, later = _snapshots(open_model(spark, source), train_at, score_at)
+    return predictions.FUTURE_VALUE.train_and_score(open_target(spark, target), earlier, later)
 
 
 def engagement_forecast(
@@ -90,17 +112,9 @@ def revenue_forecast(
     return forecasts.revenue_forecast(revenue, first_month)
 
 
-def _predict(
-    predictor: predictions.Predictor,
-    spark: SparkSession,
-    source: str,
-    target: str | None,
-    train_at: date,
-    score_at: date,
-) -> DataFrame:
+def _snapshots(model: Model, train_at: date, score_at: date) -> list[DataFrame]:
+    """The subscribers to learn from and those to score, from one pass over the facts."""
     if (score_at - train_at).days < snapshots.OUTCOME_DAYS:
         raise ValueError(f"The outcomes of {train_at} are not yet known on {score_at}")
-    both = snapshots.customer_snapshots(open_model(spark, source), [train_at, score_at])
-    stored = cut_lineage(both, "snapshots")
-    earlier, later = (stored.where(f"cutoff = DATE '{day}'") for day in (train_at, score_at))
-    return predictor.train_and_score(open_target(spark, target), earlier, later)
+    both = cut_lineage(snapshots.customer_snapshots(model, [train_at, score_at]), "snapshots")
+    return [both.where(f"cutoff = DATE '{day}'") for day in (train_at, score_at)]

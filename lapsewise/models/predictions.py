@@ -41,18 +41,22 @@ class Predictor:
         rows = linear.with_inputs(snapshot, self.inputs, "customer_id", *kept)
         return rows.select("customer_id", *kept, prediction.alias(self.prediction))
 
+    def train(self, snapshot: DataFrame) -> tuple[DataFrame, float]:
+        """A model fitted on the snapshot, ready to be stored, and the baseline's prediction."""
+        training = linear.with_inputs(snapshot, {**self.inputs, self.outcome: self.outcome})
+        moments = Scaling.fit(training, [self.outcome])
+        fitted = self.fit(training, moments).to_frame(snapshot.sparkSession)
+        return fitted, moments.mean(self.outcome)
+
     def train_and_score(
         self, warehouse: Warehouse, earlier: DataFrame, later: DataFrame
     ) -> DataFrame:
         """Fit on ``earlier``, score ``later``, and publish model, scores and report together."""
-        training = linear.with_inputs(earlier, {**self.inputs, self.outcome: self.outcome})
-        moments = Scaling.fit(training, [self.outcome])
-        fitted = self.fit(training, moments).to_frame(warehouse.spark)
-
+        fitted, baseline = self.train(earlier)
         model = warehouse.stage(self.table("model"), fitted)
         scored = self.score(warehouse.read_staged(model), later, self.outcome)
         scores = warehouse.stage(self.table("scores"), scored)
-        comparison = self.evaluate(warehouse.read_staged(scores), moments.mean(self.outcome))
+        comparison = self.evaluate(warehouse.read_staged(scores), baseline)
         warehouse.publish(model, scores, warehouse.stage(self.table("report"), comparison))
         return warehouse.read(self.table("scores"))
 
@@ -177,3 +181,11 @@ FUTURE_VALUE = Predictor(
     from_score=lambda score: F.greatest(score, F.lit(0.0)),
     evaluate=_evaluate_value,
 )
+
+
+def retention_priorities(risk_model: DataFrame, snapshot: DataFrame, length: int) -> DataFrame:
+    """The subscribers with the highest monthly fee times probability of lapsing."""
+    context = ("monthly_fee", "usage_days_30d", "late_payment_rate")
+    scored = CHURN_RISK.score(risk_model, snapshot, *context)
+    weighed = scored.withColumn("fee_at_risk", F.col("churn_probability") * F.col("monthly_fee"))
+    return weighed.orderBy(F.desc("fee_at_risk"), "customer_id").limit(length)

@@ -14,13 +14,12 @@ from pyspark.sql import functions as F
 from lapsewise.operators.frames import small_frame
 from lapsewise.plans import labels, staging, tables
 from lapsewise.plans.build import Build, build_tables
+from lapsewise.plans.labels import PINNED_DATE
 from lapsewise.plans.model import Model, open_model, view_name
 from lapsewise.quality.counters import row_count_summary, row_counts
 from lapsewise.quality.validation import validate
 from lapsewise.sources.warehouse import Table, Warehouse, open_target
 
-PINNED_DATE = date(2026, 1, 1)
-
 
 def build_warehouse(
     spark: SparkSession,

@@ -12,6 +12,8 @@ from lapsewise.functions.dates import date_literal
 from lapsewise.operators.keys import with_filled
 
 GRACE_DAYS = 30
+# The analysis date of the jobs that pin one, unless the caller names another.
+PINNED_DATE = date(2026, 1, 1)
 
 
 @dataclass(frozen=True)

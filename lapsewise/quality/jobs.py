@@ -6,14 +6,18 @@ build the tables they need in scratch space, which makes them a dry run of the n
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapsewise.operators.frames import union_all
 from lapsewise.plans import tables
 from lapsewise.plans.build import build_tables, stored_for_reading
+from lapsewise.plans.labels import PINNED_DATE
 from lapsewise.plans.model import Model, open_model
 from lapsewise.quality import cleaning_audits, counters, gate, reconciliation, validation
+from lapsewise.quality.comparison import compare_table
 from lapsewise.sources.warehouse import Table, open_target
 
 # The day after which a signup is implausible, unless the caller names another.
@@ -146,5 +150,22 @@ def uncounted_revenue(spark: SparkSession, source: str) -> DataFrame:
     return cleaning_audits.uncounted_revenue(open_model(spark, source)[tables.RAW_PAYMENTS])
 
 
+def compare_builds(spark: SparkSession, source: str, other: str) -> DataFrame:
+    """Count how the keyed tables of another warehouse, or other exports, differ from these."""
+    old, new = open_model(spark, source), open_model(spark, other)
+    keyed = (table for table in tables.STORED if table.key)
+    return union_all(compare_table(table, old[table], new[table]) for table in keyed)
+
+
+def analysis_date_impact(
+    spark: SparkSession, source: str, analysis_date: date = PINNED_DATE
+) -> DataFrame:
+    """Count the churn labels that would change if the analysis date were pinned."""
+    model = open_model(spark, source)
+    pinned = Model(model.warehouse, replace(model.rule, analysis_date=analysis_date, pinned=True))
+    labels = tables.CHURN_LABELS
+    return compare_table(labels, model.derive(labels), pinned.derive(labels))
+
+
 def _stored(spark: SparkSession, source: str, *needed: Table) -> Model:
     return Model(stored_for_reading(spark, source, *needed))

@@ -386,3 +386,21 @@ UNCOUNTED_REVENUE = f"""
           FROM raw_payments)
     WHERE customer_id IS NULL OR payment_date_clean IS NULL OR amount_clean IS NULL GROUP BY 1, 2
 """
+_LABEL_DIFFERENCES = {
+    "added": "a.customer_id IS NULL",
+    "removed": "b.customer_id IS NULL",
+    "unchanged": "a.analysis_date = b.analysis_date",
+    **{
+        f"changed_{column}": f"a.{column} IS DISTINCT FROM b.{column}"
+        for column in ("analysis_date", "last_end_date", "churned", "churn_date")
+    },
+}
+ANALYSIS_DATE_IMPACT = query(
+    " UNION ALL ".join(
+        f"""SELECT 'churn_labels' AS table_name, '{name}' AS difference, count(*) AS row_count
+            FROM a FULL JOIN b USING (customer_id) WHERE {test}"""
+        for name, test in _LABEL_DIFFERENCES.items()
+    ),
+    a=plans.CHURN_LABELS,
+    b=plans.CHURN_LABELS_AS_OF,
+)

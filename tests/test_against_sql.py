@@ -33,7 +33,7 @@ CASES = {
     name: (job, RENAMED.get(name) or vars(import_module(f"lapsewise.{package}.sql"))[name.upper()])
     for package in ("operators", "plans", "reports", "quality", "incremental", "analyses")
     for name, job in jobs_of(package).items()
-    if name not in ("resume_warehouse_build", "run_sql")
+    if name not in ("resume_warehouse_build", "run_sql", "compare_builds")
 }
 SORTED = {*plans.KPIS, *jobs_of("reports"), "build_warehouse", "row_count_summary"} - {
     "publish_reports"

@@ -1,4 +1,4 @@
-"""Parsers, vocabularies and exact arithmetic, value by value."""
+"""Parsers, vocabularies and exact arithmetic. The corrupted values are made up for the tests."""
 
 from __future__ import annotations
 

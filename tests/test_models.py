@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapsewise.analyses import snapshots
-from lapsewise.analyses.sql import FIRST_STAYS
+from lapsewise.analyses.sql import CUSTOMER_SNAPSHOTS, FIRST_STAYS
 from lapsewise.models import forecasts, hazards, jobs, odds, pricing, segments
 from lapsewise.models.linear import FitError
 from lapsewise.models.predictions import CHURN_RISK, FUTURE_VALUE, risk_deciles
@@ -19,7 +19,8 @@ from lapsewise.operators.frames import small_frame
 from lapsewise.plans import sql
 from lapsewise.plans.model import open_model
 from lapsewise.sources.scratch import cut_lineage
-from tests.support import assert_same, reopen, rows, run_sql
+from tests.samples import messy_business
+from tests.support import assert_same, reopen, rows, run_sql, write_source
 
 
 @pytest.fixture(params=["messy", "typical"])
@@ -159,6 +160,21 @@ def test_risk_deciles_match_ranking_every_customer(spark, source):
     assert risk_deciles(scores.limit(0)).isEmpty()
 
 
+def test_priorities_match_sorting_all_scores_and_reuse_a_stored_model(spark, tmp_path):
+    root = write_source(tmp_path, messy_business())
+    trained = jobs.retention_priorities(spark, root, length=5)
+    scores = jobs.churn_risk_scores(spark, root, root).toPandas()
+    fees = run_sql(f"FROM ({CUSTOMER_SNAPSHOTS}) WHERE cutoff = '2026-01-01'", root).to_pandas()
+    at_risk = sorted(
+        (-row.churn_probability * float(row.monthly_fee), row.customer_id)
+        for row in scores.merge(fees, on="customer_id").itertuples()
+    )
+    assert [row.customer_id for row in trained.collect()] == [number for _, number in at_risk[:5]]
+
+    without_training_rows = jobs.retention_priorities(spark, root, date(2000, 1, 1), length=5)
+    assert_same(without_training_rows, trained, ordered=True)
+
+
 def test_value_estimates_beat_the_baseline_on_later_customers(spark, typical, warehouse):
     scores = jobs.future_value_estimates(spark, typical, warehouse.root.uri).toPandas()
     error = (scores.predicted_value - scores.paid_next.astype(float)).abs().mean()

@@ -16,7 +16,7 @@ from lapsewise.plans.model import Model
 from lapsewise.quality import jobs
 from lapsewise.sources.warehouse import Warehouse
 from tests.samples import SIX_CUSTOMERS
-from tests.support import assert_same, reopen, rows, write_source
+from tests.support import assert_same, reopen, rows, sorted_rows, write_source
 
 SWAPPED = "end_before_start (informational — fixed in core)"
 
@@ -141,3 +141,17 @@ def test_a_build_replaces_tables_that_came_through_the_gate(spark, six, empty, w
     jobs.enforce_keys(spark, empty, warehouse.root.uri)
     rebuilt = build_tables(spark, six, warehouse.root.uri, [tables.FACT_PAYMENTS])
     assert rebuilt.read(tables.FACT_PAYMENTS).count() == 6
+
+
+def test_comparing_builds_counts_added_removed_and_changed_rows(spark, six_built, tmp_path):
+    _, second, *others = SIX_CUSTOMERS["raw_customers"]
+    customers = [(*second[:2], "28", *second[3:]), *others, ("7", *second[1:])]
+    other = write_source(tmp_path, {**SIX_CUSTOMERS, "raw_customers": customers})
+    compared = jobs.compare_builds(spark, six_built, other)
+    assert sorted_rows(compared.where("row_count > 0 AND difference != 'unchanged'")) == [
+        ("customer_features", "added", 1),
+        ("customer_features", "removed", 1),
+        ("dim_customer", "added", 1),
+        ("dim_customer", "changed_age_clean", 1),
+        ("dim_customer", "removed", 1),
+    ]
