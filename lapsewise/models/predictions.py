@@ -115,7 +115,7 @@ def risk_deciles(scores: DataFrame, groups: int = 10) -> DataFrame:
     distinct_scores = scores.groupBy((-F.col("churn_probability")).alias("order")).agg(
         F.count("*").alias("count"), F.sum("lapsed").alias("lapsed")
     )
-    ranked = count_below(distinct_scores, "order", coarse=F.floor(F.col("order") * 100_000))
+    ranked = count_below(distinct_scores, "order", coarse=F.floor(F.col("order") * 10_000))
     decile = F.expr(f"int(1 + {groups} * below div population)").alias("decile")
     deciles = ranked.groupBy(decile).agg(
         F.sum("count").alias("customers"),

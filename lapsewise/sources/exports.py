@@ -28,7 +28,11 @@ def read_export(source: Warehouse, table: Table) -> DataFrame:
 
 def read_feed(spark: SparkSession, source: str, name: str) -> DataFrame:
     """The deliveries of a feed in ``<source>/<name>.parquet``, read with its declared schema."""
-    return spark.read.schema(schemas.FEEDS[name]).parquet(f"{source}/{name}.parquet")
+    location, declared = f"{source}/{name}.parquet", schemas.FEEDS[name]
+    missing = sorted({*declared.names} - {*spark.read.parquet(location).columns})
+    if missing:
+        raise schemas.ExportError(f"Feed {name} lacks the columns {', '.join(missing)}")
+    return spark.read.schema(declared).parquet(location)
 
 
 def fingerprint(spark: SparkSession, locations: Sequence[str]) -> str:

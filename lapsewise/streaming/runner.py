@@ -16,6 +16,8 @@ def read_deliveries(
 ) -> DataFrame:
     """The Parquet files that arrive in a folder, with the named export's or feed's schema."""
     reader = spark.readStream.schema({**schemas.EXPORTS, **schemas.FEEDS}[name])
+    # By default Spark skips a file whose timestamp is a week behind the newest, as in a backfill.
+    reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

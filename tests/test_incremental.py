@@ -11,6 +11,7 @@ from lapsewise.plans import core, kpis, staging, tables
 from lapsewise.plans.build import BUILT, Build, build_tables
 from lapsewise.plans.model import Model, open_model
 from lapsewise.sources.exports import read_feed
+from lapsewise.sources.schemas import ExportError
 from lapsewise.sources.warehouse import Warehouse
 from tests.samples import messy_business
 from tests.support import Stopped, assert_same, reopen, rows, run_sql, sorted_rows, write_source
@@ -164,3 +165,10 @@ def test_a_trial_run_leaves_a_source_that_is_a_warehouse_alone(spark, tmp_path):
     assert_same(merged, run_sql(sql.MERGED_SUBSCRIPTIONS, root))
     before, after = (w.folders(tables.FACT_SUBSCRIPTIONS) for w in (warehouse, reopen(warehouse)))
     assert after == before
+
+
+def test_a_feed_that_lost_a_column_is_refused_instead_of_merged_as_nulls(spark, messy, tmp_path):
+    incomplete = read_feed(spark, messy, "subscription_updates").drop("end_date")
+    incomplete.write.parquet(str(tmp_path / "subscription_updates.parquet"))
+    with pytest.raises(ExportError, match="lacks the columns end_date"):
+        read_feed(spark, str(tmp_path), "subscription_updates")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter, defaultdict
 from datetime import timedelta
 from functools import partial
@@ -192,6 +193,17 @@ def test_a_late_day_joins_two_periods_in_a_later_run(spark, tmp_path, warehouse)
     assert deliver("second", "2025-02-01", "2025-01-31") == ["1 2025-01-01 2025-03-03 4 50"]
 
 
+def test_a_file_that_arrives_with_an_old_timestamp_is_taken_in(spark, tmp_path, warehouse):
+    payment = ("1", "2025-01-05", "10", "EUR", "cc", "0")
+    write_rows(tmp_path / "payments" / "recent.parquet", "raw_payments", [payment])
+    jobs.stream_monthly_revenue(spark, str(tmp_path), warehouse.root.uri)
+
+    write_rows(tmp_path / "payments" / "restored.parquet", "raw_payments", [payment])
+    os.utime(tmp_path / "payments" / "restored.parquet", (10**9, 10**9))
+    revenue = jobs.stream_monthly_revenue(spark, str(tmp_path), warehouse.root.uri)
+    assert as_text(revenue) == ["2025-01-01 20.00 2"]
+
+
 def test_a_running_stream_takes_in_files_as_they_arrive(spark, tmp_path, warehouse):
     inbox = tmp_path / "payments"
     inbox.mkdir()
