@@ -67,7 +67,8 @@ class View:
 
     def clean(self, raw: DataFrame, keep: Sequence[str] = (), strict: bool = False) -> DataFrame:
         """Every row, typed, after the ``keep`` columns. ``strict`` stops at an impossible value."""
-        return raw.select(*keep, *(field.value(strict).alias(field.name) for field in self.fields))
+        typed = (_compiled_apart(field.value(strict)).alias(field.name) for field in self.fields)
+        return raw.select(*keep, *typed)
 
     def keyed(self, cleaned: DataFrame) -> DataFrame:
         """The cleaned rows that have their keys."""
@@ -82,9 +83,12 @@ class View:
 def _expression(field: Field, strict: bool) -> Column:
     # Assembling a rule takes hundreds of calls into the JVM, and streams need it in every batch.
     text = F.col(field.source)
-    value = field.rule(text, strict=True) if strict else field.rule(text)
-    # Spark evaluates a repeated expression once, in a generated method of its own. Otherwise all
-    # rules share one huge method, which the JVM is slow to compile and past 8 KB never does.
+    return field.rule(text, strict=True) if strict else field.rule(text)
+
+
+def _compiled_apart(value: Column) -> Column:
+    # A projection evaluates a repeated expression once, in a generated method of its own. Otherwise
+    # all rules share one huge method, which the JVM is slow to compile and past 8 KB never does.
     return F.greatest(value, value)
 
 
