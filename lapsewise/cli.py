@@ -41,11 +41,9 @@ _OPTION_HELP = {
     "interval": "keep running, and look for new files this often, such as '1 hour'",
     "later": "the second of the two snapshot days to compare",
     "length": "how many customers to list",
-    "line_end": "what separates records, if it cannot be detected",
     "months": "how many months to look back",
     "other": "the warehouse or exports to compare the source with",
     "score_at": "the day whose subscribers are scored",
-    "single_line": "no field spans lines, so that large files can be split over tasks",
     "statement": "the query to run",
     "stay_days": "how long a first spell must last to count as staying",
     "strict": "stop with an error instead of tolerating a bad value or key",

@@ -10,37 +10,27 @@ from pyspark.sql import functions as F
 from lapsewise.operators.frames import small_frame, union_all
 from lapsewise.session import run_together
 from lapsewise.sources import schemas
+from lapsewise.sources.csv_records import read_csv
 from lapsewise.sources.files import Folder
 from lapsewise.sources.warehouse import Load, Table, Warehouse
 
-# Quotes inside a field are doubled, and a backslash is data.
-_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
+def ingest_csv(spark: SparkSession, location: str, export: str) -> DataFrame:
+    """Read a CSV file, or a folder of files, as the named export.
 
-def ingest_csv(
-    spark: SparkSession,
-    location: str,
-    export: str,
-    line_end: str | None = None,
-    single_line: bool = False,
-) -> DataFrame:
-    """Read a CSV file, or a folder of files with one header, as the named export.
-
-    Columns are matched by name and no type is inferred. A missing column, a differing header
-    or a malformed record is an error; ``csv_folder`` loads files that need more patience.
-    Line ends are detected unless ``line_end`` is given. Each file is read by one task, unless
-    ``single_line`` promises that no field spans lines.
+    Columns are matched by name and no type is inferred. A missing column or a malformed record
+    is an error; ``csv_folder`` loads files that need more patience.
     """
-    declared = schemas.EXPORTS[export]
-    reader = spark.read.options(**_DIALECT, enforceSchema=False, mode="FAILFAST")
-    rows = reader.csv(location, inferSchema=False, lineSep=line_end, multiLine=not single_line)
-    schemas.require_columns(export, rows.schema, declared)
-    return rows.select(*declared.names)
+    columns, files = schemas.EXPORTS[export].names, read_csv(spark, location)
+    in_all = files.headers.agg(*(F.every(F.array_position("names", c) > 0) for c in columns))
+    missing = [f"{c} is missing" for c, is_there in zip(columns, in_all.first()) if not is_there]
+    schemas.refuse_faults(export, missing)
+    message = F.format_string("A record in %s is malformed: %s", "file_name", "fault.reason")
+    sound = (F.nvl2("fault", F.raise_error(message), column).alias(column) for column in columns)
+    return files.parse(columns).select(*sound)
 
 
-def land_raw(
-    warehouse: Warehouse, csv_folder: str, line_end: str | None = None, single_line: bool = False
-) -> None:
+def land_raw(warehouse: Warehouse, csv_folder: str) -> None:
     """Replace all five raw tables, together, with the exports ``<csv_folder>/<name>.csv``."""
     spark = warehouse.spark
     folder = Folder(spark, csv_folder)
@@ -49,7 +39,7 @@ def land_raw(
         raise schemas.ExportError(f"Exports missing from {folder.uri}: {', '.join(missing)}")
 
     def stage(name: str) -> Load:
-        rows = ingest_csv(spark, folder.locate(f"{name}.csv"), name, line_end, single_line)
+        rows = ingest_csv(spark, folder.locate(f"{name}.csv"), name)
         return warehouse.stage(Table("raw", name), rows)
 
     warehouse.create_layers()

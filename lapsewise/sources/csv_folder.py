@@ -1,34 +1,22 @@
-"""Loading a folder of CSV files that differ in column order, quoting and line ends.
-
-Spark's CSV source applies one header to all files, cannot tell a short record from one with
-empty fields, and cannot split a file whose fields span lines. So these files are read as text
-and taken apart with Spark's string functions.
-"""
+"""Loading a folder of CSV files that differ in column order, quoting and line ends."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from lapsewise.sources import schemas
+from lapsewise.sources.csv_records import read_csv
 from lapsewise.sources.scratch import cut_lineage
 from lapsewise.sources.warehouse import Table, Warehouse
 
-# Files up to this size are taken apart in one piece, which needs no shuffle.
-WHOLE_FILE_BYTES = 16 * 1024 * 1024
-
-_BYTE_ORDER_MARK = r"^\x{FEFF}"
-_QUOTED = r'"[^"]*+"'
-_RECORD = rf'(?:[^"\r\n]++|{_QUOTED}|\r(?!\n)|")++'
-_FIELD = rf'((?:[^",]++|{_QUOTED}|")*+),'
-
 
 def load_csv_folder(warehouse: Warehouse, folder: str, export: str) -> DataFrame:
     """Replace a raw table with a folder's records, and return it with each row's ``file_name``.
 
-    Records with more or fewer fields than their file's header go to a quarantine table.
+    Records with stray quotes, or with more or fewer fields than their file's header, go to a
+    quarantine table.
     """
     table = Table("raw", export)
     accepted, malformed = read_csv_folder(warehouse.spark, folder, schemas.EXPORTS[export].names)
@@ -42,117 +30,12 @@ def malformed_records(export: str) -> Table:
 
 
 def read_csv_folder(
-    spark: SparkSession,
-    folder: str,
-    columns: Sequence[str],
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    spark: SparkSession, folder: str, columns: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """The well-formed records as ``columns``, and the malformed ones as they were written.
-
-    Each file's header says where its columns are. Absent columns and empty fields are null.
-    """
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    records = _records_of_files(spark.read.text(folder, wholetext=True).where(is_small), columns)
-    lines = spark.read.text(folder, lineSep="\n").where(~is_small)
-    if not lines.isEmpty():
-        records = records.unionByName(_records_of_lines(lines, columns))
-
-    parsed = records.withColumn("fields", _fields(F.col("record")))
-    well_formed = F.size("fields") == F.col("layout.width")
-    values = [_unquoted(F.get("fields", F.col("layout.places")[c])).alias(c) for c in columns]
-    reason = F.format_string("%d fields instead of %d", F.size("fields"), "layout.width")
-    fault = F.when(~well_formed, F.struct("record", reason.alias("reason"))).alias("fault")
+    """The well-formed records as ``columns``, and the malformed ones as they were written."""
     # Parsing costs far more than storing its result, so both outputs share one pass.
-    judged = cut_lineage(parsed.select("file_name", *values, fault), "csv-records")
+    judged = cut_lineage(read_csv(spark, folder).parse(columns), "csv-fields")
     return (
         judged.where("fault IS NULL").drop("fault"),
         judged.where("fault IS NOT NULL").select("file_name", "fault.*"),
     )
-
-
-def _records_of_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    text = F.regexp_replace("value", _BYTE_ORDER_MARK, "")
-    records = F.regexp_extract_all(text, F.lit(_RECORD), 0)
-    # For an inner explode Spark would add an emptiness filter, which splits the text twice more.
-    each_record = F.posexplode_outer("records").alias("place", "record")
-    return (
-        files.select(_file_name(), records.alias("records"))
-        .withColumn("layout", _layout(F.get("records", 0), columns))
-        .select("file_name", "layout", each_record)
-        .where("place > 0")
-        .drop("place")
-    )
-
-
-def _records_of_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Assemble the records of large files, each split of a file in a task of its own.
-
-    A record that spans lines runs from one line with an odd number of quotes to the next. So
-    the count of such lines since the start of the file tells each line where it belongs.
-    """
-    placed = lines.select(
-        _file_name(),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line"),
-        F.expr("""(length(value) - length(replace(value, '"'))) % 2 AS odd"""),
-        F.expr(r"value NOT IN ('', '\r') AS filled"),
-        "value",
-    )
-    splits = placed.groupBy("file_name", "split").agg(
-        F.sum("odd").alias("odd_lines"),
-        F.expr("min_by(value, line) FILTER (WHERE filled)").alias("first_line"),
-    )
-    in_file = Window.partitionBy("file_name").orderBy("split")
-    header = _without_line_end(F.first("first_line", ignorenulls=True).over(in_file))
-    context = splits.withColumn("header", header).select(
-        "file_name",
-        "split",
-        "odd_lines",
-        (F.sum("odd_lines").over(in_file) - F.col("odd_lines")).alias("odd_before"),
-        (F.count("first_line").over(in_file) > 1).alias("past_header"),
-        _layout(F.col("header"), columns).alias("layout"),
-    )
-
-    in_split = Window.partitionBy("file_name", "split").orderBy("line")
-    body = (
-        placed.join(context, ["file_name", "split"])
-        .withColumn("odd_so_far", F.col("odd_before") + F.sum("odd").over(in_split))
-        .withColumn("filled_so_far", F.count_if("filled").over(in_split))
-        .where("past_header OR filled_so_far > 1")
-    )
-    # No record outlasts a whole split; otherwise one stray quote would gather the rest of a file.
-    is_fragment = F.expr("odd = 1 OR (odd_so_far % 2 = 1 AND odd_lines > 0)")
-    in_order = F.sort_array(F.collect_list(F.struct("split", "line", "value")))["value"]
-    joined = (
-        body.where(is_fragment)
-        .groupBy("file_name", "layout", F.expr("(odd_so_far + 1) div 2"))
-        .agg(F.array_join(in_order, "\n").alias("value"))
-    )
-    record = ("file_name", "layout", _without_line_end(F.col("value")).alias("record"))
-    return body.where(~is_fragment & F.col("filled")).select(*record).union(joined.select(*record))
-
-
-def _file_name() -> Column:
-    # Spark reports the name percent-encoded, but with a literal plus.
-    return F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))").alias("file_name")
-
-
-def _layout(header: Column, columns: Sequence[str]) -> Column:
-    """A header's number of fields, and the place of each column in it (-1 if absent)."""
-    names = F.transform(_fields(header), _unquoted)
-    places = [(F.array_position(names, c) - 1).cast("int").alias(c) for c in columns]
-    return F.struct(F.size(names).alias("width"), F.struct(*places).alias("places"))
-
-
-def _fields(record: Column) -> Column:
-    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
-
-
-def _unquoted(field: Column) -> Column:
-    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.nullif(F.when(field.startswith('"'), inside).otherwise(field), F.lit(""))
-
-
-def _without_line_end(line: Column) -> Column:
-    return F.regexp_replace(line, r"\r\z", "")

@@ -9,16 +9,10 @@ from lapsewise.sources import csv_exports, csv_folder
 from lapsewise.sources.warehouse import Warehouse, open_target
 
 
-def land_raw_layer(
-    spark: SparkSession,
-    source: str,
-    target: str | None = None,
-    line_end: str | None = None,
-    single_line: bool = False,
-) -> DataFrame:
+def land_raw_layer(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load the five CSV exports as they are, and give control totals for each column."""
     warehouse = open_target(spark, target)
-    csv_exports.land_raw(warehouse, source, line_end, single_line)
+    csv_exports.land_raw(warehouse, source)
     return csv_exports.raw_layer_profile(warehouse)
 
 

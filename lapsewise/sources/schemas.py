@@ -66,5 +66,10 @@ def require_columns(name: str, found: StructType, declared: StructType) -> None:
         for field in declared
         if types.get(field.name) != field.dataType.simpleString()
     ]
+    refuse_faults(name, faults)
+
+
+def refuse_faults(name: str, faults: list[str]) -> None:
+    """Raise ``ExportError`` if anything is wrong with the columns of an export or feed."""
     if faults:
         raise ExportError(f"Export {name} departs from its declared schema: {', '.join(faults)}")

@@ -10,6 +10,7 @@ from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.errors import PySparkException
 
 from lapsewise.plans import tables
 from lapsewise.plans.jobs import customer_features
@@ -41,11 +42,14 @@ def write_exports(folder: Path, contents: dict, line_end: str = "\n") -> str:
     return str(folder)
 
 
-def test_landing_changes_no_value_and_keeps_repeated_and_blank_rows(spark, tmp_path, warehouse):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_landing_changes_no_value_and_keeps_repeated_and_blank_rows(
+    spark, tmp_path, warehouse, line_end
+):
     notes = [(text, None, text) for text in AWKWARD] + [(None, None, None), (" 1 ", "x", None)] * 2
-    source = write_exports(tmp_path / "csv", {"raw_churn_labels": notes})
+    source = write_exports(tmp_path / "csv", {"raw_churn_labels": notes}, line_end)
     for _ in range(2):
-        totals = jobs.land_raw_layer(spark, source, warehouse.root.uri, line_end="\n")
+        totals = jobs.land_raw_layer(spark, source, warehouse.root.uri)
         assert Counter(rows(reopen(warehouse).read(tables.RAW_CHURN_LABELS))) == Counter(notes)
     assert len(rows(totals)) == 30
     assert ("churn_labels", "churn_date", len(notes), 2, 1, 2) in rows(totals)
@@ -60,11 +64,12 @@ def test_a_warehouse_builds_from_its_own_landed_layer(spark, tmp_path, warehouse
     assert jobs.stored_folders(spark, root).where("NOT is_current").isEmpty()
 
 
-def test_a_file_without_line_breaks_in_its_fields_is_read_by_several_tasks(spark, tmp_path):
-    notes = [(str(number), 'a "quoted", value', None) for number in range(300)]
+@pytest.mark.parametrize("value", ['a "quoted", value', "two\r\nlines"])
+def test_one_file_is_read_by_several_tasks(spark, tmp_path, value):
+    notes = [(str(number), value, None) for number in range(300)]
     source = write_exports(tmp_path / "csv", {"raw_churn_labels": notes})
     with setting(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        loaded = ingest_csv(spark, f"{source}/churn_labels.csv", "churn_labels", single_line=True)
+        loaded = ingest_csv(spark, f"{source}/churn_labels.csv", "churn_labels")
         assert loaded.rdd.getNumPartitions() > 1
         assert Counter(rows(loaded)) == Counter(notes)
 
@@ -78,6 +83,32 @@ def test_landing_stops_at_a_missing_export_or_column(spark, tmp_path):
         jobs.land_raw_layer(spark, source)
 
 
+@pytest.mark.parametrize(
+    "records, complaint",
+    [
+        ('1,"open,x\n2,b,c\n', "quote is never closed in .*notes.csv"),
+        ("1,b\n", "notes.csv is malformed: 2 fields instead of 3"),
+        ('1,5" by 7",c\n', "notes.csv is malformed: stray quotes"),
+    ],
+)
+def test_landing_refuses_a_broken_file(spark, tmp_path, records, complaint):
+    (tmp_path / "notes.csv").write_text(f"customer_id,churn_date,churn_flag\n{records}")
+    with pytest.raises((schemas.ExportError, PySparkException), match=complaint):
+        ingest_csv(spark, str(tmp_path), "churn_labels").collect()
+
+
+@pytest.mark.parametrize("split_bytes", [200, 900, 10**8])
+def test_a_header_and_a_field_may_span_lines_and_whole_splits(spark, tmp_path, split_bytes):
+    long_field = "looks,like,a,record\r\n\n" * 300
+    records = [["a\r\nnote " * 40, *COLUMNS], ["x", "1", long_field, None], ["y", "2", '"', "\r\n"]]
+    text = BYTE_ORDER_MARK + "".join(record(values, "\r\n") for values in records)
+    (tmp_path / "a.csv").write_bytes(text.encode())
+    with setting(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        loaded, set_aside = csv_folder.read_csv_folder(spark, str(tmp_path), COLUMNS)
+    assert sorted_rows(loaded) == [("a.csv", *values[1:]) for values in records[1:]]
+    assert set_aside.isEmpty()
+
+
 def write_uneven_files(folder: Path) -> tuple[Counter, Counter]:
     """Files in many styles, with the rows and the malformed records that they hold."""
     random, well_formed, malformed = Random(0), Counter(), Counter()
@@ -102,15 +133,13 @@ def write_uneven_files(folder: Path) -> tuple[Counter, Counter]:
     return well_formed, malformed
 
 
-@pytest.mark.parametrize("whole_file_bytes", [csv_folder.WHOLE_FILE_BYTES, 1000, 0])
-def test_uneven_files_read_the_same_whole_or_in_splits(spark, tmp_path, whole_file_bytes):
+@pytest.mark.parametrize("split_bytes", [900, 10**8])
+def test_uneven_files_read_the_same_whole_or_in_splits(spark, tmp_path, split_bytes):
     well_formed, malformed = write_uneven_files(tmp_path)
-    with setting(spark, {"spark.sql.files.maxPartitionBytes": "900"}):
-        loaded, set_aside = csv_folder.read_csv_folder(
-            spark, str(tmp_path), COLUMNS, whole_file_bytes
-        )
-        assert Counter(rows(loaded)) == well_formed
-        assert Counter(rows(set_aside.drop("reason"))) == malformed
+    with setting(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        loaded, set_aside = csv_folder.read_csv_folder(spark, str(tmp_path), COLUMNS)
+    assert Counter(rows(loaded)) == well_formed
+    assert Counter(rows(set_aside.drop("reason"))) == malformed
 
 
 def test_malformed_records_are_quarantined_with_their_file(spark, tmp_path, warehouse):
