@@ -1,8 +1,8 @@
 """Scoring documents by masked pseudo-likelihood under a model that the corpus itself trains.
 
 A document's score is the sum, over all of its tokens, of the log-probability that the network of
-``window_network`` gives the token when it sees only the neighbours on both sides. Text that is
-unlike the corpus, such as junk or jumbled words, scores low per token.
+``window_network`` gives the token when it sees only the neighbours on both sides. Both ends of
+the scale are telling: jumbled or foreign words are hard to predict, and filler far too easy.
 
 The vocabulary is counted over all documents, and all of them are trained on. Training goes in
 steps, each over its own part of the corpus. A step's texts are dealt into lanes of bounded size;
