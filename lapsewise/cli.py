@@ -32,13 +32,14 @@ _OPTION_HELP = {
     "base_month": "a day in the last month that is observed",
     "customers": "the warehouse or exports in which to look customers up, if not the target",
     "cutoffs": "the days at which to take snapshots",
+    "date_formats": "the further layouts to accept, made of YYYY, MM, DD and separators",
     "earlier": "the first of the two snapshot days to compare",
     "export": "which export the files hold",
     "files_per_batch": "take in at most this many files at a time",
     "first_month": "a day in the first month to forecast",
-    "force": "rebuild tables even if their inputs have not changed",
     "grace_days": "how many days a lapse may last before it counts as churn",
     "interval": "keep running, and look for new files this often, such as '1 hour'",
+    "keep_versions": "remove what this run has written and replaced more than so many steps ago",
     "later": "the second of the two snapshot days to compare",
     "length": "how many customers to list",
     "months": "how many months to look back",

@@ -8,6 +8,7 @@ job if ``strict`` is set.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 from itertools import groupby
 
@@ -26,6 +27,7 @@ UNSIGNED_INTEGER = r"[0-9]+"
 SIGNED_INTEGER = r"-?[0-9]+"
 UNSIGNED_DECIMAL = r"[0-9]+(\.[0-9]+)?"
 
+_ISO = "YYYY-MM-DD"
 # The shapes of a date's parts.
 _TWO_DIGITS = "[0-9]{2}"
 _YEAR = "(?!0000)[0-9]{4}"
@@ -50,7 +52,7 @@ def parse_date(text: Column, strict: bool = False, formats: Sequence[str] = DATE
     """The date written, zero-padded, in one of ``formats``, from the year 0001 on."""
     readings = [
         F.when(_has_shape(text, _date_shape(layouts)), _as_iso_text(text, order))
-        for order, layouts in groupby(formats, key=lambda layout: layout.replace("/", "-"))
+        for order, layouts in groupby(formats, key=_order_of_parts)
     ]
     value = F.coalesce(*readings).try_cast("date")
     if strict:
@@ -104,6 +106,23 @@ def parse_money(text: Column, strict: bool = False) -> Column:
     return parse_amount(F.replace(number, F.lit(","), F.lit(".")), strict)
 
 
+def parse_written_amount(text: Column) -> Column:
+    """The size of an amount in any usual notation, whatever sign or currency stands around it.
+
+    That covers exponents, a leading or trailing point, a decimal comma and grouped thousands.
+    What could mean two amounts, such as '1,234', gives null.
+    """
+    number = F.regexp_extract(text, r"^[^0-9.,]*+([0-9.,]++(?:[eE][+-]?[0-9]{1,2})?)[^0-9]*+\z", 1)
+    groups = "[1-9][0-9]{0,2}(?:%s[0-9]{3})++"
+    plain = (
+        F.when(_has_shape(number, "[1-9][0-9]{0,2},[0-9]{3}"), None)
+        .when(_has_shape(number, groups % "," + r"(?:\.[0-9]*)?"), F.translate(number, ",", ""))
+        .when(_has_shape(number, groups % r"\." + ",[0-9]+"), F.translate(number, ",.", "."))
+        .otherwise(F.translate(number, ",", "."))
+    )
+    return plain.try_cast(MONEY)
+
+
 def _has_shape(text: Column, shape: str) -> Column:
     # Unlike '$', '\z' does not also match before a final line break.
     return text.rlike(rf"^ *(?:{shape}) *\z")
@@ -121,12 +140,18 @@ def _or_fail(value: Column, text: Column, well_formed: Column) -> Column:
 
 
 def _date_shape(layouts: Iterable[str], month: str = _MONTH, day: str = _TWO_DIGITS) -> str:
-    return "|".join(layouts).replace("YYYY", _YEAR).replace("MM", month).replace("DD", day)
+    shape = "|".join(map(re.escape, layouts))
+    return shape.replace("YYYY", _YEAR).replace("MM", month).replace("DD", day)
+
+
+def _order_of_parts(layout: str) -> str:
+    """What the layouts that are converted alike have in common."""
+    return layout if layout == _ISO else re.sub("[^YMD]", "/", layout)
 
 
 def _as_iso_text(text: Column, layout: str) -> Column:
     # Casting ISO text takes about half the time of a pattern-driven date parser.
-    if layout == "YYYY-MM-DD":
+    if layout == _ISO:
         return text
     trimmed = F.trim(text)
     parts = [F.substring(trimmed, layout.index(p) + 1, len(p)) for p in ("YYYY", "MM", "DD")]

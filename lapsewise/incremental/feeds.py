@@ -1,13 +1,14 @@
-"""The three feeds, and the two ways of changing a table that all feed jobs share."""
+"""The three feeds, and the ways of changing a table that all feed jobs share."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewise.operators.joins import key_set
 from lapsewise.plans import staging, tables
 from lapsewise.sources.warehouse import Load, Table, Warehouse, partitions_of
 
@@ -64,28 +65,32 @@ def stage_unseen(warehouse: Warehouse, table: Table, deliveries: DataFrame) -> L
     return warehouse.stage_append(table, unseen_records(warehouse, table, deliveries))
 
 
+def touched_rows(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
+    """The stored rows that a patch made from ``rows`` would replace.
+
+    Only the partitions of ``rows`` are scanned. Their other rows are dropped in that scan, unless
+    ``rows`` are too many to broadcast.
+    """
+    keys = key_set(rows, *(table.patch_by or table.key))
+    return warehouse.read(table, partitions_of(table, rows), only=keys)
+
+
 def stage_upsert(
-    warehouse: Warehouse,
-    table: Table,
-    rows: DataFrame,
-    combine: Callable[[DataFrame], DataFrame],
-    touched: Sequence[str] | None = None,
+    warehouse: Warehouse, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
 ) -> Load:
-    """Rewrite the partitions that ``rows`` fall into, and no others.
+    """Write what ``combine`` makes of ``rows`` together with their ``touched_rows``, as a patch.
 
-    ``combine`` gets their stored rows together with the new ones and gives one row per key.
-    Naming the ``touched`` partitions saves a pass over ``rows``.
+    ``rows`` are read several times, so they should be a stored table.
     """
     if not warehouse.has(table):
         return warehouse.stage(table, combine(rows))
-    if touched is None and table.partition_by:
-        touched = partitions_of(table, rows)
-    both = warehouse.read(table, touched).unionByName(rows, allowMissingColumns=True)
-    return warehouse.stage(table, combine(both), touched)
+    both = touched_rows(warehouse, table, rows).unionByName(rows, allowMissingColumns=True)
+    return warehouse.stage_patch(table, combine(both))
 
 
 def stage_increments(warehouse: Warehouse, table: Table, increments: DataFrame, *by: str) -> Load:
-    """Add figures to those stored for the same ``by`` values. Other rows stay as they are."""
+    """Add figures to those stored for the same ``by`` values, in a table sized by the calendar."""
     figures = [field for field in increments.schema if field.name not in by]
     sums = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in figures]
-    return stage_upsert(warehouse, table, increments, lambda rows: rows.groupBy(*by).agg(*sums))
+    rows = warehouse.read(table).unionByName(increments) if warehouse.has(table) else increments
+    return warehouse.stage(table, rows.groupBy(*by).agg(*sums))

@@ -6,6 +6,7 @@ everything happens in scratch space, as a trial run.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +15,12 @@ from lapsewise.incremental import history, payments, refresh, subscriptions, usa
 from lapsewise.incremental.feeds import PAYMENT_FEED, SUBSCRIPTION_UPDATES, USAGE_FEED
 from lapsewise.plans import tables
 from lapsewise.plans.build import Build, warehouse_with
+from lapsewise.plans.jobs import build_warehouse
 from lapsewise.plans.labels import GRACE_DAYS
 from lapsewise.plans.model import Model, open_model
+from lapsewise.quality.comparison import audit_changes
 from lapsewise.quality.counters import row_counts
+from lapsewise.quality.validation import CHECK_DATE, store_report
 from lapsewise.sources.exports import read_feed
 from lapsewise.sources.warehouse import Warehouse, open_target
 
@@ -27,13 +31,29 @@ def refresh_warehouse(
     target: str | None = None,
     analysis_date: date | None = None,
     grace_days: int = GRACE_DAYS,
+    today: date = CHECK_DATE,
 ) -> DataFrame:
     """Bring all eleven tables up to date with the exports and all three feeds, and count rows."""
     warehouse = open_target(spark, target)
     refresh.refresh_warehouse(Build(Warehouse(spark, source), warehouse, analysis_date, grace_days))
+    store_report(warehouse, today)
     return row_counts(Model(warehouse), tables.STORED)
 
 
+def audit_rebuild(
+    spark: SparkSession, source: str, target: str | None = None, today: date = CHECK_DATE
+) -> DataFrame:
+    """Rebuild a refreshed warehouse from the exports alone, and count what that changes.
+
+    The keys of the added, removed and changed rows are stored in ``quality.rebuild_differences``.
+    """
+    before = open_target(spark, target)
+    if not all(map(before.has, tables.STORED)):
+        refresh.refresh_warehouse(Build(Warehouse(spark, source), before))
+    build_warehouse(spark, source, before.root.uri, today=today)
+    return audit_changes(before, Warehouse(spark, before.root.uri))
+
+
 def merge_subscription_updates(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
@@ -64,6 +84,17 @@ def merge_usage_feed(spark: SparkSession, source: str, target: str | None = None
     return usage.merge_usage_feed(warehouse, read_feed(spark, source, USAGE_FEED.name))
 
 
+def replay_rejected_usage(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    date_formats: Sequence[str] = ("MM-DD-YYYY", "YYYY/MM/DD"),
+) -> DataFrame:
+    """Recover the rejected usage records whose dates are in further formats."""
+    warehouse = warehouse_with(spark, source, target, tables.FACT_USAGE_DAILY, tables.USAGE_SUMMARY)
+    return usage.replay_rejected_usage(warehouse, date_formats)
+
+
 def append_payment_feed(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Append new and late payments, restate their months' revenue, and list what was appended."""
     warehouse = warehouse_with(spark, source, target, tables.FACT_PAYMENTS, tables.MONTHLY_REVENUE)

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from lapsewise.incremental import feeds, payments, subscriptions, usage
-from lapsewise.plans import tables
+from lapsewise.operators.joins import key_set
+from lapsewise.plans import features, tables
 from lapsewise.plans.build import Build
+from lapsewise.plans.model import Model
 from lapsewise.session import run_together
 from lapsewise.sources.exports import read_feed
 
@@ -17,18 +22,44 @@ _MERGES = (
     (payments.append_payment_feed, feeds.PAYMENT_FEED),
     (usage.merge_usage_feed, feeds.USAGE_FEED),
 )
+_RESTATED = (tables.MONTHLY_REVENUE, tables.USAGE_SUMMARY, tables.CUSTOMER_FEATURES)
 
 
 def refresh_warehouse(build: Build) -> None:
-    """Merge the source's feeds into the facts and labels, then rebuild what follows from those.
+    """Merge the source's feeds into the facts and labels, then update what follows from those.
 
-    The facts are rebuilt from the exports first only if those have changed. Every step can be
-    repeated safely, so a stopped refresh is finished by running it again.
+    The facts are rebuilt from the exports first only if those have changed. Revenue and usage are
+    restated only for the months, and their features only for the customers, that the feeds touch.
+    A table that was already out of date, as after a stop, is rebuilt in full instead, so a stopped
+    refresh is finished by running it again.
     """
-    spark, source = build.target.spark, build.source.root.uri
-    merges = [
-        partial(merge, build.target, read_feed(spark, source, feed.name)) for merge, feed in _MERGES
-    ]
+    build, warehouse = replace(build, keep_feeds=True), build.target
+    spark, source = warehouse.spark, build.source.root.uri
+    merges = [partial(merge, warehouse, read_feed(spark, source, f.name)) for merge, f in _MERGES]
     build.run(_CHANGED_BY_FEEDS)
-    run_together(spark, *merges)
+    in_step = list(filter(build.is_up_to_date, _RESTATED))
+    _, _, appended, days = run_together(spark, *merges)
+
+    if tables.MONTHLY_REVENUE in in_step:
+        build.adopt(tables.MONTHLY_REVENUE)
+    if tables.USAGE_SUMMARY in in_step:
+        build.adopt(tables.USAGE_SUMMARY, usage.restated_summary(warehouse, days))
+    if tables.CUSTOMER_FEATURES in in_step:
+        build.run([tables.DIM_CUSTOMER])
+        build.adopt(tables.CUSTOMER_FEATURES, _restated_features(Model(warehouse), appended, days))
     build.run()
+
+
+def _restated_features(model: Model, appended: DataFrame, days: DataFrame) -> DataFrame:
+    """Label, tenure and subscriptions anew for everyone, as they follow the analysis date."""
+    feature_sets = [model.features_from(tables.FACT_SUBSCRIPTIONS)]
+    for fact, changed, summarise in (
+        (tables.FACT_PAYMENTS, appended, features.payment_features),
+        (tables.FACT_USAGE_DAILY, days, features.usage_features),
+    ):
+        touched = key_set(changed, "customer_id")
+        fresh = summarise(model.warehouse.read(fact, only=touched))
+        stored = model[tables.CUSTOMER_FEATURES].select(*fresh.columns)
+        feature_sets.append(stored.join(touched, "customer_id", "left_anti").unionByName(fresh))
+    dimension, day = model[tables.DIM_CUSTOMER], model.rule.analysis_date
+    return features.customer_features(features.customer_profiles(dimension, day, *feature_sets))

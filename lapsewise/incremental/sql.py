@@ -107,3 +107,18 @@ REFRESHED_ROW_COUNTS = query(
     all_payments=f"FROM ({plans.FACT_PAYMENTS}) UNION ALL BY NAME FROM ({APPENDED_PAYMENTS})",
     all_days=query(plans.DAYS_OF_RECORDS, records=f"{_FED_USAGE} UNION ALL {plans.USAGE_CLEAN}"),
 )
+RECOVERED_USAGE_DAYS = query(
+    f"""
+    FROM ({plans.DAYS_OF_RECORDS})
+    JOIN (SELECT customer_id, usage_date_clean, count(*) AS recovered_records
+          FROM recovered GROUP BY 1, 2) USING (customer_id, usage_date_clean)
+    """,
+    recovered=rf"""
+        SELECT * EXCLUDE (written)
+               REPLACE (try_strptime(written, ['%m-%d-%Y', '%Y/%m/%d'])::DATE AS usage_date_clean)
+        FROM (SELECT {plans.USAGE_COLUMNS}, trim(usage_date, ' ') AS written FROM raw_usage)
+        WHERE usage_date_clean IS NULL AND NOT contains(written, '0000')
+          AND written ~ '\d\d-\d\d-\d\d\d\d|\d\d\d\d/\d\d/\d\d'
+    """,
+    records=f"FROM recovered UNION ALL {plans.USAGE_CLEAN}",
+)

@@ -12,7 +12,7 @@ from lapsewise.plans import labels, staging, tables
 from lapsewise.plans.core import repair_subscription_dates
 from lapsewise.plans.model import CHURN_RULE_NOTE, Model
 from lapsewise.session import run_together
-from lapsewise.sources.scratch import cut_lineage
+from lapsewise.sources.scratch import cut_lineage, stored_briefly
 from lapsewise.sources.warehouse import Table, Warehouse
 
 CHURN_LABEL_CHANGES = Table("analytics", "churn_label_changes", ("customer_id",))
@@ -45,12 +45,14 @@ def merge_subscription_updates(warehouse: Warehouse, deliveries: DataFrame) -> D
     and merging the same updates again changes nothing.
     """
     states = repair_subscription_dates(as_states(SUBSCRIPTION_UPDATES.accepted(deliveries)))
-    loads = run_together(
-        warehouse.spark,
-        lambda: stage_upsert(warehouse, tables.FACT_SUBSCRIPTIONS, states, latest_states),
-        lambda: SUBSCRIPTION_UPDATES.stage_rejected(warehouse, deliveries),
-    )
+    with stored_briefly(states, "updates") as stored:
+        loads = run_together(
+            warehouse.spark,
+            lambda: stage_upsert(warehouse, tables.FACT_SUBSCRIPTIONS, stored, latest_states),
+            lambda: SUBSCRIPTION_UPDATES.stage_rejected(warehouse, deliveries),
+        )
     warehouse.publish(*loads)
+    warehouse.compact(tables.FACT_SUBSCRIPTIONS)
     return warehouse.read(tables.FACT_SUBSCRIPTIONS).drop("last_exported_at")
 
 

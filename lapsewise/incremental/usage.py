@@ -1,19 +1,27 @@
-"""Merging new and late usage records into the daily usage table."""
+"""Merging new, late and recovered usage records into the daily usage table."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewise.incremental.feeds import USAGE_FEED, stage_unseen, stage_upsert
+from lapsewise.functions.parsing import is_id, parse_date
+from lapsewise.incremental.feeds import USAGE_FEED, stage_unseen, touched_rows
+from lapsewise.plans import staging
 from lapsewise.plans.core import merge_usage_days
-from lapsewise.plans.tables import FACT_USAGE_DAILY, MERGED_USAGE_RECORDS
+from lapsewise.plans.kpis import usage_summary
+from lapsewise.plans.tables import FACT_USAGE_DAILY, MERGED_USAGE_RECORDS, USAGE_SUMMARY, quarantine
 from lapsewise.session import run_together
-from lapsewise.sources.warehouse import Warehouse
+from lapsewise.sources.scratch import cut_lineage
+from lapsewise.sources.warehouse import Load, Warehouse, partitions_of
+
+_DAY = list(FACT_USAGE_DAILY.key)
 
 
 def merge_usage_feed(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
-    """Add each record to its customer and day, once, rewriting only the months concerned.
+    """Add each record to its customer and day, once, writing only the days concerned.
 
     The merged records are published together with their sums, so that a rerun after a stop adds
     none of them twice. Returns the days changed by this run, each 'inserted' or 'updated'.
@@ -23,14 +31,47 @@ def merge_usage_feed(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
         lambda: stage_unseen(warehouse, MERGED_USAGE_RECORDS, USAGE_FEED.accepted(deliveries)),
         lambda: USAGE_FEED.stage_rejected(warehouse, deliveries),
     )
-    records = warehouse.read_staged(unseen)
-    months = stage_upsert(warehouse, FACT_USAGE_DAILY, records, merge_usage_days)
-    before = warehouse.read(FACT_USAGE_DAILY, months.supersedes)
-    warehouse.publish(months, unseen, rejected)
-
-    key = list(FACT_USAGE_DAILY.key)
-    changed = warehouse.read(FACT_USAGE_DAILY, months.supersedes).join(
-        records.select(*key).distinct(), key
+    before, days = _stage_days(warehouse, warehouse.read_staged(unseen))
+    warehouse.publish(days, unseen, rejected)
+    warehouse.compact(FACT_USAGE_DAILY)
+    existing = before.select(*_DAY, F.lit("updated").alias("action"))
+    return warehouse.read_staged(days).join(existing, _DAY, "left").fillna("inserted", "action")
+
+
+def replay_rejected_usage(warehouse: Warehouse, date_formats: Sequence[str]) -> DataFrame:
+    """Move the rejected records that have a customer and a date in these formats into the facts.
+
+    Facts, monthly summary and quarantine change in one step, so no record is lost or added twice.
+    Returns the days concerned as they are stored now, with their ``recovered_records``.
+    """
+    rejected = warehouse.read(quarantine("usage"))
+    day = parse_date(F.col("usage_date"), formats=date_formats)
+    is_recovered = is_id(F.col("customer_id")) & day.isNotNull()
+    redated = rejected.where(is_recovered).withColumn("usage_date", day.cast("string"))
+    records = cut_lineage(staging.USAGE.clean(redated), "recovered-usage")
+    (_, days), summary, remaining = run_together(
+        warehouse.spark,
+        lambda: _stage_days(warehouse, records),
+        lambda: warehouse.stage(USAGE_SUMMARY, restated_summary(warehouse, records, merged=False)),
+        lambda: warehouse.stage(quarantine("usage"), rejected.where(~is_recovered)),
     )
-    existing = before.select(*key, F.lit("updated").alias("action"))
-    return changed.join(existing, key, "left").fillna("inserted", "action")
+    warehouse.publish(days, summary, remaining)
+    counts = records.groupBy(*_DAY).agg(F.count("*").alias("recovered_records"))
+    return warehouse.read_staged(days).join(counts, _DAY)
+
+
+def restated_summary(warehouse: Warehouse, usage: DataFrame, merged: bool = True) -> DataFrame:
+    """The stored usage summary with the months of ``usage`` worked out again.
+
+    ``merged`` says whether the stored facts already include those rows.
+    """
+    months = warehouse.read(FACT_USAGE_DAILY, partitions_of(FACT_USAGE_DAILY, usage))
+    restated = usage_summary(months if merged else months.unionByName(usage))
+    return warehouse.read(USAGE_SUMMARY).join(restated, "month", "left_anti").union(restated)
+
+
+def _stage_days(warehouse: Warehouse, records: DataFrame) -> tuple[DataFrame, Load]:
+    """The stored days that the records fall on, and a patch that adds the records to them."""
+    before = touched_rows(warehouse, FACT_USAGE_DAILY, records)
+    after = merge_usage_days(before.unionByName(records.select(*before.columns)))
+    return before, warehouse.stage_patch(FACT_USAGE_DAILY, after)

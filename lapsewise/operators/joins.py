@@ -1,4 +1,4 @@
-"""A join that splits hot keys over many tasks."""
+"""Joins that split hot keys over many tasks, or that leave a large table unshuffled."""
 
 from __future__ import annotations
 
@@ -16,6 +16,14 @@ MAX_SLICES = 10_000
 MAX_HOT_KEYS = 10_000
 # Counting this many rows per slice sizes a hot key to within about a tenth.
 _COUNTED_PER_SLICE = 100
+# Keys are ids and dates, so this many take some tens of megabytes.
+MAX_BROADCAST_KEYS = 1_000_000
+
+
+def key_set(rows: DataFrame, *columns: str) -> DataFrame:
+    """The distinct keys of ``rows`` for a semi or anti join, broadcast if a count allows it."""
+    keys = rows.select(*columns).distinct()
+    return F.broadcast(keys) if rows.count() <= MAX_BROADCAST_KEYS else keys
 
 
 def salted_join(

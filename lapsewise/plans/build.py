@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lapsewise.plans import core, labels, staging, tables
 from lapsewise.plans.model import CHURN_RULE_NOTE, RECIPES, Model
@@ -31,10 +31,11 @@ LOADED_FROM = {
 # The core tables whose key comes from the export, so that two exported rows can contest it.
 NATURALLY_KEYED = (tables.DIM_CUSTOMER, tables.FACT_SUBSCRIPTIONS)
 
-# What the feeds have added to a table, which no longer holds once that table is replaced.
+# The log of what a feed has added to a table, and whatever else that feed has changed. None of
+# it holds any longer once the table is replaced.
 FEED_STATE = {
     tables.FACT_USAGE_DAILY: (tables.MERGED_USAGE_RECORDS,),
-    tables.FACT_PAYMENTS: (tables.APPENDED_PAYMENT_RECORDS,),
+    tables.FACT_PAYMENTS: (tables.APPENDED_PAYMENT_RECORDS, tables.MONTHLY_REVENUE),
     tables.CHURN_LABELS: (tables.LABELLED_UPDATES,),
 }
 
@@ -43,10 +44,13 @@ FEED_STATE = {
 class Build:
     """A build of ``target`` from the exports in ``source``; the two may be the same.
 
-    A table is published with a signature of its inputs and parameters, and a later build keeps
-    it for as long as that signature holds. A stopped build is thus resumed by running it again,
-    and a changed export or analysis date rebuilds just the tables downstream of it. ``force``
-    rebuilds regardless, as is needed after a change to the cleaning rules.
+    A table is published with a signature of its inputs and parameters. It is kept for as long as
+    that signature holds and nothing else has changed the table, so a stopped build is resumed by
+    running it again. ``force`` replaces the wanted tables regardless. ``keep_feeds`` also keeps
+    the tables that feeds or streams have changed.
+
+    Replacing a table forgets which feed records were applied to it. A stream keeps its progress:
+    its rows have no ids, and the export is taken to include the files that it has read.
     """
 
     source: Warehouse
@@ -54,6 +58,7 @@ class Build:
     analysis_date: date | None = None
     grace_days: int = labels.GRACE_DAYS
     force: bool = False
+    keep_feeds: bool = False
 
     def run(self, wanted: Sequence[Table] = (*tables.RAW, *tables.STORED)) -> dict[Table, str]:
         """Bring these tables up to date, and tell which were built and which kept.
@@ -70,40 +75,51 @@ class Build:
                 if table in tables.RAW or table in stored:
                     upstream = [steps[t] for t in _with_inputs([table]) if t in steps]
                     step = inheritable_thread_target(self.target.spark)(self._update)
-                    steps[table] = pool.submit(step, table, upstream)
+                    is_forced = self.force and table in wanted
+                    steps[table] = pool.submit(step, table, upstream, is_forced)
             return {table: step.result() for table, step in steps.items()}
 
-    def _update(self, table: Table, upstream: list[Future[str]]) -> str:
+    def is_up_to_date(self, table: Table) -> bool:
+        """Whether the table and all stored ones before it follow from the exports last linked."""
+        stored = (t for t in _with_inputs([table]) if t in RECIPES and self.target.has(t))
+        return self.target.has(table) and all(map(self._is_current, stored))
+
+    def adopt(self, table: Table, rows: DataFrame | None = None) -> None:
+        """Record that a table, replaced by ``rows`` if given, has caught up with its inputs."""
+        loads = [] if rows is None else [self.target.stage_checked(table, rows)]
+        self.target.publish(*loads, notes={signature_note(table): self._signature(table)})
+
+    def _update(self, table: Table, upstream: list[Future[str]], is_forced: bool) -> str:
         for step in upstream:
             step.result()
-        return self._link_export(table) if table in tables.RAW else self._build_table(table)
+        if table in tables.RAW:
+            return self._link_export(table)
+        return self._build_table(table) if is_forced or not self._is_current(table) else KEPT
 
     def _link_export(self, table: Table) -> str:
         spark, declared = self.target.spark, schemas.EXPORTS[table.name]
         locations = exports.locate_export(self.source, table)
-        signature, found = run_together(
+        signature, _ = run_together(
             spark,
             lambda: exports.fingerprint(spark, locations),
-            lambda: spark.read.parquet(*locations).schema,
+            lambda: exports.read_checked(spark, table.name, locations),
         )
-        schemas.require_columns(table.name, found, declared)
-        if self._is_current(table, signature):
+        if self.target.has(table) and self.target.note(signature_note(table)) == signature:
             return KEPT
         notes = {signature_note(table): signature}
         self.target.publish(self.target.stage_link(table, declared, locations), notes=notes)
         return BUILT
 
     def _build_table(self, table: Table) -> str:
-        signature = self._signature(table)
-        if self._is_current(table, signature):
-            return KEPT
-        model, notes = Model(self.target), {signature_note(table): signature}
+        model, notes = Model(self.target), {signature_note(table): self._signature(table)}
         if self._labels_churn(table):
             subscriptions = model[tables.SUBSCRIPTIONS_CLEAN]
             rule = labels.churn_rule(subscriptions, self.analysis_date, self.grace_days)
             model, notes[CHURN_RULE_NOTE] = Model(self.target, rule), rule.to_json()
         loads = self._stage_with_rejects(model, table)
-        self.target.publish(*loads, notes=notes, retire=FEED_STATE.get(table, ()))
+        notes[_built_note(table)] = loads[0].version
+        was_fed = table in FEED_STATE and self.target.has(FEED_STATE[table][0])
+        self.target.publish(*loads, notes=notes, retire=FEED_STATE[table] if was_fed else ())
         return BUILT
 
     def _labels_churn(self, table: Table) -> bool:
@@ -133,15 +149,16 @@ class Build:
             parts += [str(self.analysis_date), self.grace_days]
         return hashlib.sha256(json.dumps(parts).encode()).hexdigest()
 
-    def _version_of(self, table: Table) -> str | list[str]:
+    def _version_of(self, table: Table) -> str:
         if table in tables.RAW:
             return self.target.note(signature_note(table))
-        # Folders are never rewritten, so their names identify the contents of a stored table.
-        return self.target.folders(table) if self.target.has(table) else self._signature(table)
+        return self.target.version(table) if self.target.has(table) else self._signature(table)
 
-    def _is_current(self, table: Table, signature: str) -> bool:
-        recorded = self.target.note(signature_note(table))
-        return not self.force and self.target.has(table) and recorded == signature
+    def _is_current(self, table: Table) -> bool:
+        target = self.target
+        if not target.has(table) or target.note(signature_note(table)) != self._signature(table):
+            return False
+        return self.keep_feeds or target.note(_built_note(table)) == target.version(table)
 
 
 def build_tables(
@@ -151,9 +168,9 @@ def build_tables(
     wanted: Sequence[Table],
     analysis_date: date | None = None,
 ) -> Warehouse:
-    """Bring some tables of ``target`` up to date with the exports, and return the warehouse."""
+    """Replace some tables of ``target`` with what the exports give, and return the warehouse."""
     warehouse = open_target(spark, target)
-    Build(Warehouse(spark, source), warehouse, analysis_date).run(wanted)
+    Build(Warehouse(spark, source), warehouse, analysis_date, force=True).run(wanted)
     return warehouse
 
 
@@ -166,7 +183,7 @@ def warehouse_with(
     """
     warehouse = open_target(spark, target)
     if not all(map(warehouse.has, needed)):
-        Build(Warehouse(spark, source), warehouse).run(needed)
+        Build(Warehouse(spark, source), warehouse, keep_feeds=True).run(needed)
     return warehouse
 
 
@@ -183,6 +200,10 @@ def signature_note(table: Table) -> str:
     return f"signature:{table}"
 
 
+def _built_note(table: Table) -> str:
+    return f"built:{table}"
+
+
 def _inputs(table: Table) -> tuple[Table, ...]:
     return RECIPES[table].inputs if table in RECIPES else ()
 

@@ -1,7 +1,8 @@
 """Jobs that build the warehouse, or one part of it, from a folder of exports.
 
-Each returns its relation as published. Without a ``target`` it is built in scratch space. A view
-that is ``strict`` stops at an impossible date or an overflowing number instead of giving null.
+Each returns its relation as published. A table always replaces its earlier version, and feeds are
+undone in the stored tables that it is made from. Without a ``target`` it is built in scratch space.
+A view that is ``strict`` stops at an impossible date or overflowing number instead of giving null.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from lapsewise.plans.build import Build, build_tables
 from lapsewise.plans.labels import PINNED_DATE
 from lapsewise.plans.model import Model, open_model, view_name
 from lapsewise.quality.counters import row_count_summary, row_counts
-from lapsewise.quality.validation import validate
+from lapsewise.quality.validation import CHECK_DATE, store_report
 from lapsewise.sources.warehouse import Table, Warehouse, open_target
 
 
@@ -27,11 +28,12 @@ def build_warehouse(
     target: str | None = None,
     analysis_date: date | None = None,
     grace_days: int = labels.GRACE_DAYS,
-    force: bool = False,
+    today: date = CHECK_DATE,
 ) -> DataFrame:
-    """Build and validate the whole warehouse, and count the rows of its sixteen relations."""
+    """Replace and validate all tables, and count the rows of the sixteen relations."""
     warehouse = open_target(spark, target)
-    _complete(Build(Warehouse(spark, source), warehouse, analysis_date, grace_days, force))
+    build = Build(Warehouse(spark, source), warehouse, analysis_date, grace_days, force=True)
+    _complete(build, today)
     return row_count_summary(Model(warehouse))
 
 
@@ -41,10 +43,12 @@ def resume_warehouse_build(
     target: str,
     analysis_date: date | None = None,
     grace_days: int = labels.GRACE_DAYS,
+    today: date = CHECK_DATE,
 ) -> DataFrame:
     """Finish a stopped build, and report which tables were kept and which had to be built."""
     warehouse = Warehouse(spark, target)
-    actions = _complete(Build(Warehouse(spark, source), warehouse, analysis_date, grace_days))
+    build = Build(Warehouse(spark, source), warehouse, analysis_date, grace_days)
+    actions = _complete(build, today)
     done = [(table.name, actions[table]) for table in tables.STORED]
     return (
         row_counts(Model(warehouse), tables.STORED)
@@ -188,11 +192,10 @@ def usage_summary(spark: SparkSession, source: str, target: str | None = None) -
     return _built(spark, source, target, tables.USAGE_SUMMARY).orderBy("month")
 
 
-def _complete(build: Build) -> dict[Table, str]:
+def _complete(build: Build, today: date) -> dict[Table, str]:
     actions = build.run()
-    model = Model(build.target)
-    model.publish_views(*tables.STAGING)
-    build.target.materialize(tables.VALIDATION_REPORT, validate(model, date.today()))
+    Model(build.target).publish_views(*tables.STAGING)
+    store_report(build.target, today)
     return actions
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,6 +73,15 @@ class Model:
             return self[tables.FACT_USAGE_DAILY]
         return staging.USAGE.keyed(self[tables.USAGE_CLEAN])
 
+    def usage_within(self, *spans: tuple[date, date]) -> DataFrame:
+        """``usage`` on the days of the (first, last) spans. Other stored months are not opened."""
+        rows = None
+        if self.warehouse.has(tables.FACT_USAGE_DAILY):
+            months = set().union(*(tables.months_between(*span) for span in spans))
+            rows = self.warehouse.read(tables.FACT_USAGE_DAILY, months)
+        tests = (f"usage_date_clean BETWEEN DATE '{a}' AND DATE '{b}'" for a, b in spans)
+        return (self.usage if rows is None else rows).where(" OR ".join(tests))
+
     def features_from(self, fact: Table) -> DataFrame:
         """The customer features that one fact table yields."""
         if fact == tables.FACT_SUBSCRIPTIONS:

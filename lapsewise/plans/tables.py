@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from lapsewise.sources.warehouse import Table
 
 
@@ -13,6 +15,12 @@ def by_month(day: str) -> str:
     return f"least(greatest(year({day}) * 100 + month({day}), 200000), 210000)"
 
 
+def months_between(first: date, last: date) -> set[str]:
+    """The partitions of ``by_month`` that hold the days from ``first`` through ``last``."""
+    numbers = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
+    return {str(min(max(n // 12 * 100 + n % 12 + 1, 200000), 210000)) for n in numbers}
+
+
 def by_hash(column: str, buckets: int = 16) -> str:
     """Partitioning into evenly filled buckets. A large bucket is still written by many tasks."""
     return f"pmod(hash({column}), {buckets})"

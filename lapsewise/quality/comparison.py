@@ -5,8 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewise.operators.frames import small_frame, union_all
+from lapsewise.plans import tables
+from lapsewise.plans.model import Model
+from lapsewise.quality.counters import row_counts
 from lapsewise.quality.findings import findings
-from lapsewise.sources.warehouse import Table
+from lapsewise.sources.warehouse import Table, Warehouse
+
+REBUILD_DIFFERENCES = Table("quality", "rebuild_differences")
+# Doubles that are at most this far apart count as equal.
+TOLERANCE = 1e-6
 
 
 def compare_table(table: Table, old: DataFrame, new: DataFrame) -> DataFrame:
@@ -24,3 +32,46 @@ def compare_table(table: Table, old: DataFrame, new: DataFrame) -> DataFrame:
     paired = before.join(after, list(table.key), "full")
     counts = findings(table, paired, {name: f"count_if({test})" for name, test in counted.items()})
     return counts.selectExpr("table_name", "check_name AS difference", "value AS row_count")
+
+
+def audit_changes(before: Warehouse, after: Warehouse) -> DataFrame:
+    """Store in ``after`` the keys of the rows that differ from ``before``, and count them by table.
+
+    Columns that only feeds had added are not compared.
+    """
+    differing = union_all(_differences(t, before.read(t), after.read(t)) for t in tables.STORED)
+    kinds = ("added", "removed", "changed")
+    counts = after.materialize(REBUILD_DIFFERENCES, differing).groupBy("table_name")
+    counts = counts.agg(*(F.count_if(F.col("difference") == k).alias(f"{k}_rows") for k in kinds))
+    widths = [(table.name, len(after.read(table).columns)) for table in tables.STORED]
+    return (
+        small_frame(after.spark, widths, "table_name string, column_count int")
+        .join(row_counts(Model(after), tables.STORED), "table_name")
+        .join(counts, "table_name", "left")
+        .fillna(0)
+        .selectExpr(
+            *counts.columns,
+            "row_count - added_rows - changed_rows AS unchanged_rows",
+            "column_count",
+        )
+    )
+
+
+def _differences(table: Table, old: DataFrame, new: DataFrame) -> DataFrame:
+    # A KPI table has one row for each value of its first column.
+    key = list(table.key or new.columns[:1])
+    figures = {column: kind for column, kind in new.dtypes if column not in key}
+    agree = " AND ".join(
+        f"(before.{c} <=> after.{c}"
+        + (f" OR abs(before.{c} - after.{c}) <= {TOLERANCE})" if kind == "double" else ")")
+        for c, kind in figures.items()
+    )
+    before = old.select(F.struct(*key).alias("key"), F.struct(*figures).alias("before"))
+    after = new.select(F.struct(*key).alias("key"), F.struct(*figures).alias("after"))
+    compared = before.join(after, "key", "full").selectExpr(
+        f"'{table.name}' AS table_name",
+        f"""CASE WHEN before IS NULL THEN 'added' WHEN after IS NULL THEN 'removed'
+                 WHEN ({agree}) IS NOT TRUE THEN 'changed' END AS difference""",
+        "to_json(key) AS key",
+    )
+    return compared.where("difference IS NOT NULL")

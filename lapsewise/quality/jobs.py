@@ -18,11 +18,10 @@ from lapsewise.plans.labels import PINNED_DATE
 from lapsewise.plans.model import Model, open_model
 from lapsewise.quality import cleaning_audits, counters, gate, reconciliation, validation
 from lapsewise.quality.comparison import compare_table
+from lapsewise.quality.deliveries import check_delivery
+from lapsewise.quality.validation import CHECK_DATE
 from lapsewise.sources.warehouse import Table, open_target
 
-# The day after which a signup is implausible, unless the caller names another.
-CHECK_DATE = date(2026, 8, 1)
-
 
 def validation_suite(spark: SparkSession, source: str, today: date = CHECK_DATE) -> DataFrame:
     """Run all 24 checks over the staging, core and analytics layers."""
@@ -89,6 +88,11 @@ def staging_distributions(spark: SparkSession, source: str) -> DataFrame:
     return counters.staging_distributions(open_model(spark, source))
 
 
+def check_deliveries(spark: SparkSession, source: str) -> DataFrame:
+    """Check the columns of all exports and feeds in a folder, and report every fault together."""
+    return check_delivery(spark, source)
+
+
 def enforce_keys(
     spark: SparkSession, source: str, target: str | None = None, strict: bool = False
 ) -> DataFrame:

@@ -20,9 +20,11 @@ from lapsewise.quality.findings import (
     findings,
     orphans,
 )
-from lapsewise.sources.warehouse import Table
+from lapsewise.sources.warehouse import Table, Warehouse
 
 EARLIEST_SIGNUP = date(2015, 1, 1)
+# The day after which a signup is implausible, unless the caller names another.
+CHECK_DATE = date(2026, 8, 1)
 
 # The wording of the report.
 PASS = "PASS"
@@ -37,6 +39,11 @@ def validate(model: Model, today: date) -> DataFrame:
     return union_all(layers)
 
 
+def store_report(warehouse: Warehouse, today: date) -> None:
+    """Validate the warehouse as it stands, and replace its stored report."""
+    warehouse.materialize(tables.VALIDATION_REPORT, validate(Model(warehouse), today))
+
+
 def validate_staging(model: Model, today: date) -> DataFrame:
     """Look for missing ids, implausible signups, swapped dates and negative amounts."""
     has_customer = {"null_customer_id": _expect_none(ROWS_WITHOUT_CUSTOMER)}

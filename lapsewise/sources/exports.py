@@ -1,14 +1,23 @@
-"""Finding and reading the Parquet exports and feeds of a source folder."""
+"""Finding, checking and reading the Parquet exports and feeds of a source folder."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from lapsewise.sources import schemas
 from lapsewise.sources.warehouse import Table, Warehouse
 
+# For each type, a SQL value that no export holds. It marks a column that a file lacks.
+_ABSENT = {
+    "string": r"'\U0010FFFF absent'",
+    "bigint": "-9223372036854775807L",
+    "timestamp": "TIMESTAMP '9999-12-31 23:59:59.999998Z'",
+}
+
 
 def locate_export(source: Warehouse, table: Table) -> list[str]:
     """Where a raw table lies: in the source's raw layer, or else in ``raw_<name>.parquet``."""
@@ -22,17 +31,60 @@ def locate_export(source: Warehouse, table: Table) -> list[str]:
 
 def read_export(source: Warehouse, table: Table) -> DataFrame:
     """A raw table, read with its declared all-text schema."""
-    reader = source.spark.read.schema(schemas.EXPORTS[table.name])
-    return reader.parquet(*locate_export(source, table))
+    return read_checked(source.spark, table.name, locate_export(source, table))
 
 
 def read_feed(spark: SparkSession, source: str, name: str) -> DataFrame:
     """The deliveries of a feed in ``<source>/<name>.parquet``, read with its declared schema."""
-    location, declared = f"{source}/{name}.parquet", schemas.FEEDS[name]
-    missing = sorted({*declared.names} - {*spark.read.parquet(location).columns})
-    if missing:
-        raise schemas.ExportError(f"Feed {name} lacks the columns {', '.join(missing)}")
-    return spark.read.schema(declared).parquet(location)
+    return read_checked(spark, name, [f"{source}/{name}.parquet"])
+
+
+def read_checked(spark: SparkSession, name: str, locations: Sequence[str]) -> DataFrame:
+    """The named export or feed, or ``ExportError`` unless every file has all of its columns.
+
+    Read with its declared schema alone, a file that lost a column would silently give nulls.
+    """
+    declared = schemas.DECLARED[name]
+    faults = column_faults(spark, locations, declared)
+    schemas.refuse_faults(name, [f"{column} is {fault}" for column, fault in faults.items()])
+    return spark.read.schema(declared).parquet(*locations)
+
+
+def column_faults(
+    spark: SparkSession, locations: Sequence[str], declared: StructType
+) -> dict[str, str]:
+    """The declared columns that are 'missing' from any file, or else the other type they have."""
+    one_file = spark.read.parquet(*locations)
+    types = dict(one_file.dtypes)
+    faults = {
+        field.name: types.get(field.name, "missing")
+        for field in declared
+        if types.get(field.name) != field.dataType.simpleString()
+    }
+    if len(one_file.inputFiles()) > 1:
+        others = StructType([field for field in declared if field.name not in faults])
+        rows = spark.read.schema(marking_absence(others)).parquet(*locations)
+        # A file's statistics rule out the marks, so of a sound file only the footer is read.
+        marked = rows.where(" OR ".join(["false", *map(_is_absent, others)]))
+        absent = marked.select(F.explode(absent_columns(others))).distinct().collect()
+        faults |= {column: "missing" for (column,) in sorted(absent)}
+    return faults
+
+
+def marking_absence(declared: StructType) -> StructType:
+    """A schema under which Spark fills a column that a file lacks with a mark, not with nulls."""
+    return StructType(
+        [
+            StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": _mark(field)})
+            for field in declared
+        ]
+    )
+
+
+def absent_columns(declared: StructType) -> Column:
+    """For a row read with ``marking_absence``, the names of the columns that its file lacks."""
+    names = (F.when(F.expr(_is_absent(field)), field.name) for field in declared)
+    return F.array_compact(F.array(*names))
 
 
 def fingerprint(spark: SparkSession, locations: Sequence[str]) -> str:
@@ -41,3 +93,11 @@ def fingerprint(spark: SparkSession, locations: Sequence[str]) -> str:
     digest = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))")
     file_count, combined_hash = digest.first()
     return f"{file_count}:{combined_hash}"
+
+
+def _mark(field: StructField) -> str:
+    return _ABSENT[field.dataType.simpleString()]
+
+
+def _is_absent(field: StructField) -> str:
+    return f"{field.name} = {_mark(field)}"

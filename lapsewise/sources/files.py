@@ -15,6 +15,7 @@ class Folder:
         path = self._new_path(str(location))
         self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri: str = self._files.makeQualified(path).toString()
+        self._own: set[str] = set()
 
     def locate(self, name: str) -> str:
         """The full location of an entry. A name that is already a full location stays as it is."""
@@ -39,6 +40,17 @@ class Folder:
         """Create a subfolder unless it exists."""
         self._files.mkdirs(self._path(name))
 
+    def new_name(self, parent: str) -> str:
+        """A random, unused name inside a subfolder. Only such entries can be removed again."""
+        name = f"{parent}/{uuid.uuid4().hex}"
+        self._own.add(name)
+        return name
+
+    def remove_if_own(self, name: str) -> None:
+        """Remove a folder that this very object has named, or one directly inside such a folder."""
+        if name in self._own or name.rpartition("/")[0] in self._own:
+            self._files.delete(self._path(name), True)
+
     def read_text(self, name: str) -> str:
         """The contents of a small file."""
         stream = self._files.open(self._path(name))

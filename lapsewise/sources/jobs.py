@@ -26,8 +26,9 @@ def ingest_csv_folder(
 def stored_folders(spark: SparkSession, source: str) -> DataFrame:
     """List the folders of each table in a warehouse, and which of them are current.
 
-    Outside tools can read the current ones as plain Parquet. The others hold replaced versions
-    and abandoned loads, and may be deleted while no job is running.
+    Outside tools can read the current ones as plain Parquet; the rows in a patch replace those
+    with the same key, the highest ``_patch`` winning. The other folders hold replaced versions and
+    abandoned loads, and may be deleted while no job is running.
     """
-    schema = "table_name string, location string, is_current boolean"
+    schema = "table_name string, location string, is_current boolean, is_patch boolean"
     return small_frame(spark, sorted(Warehouse(spark, source).inventory()), schema)

@@ -53,20 +53,7 @@ FEEDS = {
     "payment_feed": _feed("record_id", PAYMENTS),
     "usage_feed": _feed("record_id", USAGE),
 }
-
-
-def require_columns(name: str, found: StructType, declared: StructType) -> None:
-    """Raise ``ExportError`` unless every declared column is there with its type.
-
-    Read with its declared schema, an export that lost a column would silently give nulls.
-    """
-    types = {field.name: field.dataType.simpleString() for field in found}
-    faults = [
-        f"{field.name} is {types.get(field.name, 'missing')}"
-        for field in declared
-        if types.get(field.name) != field.dataType.simpleString()
-    ]
-    refuse_faults(name, faults)
+DECLARED = {**EXPORTS, **FEEDS}
 
 
 def refuse_faults(name: str, faults: list[str]) -> None:

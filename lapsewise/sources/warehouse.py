@@ -4,6 +4,9 @@ Overwriting Parquet in place loses the old table before the new one is complete.
 *stages* its rows in a new folder and then *publishes* them by adding a numbered manifest, a
 small JSON file that lists the current folders of every table. A job that stops before that has
 changed nothing, and tables published together appear together.
+
+An upsert writes only the rows that it changes, as a *patch*. Reading lets the latest patch of a
+key hide its older rows, and ``compact`` folds patches into the table once there are many.
 """
 
 from __future__ import annotations
@@ -13,15 +16,15 @@ import logging
 import threading
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any, Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lapsewise.operators.frames import empty_frame
+from lapsewise.operators.frames import empty_frame, union_all
 from lapsewise.operators.keys import enforce_key
 from lapsewise.session import run_together
 from lapsewise.sources.files import Folder
@@ -32,6 +35,7 @@ MAX_FOLDERS = 64
 
 _MANIFESTS = "_manifests"
 _PARTITION = "part"
+_PATCH_NUMBER = "_patch"
 _WHOLE_TABLE = ""
 _PUBLISHING = threading.Lock()
 
@@ -53,6 +57,9 @@ class Table:
     ``distribution`` says how a load is shuffled so that it does not leave a small file in every
     partition from every task: by 'hash' of the partition, by 'range' of partition and ``sort_by``,
     which also keeps neighbouring rows in one file, or 'none' if loads span few partitions anyway.
+
+    A patch replaces all rows that share its ``patch_by`` columns, or else its key. Those columns
+    must settle the partition.
     """
 
     layer: str
@@ -61,6 +68,7 @@ class Table:
     partition_by: str | None = None
     sort_by: tuple[str, ...] = ()
     distribution: Literal["hash", "range", "none"] = "hash"
+    patch_by: tuple[str, ...] = ()
 
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
@@ -70,22 +78,31 @@ class Table:
 class Load:
     """Staged rows, and the partitions they supersede once published (None: the whole table).
 
-    ``basis`` is the table's manifest entry at the time of staging, if it had one.
+    ``basis`` is the table's manifest entry at the time of staging, if it had one. ``version``
+    names the rows that the table will hold.
     """
 
     table: Table
     basis: dict | None
     schema: StructType
     folders: Mapping[str, Sequence[str]]
+    version: str
     supersedes: Sequence[str] | None = None
+    is_patch: bool = False
 
 
 class Warehouse:
-    """The tables under one root, as they stood when it was opened or last published to."""
+    """The tables under one root, as they stood when it was opened or last published to.
+
+    With ``keep_versions``, the folders that this object has itself written are removed once they
+    have been replaced for more than that many publishing steps. No other folder ever is.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keep_versions: int | None = None):
         self.spark = spark
         self.root = Folder(spark, root)
+        self._keep_versions = keep_versions
+        self._replaced: list[set[str]] = []
         latest = self.root.last_match(f"{_MANIFESTS}/*.json")
         self._version = int(latest.removesuffix(".json")) if latest else 0
         self._manifest = self._read_manifest(self._version)
@@ -110,16 +127,42 @@ class Warehouse:
         """A value that was published along with some tables."""
         return self._manifest["notes"].get(name, default)
 
+    def version(self, table: Table) -> str:
+        """A name for the table's rows, which changes whenever they may have."""
+        return self._entry(table).get("version", "")
+
     def folders(self, table: Table, partitions: Iterable[str] | None = None) -> list[str]:
         """Where a table, or some of its partitions, is stored, relative to the root."""
-        stored = self._entry(table)["folders"]
-        wanted = sorted(stored if partitions is None else partitions)
-        return [folder for partition in wanted for folder in stored.get(partition, ())]
-
-    def read(self, table: Table, partitions: Iterable[str] | None = None) -> DataFrame:
-        """A published table, or some of its partitions. Later changes don't affect the frame."""
-        schema = StructType.fromJson(self._entry(table)["schema"])
-        return self._scan(schema, self.folders(table, partitions))
+        entry = self._entry(table)
+        wanted = _partitions(entry, partitions)
+        return _listed(entry, "folders", wanted) + _listed(entry, "patches", wanted)
+
+    def read(
+        self, table: Table, partitions: Iterable[str] | None = None, only: DataFrame | None = None
+    ) -> DataFrame:
+        """A published table, or some of its partitions. Later changes don't affect the frame.
+
+        ``only`` holds values of key columns. Other rows are left out before any is shuffled.
+        """
+        entry = self._entry(table)
+        schema, wanted = StructType.fromJson(entry["schema"]), _partitions(entry, partitions)
+        patched = [partition for partition in wanted if partition in entry.get("patches", {})]
+
+        def scan(columns: StructType, kind: str, among: Iterable[str]) -> DataFrame:
+            rows = self._scan(columns, _listed(entry, kind, among))
+            if only is None:
+                return rows
+            return rows.join(only, only.columns, "left_semi").select(*columns.names)
+
+        plain = scan(schema, "folders", (p for p in wanted if p not in patched))
+        if not patched:
+            return plain
+        by = list(table.patch_by or table.key)
+        patches = scan(StructType([*schema]).add(_PATCH_NUMBER, "integer"), "patches", patched)
+        unchanged = scan(schema, "folders", patched).join(patches.select(*by), by, "left_anti")
+        age = F.rank().over(Window.partitionBy(*by).orderBy(F.desc(_PATCH_NUMBER)))
+        latest = patches.withColumn(_PATCH_NUMBER, age).where(F.col(_PATCH_NUMBER) == 1)
+        return union_all([plain, unchanged, latest.drop(_PATCH_NUMBER)])
 
     def read_staged(self, load: Load) -> DataFrame:
         """The rows of one load, whether or not it is published."""
@@ -128,12 +171,12 @@ class Warehouse:
     def stage(self, table: Table, rows: DataFrame, partitions: Sequence[str] | None = None) -> Load:
         """Write ``rows`` as the next contents of the table, or of just those partitions."""
         basis = _entry_in(self._manifest, table)
-        folder = f"{table.layer}/{table.name}/{uuid.uuid4().hex}"
+        folder = self.root.new_name(f"{table.layer}/{table.name}")
         location = self.root.locate(folder)
         if table.partition_by is None:
             ordered = rows.sortWithinPartitions(*table.sort_by) if table.sort_by else rows
             ordered.write.parquet(location)
-            return Load(table, basis, rows.schema, {_WHOLE_TABLE: [folder]}, partitions)
+            return Load(table, basis, rows.schema, {_WHOLE_TABLE: [folder]}, folder, partitions)
         placed = rows.withColumn(_PARTITION, F.expr(table.partition_by))
         if table.distribution == "range":
             placed = placed.repartitionByRange(_PARTITION, *table.sort_by)
@@ -143,12 +186,17 @@ class Warehouse:
         ordered = placed.sortWithinPartitions(_PARTITION, *table.sort_by)
         ordered.write.partitionBy(_PARTITION).parquet(location)
         folders = {part: [written] for part, written in self._partitions_in(folder).items()}
-        return Load(table, basis, rows.schema, folders, partitions)
+        return Load(table, basis, rows.schema, folders, folder, partitions)
 
     def stage_append(self, table: Table, rows: DataFrame) -> Load:
         """Write ``rows`` as an addition to the table. New columns are null in older rows."""
         return self.stage(table, rows, partitions=())
 
+    def stage_patch(self, table: Table, rows: DataFrame) -> Load:
+        """Write ``rows`` to replace the stored ones with their keys, or to be added to them."""
+        load = self.stage_append(table, rows.withColumn(_PATCH_NUMBER, F.lit(self._version)))
+        return replace(load, schema=rows.schema, is_patch=True)
+
     def stage_all(self, contents: Mapping[Table, DataFrame]) -> list[Load]:
         """Write the next contents of several tables side by side."""
         return run_together(self.spark, *(partial(self.stage, *item) for item in contents.items()))
@@ -156,7 +204,8 @@ class Warehouse:
     def stage_link(self, table: Table, schema: StructType, locations: Sequence[str]) -> Load:
         """Point the table to Parquet files where they already lie, instead of copying them."""
         folders = [location.removeprefix(f"{self.root.uri}/") for location in locations]
-        return Load(table, _entry_in(self._manifest, table), schema, {_WHOLE_TABLE: folders})
+        basis = _entry_in(self._manifest, table)
+        return Load(table, basis, schema, {_WHOLE_TABLE: folders}, uuid.uuid4().hex)
 
     def stage_checked(self, table: Table, rows: DataFrame) -> Load:
         """Write the table's next contents, and raise ``KeyViolation`` unless their key holds."""
@@ -183,24 +232,33 @@ class Warehouse:
                 version = self._latest_from(version)
                 manifest = self._read_manifest(version)
             self._version, self._manifest = version, successor
+            if self._keep_versions is not None:
+                self._expire(_all_folders(manifest) - _all_folders(successor))
         log.info("Published %s in %s", ", ".join(str(load.table) for load in loads), self.root.uri)
 
     def compact(self, table: Table, max_folders: int = MAX_FOLDERS) -> None:
-        """Rewrite the partitions that appends have scattered over too many folders."""
-        stored = self._entry(table)["folders"]
-        crowded = [partition for partition in stored if len(stored[partition]) > max_folders]
+        """Rewrite the partitions that appends and patches have scattered over too many folders."""
+        stored = _partitions(self._entry(table))
+        crowded = [p for p in stored if len(self.folders(table, [p])) > max_folders]
         if crowded:
-            self.publish(self.stage(table, self.read(table, crowded), crowded))
+            load = self.stage(table, self.read(table, crowded), crowded)
+            self.publish(replace(load, version=self.version(table)))
 
-    def inventory(self) -> Iterator[tuple[str, str, bool]]:
-        """Each folder written for a published table: the table, where, and if it is current."""
+    def inventory(self) -> Iterator[tuple[str, str, bool, bool]]:
+        """Each folder of a published table: the table, where, if it is current, and if a patch."""
+        current = _all_folders(self._manifest)
         for name, entry in self._manifest["tables"].items():
-            current = {folder for folders in entry["folders"].values() for folder in folders}
-            home = name.replace(".", "/")
+            home, patches = name.replace(".", "/"), _listed(entry, "patches", _partitions(entry))
             for load in self.root.entries(home):
                 folder = f"{home}/{load}"
                 for written in self._partitions_in(folder).values() or [folder]:
-                    yield name, self.root.locate(written), written in current
+                    yield name, self.root.locate(written), written in current, written in patches
+
+    def _expire(self, replaced: set[str]) -> None:
+        self._replaced.append(replaced)
+        if len(self._replaced) > self._keep_versions:
+            for folder in self._replaced.pop(0):
+                self.root.remove_if_own(folder)
 
     def _partitions_in(self, folder: str) -> dict[str, str]:
         prefix = f"{_PARTITION}="
@@ -228,9 +286,11 @@ class Warehouse:
         return json.loads(self.root.read_text(_manifest_file(version)))
 
 
-def open_target(spark: SparkSession, target: str | None) -> Warehouse:
+def open_target(
+    spark: SparkSession, target: str | None, keep_versions: int | None = None
+) -> Warehouse:
     """The warehouse at ``target``, or a new one in scratch space for a trial run."""
-    return Warehouse(spark, target or scratch_folder(spark, "warehouse"))
+    return Warehouse(spark, target or scratch_folder(spark, "warehouse"), keep_versions)
 
 
 def partitions_of(table: Table, rows: DataFrame) -> list[str]:
@@ -246,6 +306,24 @@ def _entry_in(manifest: dict, table: Table) -> dict | None:
     return manifest["tables"].get(str(table))
 
 
+def _partitions(entry: dict, named: Iterable[str] | None = None) -> list[str]:
+    return sorted({*entry["folders"], *entry.get("patches", {})} if named is None else named)
+
+
+def _listed(entry: dict, kind: str, partitions: Iterable[str]) -> list[str]:
+    """The plain 'folders' or the 'patches' of some partitions."""
+    return [folder for partition in partitions for folder in entry.get(kind, {}).get(partition, ())]
+
+
+def _all_folders(manifest: dict) -> set[str]:
+    return {
+        folder
+        for entry in manifest["tables"].values()
+        for kind in ("folders", "patches")
+        for folder in _listed(entry, kind, _partitions(entry))
+    }
+
+
 def _with_changes(
     manifest: dict, loads: Sequence[Load], notes: Mapping[str, Any], retire: Sequence[Table]
 ) -> dict:
@@ -255,10 +333,12 @@ def _with_changes(
         name = str(load.table)
         if _entry_in(manifest, load.table) != load.basis:
             raise ConcurrentChange(f"Another job has changed {name}; run this again")
-        folders = {}
-        if load.supersedes is not None and name in tables:
-            folders = {p: f for p, f in tables[name]["folders"].items() if p not in load.supersedes}
+        entry = {"schema": load.schema.jsonValue(), "version": load.version}
+        for kind in ("folders", "patches"):
+            stored = {} if load.supersedes is None else tables.get(name, {}).get(kind, {})
+            entry[kind] = {p: folders for p, folders in stored.items() if p not in load.supersedes}
+        listing = entry["patches" if load.is_patch else "folders"]
         for partition, added in load.folders.items():
-            folders[partition] = [*folders.get(partition, ()), *added]
-        tables[name] = {"schema": load.schema.jsonValue(), "folders": folders}
+            listing[partition] = [*listing.get(partition, ()), *added]
+        tables[name] = entry
     return {"tables": tables, "notes": {**manifest["notes"], **notes}}

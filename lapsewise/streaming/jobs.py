@@ -2,6 +2,7 @@
 
 Each takes in the files that are new since its last run into ``target`` and returns the table it
 maintains. Given an ``interval`` such as '1 hour', it keeps running and looks for files that often.
+With ``keep_versions``, it removes what it has written and replaced more than that many steps ago.
 """
 
 from __future__ import annotations
@@ -26,9 +27,10 @@ def stream_usage_daily(
     target: str | None = None,
     files_per_batch: int | None = None,
     interval: str | None = None,
+    keep_versions: int | None = None,
 ) -> DataFrame:
     """Keep the daily usage facts current from raw usage records."""
-    inbox = _Inbox(spark, source, target, files_per_batch, interval)
+    inbox = _Inbox(spark, source, target, files_per_batch, interval, keep_versions)
     return inbox.catch_up(tables.FACT_USAGE_DAILY, usage.stream_usage_daily, "usage")
 
 
@@ -38,9 +40,10 @@ def stream_activity_periods(
     target: str | None = None,
     files_per_batch: int | None = None,
     interval: str | None = None,
+    keep_versions: int | None = None,
 ) -> DataFrame:
     """Keep each customer's periods of use current, split at silences of over 30 days."""
-    inbox = _Inbox(spark, source, target, files_per_batch, interval)
+    inbox = _Inbox(spark, source, target, files_per_batch, interval, keep_versions)
     return inbox.catch_up(usage.ACTIVITY_PERIODS, usage.stream_activity_periods, "usage")
 
 
@@ -50,9 +53,10 @@ def stream_feed_quality(
     target: str | None = None,
     files_per_batch: int | None = None,
     interval: str | None = None,
+    keep_versions: int | None = None,
 ) -> DataFrame:
     """Clean the usage feed, and monitor its redeliveries, missing keys and lateness per hour."""
-    inbox = _Inbox(spark, source, target, files_per_batch, interval)
+    inbox = _Inbox(spark, source, target, files_per_batch, interval, keep_versions)
     return inbox.catch_up(usage.FEED_QUALITY, usage.stream_feed_quality, "usage_feed")
 
 
@@ -62,9 +66,10 @@ def stream_monthly_revenue(
     target: str | None = None,
     files_per_batch: int | None = None,
     interval: str | None = None,
+    keep_versions: int | None = None,
 ) -> DataFrame:
     """Keep monthly revenue current from raw payments, restating old months for late ones."""
-    inbox = _Inbox(spark, source, target, files_per_batch, interval)
+    inbox = _Inbox(spark, source, target, files_per_batch, interval, keep_versions)
     revenue = inbox.catch_up(tables.MONTHLY_REVENUE, payments.stream_monthly_revenue, "payments")
     return revenue.orderBy("month")
 
@@ -75,6 +80,7 @@ def stream_late_payment_alerts(
     target: str | None = None,
     files_per_batch: int | None = None,
     interval: str | None = None,
+    keep_versions: int | None = None,
     customers: str | None = None,
 ) -> DataFrame:
     """Alert the retention team when a current customer pays late.
@@ -83,7 +89,7 @@ def stream_late_payment_alerts(
     """
     model = open_model(spark, customers) if customers else None
     start = partial(payments.stream_late_payment_alerts, customers=model)
-    inbox = _Inbox(spark, source, target, files_per_batch, interval)
+    inbox = _Inbox(spark, source, target, files_per_batch, interval, keep_versions)
     return inbox.catch_up(payments.LATE_PAYMENT_ALERTS, start, "payment_feed")
 
 
@@ -93,9 +99,10 @@ def stream_charges_after_cancellation(
     target: str | None = None,
     files_per_batch: int | None = None,
     interval: str | None = None,
+    keep_versions: int | None = None,
 ) -> DataFrame:
     """Flag customers who are charged within 30 days after a cancellation."""
-    return _Inbox(spark, source, target, files_per_batch, interval).catch_up(
+    return _Inbox(spark, source, target, files_per_batch, interval, keep_versions).catch_up(
         payments.CHARGES_AFTER_CANCELLATION,
         payments.stream_charges_after_cancellation,
         "subscription_updates",
@@ -109,9 +116,10 @@ def stream_subscription_state(
     target: str | None = None,
     files_per_batch: int | None = None,
     interval: str | None = None,
+    keep_versions: int | None = None,
 ) -> DataFrame:
     """Keep each subscription's latest state from updates that come late and more than once."""
-    return _Inbox(spark, source, target, files_per_batch, interval).catch_up(
+    return _Inbox(spark, source, target, files_per_batch, interval, keep_versions).catch_up(
         subscriptions.SUBSCRIPTION_STATE,
         subscriptions.stream_subscription_state,
         "subscription_updates",
@@ -124,9 +132,10 @@ def stream_cancellation_windows(
     target: str | None = None,
     files_per_batch: int | None = None,
     interval: str | None = None,
+    keep_versions: int | None = None,
 ) -> DataFrame:
     """Watch cancellations and the fees at stake, per reason, in sliding 24-hour windows."""
-    return _Inbox(spark, source, target, files_per_batch, interval).catch_up(
+    return _Inbox(spark, source, target, files_per_batch, interval, keep_versions).catch_up(
         subscriptions.CANCELLATION_WINDOWS,
         subscriptions.stream_cancellation_windows,
         "subscription_updates",
@@ -140,11 +149,12 @@ class _Inbox:
     target: str | None
     files_per_batch: int | None
     interval: str | None
+    keep_versions: int | None
 
     def catch_up(
         self, table: Table, start: Callable[..., StreamingQuery], *names: str
     ) -> DataFrame:
-        warehouse = open_target(self.spark, self.target)
+        warehouse = open_target(self.spark, self.target, self.keep_versions)
         streams = [
             read_deliveries(self.spark, f"{self.source}/{name}", name, self.files_per_batch)
             for name in names

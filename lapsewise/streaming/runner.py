@@ -5,22 +5,34 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lapsewise.sources import schemas
+from lapsewise.sources.exports import absent_columns, marking_absence
 from lapsewise.sources.warehouse import Load, Warehouse
 
 
 def read_deliveries(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, with the named export's or feed's schema."""
-    reader = spark.readStream.schema({**schemas.EXPORTS, **schemas.FEEDS}[name])
+    """The Parquet files that arrive in a folder, with the named export's or feed's schema.
+
+    A file that lacks a column stops the stream before its batch takes effect.
+    """
+    declared = schemas.DECLARED[name]
+    reader = spark.readStream.schema(marking_absence(declared))
     # By default Spark skips a file whose timestamp is a week behind the newest, as in a backfill.
     reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    absent = absent_columns(declared)
+    complaint = F.concat(F.lit(f"A delivery of {name} lacks "), F.array_join(absent, ", "))
+    sound = reader.parquet(folder).where(F.assert_true(F.size(absent) == 0, complaint).isNull())
+    # The marks must not pass into the schemas of stored tables.
+    for column in declared.names:
+        sound = sound.withMetadata(column, {})
+    return sound
 
 
 def maintain(

@@ -8,7 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lapsewise.functions.dates import utc_date, utc_hour
 from lapsewise.functions.decimals import total
-from lapsewise.incremental.feeds import USAGE_FEED, stage_increments, stage_unseen, stage_upsert
+from lapsewise.incremental.feeds import (
+    USAGE_FEED,
+    stage_increments,
+    stage_unseen,
+    stage_upsert,
+    touched_rows,
+)
 from lapsewise.operators.frames import union_all
 from lapsewise.operators.timelines import (
     first_active_day,
@@ -17,14 +23,18 @@ from lapsewise.operators.timelines import (
     monthly_activity,
 )
 from lapsewise.plans import staging, tables
-from lapsewise.plans.core import merge_usage_days
+from lapsewise.plans.core import fact_usage_daily, merge_usage_days
 from lapsewise.session import run_together
 from lapsewise.sources.scratch import stored_briefly
-from lapsewise.sources.warehouse import Load, Table, Warehouse, partitions_of
+from lapsewise.sources.warehouse import Load, Table, Warehouse
 from lapsewise.streaming.runner import maintain
 
 ACTIVITY_PERIODS = Table(
-    "live", "activity_periods", ("customer_id", "first_day"), tables.by_hash("customer_id")
+    "live",
+    "activity_periods",
+    ("customer_id", "first_day"),
+    tables.by_hash("customer_id"),
+    patch_by=("customer_id",),
 )
 DAYS_SEEN = Table("feeds", "days_seen", ("customer_id", "month"), tables.by_month("month"))
 CLEAN_USAGE_RECORDS = tables.feed_log("live", "usage_records", "record_id")
@@ -40,12 +50,15 @@ def stream_usage_daily(
 ) -> StreamingQuery:
     """Add raw usage records to the daily usage facts, however late they come."""
 
+    def stage_days(batch: DataFrame) -> Load:
+        with stored_briefly(fact_usage_daily(staging.USAGE.clean(batch)), "usage-days") as days:
+            return stage_upsert(warehouse, tables.FACT_USAGE_DAILY, days, merge_usage_days)
+
     def stage_batch(batch: DataFrame) -> list[Load]:
-        records = staging.USAGE.keyed(staging.USAGE.clean(batch))
         rejected = staging.USAGE.unkeyed(batch)
         return run_together(
             warehouse.spark,
-            lambda: stage_upsert(warehouse, tables.FACT_USAGE_DAILY, records, merge_usage_days),
+            lambda: stage_days(batch),
             lambda: warehouse.stage_append(tables.quarantine("usage"), rejected),
         )
 
@@ -73,7 +86,7 @@ def stream_activity_periods(
     def as_intervals(activity: DataFrame) -> DataFrame:
         compared = activity.withColumn("seen", F.lit(0))
         if warehouse.has(DAYS_SEEN):
-            seen = warehouse.read(DAYS_SEEN, partitions_of(DAYS_SEEN, activity))
+            seen = touched_rows(warehouse, DAYS_SEEN, activity)
             compared = activity.join(seen.withColumnRenamed("day_mask", "seen"), month, "left")
         return compared.select(
             "customer_id",
@@ -84,9 +97,8 @@ def stream_activity_periods(
         )
 
     def stage_periods(activity: DataFrame) -> Load:
-        touched = partitions_of(ACTIVITY_PERIODS, activity)
-        intervals = as_intervals(activity)
-        return stage_upsert(warehouse, ACTIVITY_PERIODS, intervals, combine_periods, touched)
+        with stored_briefly(as_intervals(activity), "intervals") as intervals:
+            return stage_upsert(warehouse, ACTIVITY_PERIODS, intervals, combine_periods)
 
     def stage_batch(records: DataFrame) -> list[Load]:
         minutes = total("minutes_used_clean", result_type="bigint").alias("total_minutes")

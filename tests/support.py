@@ -113,6 +113,20 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """Run a copy of the plan, and count the rows that its shuffles write."""
+    with setting(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        plan = result.select("*")._jdf.queryExecution().executedPlan()
+    plan.execute().count()
+
+    def written(node) -> int:
+        metric, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(written(children.apply(number)) for number in range(children.size()))
+        return below + (metric.get().value() if metric.isDefined() else 0)
+
+    return written(plan)
+
+
 def generated_code(result: DataFrame) -> str:
     """The Java that Spark compiles for a plan, with the sizes of its methods."""
     # An adaptive plan has no code before it has run.

@@ -28,12 +28,21 @@ RENAMED = {
     "refresh_churn_labels": incremental.LABEL_CHANGES,
     "merge_usage_feed": incremental.MERGED_USAGE_DAYS,
     "append_payment_feed": incremental.APPENDED_PAYMENTS,
+    "replay_rejected_usage": incremental.RECOVERED_USAGE_DAYS,
+}
+# Jobs whose result depends on more than the rows of the exports.
+WITHOUT_SQL = {
+    "resume_warehouse_build",
+    "run_sql",
+    "compare_builds",
+    "audit_rebuild",
+    "check_deliveries",
 }
 CASES = {
     name: (job, RENAMED.get(name) or vars(import_module(f"lapsewise.{package}.sql"))[name.upper()])
     for package in ("operators", "plans", "reports", "quality", "incremental", "analyses")
     for name, job in jobs_of(package).items()
-    if name not in ("resume_warehouse_build", "run_sql", "compare_builds")
+    if name not in WITHOUT_SQL
 }
 SORTED = {*plans.KPIS, *jobs_of("reports"), "build_warehouse", "row_count_summary"} - {
     "publish_reports"

@@ -18,8 +18,9 @@ def test_job_names_are_unique_and_documented():
 
 def test_options_are_typed_like_the_parameters():
     parse = cli.build_parser().parse_args
-    build = parse("build_warehouse in --analysis-date 2026-01-01 --grace-days 7 --force".split())
-    assert (build.analysis_date, build.grace_days, build.force) == (date(2026, 1, 1), 7, True)
+    build = parse("build_warehouse in --analysis-date 2026-01-01 --grace-days 7".split())
+    assert (build.analysis_date, build.grace_days) == (date(2026, 1, 1), 7)
+    assert parse("usage_clean in --strict".split()).strict is True
     assert parse("customer_snapshots in --cutoffs 2025-01-01".split()).cutoffs == [date(2025, 1, 1)]
     assert parse("validation_suite in".split()).today == date.today()
     with pytest.raises(SystemExit):

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
 
 from lapsewise.incremental import feeds, history, jobs, payments, refresh, sql, subscriptions, usage
 from lapsewise.plans import core, kpis, staging, tables
+from lapsewise.plans import sql as plans_sql
 from lapsewise.plans.build import BUILT, Build, build_tables
-from lapsewise.plans.model import Model, open_model
+from lapsewise.plans.jobs import fact_payments
+from lapsewise.plans.model import RECIPES, Model, open_model
+from lapsewise.quality.jobs import validation_suite
 from lapsewise.sources.exports import read_feed
 from lapsewise.sources.schemas import ExportError
 from lapsewise.sources.warehouse import Warehouse
@@ -114,15 +118,15 @@ def test_merged_usage_equals_a_rebuild_and_counts_no_record_twice(spark, messy):
     assert_rejected_once(reopen(warehouse), feeds.USAGE_FEED, deliveries)
 
 
-def test_a_merge_rewrites_only_its_months_and_the_next_build_only_what_follows(spark, messy):
+def test_a_merge_writes_only_to_its_months_and_the_next_build_only_what_follows(spark, messy):
     warehouse = build_tables(spark, messy, None, [tables.FACT_USAGE_DAILY, tables.USAGE_SUMMARY])
     before = set(warehouse.folders(tables.FACT_USAGE_DAILY))
     in_july = read_feed(spark, messy, "usage_feed").where("usage_date LIKE '2025-07-%'")
     usage.merge_usage_feed(warehouse, in_july)
 
-    replaced = before - set(warehouse.folders(tables.FACT_USAGE_DAILY))
-    assert [folder.rpartition("=")[2] for folder in replaced] == ["202507"]
-    actions = Build(Warehouse(spark, messy), warehouse).run([tables.USAGE_SUMMARY])
+    differing = before ^ set(warehouse.folders(tables.FACT_USAGE_DAILY))
+    assert [folder.rpartition("=")[2] for folder in differing] == ["202507"]
+    actions = Build(Warehouse(spark, messy), warehouse, keep_feeds=True).run([tables.USAGE_SUMMARY])
     assert [table for table in actions if actions[table] == BUILT] == [tables.USAGE_SUMMARY]
 
 
@@ -143,11 +147,16 @@ def test_appended_payments_continue_the_key_and_restate_revenue(spark, messy):
     assert_rejected_once(model.warehouse, feeds.PAYMENT_FEED, deliveries)
 
 
-def test_a_refresh_carries_the_feeds_into_features_and_kpis_once(spark, messy, warehouse):
+def test_a_refresh_carries_the_feeds_into_features_and_kpis_once(
+    spark, messy, warehouse, monkeypatch
+):
     build = Build(Warehouse(spark, messy), warehouse)
     build.run()
     stale = warehouse.read(tables.CUSTOMER_FEATURES)
-    refresh.refresh_warehouse(build)
+    with monkeypatch.context() as restating_only:
+        for table in (tables.MONTHLY_REVENUE, tables.USAGE_SUMMARY, tables.CUSTOMER_FEATURES):
+            restating_only.setitem(RECIPES, table, replace(RECIPES[table], derive=None))
+        refresh.refresh_warehouse(build)
 
     model = Model(reopen(warehouse))
     assert sorted_rows(model[tables.CUSTOMER_FEATURES]) != sorted_rows(stale)
@@ -170,5 +179,63 @@ def test_a_trial_run_leaves_a_source_that_is_a_warehouse_alone(spark, tmp_path):
 def test_a_feed_that_lost_a_column_is_refused_instead_of_merged_as_nulls(spark, messy, tmp_path):
     incomplete = read_feed(spark, messy, "subscription_updates").drop("end_date")
     incomplete.write.parquet(str(tmp_path / "subscription_updates.parquet"))
-    with pytest.raises(ExportError, match="lacks the columns end_date"):
+    with pytest.raises(ExportError, match="subscription_updates .* end_date is missing"):
         read_feed(spark, str(tmp_path), "subscription_updates")
+
+
+def test_a_rebuild_undoes_all_feeds_says_what_changed_and_lets_them_apply_again(
+    spark, messy, warehouse
+):
+    root = warehouse.root.uri
+    jobs.refresh_warehouse(spark, messy, root)
+    fed = reopen(warehouse)
+    assert_same(fed.read(tables.VALIDATION_REPORT), validation_suite(spark, root))
+    audit = {row[0]: row[1:] for row in rows(jobs.audit_rebuild(spark, messy, root))}
+    rebuilt = reopen(warehouse)
+    assert_same(rebuilt.read(tables.VALIDATION_REPORT), validation_suite(spark, root))
+    refresh.refresh_warehouse(Build(Warehouse(spark, messy), reopen(warehouse)))
+
+    for table in tables.STORED:
+        fresh = run_sql({**plans_sql.CORE, **plans_sql.ANALYTICS}[table.name], messy)
+        assert_same(rebuilt.read(table), fresh)
+        assert_same(reopen(warehouse).read(table), fed.read(table))
+        width = len(table.key) or 1
+        old, new = (
+            {row[:width]: row for row in rows(version.read(table).select(fresh.column_names))}
+            for version in (fed, rebuilt)
+        )
+        same = [old[key] == new[key] for key in old.keys() & new.keys()]
+        counts = len(new.keys() - old), len(old.keys() - new), same.count(False), same.count(True)
+        assert audit[table.name] == (*counts, fresh.num_columns)
+
+
+def test_payments_fed_again_after_their_table_was_replaced_count_once(spark, messy, warehouse):
+    jobs.append_payment_feed(spark, messy, warehouse.root.uri)
+    replaced = fact_payments(spark, messy, warehouse.root.uri)
+    assert_same(replaced, run_sql(plans_sql.FACT_PAYMENTS, messy))
+
+    jobs.append_payment_feed(spark, messy, warehouse.root.uri)
+    model = Model(reopen(warehouse))
+    assert_same(model[tables.MONTHLY_REVENUE], kpis.monthly_revenue(model.payments))
+    resumed = Build(Warehouse(spark, messy), model.warehouse).run([tables.MONTHLY_REVENUE])
+    assert (resumed[tables.FACT_PAYMENTS], resumed[tables.MONTHLY_REVENUE]) == (BUILT, BUILT)
+
+
+def test_replayed_usage_leaves_the_quarantine_and_counts_once(spark, tmp_path, warehouse):
+    days = ["03-04-2025", "2025/04/03", " 04-13-2025 ", "05-31-2025", "02-30-2025", "2025/4/3"]
+    used = [("1", day, "1", "10", "1", "y") for day in days] + [("?", days[1], *"1111")]
+    source, root = write_source(tmp_path / "exports", {"raw_usage": used}), warehouse.root.uri
+    build_tables(spark, source, root, [tables.FACT_USAGE_DAILY, tables.USAGE_SUMMARY])
+    stop_before_publishing(usage.replay_rejected_usage, warehouse, ["YYYY/MM/DD"])
+
+    assert sorted_rows(jobs.replay_rejected_usage(spark, source, root)) == [
+        (1, date(2025, 4, 3), 2, 20, 2, "TRUE", 1),
+        (1, date(2025, 4, 13), 1, 10, 1, "TRUE", 1),
+        (1, date(2025, 5, 31), 1, 10, 1, "TRUE", 1),
+    ]
+    assert jobs.replay_rejected_usage(spark, source, root).isEmpty()
+    model = Model(reopen(warehouse))
+    summary = [(date(2025, 4, 1), 30, 1), (date(2025, 5, 1), 10, 1)]
+    assert sorted_rows(model[tables.USAGE_SUMMARY]) == summary
+    rejected = model[tables.quarantine("usage")].drop("reason")
+    assert sorted_rows(rejected) == used[4:]

@@ -14,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 from lapsewise.incremental import feeds
 from lapsewise.incremental import sql as feed_sql
 from lapsewise.plans import sql, staging, tables
+from lapsewise.plans.jobs import monthly_revenue
 from lapsewise.plans.model import open_model
 from lapsewise.reports.sql import PROFILES
 from lapsewise.sources import schemas
@@ -224,3 +225,24 @@ def test_a_stream_whose_checkpoint_is_lost_refuses_to_start_over(spark, tmp_path
     warehouse.publish(notes={"stream:monthly_revenue": {"id": "an earlier stream", "batch": 0}})
     with pytest.raises(StreamingQueryException, match="checkpoint of monthly_revenue is lost"):
         jobs.stream_monthly_revenue(spark, str(tmp_path), warehouse.root.uri)
+
+
+def test_a_build_replaces_what_a_stream_added_and_it_goes_on(spark, six, tmp_path, warehouse):
+    root, payment = warehouse.root.uri, ("1", "2024-01-05", "10", "EUR", "cc", "0")
+    built = as_text(monthly_revenue(spark, six, root))
+    for name in ("first", "second"):
+        write_rows(tmp_path / "payments" / f"{name}.parquet", "raw_payments", [payment])
+        streamed = jobs.stream_monthly_revenue(spark, str(tmp_path), root)
+        assert as_text(streamed)[0] == "2024-01-01 39.98 3"
+        assert as_text(monthly_revenue(spark, six, root)) == built
+
+
+@pytest.mark.parametrize("column", ["update_id", "exported_at", "renewal_count"])
+def test_a_delivery_that_lacks_a_column_stops_the_stream(spark, messy, tmp_path, warehouse, column):
+    inbox = tmp_path / "subscription_updates"
+    updates = read_feed(spark, messy, inbox.name)
+    updates.write.parquet(str(inbox))
+    updates.drop(column).write.parquet(str(inbox), mode="append")
+    with pytest.raises(StreamingQueryException, match=f"subscription_updates lacks {column}"):
+        jobs.stream_cancellation_windows(spark, str(tmp_path), warehouse.root.uri)
+    assert not reopen(warehouse).has(subscriptions.CANCELLATION_WINDOWS)

@@ -125,3 +125,31 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "work")
+
+
+def test_the_latest_patch_of_a_key_wins_before_and_after_compaction(spark, warehouse):
+    def patch(label: str, *numbers: int) -> None:
+        rows = spark.range(40).where(f"id IN {numbers}").selectExpr("id", f"'{label}' AS label")
+        warehouse.publish(warehouse.stage_patch(SPLIT, rows))
+
+    warehouse.materialize(SPLIT, spark.range(0, 20, 5))
+    patch("first", 0, 5)
+    patch("second", 5, 31)
+    expected = [(0, "first"), (5, "second"), (10, None), (15, None), (31, "second")]
+    assert sorted(reopen(warehouse).read(SPLIT).collect()) == expected
+    assert sorted(warehouse.read(SPLIT, only=spark.range(5, 11)).collect()) == expected[1:3]
+
+    version = warehouse.version(SPLIT)
+    warehouse.compact(SPLIT, max_folders=1)
+    assert (len(warehouse.folders(SPLIT)), warehouse.version(SPLIT)) == (3, version)
+    assert sorted(reopen(warehouse).read(SPLIT).collect()) == expected
+
+
+def test_a_job_can_expire_the_versions_that_it_wrote_itself_and_no_others(spark, warehouse):
+    warehouse.materialize(PLAIN, spark.range(1))
+    expiring = Warehouse(spark, warehouse.root.uri, keep_versions=1)
+    for number in range(1, 5):
+        expiring.materialize(PLAIN, spark.range(number, number + 1))
+
+    remaining = [folder.location for folder in stored_folders(spark, warehouse.root.uri).collect()]
+    assert ids(spark.read.parquet(*remaining)) == [0, 3, 4]
