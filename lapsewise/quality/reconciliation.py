@@ -2,45 +2,63 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.functions.dates import date_literal
 from lapsewise.functions.decimals import TOTAL, total
 from lapsewise.functions.vocabularies import CANCELLED_STATUSES, PAYMENT_METHOD
-from lapsewise.operators.frames import union_all
-from lapsewise.operators.keys import with_filled
+from lapsewise.operators.frames import small_frame, union_all
+from lapsewise.operators.keys import group_by_key
 from lapsewise.plans import staging, tables
-from lapsewise.plans.build import LOADED_FROM
+from lapsewise.plans.build import LOADED_FROM, NATURALLY_KEYED
 from lapsewise.plans.labels import ChurnRule
 from lapsewise.plans.model import Model
 from lapsewise.sources.warehouse import Table, Warehouse
 
 
+class UnaccountedRows(ValueError):
+    """A stored table and its quarantine do not hold exactly the rows of their export."""
+
+
 def account_for_raw_rows(warehouse: Warehouse) -> DataFrame:
     """How many raw rows each core table loaded, merged into other rows or rejected, and why.
 
-    Loaded and rejected rows are counted in the stored table and its quarantine. The remaining
-    raw rows were merged: equal copies, and further usage records of one customer and day.
+    Loaded and rejected rows are counted in the stored table and its quarantine, and merged ones in
+    the export. ``UnaccountedRows`` is raised unless those add up to the export's rows, which they
+    do not once a row is lost or a feed has added one.
     """
+    model = Model(warehouse)
 
-    def places(table: Table, view: staging.View) -> DataFrame:
+    def counts(table: Table, view: staging.View) -> DataFrame:
         found = [
-            warehouse.read(view.raw).selectExpr("'raw' AS place"),
-            warehouse.read(table).selectExpr("'table' AS place"),
-            warehouse.read(tables.quarantine(view.raw.name)).selectExpr("reason AS place"),
+            model[view.raw].selectExpr("'raw' AS outcome", "1L AS weight"),
+            model[table].selectExpr("'loaded' AS outcome", "1L AS weight"),
+            model[tables.quarantine(view.raw.name)].selectExpr("reason AS outcome", "1L AS weight"),
         ]
+        if table != tables.FACT_PAYMENTS:
+            groups = _merged_groups(table, view.keyed(model[view.table]))
+            found.append(groups.selectExpr("'merged' AS outcome", "row_count - 1 AS weight"))
         return union_all(found).withColumn("table_name", F.lit(table.name))
 
-    outcomes = {
-        "loaded": "count_if(place = 'table')",
-        "merged": "count_if(place = 'raw') - count_if(place != 'raw')",
-        staging.MISSING_KEY: f"count_if(place = '{staging.MISSING_KEY}')",
-        staging.CONFLICTING_KEY: f"count_if(place = '{staging.CONFLICTING_KEY}')",
-    }
-    rows = union_all(places(table, view) for table, view in LOADED_FROM.items())
-    counts = rows.groupBy("table_name").agg(*(F.expr(n).alias(o) for o, n in outcomes.items()))
-    return counts.unpivot("table_name", None, "outcome", "row_count").where("row_count != 0")
+    rows = union_all(counts(table, view) for table, view in LOADED_FROM.items())
+    totals = rows.groupBy("table_name", "outcome").agg(F.sum("weight").alias("row_count"))
+    counted, missing = totals.collect(), Counter()
+    for name, outcome, count in counted:
+        missing[name] += count if outcome == "raw" else -count
+    if faults := [f"{name} is off by {-count:+}" for name, count in missing.items() if count]:
+        raise UnaccountedRows(f"The stored rows do not match the exports: {', '.join(faults)}")
+    outcomes = [row for row in counted if row.outcome != "raw" and row.row_count]
+    return small_frame(warehouse.spark, outcomes, totals.schema)
+
+
+def _merged_groups(table: Table, cleaned: DataFrame) -> DataFrame:
+    """The ``row_count`` of each group of cleaned rows that becomes one stored row."""
+    if table in NATURALLY_KEYED:
+        return group_by_key(cleaned, *table.key).where("agree")
+    return cleaned.groupBy(*table.key).agg(F.count("*").alias("row_count"))
 
 
 def label_reconciliation(churn_notes: DataFrame, churn_labels: DataFrame) -> DataFrame:
@@ -103,7 +121,7 @@ def duplicate_payments(payments: DataFrame) -> DataFrame:
         for method in sorted(PAYMENT_METHOD.categories)
     ]
     groups = (
-        with_filled(payments, "payment_date_clean", "amount_clean")
+        payments.where("payment_date_clean IS NOT NULL AND amount_clean IS NOT NULL")
         .groupBy(*alike)
         .agg(F.count("*").alias("copies"), F.concat_ws(",", *methods).alias("methods"))
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import shutil
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +15,8 @@ from lapsewise.plans import tables
 from lapsewise.plans.build import build_tables
 from lapsewise.plans.model import Model
 from lapsewise.quality import jobs
+from lapsewise.quality.reconciliation import UnaccountedRows, account_for_raw_rows
+from lapsewise.sources.schemas import ExportError
 from lapsewise.sources.warehouse import Warehouse
 from tests.samples import SIX_CUSTOMERS
 from tests.support import assert_same, reopen, rows, sorted_rows, write_source
@@ -155,3 +158,30 @@ def test_comparing_builds_counts_added_removed_and_changed_rows(spark, six_built
         ("dim_customer", "changed_age_clean", 1),
         ("dim_customer", "removed", 1),
     ]
+
+
+def test_a_lost_row_makes_the_accounting_fail(spark, six):
+    warehouse = build_tables(spark, six, None, tables.CORE)
+    for table in (tables.FACT_PAYMENTS, tables.FACT_USAGE_DAILY):
+        warehouse.materialize(table, warehouse.read(table).where("customer_id != 2"))
+    with pytest.raises(UnaccountedRows, match="fact_payments is off by -2") as failure:
+        account_for_raw_rows(warehouse)
+    failure.match("fact_usage_daily is off by -1")
+
+
+@pytest.mark.parametrize("sound_files", [0, 3])
+def test_a_file_that_lacks_a_column_is_reported_and_refused(spark, six, tmp_path, sound_files):
+    shutil.copy(f"{six}/raw_customers.parquet", tmp_path)
+    folder = tmp_path / "raw_subscriptions.parquet"
+    exported = pq.read_table(f"{six}/{folder.name}")
+    folder.mkdir()
+    for number in range(sound_files):
+        pq.write_table(exported, folder / f"{number}.parquet")
+    pq.write_table(exported.drop_columns("end_date"), folder / "1a.parquet")
+
+    with pytest.raises(ExportError, match="subscriptions .* end_date is missing"):
+        jobs.churned_distribution(spark, str(tmp_path))
+    assert sorted_rows(jobs.check_deliveries(spark, str(tmp_path))) == [
+        ("raw_customers", tmp_path.name, "", "", True, 6, 5),
+        ("raw_subscriptions", tmp_path.name, "end_date", "", False, None, None),
+    ]
