@@ -9,7 +9,6 @@ from lapsewise.analyses.lifecycle import covered_periods
 from lapsewise.functions.dates import month_start
 from lapsewise.functions.decimals import total
 from lapsewise.operators.joins import ROWS_PER_SLICE, salted_join
-from lapsewise.operators.keys import with_filled
 
 _METHODS = ("credit_card", "paypal", "bank_transfer", "other", "unknown")
 # A payment is compared only with its customer's timeline within a block of this many days.
@@ -19,7 +18,7 @@ _BLOCK_DAYS = 256
 def revenue_by_currency(payments: DataFrame) -> DataFrame:
     """Each month's revenue per currency as written, split by payment method."""
     method, late = F.col("payment_method_clean"), F.col("late_payment_flag_clean") == "TRUE"
-    dated = with_filled(payments, "payment_date_clean")
+    dated = payments.where("payment_date_clean IS NOT NULL")
     return dated.groupBy(month_start("payment_date_clean").alias("month"), "currency_clean").agg(
         F.count("*").alias("payment_count"),
         total("amount_clean").alias("revenue"),
@@ -39,11 +38,16 @@ def match_payments_to_subscriptions(
     payments = fact_payments.withColumn("day", _day_number("payment_date_clean")).withColumn(
         "block", F.expr(f"coalesce(day div {_BLOCK_DAYS}, -1)")
     )
-    paid_blocks = payments.select("customer_id", "block").distinct()
+    paid_ranges = payments.where("day IS NOT NULL").groupBy("customer_id").agg(
+        F.min("block").alias("first_paid"), F.max("block").alias("last_paid")
+    )
+    first_block = F.expr(f"greatest(from_day div {_BLOCK_DAYS}, first_paid)")
+    last_block = F.expr(f"least(through_day div {_BLOCK_DAYS}, last_paid)")
+    blocks = F.when(first_block <= last_block, F.sequence(first_block, last_block))
     stretches = (
         subscription_timeline(fact_subscriptions)
-        .join(paid_blocks, "customer_id")
-        .where(f"block BETWEEN from_day div {_BLOCK_DAYS} AND through_day div {_BLOCK_DAYS}")
+        .join(paid_ranges, "customer_id")
+        .withColumn("block", F.explode(blocks))
     )
     matched = salted_join(
         payments,

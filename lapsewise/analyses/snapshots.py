@@ -7,7 +7,7 @@ signals can be judged and models trained without hindsight.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from lapsewise.analyses.lifecycle import covered_periods
 from lapsewise.functions.dates import date_literal
 from lapsewise.functions.decimals import ratio, total
-from lapsewise.operators.keys import with_filled
 from lapsewise.plans import tables
+from lapsewise.plans.core import merge_usage_days
 from lapsewise.plans.model import Model
 from lapsewise.sources.warehouse import Table, Warehouse
 
@@ -49,7 +49,7 @@ def customer_snapshots(model: Model, cutoffs: Sequence[date] = CUTOFFS) -> DataF
     snapshots = (
         _subscribers(model[tables.FACT_SUBSCRIPTIONS], cutoffs)
         .join(_spending(model.payments, cutoffs), key, "left")
-        .join(_recent_use(model[tables.FACT_USAGE_DAILY], cutoffs), key, "left")
+        .join(_recent_use(model, cutoffs), key, "left")
         .join(model.customers, "customer_id")
         .withColumn("tenure_days", F.datediff("cutoff", "signup_date_clean"))
     )
@@ -84,7 +84,7 @@ def _subscribers(fact_subscriptions: DataFrame, cutoffs: Sequence[date]) -> Data
 
 
 def _spending(payments: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
-    dated = with_filled(payments, "payment_date_clean")
+    dated = payments.where("payment_date_clean IS NOT NULL")
     relevant = _at_each(dated, cutoffs, day="payment_date_clean").where(f"day <= {OUTCOME_DAYS}")
     late = F.expr("count_if(day <= 0 AND late_payment_flag_clean = 'TRUE')")
     return relevant.groupBy("cutoff", "customer_id").agg(
@@ -94,10 +94,10 @@ def _spending(payments: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     )
 
 
-def _recent_use(fact_usage_daily: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
-    # Stated on the date itself, this filter reaches the scan.
-    spans = (f"usage_date_clean BETWEEN DATE '{day}' - 89 AND DATE '{day}'" for day in cutoffs)
-    recent = _at_each(fact_usage_daily.where(" OR ".join(spans)), cutoffs, day="usage_date_clean")
+def _recent_use(model: Model, cutoffs: Sequence[date]) -> DataFrame:
+    usage = model.usage_within(*((day - timedelta(89), day) for day in cutoffs))
+    days = usage if model.warehouse.has(tables.FACT_USAGE_DAILY) else merge_usage_days(usage)
+    recent = _at_each(days, cutoffs, day="usage_date_clean")
     return (
         recent.where("day > -90 AND day <= 0")
         .groupBy("cutoff", "customer_id")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.operators.frames import union_all
+from lapsewise.operators.timelines import monthly_activity
 from lapsewise.plans import tables
 from lapsewise.plans.model import Model
 from lapsewise.quality.findings import (
@@ -65,15 +66,31 @@ _NULL_CUSTOMERS = {"null_customer_id": ROWS_WITHOUT_CUSTOMER}
 
 def row_counts(model: Model, relations: Iterable[Table]) -> DataFrame:
     """The ``layer``, ``table_name`` and ``row_count`` of each relation."""
-    counts = union_all(findings(table, model[table], _ROW_COUNT) for table in relations)
+
+    def same_rows(table: Table) -> DataFrame:
+        if table == tables.FACT_PAYMENTS:
+            return model.payments
+        return model.features() if table == tables.CUSTOMER_FEATURES else model[table]
+
+    counts = union_all(findings(table, same_rows(table), _ROW_COUNT) for table in relations)
     return counts.selectExpr("layer", "table_name", "value AS row_count")
 
 
 def row_count_summary(model: Model) -> DataFrame:
     """The size of every staging view and stored table, as text to go with the validation report."""
-    counts = row_counts(model, (*tables.STAGING, *tables.STORED))
+    usage = (tables.FACT_USAGE_DAILY, tables.USAGE_SUMMARY)
+    derived = () if any(map(model.warehouse.has, usage)) else usage
+    counts = row_counts(model, (t for t in (*tables.STAGING, *tables.STORED) if t not in derived))
+    if derived:
+        months = monthly_activity(model.usage).groupBy("month")
+        sizes = months.agg(F.sum(F.bit_count("day_mask")).alias("days")).selectExpr(
+            "stack(2, 'core', 'fact_usage_daily', coalesce(sum(days), 0),"
+            " 'analytics', 'usage_summary', count(*))"
+        )
+        counts = counts.union(sizes)
     as_text = counts.withColumn("row_count", F.col("row_count").cast("string"))
-    return as_text.orderBy("layer", "table_name")
+    # One task sorts the sixteen rows; a range sort would first compute them all for its sample.
+    return as_text.repartition(1).sortWithinPartitions("layer", "table_name")
 
 
 def core_table_checks(model: Model) -> DataFrame:
