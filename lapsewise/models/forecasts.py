@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from calendar import monthrange
-from datetime import date
+from datetime import date, timedelta
 from itertools import product
 
 import numpy as np
@@ -14,28 +14,26 @@ from lapsewise.analyses.engagement import LEVELS, level_number
 from lapsewise.functions.dates import month_number
 from lapsewise.operators.frames import small_frame
 from lapsewise.operators.timelines import monthly_activity
+from lapsewise.plans.model import Model
 
 OBSERVED_MOVES = 12
 
-# The revenue trends on trial: months fitted, and how much of the slope survives each month.
-TREND_MONTHS = (12, 6, 18)
+# The revenue trends on trial: after how many months a month counts half as much, and how much of
+# the slope survives each month.
+HALF_LIVES = (4, 2, 8)
 DAMPING = (0.95, 1.0, 0.8)
 BACKTEST_MONTHS = 12
 
 
-def engagement_forecast(
-    customers: DataFrame, usage: DataFrame, base_month: date, months_ahead: int = 12
-) -> DataFrame:
+def engagement_forecast(model: Model, base_month: date, months_ahead: int = 12) -> DataFrame:
     """The expected number of the base month's customers at each level in the months after it.
 
     Customers move between levels as often as they did over the twelve months before. Spark
     reduces their histories to sixteen move counts, which define a Markov chain.
     """
     first_month = _add_months(base_month, -OBSERVED_MOVES)
-    observed = usage.where(
-        f"usage_date_clean >= DATE '{first_month}' "
-        f"AND usage_date_clean < DATE '{_add_months(base_month, 1)}'"
-    )
+    observed = model.usage_within((first_month, _add_months(base_month, 1) - timedelta(1)))
+    customers = model.customers
     first = month_number(F.lit(first_month))
     months = monthly_activity(observed).withColumns(
         {"step": month_number("month") - first, "level": level_number(F.bit_count("day_mask"))}
@@ -74,46 +72,67 @@ def engagement_forecast(
 def revenue_forecast(monthly_revenue: DataFrame, first_month: date, months: int = 6) -> DataFrame:
     """Forecast revenue from ``first_month`` on, beside what was really paid.
 
-    Revenue per day, which evens out the lengths of months, follows a damped linear trend. Of a
-    few such trends, the one that would have forecast the past year best is used.
+    Revenue per day, which evens out the lengths of months, follows a damped linear trend through
+    all earlier months that have any, the recent ones weighing most. Of a few such trends, the one
+    that would have forecast the last twelve of those months best is used.
     """
-    history = max(TREND_MONTHS) + BACKTEST_MONTHS
-    calendar = [_add_months(first_month, offset) for offset in range(-history, months)]
-    in_reach = monthly_revenue.where(F.col("month").between(calendar[0], calendar[-1]))
+    calendar = [_add_months(first_month, offset) for offset in range(months)]
+    in_reach = monthly_revenue.where(F.col("month") <= calendar[-1])
     revenue = dict(in_reach.select("month", "revenue").collect())
 
-    days = np.array([monthrange(month.year, month.month)[1] for month in calendar])
-    earlier = np.array([float(revenue.get(month) or 0) for month in calendar[:history]])
-    per_day = np.trim_zeros(earlier / days[:history], "f")
-    trend = min(product(TREND_MONTHS, DAMPING), key=lambda t: _backtest(per_day, months, *t))
-    forecasts = _extrapolate(per_day, months, *trend) * days[history:]
+    earlier = sorted(m for m, amount in revenue.items() if m < calendar[0] and amount is not None)
+    times = np.array([_months_since(first_month, month) for month in earlier])
+    per_day = np.array([float(revenue[month]) / _days_in(month) for month in earlier])
+    trend = min(product(HALF_LIVES, DAMPING), key=lambda t: _backtest(times, per_day, months, *t))
+    forecasts = _extrapolate(times, per_day, np.arange(months), *trend).tolist()
     return small_frame(
         monthly_revenue.sparkSession,
-        [(m, revenue.get(m), value) for m, value in zip(calendar[history:], forecasts.tolist())],
+        [(m, revenue.get(m), value * _days_in(m)) for m, value in zip(calendar, forecasts)],
         "month date, actual_revenue decimal(20,2), forecast_revenue double",
     )
 
 
-def _extrapolate(series: np.ndarray, steps: int, fitted_months: int, damping: float) -> np.ndarray:
-    recent = series[-fitted_months:]
-    if len(recent) < 2:
-        return np.full(steps, recent.sum())
-    # Medians of slopes and levels (Theil-Sen), so that one freak month does not tilt the line.
-    earlier, later = np.triu_indices(len(recent), 1)
-    slope = np.median((recent[later] - recent[earlier]) / (later - earlier))
-    level = np.median(recent + slope * np.arange(len(recent))[::-1])
-    return np.maximum(level + slope * np.cumsum(damping ** np.arange(1, steps + 1)), 0.0)
+def _extrapolate(
+    times: np.ndarray, series: np.ndarray, ahead: np.ndarray, half_life: float, damping: float
+) -> np.ndarray:
+    if len(series) < 2:
+        return np.full(len(ahead), series.sum())
+    # Weighted medians of slopes and levels (Theil-Sen), so that one freak month does not tilt the
+    # line. Each month is paired with the twelve before it.
+    ages = times[-1] - times
+    weights = 0.5 ** (ages / half_life)
+    later, lag = np.nonzero(np.arange(len(series))[:, None] > np.arange(12))
+    earlier = later - lag - 1
+    slopes = (series[later] - series[earlier]) / (times[later] - times[earlier])
+    slope = _weighted_median(slopes, weights[later] * 0.5 ** (lag / half_life))
+    level = _weighted_median(series + slope * ages, weights)
+    reach = np.cumsum(damping ** np.arange(1, ahead[-1] - times[-1] + 1))
+    return np.maximum(level + slope * reach[ahead - times[-1] - 1], 0.0)
+
 
+def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
+    return np.quantile(values, 0.5, weights=weights, method="inverted_cdf")
 
-def _backtest(series: np.ndarray, steps: int, fitted_months: int, damping: float) -> float:
+
+def _backtest(
+    times: np.ndarray, series: np.ndarray, steps: int, half_life: float, damping: float
+) -> float:
     error = 0.0
     for origin in range(max(2, len(series) - BACKTEST_MONTHS), len(series)):
-        actual = series[origin : origin + steps]
-        forecast = _extrapolate(series[:origin], len(actual), fitted_months, damping)
-        error += np.abs(forecast - actual).sum()
+        known, coming = slice(origin), slice(origin, origin + steps)
+        forecast = _extrapolate(times[known], series[known], times[coming], half_life, damping)
+        error += np.abs(forecast - series[coming]).sum()
     return error
 
 
+def _days_in(month: date) -> int:
+    return monthrange(month.year, month.month)[1]
+
+
+def _months_since(start: date, month: date) -> int:
+    return (month.year - start.year) * 12 + month.month - start.month
+
+
 def _add_months(month: date, count: int) -> date:
     year, index = divmod(month.year * 12 + month.month - 1 + count, 12)
     return date(year, index + 1, 1)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,21 +67,27 @@ def churn_risk_deciles(
 def retention_priorities(
     spark: SparkSession,
     source: str,
-    train_at: date = TRAINING_CUTOFF,
-    score_at: date = SCORING_CUTOFF,
+    train_at: date | None = None,
+    score_at: date | None = None,
     length: int = 100,
 ) -> DataFrame:
     """List the subscribers with the most monthly fee at risk, for the retention team to contact.
 
-    If ``churn_risk_scores`` has stored a model in the source, that is used without training.
+    By default they are scored at the analysis date, and churned customers are never listed. If
+    ``churn_risk_scores`` has stored a model in the source, that is used. Otherwise one is trained,
+    by default on the latest day whose outcomes are known.
     """
     model, stored_model = open_model(spark, source), predictions.CHURN_RISK.table("model")
+    score_at = score_at or model.rule.analysis_date or date.today()
     if model.warehouse.has(stored_model):
         risk_model, later = model[stored_model], snapshots.customer_snapshots(model, [score_at])
     else:
+        train_at = train_at or score_at - timedelta(snapshots.OUTCOME_DAYS)
         earlier, later = _snapshots(model, train_at, score_at)
         risk_model, _ = predictions.CHURN_RISK.train(earlier)
-    return predictions.retention_priorities(risk_model, later, length)
+    churned = model[tables.CHURN_LABELS].where("churned = 1")
+    current = later.join(churned, "customer_id", "left_anti")
+    return predictions.retention_priorities(risk_model, current, length)
 
 
 def future_value_estimates(
@@ -100,8 +106,7 @@ def engagement_forecast(
     spark: SparkSession, source: str, base_month: date = BASE_MONTH
 ) -> DataFrame:
     """Project how today's customers will spread over engagement levels in the coming year."""
-    model = open_model(spark, source)
-    return forecasts.engagement_forecast(model.customers, model.usage, base_month)
+    return forecasts.engagement_forecast(open_model(spark, source), base_month)
 
 
 def revenue_forecast(

@@ -6,7 +6,7 @@ import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.models import linear
@@ -89,19 +89,20 @@ def _evaluate_risk(scores: DataFrame, baseline: float) -> DataFrame:
         likelihood = f"if(lapsed = 1, {probability}, 1 - {probability})"
         return F.expr(f"sum(-ln(greatest({likelihood}, 1e-15)))")
 
-    # Scores are ranked to five places, which bounds the window whatever their number.
-    bands = scores.groupBy(F.round("churn_probability", 5).alias("band")).agg(
+    ties = scores.groupBy("churn_probability").agg(
         F.sum("lapsed").cast("double").alias("lapsed"),
-        F.sum(1 - F.col("lapsed")).cast("double").alias("stayed"),
+        F.sum(1 - F.col("lapsed")).cast("double").alias("count"),
         log_loss("churn_probability").alias("model_loss"),
         log_loss(f"{baseline}D").alias("baseline_loss"),
     )
-    outranked = F.sum("stayed").over(Window.orderBy("band")) - F.col("stayed") / 2
-    return bands.withColumn("outranked", outranked).selectExpr(
+    # What is counted here are the customers who stayed; each who lapsed outranks those below.
+    ranked = count_below(ties, "churn_probability", F.floor(F.col("churn_probability") * 10_000))
+    return ranked.selectExpr(
         """stack(2,
-            'roc_auc', try_divide(sum(lapsed * outranked), sum(lapsed) * sum(stayed)), 0.5D,
-            'log_loss', sum(model_loss) / sum(lapsed + stayed),
-                        sum(baseline_loss) / sum(lapsed + stayed)
+            'roc_auc', try_divide(sum(lapsed * (below + count / 2)), sum(lapsed) * sum(count)),
+                       0.5D,
+            'log_loss', sum(model_loss) / sum(lapsed + count),
+                        sum(baseline_loss) / sum(lapsed + count)
         ) AS (metric, model, baseline)"""
     )
 

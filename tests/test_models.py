@@ -137,7 +137,7 @@ def test_risk_scores_beat_the_baseline_on_later_customers(spark, typical, wareho
     loss = -(np.log(lapsed).sum() + np.log(1 - stayed).sum()) / len(scores)
 
     report = {r.metric: r for r in reopen(warehouse).read(CHURN_RISK.table("report")).collect()}
-    assert area >= 0.7 and report["roc_auc"].model == pytest.approx(area, abs=1e-4)
+    assert area >= 0.7 and report["roc_auc"].model == pytest.approx(area, abs=1e-12)
     assert loss == pytest.approx(report["log_loss"].model) and loss < report["log_loss"].baseline
 
 
@@ -161,20 +161,34 @@ def test_risk_deciles_match_ranking_every_customer(spark, source):
 
 
 def test_priorities_match_sorting_all_scores_and_reuse_a_stored_model(spark, tmp_path):
-    root = write_source(tmp_path, messy_business())
-    trained = jobs.retention_priorities(spark, root, length=5)
+    root, score_at = write_source(tmp_path, messy_business()), jobs.SCORING_CUTOFF
+    trained = jobs.retention_priorities(spark, root, jobs.TRAINING_CUTOFF, score_at, length=5)
     scores = jobs.churn_risk_scores(spark, root, root).toPandas()
     fees = run_sql(f"FROM ({CUSTOMER_SNAPSHOTS}) WHERE cutoff = '2026-01-01'", root).to_pandas()
+    fees = fees.merge(run_sql(f"FROM ({sql.CHURN_LABELS}) WHERE churned = 0", root).to_pandas())
     at_risk = sorted(
         (-row.churn_probability * float(row.monthly_fee), row.customer_id)
         for row in scores.merge(fees, on="customer_id").itertuples()
     )
     assert [row.customer_id for row in trained.collect()] == [number for _, number in at_risk[:5]]
 
-    without_training_rows = jobs.retention_priorities(spark, root, date(2000, 1, 1), length=5)
+    without_training_rows = jobs.retention_priorities(spark, root, date(2000, 1, 1), score_at, 5)
     assert_same(without_training_rows, trained, ordered=True)
 
 
+def test_the_call_list_holds_only_customers_who_are_subscribed_and_not_churned_now(spark, typical):
+    listed = jobs.retention_priorities(spark, typical).toPandas()
+    now = features_of(typical).merge(listed[["customer_id"]])
+    assert len(now) == 100
+    assert (now.churned == 0).all() and (now.has_active_subscription == 1).all()
+
+
+def test_the_stored_area_under_the_curve_ranks_scores_that_differ_in_the_sixth_place(spark):
+    scored = [(0.300001, 0), (0.300002, 1), (0.300002, 0), (0.300003, 1)]
+    scores = small_frame(spark, scored, "churn_probability double, lapsed int")
+    assert CHURN_RISK.evaluate(scores, 0.5).where("metric = 'roc_auc'").first().model == 3.5 / 4
+
+
 def test_value_estimates_beat_the_baseline_on_later_customers(spark, typical, warehouse):
     scores = jobs.future_value_estimates(spark, typical, warehouse.root.uri).toPandas()
     error = (scores.predicted_value - scores.paid_next.astype(float)).abs().mean()
@@ -258,6 +272,13 @@ def test_revenue_forecast_ignores_later_months_and_a_freak_one(spark):
     assert [row[2] for row in result] == pytest.approx(list(map(float, steady)))
 
 
+def test_revenue_forecast_learns_from_months_however_old(spark):
+    paid = [(date(year, 1, 1), Decimal(3100)) for year in (1900, 2021, 2022, 2023)]
+    history = small_frame(spark, paid, "month date, revenue decimal(20,2)")
+    forecast = forecasts.revenue_forecast(history, date(2026, 1, 1), months=2)
+    assert [row[2] for row in rows(forecast)] == pytest.approx([3100, 2800])
+
+
 def test_price_effect_finds_a_real_effect_and_sees_through_a_spurious_one(spark):
     random, size = np.random.default_rng(3), 30_000
     plan = random.choice(["pro", "basic", "starter"], size)
