@@ -95,9 +95,7 @@ def onboarding_activation(
 
 def customers_in_grace(spark: SparkSession, source: str) -> DataFrame:
     """List the customers who will count as churned unless they return within their days left."""
-    model = open_model(spark, source)
-    subscriptions = model[tables.FACT_SUBSCRIPTIONS]
-    return retention.customers_in_grace(model.customers, subscriptions, model.usage, model.rule)
+    return retention.customers_in_grace(open_model(spark, source))
 
 
 def win_back_rates(spark: SparkSession, source: str) -> DataFrame:

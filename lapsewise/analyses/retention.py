@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewise.analyses.engagement import LEVELS, level_number
-from lapsewise.analyses.lifecycle import covered_periods, subscription_spells
+from lapsewise.analyses.lifecycle import subscription_spells
 from lapsewise.functions.dates import date_literal
 from lapsewise.functions.decimals import ratio
 from lapsewise.operators.timelines import active_days, monthly_activity
+from lapsewise.plans import tables
 from lapsewise.plans.labels import ChurnRule
+from lapsewise.plans.model import Model
 
 ONBOARDING_DAYS = 30
 STAY_DAYS = 180
@@ -53,34 +55,33 @@ def onboarding_activation(
     )
 
 
-def customers_in_grace(
-    customers: DataFrame, fact_subscriptions: DataFrame, usage: DataFrame, rule: ChurnRule
-) -> DataFrame:
-    """The customers whose last subscription has ended but who do not count as churned yet."""
-    today = date_literal(rule.analysis_date)
-    details = ("monthly_fee_clean", "cancellation_reason_clean")
-    ending = F.struct("last_day", "subscription_id", *details)
-    lapsing = (
-        covered_periods(fact_subscriptions)
-        .where(F.col("last_day") >= F.date_sub(today, rule.grace_days))
-        .groupBy("customer_id")
-        .agg(F.max(ending).alias("last"))
-        .select("customer_id", "last.*")
-        .where(F.col("last_day") < today)
+def customers_in_grace(model: Model) -> DataFrame:
+    """The known customers whose label turns to churned unless a later end date arrives.
+
+    That includes those who also hold an open subscription, since the label ignores it. Fee and
+    reason are those of the customer's subscription fact that ended last, if there is one.
+    """
+    today = date_literal(model.rule.analysis_date)
+    lapsing = model[tables.CHURN_LABELS].where("churned = 0 AND last_end_date < analysis_date")
+    end, details = F.col("end_date_clean"), ("monthly_fee_clean", "cancellation_reason_clean")
+    held = model[tables.FACT_SUBSCRIPTIONS].groupBy("customer_id").agg(
+        F.bool_or(end.isNull()).alias("is_open"),
+        F.max(F.when(end.isNotNull(), F.struct(end, "subscription_id", *details))).alias("last"),
     )
     last_use = (
-        usage.where(F.col("usage_date_clean") <= today)
+        model.usage.where(F.col("usage_date_clean") <= today)
         .groupBy("customer_id")
         .agg(F.max("usage_date_clean").alias("last_usage_date"))
     )
-    known = lapsing.join(customers, "customer_id").join(last_use, "customer_id", "left")
-    return known.select(
+    known = lapsing.join(model.customers.select("customer_id", "plan_type_clean"), "customer_id")
+    return known.join(held, "customer_id", "left").join(last_use, "customer_id", "left").select(
         "customer_id",
         F.col("plan_type_clean").alias("plan"),
-        F.col("last_day").alias("last_covered_day"),
-        (rule.grace_days - F.datediff(today, "last_day")).alias("days_left"),
-        F.col("monthly_fee_clean").alias("monthly_fee"),
-        F.col("cancellation_reason_clean").alias("reason"),
+        "last_end_date",
+        (model.rule.grace_days - F.datediff(today, "last_end_date")).alias("days_left"),
+        F.coalesce("is_open", F.lit(False)).alias("has_open_subscription"),
+        F.col("last.monthly_fee_clean").alias("monthly_fee"),
+        F.col("last.cancellation_reason_clean").alias("reason"),
         "last_usage_date",
     )
 

@@ -386,18 +386,22 @@ ONBOARDING_ACTIVATION = query(
 )
 CUSTOMERS_IN_GRACE = query(
     """
-    SELECT customer_id, plan_type_clean AS plan, ends AS last_covered_day,
-           (ends + 30 - (FROM judged_at))::INTEGER AS days_left, monthly_fee_clean AS monthly_fee,
-           cancellation_reason_clean AS reason,
-           (SELECT max(usage_date_clean) FROM used WHERE customer_id = latest.customer_id
-            AND usage_date_clean <= (FROM judged_at)) AS last_usage_date
-    FROM latest JOIN customers USING (customer_id) WHERE (FROM judged_at) - ends BETWEEN 1 AND 30
+    SELECT customer_id, plan_type_clean AS plan, last_end_date,
+           (last_end_date + 30 - analysis_date)::INTEGER AS days_left,
+           EXISTS (FROM held WHERE customer_id = labels.customer_id AND end_date_clean IS NULL)
+               AS has_open_subscription,
+           monthly_fee_clean AS monthly_fee, cancellation_reason_clean AS reason,
+           (SELECT max(usage_date_clean) FROM used WHERE customer_id = labels.customer_id
+            AND usage_date_clean <= analysis_date) AS last_usage_date
+    FROM labels JOIN customers USING (customer_id) LEFT JOIN latest USING (customer_id)
+    WHERE analysis_date - last_end_date BETWEEN 1 AND 30
     """,
-    judged_at=plans.ANALYSIS_DATE,
+    labels=plans.CHURN_LABELS,
     customers=plans.ACCEPTED_CUSTOMERS,
     used=plans.FACT_USAGE_DAILY,
-    latest=f"""SELECT DISTINCT ON (customer_id) * FROM ({_PERIODS})
-        ORDER BY ends DESC, subscription_id DESC""",
+    held=plans.FACT_SUBSCRIPTIONS,
+    latest="""SELECT DISTINCT ON (customer_id) * FROM held WHERE end_date_clean IS NOT NULL
+        ORDER BY end_date_clean DESC, subscription_id DESC""",
 )
 WIN_BACK_RATES = query(
     f"""

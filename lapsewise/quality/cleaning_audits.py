@@ -11,8 +11,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewise.functions.decimals import total
-from lapsewise.functions.parsing import parse_date, parse_id, parse_money
+from lapsewise.functions.decimals import TOTAL
+from lapsewise.functions.parsing import parse_date, parse_id, parse_written_amount
 from lapsewise.functions.vocabularies import spelling_of
 from lapsewise.operators.frames import rows_of, union_all
 from lapsewise.operators.keys import with_filled
@@ -117,7 +117,8 @@ def id_format_audit(model: Model) -> DataFrame:
 def uncounted_revenue(raw_payments: DataFrame) -> DataFrame:
     """Per cause and currency: the payments that add nothing to monthly revenue, and their amount.
 
-    Amounts are read here as leniently as fees are, and those of refunds count as negative.
+    Amounts are read here in any usual notation, and those of refunds count as negative. The
+    payments whose amount stays unreadable even so are counted in ``unknown_amounts``.
     """
     is_refund = F.col("amount").rlike("^[^0-9]*-[^0-9]*[0-9]")
     cause = (
@@ -127,9 +128,13 @@ def uncounted_revenue(raw_payments: DataFrame) -> DataFrame:
         .when(F.isnull("amount_clean"), "unreadable_amount")
     )
     payments = PAYMENTS.clean(raw_payments, keep=["amount"]).withColumn("cause", cause)
-    amount = parse_money(F.col("amount")) * F.when(is_refund, -1).otherwise(1)
+    amount = parse_written_amount(F.col("amount")) * F.when(is_refund, -1).otherwise(1)
     groups = with_filled(payments, "cause").groupBy("cause", "currency_clean")
-    return groups.agg(F.count("*").alias("payment_count"), total(amount).alias("amount"))
+    return groups.agg(
+        F.count("*").alias("payment_count"),
+        F.sum(amount).cast(TOTAL).alias("amount"),
+        F.count_if(amount.isNull()).alias("unknown_amounts"),
+    )
 
 
 def _count_everywhere(

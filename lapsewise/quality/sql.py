@@ -374,14 +374,20 @@ ID_FORMAT_AUDIT = query(
         for name in ("customers", "subscriptions", "payments", "usage", "churn_labels")
     ),
 )
-UNCOUNTED_REVENUE = f"""
+UNCOUNTED_REVENUE = rf"""
     SELECT CASE WHEN refund THEN 'refund' WHEN customer_id IS NULL THEN 'no_customer'
                 WHEN payment_date_clean IS NULL THEN 'no_date'
                 ELSE 'unreadable_amount' END AS cause,
            currency_clean, count(*) AS payment_count,
-           coalesce(sum(if(refund, -lenient, lenient)), 0)::DECIMAL(20,2) AS amount
+           sum(if(refund, -lenient, lenient))::DECIMAL(20,2) AS amount,
+           count(*) - count(lenient) AS unknown_amounts
     FROM (SELECT {plans.PAYMENT_COLUMNS},
-                 {plans.CLEANED["monthly_fee"].replace("monthly_fee", "amount")} AS lenient,
+                 regexp_extract(amount, '^[^\d.,]*([\d.,]+([eE][+-]?\d\d?)?)\D*$', 1) AS written,
+                 CASE WHEN written ~ '[1-9]\d?\d?,\d\d\d' THEN NULL
+                      WHEN written ~ '[1-9]\d?\d?(,\d\d\d)+(\.\d*)?' THEN replace(written, ',', '')
+                      WHEN written ~ '[1-9]\d?\d?(\.\d\d\d)+,\d+' THEN translate(written, ',.', '.')
+                      WHEN written ~ '.*\d.*' THEN replace(written, ',', '.') END AS plain,
+                 try_cast(try_cast(plain AS DECIMAL(38,20)) AS DECIMAL(10,2)) AS lenient,
                  contains(regexp_extract(amount, '^([^0-9]*)[0-9]', 1), '-') AS refund
           FROM raw_payments)
     WHERE customer_id IS NULL OR payment_date_clean IS NULL OR amount_clean IS NULL GROUP BY 1, 2
