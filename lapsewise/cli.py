@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from importlib import import_module
 
@@ -64,11 +64,15 @@ def jobs_of(package: str) -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    packages: Sequence[str] = PACKAGES,
+    option_help: Mapping[str, str] = _OPTION_HELP,
+    description: str = "Churn analytics on Spark.",
+) -> argparse.ArgumentParser:
     """A parser whose subcommands and options mirror the job functions and their parameters."""
-    parser = argparse.ArgumentParser(prog="lapsewise", description="Churn analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="lapsewise", description=description)
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for package in PACKAGES:
+    for package in packages:
         for name, job in jobs_of(package).items():
             text = inspect.getdoc(job)
             command = commands.add_parser(name, help=text.splitlines()[0], description=text)
@@ -76,16 +80,17 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("source", help="the warehouse or folder of files to read from")
             _, _, *parameters = inspect.signature(job, eval_str=True).parameters.values()
             for parameter in parameters:
-                command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
+                option = _option(parameter, option_help[parameter.name])
+                command.add_argument(f"--{parameter.name.replace('_', '-')}", **option)
             command.add_argument("--output", help="write the result to this new folder")
             command.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
             command.add_argument("--show", type=int, default=50, help="rows to print otherwise")
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run one job, print or write its result, and give up the scratch space it used."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars((parser or build_parser()).parse_args(argv))
     job, output, file_format, shown = map(options.pop, ("job", "output", "format", "show"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("lapsewise").setLevel(logging.INFO)
@@ -98,9 +103,9 @@ def main(argv: Sequence[str] | None = None) -> None:
             result.show(shown, truncate=False)
 
 
-def _option(parameter: inspect.Parameter) -> dict:
+def _option(parameter: inspect.Parameter, meaning: str) -> dict:
     kind = (typing.get_args(parameter.annotation) or (parameter.annotation,))[0]
-    option = {"help": _OPTION_HELP[parameter.name]}
+    option = {"help": meaning}
     if kind is bool:
         return {**option, "action": "store_true"}
     option["type"] = date.fromisoformat if kind is date else kind
