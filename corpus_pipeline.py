@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lapsewise.llm import bpe
 from lapsewise.llm.contamination import drop_contaminated
 from lapsewise.llm.execution import keep, working_tables
-from lapsewise.llm.jobs import load_vocabulary, read_table
+from lapsewise.llm.inputs import load_vocabulary, read_table
 from lapsewise.llm.languages import keep_identified, learn_languages
 from lapsewise.llm.near_duplicates import drop_near_duplicates
 from lapsewise.llm.personal_data import sanitise

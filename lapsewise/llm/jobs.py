@@ -9,7 +9,6 @@ the results cheap to store and to compare between runs.
 from __future__ import annotations
 
 import hashlib
-import os
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -20,23 +19,12 @@ from lapsewise.llm import bpe, credentials, languages, likelihood, personal_data
 from lapsewise.llm.contamination import flag_contaminated
 from lapsewise.llm.embeddings import near_duplicate_vectors
 from lapsewise.llm.execution import batch_function
+from lapsewise.llm.inputs import load_vocabulary, read_table
 from lapsewise.llm.near_duplicates import near_duplicate_classes
 from lapsewise.llm.sharding import assign_shards
 from lapsewise.llm.spans import describe
 from lapsewise.llm.substrings import remove_repeated_passages
 
-DEFAULT_VOCABULARY = "word_bpe_49k.json"
-
-
-def read_table(spark: SparkSession, source: str, name: str = "documents") -> DataFrame:
-    """One table of the folder."""
-    return spark.read.parquet(f"{source}/{name}.parquet")
-
-
-def load_vocabulary(path: str | None = None) -> bpe.Vocabulary:
-    """The vocabulary in a file, by default ``DEFAULT_VOCABULARY`` in ``$TOKENIZER_DIR``."""
-    return bpe.Vocabulary(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
-
 
 def token_round_trip(spark: SparkSession, source: str, vocabulary: str | None = None) -> DataFrame:
     """Encode each text with BPE and decode it again.

@@ -15,6 +15,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from lapsewise.llm import bpe, jobs
+from lapsewise.llm.inputs import DEFAULT_VOCABULARY, read_table
 from lapsewise.llm.merging import SIDE_BY_SIDE, Merges
 from lapsewise.llm.pieces import UnsupportedVocabulary
 from tests.llm.samples import ODD_TEXTS, corpus, prose
@@ -93,8 +94,8 @@ def test_a_vocabulary_that_would_encode_differently_is_refused(tmp_path):
 
 
 def test_the_job_digests_what_the_library_gives(spark, typical):
-    library, expected = Tokenizer.from_file(path_of(jobs.DEFAULT_VOCABULARY)), []
-    for doc_id, text in sorted_rows(jobs.read_table(spark, typical).select("doc_id", "text")):
+    library, expected = Tokenizer.from_file(path_of(DEFAULT_VOCABULARY)), []
+    for doc_id, text in sorted_rows(read_table(spark, typical).select("doc_id", "text")):
         ids = library.encode(text or "", add_special_tokens=False).ids
         outputs = struct.pack(f"<{len(ids)}I", *ids), library.decode(ids, False).encode()
         expected.append((doc_id, len(ids), *(hashlib.sha256(o).hexdigest() for o in outputs)))

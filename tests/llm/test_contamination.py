@@ -11,6 +11,7 @@ import pytest
 from lapsewise.llm import jobs
 from lapsewise.llm.cgk import Sequences, best_distances
 from lapsewise.llm.contamination import ItemIndex, Tolerance, drop_contaminated, flag_contaminated
+from lapsewise.llm.inputs import read_table
 from lapsewise.operators.frames import small_frame
 from tests.llm.samples import ODD_TEXTS, corpus, prose, words
 from tests.support import rows, sorted_rows
@@ -101,8 +102,8 @@ def test_an_empty_benchmark_flags_nothing(spark):
 
 
 def test_the_job_flags_every_document_that_quotes_an_item(spark, typical):
-    items = [text.lower() for _, text in rows(jobs.read_table(spark, typical, "benchmark"))]
-    documents = rows(jobs.read_table(spark, typical).select("doc_id", "text"))
+    items = [text.lower() for _, text in rows(read_table(spark, typical, "benchmark"))]
+    documents = rows(read_table(spark, typical).select("doc_id", "text"))
     quoting = {n for n, text in documents if any(item in text.lower() for item in items)}
     flagged = jobs.benchmark_contamination(spark, typical).where("contaminated").collect()
     assert quoting and quoting <= {row.doc_id for row in flagged}

@@ -7,12 +7,12 @@ import math
 import numpy as np
 import pytest
 
-from lapsewise.llm import jobs
+from lapsewise.llm import jobs, sql
 from lapsewise.llm.binary_codes import Quantizer, unit_rows
 from lapsewise.llm.embeddings import Closeness, near_duplicate_vectors
 from lapsewise.operators.frames import small_frame
 from tests.llm.samples import smallest_reachable
-from tests.support import rows, sorted_rows
+from tests.support import assert_same, rows, run_sql, sorted_rows
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 UNUSABLE = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
@@ -82,7 +82,10 @@ def test_repeated_rows_link_and_null_ids_name_a_component_last(spark):
     assert sorted_rows(found) == [(3, 2, 3, True), (3, 2, 3, True), *unnamed]
 
 
-def test_the_job_groups_the_sample_vectors(spark, typical):
-    vectors = rows(jobs.read_table(spark, typical, "embeddings"))
-    found = jobs.near_duplicate_embeddings(spark, typical)
-    assert sorted_rows(found) == classes_of_all_pairs(vectors)
+def test_the_job_groups_the_sample_vectors(spark, typical, tmp_path):
+    small_frame(spark, tangled_vectors()[:600], SCHEMA).toPandas().to_parquet(
+        tmp_path / "embeddings.parquet"
+    )
+    for source in (typical, str(tmp_path)):
+        expected = run_sql(sql.NEAR_DUPLICATE_EMBEDDINGS, source)
+        assert_same(jobs.near_duplicate_embeddings(spark, source), expected)

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from lapsewise.llm import jobs
+from lapsewise.llm.inputs import read_table
 from lapsewise.llm.languages import (
     SuffixAutomaton,
     identify_languages,
@@ -84,7 +85,7 @@ def test_a_tie_goes_to_the_first_name_and_no_labels_leave_all_undetermined(spark
 
 
 def test_the_job_is_accurate_on_the_documents_that_it_holds_out(spark, typical):
-    truth = dict(rows(jobs.read_table(spark, typical).select("doc_id", "lang")))
+    truth = dict(rows(read_table(spark, typical).select("doc_id", "lang")))
     result = sorted_rows(jobs.document_languages(spark, typical))
     folds = [(n, zlib.crc32(b"%d" % n) % 3 == 1) for n in sorted(truth)]
     assert [row[:2] for row in result] == folds

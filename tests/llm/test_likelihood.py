@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from lapsewise.llm import jobs
+from lapsewise.llm.inputs import read_table
 from lapsewise.llm.likelihood import Training, score_documents, train_model
 from lapsewise.llm.window_network import CodeTree, WindowNetwork
 from tests.llm.samples import ODD_TEXTS, corpus
@@ -81,7 +82,7 @@ def test_training_does_not_depend_on_the_partitioning(training_texts, model):
 
 def test_the_job_sets_the_sample_documents_of_low_quality_apart(spark, typical):
     scored = jobs.pseudo_likelihoods(spark, typical)
-    judged = scored.join(jobs.read_table(spark, typical, "labels"), "doc_id")
+    judged = scored.join(read_table(spark, typical, "labels"), "doc_id")
     medians = dict(rows(judged.groupBy("quality").agg({"perplexity": "median"})))
     # They are padded with repeated signs and lines, which are easy to predict.
     assert medians[0] < medians[1] / 2

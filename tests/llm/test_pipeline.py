@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from lapsewise.llm import jobs
 from lapsewise.llm.credentials import scan_for_credentials
+from lapsewise.llm.inputs import read_table
 from lapsewise.llm.sharding import assign_shards
 from lapsewise.llm.substrings import remove_repeated_passages
 from lapsewise.operators.frames import small_frame
@@ -21,7 +22,7 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 JOBS = [
     job
     for _, job in inspect.getmembers(jobs, inspect.isfunction)
-    if [*inspect.signature(job).parameters][:2] == ["spark", "source"] and job != jobs.read_table
+    if [*inspect.signature(job).parameters][:2] == ["spark", "source"] and job != read_table
 ]
 
 
@@ -52,7 +53,7 @@ def test_each_stage_takes_effect_and_keeps_all_columns(spark, tmp_path):
     listed += [listed[2], (None, prose(random, 30), None, None, None)]
     source = write_folder(spark, tmp_path, listed, [(1, item)])
 
-    documents, gone = jobs.read_table(spark, source), []
+    documents, gone = read_table(spark, source), []
     for name, stage in corpus_pipeline.STAGES[:-1]:
         stage(spark, documents, source).write.parquet(f"{tmp_path}/{name}")
         before, documents = documents, spark.read.parquet(f"{tmp_path}/{name}")

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapsewise.llm import jobs
+from lapsewise.llm.inputs import read_table
 from lapsewise.llm.sharding import assign_shards, pack, write_shards
 from tests.llm.samples import ODD_TEXTS, corpus, prose
 from tests.support import assert_same, rows, sorted_rows
@@ -75,7 +76,7 @@ def test_written_shards_hold_every_row(spark, tmp_path):
 
 def test_the_job_plans_forty_shards_of_nearly_equal_bytes(spark, typical):
     plan = jobs.balanced_shards(spark, typical)
-    documents = sorted_rows(jobs.read_table(spark, typical).select("doc_id", "text"))
+    documents = sorted_rows(read_table(spark, typical).select("doc_id", "text"))
     expected = [(n, len(text.encode()) + 16, zlib.crc32(text.encode())) for n, text in documents]
     assert sorted_rows(plan.select("doc_id", "size", "text_crc32")) == expected
     assert sorted_rows(plan.select("shard").distinct()) == [(shard,) for shard in range(40)]

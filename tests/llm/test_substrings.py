@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import hashlib
 from random import Random
 
 import pytest
 
-from lapsewise.llm import jobs
+from lapsewise.llm import jobs, sql
 from lapsewise.llm.substrings import remove_repeated_passages
 from tests.llm.samples import ODD_TEXTS, corpus, prose, split
-from tests.support import rows, setting, sorted_rows
+from tests.support import assert_same, run_sql, setting, sorted_rows
 
 
 def kept_words(texts: list[str | None], width: int) -> list[list[str]]:
@@ -59,9 +58,4 @@ def test_repeated_rows_are_one_document_and_null_ids_come_last(spark):
 
 
 def test_the_job_digests_the_kept_words(spark, typical):
-    ids, texts = zip(*sorted_rows(jobs.read_table(spark, typical).select("doc_id", "text")))
-    expected = [
-        (doc_id, count, count - len(kept), hashlib.sha256(" ".join(kept).encode()).hexdigest())
-        for doc_id, count, kept in zip(ids, map(len, map(split, texts)), kept_words(texts, 20))
-    ]
-    assert sorted(rows(jobs.repeated_passages(spark, typical).drop("n_intervals"))) == expected
+    assert_same(jobs.repeated_passages(spark, typical), run_sql(sql.REPEATED_PASSAGES, typical))
