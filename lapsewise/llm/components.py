@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -36,11 +35,15 @@ def find_roots(edges: DataFrame, store: Store, edges_per_task: int = EDGES_PER_T
     """
     ends = F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")
     edges = store(edges.where("node != root").select(*ends))
-    contract = partial(_contract, at_once=2 * edges_per_task)
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _contract(batches, at_once=2 * edges_per_task)
+
     while True:
-        tasks = edges.count() // edges_per_task + 1
-        stars = store(edges.repartition(tasks, "node").mapInArrow(contract, "node long, root long"))
-        if tasks == 1:
+        lots = edges.count() // edges_per_task + 1
+        dealt = edges.withColumn("lot", F.pmod(F.xxhash64("node"), F.lit(lots))).groupBy("lot")
+        stars = store(dealt.applyInArrow(contract, "node long, root long"))
+        if lots == 1:
             return stars
         onward = store(
             stars.groupBy(F.col("node").alias("via")).agg(
