@@ -17,7 +17,7 @@ import numpy as np
 from lapsewise.llm.arrays import offsets_of, ranges
 
 _EXAMPLES_PER_STEP = 512
-_PREDICTIONS_AT_ONCE = 1024
+_PREDICTIONS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
