@@ -131,7 +131,12 @@ def fit_logistic(
 def fit_least_squares(
     rows: DataFrame, inputs: Sequence[str], outcome: str, weight: Column, penalty: float
 ) -> LinearModel:
-    """Weighted ridge regression, solved in one pass over the rows."""
+    """Weighted ridge regression by the normal equations. Constant inputs get no weight."""
+    # MLlib would take the rounding error in a constant's weighted variance for a real spread.
+    moments = Scaling.fit(rows, inputs).moments
+    inputs = [name for name in inputs if moments[name][1]]
+    if not inputs:
+        return LinearModel(rows.agg(F.sum(F.col(outcome) * weight) / F.sum(weight)).first()[0], {})
     estimator = LinearRegression(labelCol=outcome, weightCol="w", regParam=penalty, solver="normal")
     fitted = estimator.fit(rows.select(as_vector(inputs), outcome, weight.alias("w")))
     return LinearModel(fitted.intercept, dict(zip(inputs, fitted.coefficients.toArray().tolist())))
