@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from lapsewise.llm.columns import text_digest
 from lapsewise.llm.execution import batch_function, working_tables
 from lapsewise.llm.words import Words
-from lapsewise.operators.frames import small_frame
 from lapsewise.operators.ordering import assign_surrogate_key
 
 # What a row takes up besides its text.
@@ -78,7 +77,7 @@ def assign_shards(
         capacity = np.array([max(total or 0, 1) for total in totals]) / shards
         parted = _split_oversized(measured, capacity)
         groups = store(parted.groupBy("digest", "part").agg(*_sums()))
-        placed = store(_place_groups(groups, capacity, shards, groups_per_lane))
+        placed = _place_groups(groups, capacity, shards, groups_per_lane, store)
         rows = parted.join(placed, ["digest", "part"]).drop("serial", "rows", "part")
         numbered = assign_surrogate_key(rows, ["shard", "id", "digest"], "number", start=0)
 
@@ -135,22 +134,27 @@ def _split_oversized(measured: DataFrame, capacity: np.ndarray) -> DataFrame:
 
 
 def _place_groups(
-    groups: DataFrame, capacity: np.ndarray, shards: int, groups_per_lane: int
+    groups: DataFrame, capacity: np.ndarray, shards: int, groups_per_lane: int, store: Store
 ) -> DataFrame:
-    schema = "digest binary, part long, shard int"
-    is_heavy = _fill(capacity) >= _HEAVY
-    heavy = sorted(groups.where(is_heavy).collect())
-    loads = np.array([group[2:] for group in heavy]).reshape(-1, len(_MEASURES)) / capacity
-    bins, room = pack(loads, np.ones((shards, len(_MEASURES))))
-    places = [(bytes(group.digest), group.part, int(shard)) for group, shard in zip(heavy, bins)]
-
-    def pack_lane(light: pa.Table) -> pa.Table:
-        light = light.sort_by([("digest", "ascending"), ("part", "ascending")])
-        loads = np.column_stack([light[measure].to_numpy() for measure in _MEASURES]) / capacity
+    is_heavy, room = _fill(capacity) >= _HEAVY, np.ones((shards, len(_MEASURES)))
+    heavy = store(_pack_in_lanes(groups.where(is_heavy), 1, capacity, room))
+    for shard, *load in heavy.groupBy("shard").agg(*_sums()).collect():
+        room[shard] -= load / capacity
+    lanes = groups.count() // groups_per_lane + 1
+    light = _pack_in_lanes(groups.where(~is_heavy), lanes, capacity, room)
+    return store(heavy.union(light).drop(*_MEASURES))
+
+
+def _pack_in_lanes(
+    groups: DataFrame, lanes: int, capacity: np.ndarray, room: np.ndarray
+) -> DataFrame:
+    """Add each group's ``shard``. A lane gets as much of the ``room`` as its groups need."""
+
+    def pack_lane(lane: pa.Table) -> pa.Table:
+        lane = lane.sort_by([("digest", "ascending"), ("part", "ascending")])
+        loads = np.column_stack([lane[measure].to_numpy() for measure in _MEASURES]) / capacity
         own_room = room * loads.sum(axis=0) / np.maximum(room.sum(axis=0), 1e-12)
-        return light.select(["digest", "part"]).append_column("shard", [pack(loads, own_room)[0]])
+        return lane.drop_columns("lane").append_column("shard", [pack(loads, own_room)[0]])
 
-    lane = F.pmod(F.xxhash64("digest", "part"), F.lit(groups.count() // groups_per_lane + 1))
-    lanes = groups.where(~is_heavy).withColumn("lane", lane).groupBy("lane")
-    placed_first = small_frame(groups.sparkSession, places, schema)
-    return placed_first.union(lanes.applyInArrow(pack_lane, schema))
+    dealt = groups.withColumn("lane", F.pmod(F.xxhash64("digest", "part"), F.lit(lanes)))
+    return dealt.groupBy("lane").applyInArrow(pack_lane, f"{groups.schema.toDDL()}, shard int")
