@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from lapsewise.llm.arrays import offsets_of, ranges
-from lapsewise.llm.execution import batch_function, share
+from lapsewise.llm.execution import batch_function, share, text_function
 from lapsewise.llm.merging import Merges
 from lapsewise.llm.pieces import Splitter, UnsupportedVocabulary
 
@@ -129,7 +129,7 @@ def encode(
     """
     spark = documents.sparkSession
     shared = share(spark, vocabulary)
-    ids = batch_function(spark, lambda texts: shared.value.encode(texts), "array<int>")
+    ids = text_function(spark, lambda texts: shared.value.encode(texts), "array<int>")
     return documents.withColumn(output, ids(text_column))
 
 

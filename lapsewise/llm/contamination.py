@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lapsewise.llm.arrays import ranges, record_array, run_starts
 from lapsewise.llm.cgk import PatternIndex, Sequences, best_distances, cut_windows
 from lapsewise.llm.columns import document_key, spare_name
-from lapsewise.llm.execution import batch_function, keep, share
+from lapsewise.llm.execution import keep, share, text_function
 from lapsewise.llm.words import ALPHANUMERIC, Words, fold
 from lapsewise.operators.frames import union_all
 
@@ -99,14 +99,14 @@ def _find_copies(
 ) -> DataFrame:
     """One row of ``key`` and ``match`` for each row of the documents and item that it holds."""
     spark = documents.sparkSession
-    items = benchmark.select("item_id", "text").distinct()
+    items = benchmark.select("item_id", F.make_valid_utf8("text").alias("text")).distinct()
     size = items.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0]
     blocks = max(math.ceil((size or 0) / block_bytes), 1)
     returns = f"array<struct<item_id:{items.dtypes[0][1]},distance:int>>"
 
     def copies_of(block: DataFrame) -> DataFrame:
         index = share(spark, ItemIndex(block.toArrow(), tolerance))
-        search = batch_function(spark, lambda texts: index.value.search(texts), returns)
+        search = text_function(spark, lambda texts: index.value.search(texts), returns)
         key = document_key(id_column, text_column).alias("key")
         matches = documents.select(key, search(text_column).alias("matches"))
         copies = keep(matches.select("key", F.explode("matches").alias("match")), "copies")

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_type
 
-from lapsewise.llm.execution import batch_function
+from lapsewise.llm.execution import text_function
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 
@@ -119,7 +119,7 @@ def scan_for_credentials(
     empty table stays empty. Time grows as n log n with the parts of a text, never with its pairs.
     """
     scan = partial(_scan, reach=reach)
-    findings = batch_function(documents.sparkSession, scan, from_arrow_type(_FINDINGS))
+    findings = text_function(documents.sparkSession, scan, from_arrow_type(_FINDINGS))
     return documents.withColumn(output, findings(text_column))
 
 

@@ -42,6 +42,14 @@ def batch_function(
     return F.arrow_udf(apply, returns).asNondeterministic()
 
 
+def text_function(
+    spark: SparkSession, function: Callable[..., pa.Array], returns: DataType | str
+) -> Callable[..., Column]:
+    """A ``batch_function`` of a text first, in which bytes that are no UTF-8 become U+FFFD."""
+    apply = batch_function(spark, function, returns)
+    return lambda text, *others: apply(F.make_valid_utf8(text), *others)
+
+
 def share(spark: SparkSession, model: object) -> Broadcast:
     """Broadcast a model of bounded size together with the code of its class."""
     return spark.sparkContext.broadcast(_WithCode(model))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.llm.arrays import offsets_of, owners, record_array
 from lapsewise.llm.columns import with_fields
-from lapsewise.llm.execution import batch_function, share
+from lapsewise.llm.execution import share, text_function
 from lapsewise.llm.words import LETTERS, Words, fold
 from lapsewise.operators.frames import small_frame
 
@@ -167,7 +167,8 @@ def learn_languages(
     languages are refused.
     """
     examples = labelled.select(
-        F.col(language_column).cast("string").alias("language"), F.col(text_column).alias("text")
+        F.col(language_column).cast("string").alias("language"),
+        F.make_valid_utf8(text_column).alias("text"),
     ).where(F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}"))
     examples = examples.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
     sizes = examples.groupBy("language").agg(F.approx_count_distinct("draw"))
@@ -221,4 +222,4 @@ def _prediction(documents: DataFrame, model: LanguageModel, text_column: str) ->
     spark = documents.sparkSession
     shared = share(spark, model)
     returns = "lang_pred string, score double"
-    return batch_function(spark, lambda texts: shared.value.predict(texts), returns)(text_column)
+    return text_function(spark, lambda texts: shared.value.predict(texts), returns)(text_column)

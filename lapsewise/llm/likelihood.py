@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.llm.arrays import offsets_of, owners, record_array
 from lapsewise.llm.columns import with_fields
-from lapsewise.llm.execution import Store, batch_function, bound_batches, share, working_tables
+from lapsewise.llm.execution import Store, bound_batches, share, text_function, working_tables
 from lapsewise.llm.window_network import CodeTree, WindowNetwork
 from lapsewise.llm.words import WORDS_AND_MARKS, Words
 
@@ -97,11 +97,11 @@ def train_model(
     a corpus of rare tokens. The result does not depend on the order or partitioning of the rows.
     """
     spark = documents.sparkSession
-    texts = documents.select(F.col(text_column).alias("text"))
+    texts = documents.select(F.make_valid_utf8(text_column).alias("text"))
     with working_tables("masked-model") as store:
         model = _untrained_model(texts, training, store)
         shared = share(spark, model)
-        tokens = batch_function(spark, partial(_packed_tokens, shared), "binary")
+        tokens = text_function(spark, partial(_packed_tokens, shared), "binary")
         corpus = store(
             texts.select(tokens("text").alias("tokens"))
             .distinct()
@@ -128,7 +128,7 @@ def score_documents(
     spark = documents.sparkSession
     shared = share(spark, model)
     returns = "n_tokens long, log_likelihood double, perplexity double"
-    score = batch_function(spark, lambda texts: shared.value.score(texts), returns)
+    score = text_function(spark, lambda texts: shared.value.score(texts), returns)
     return with_fields(documents, score(text_column))
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.llm.arrays import mix, ranges, run_offsets, run_starts
 from lapsewise.llm.columns import spare_name, with_fields
-from lapsewise.llm.execution import batch_function, bound_batches, keep
+from lapsewise.llm.execution import bound_batches, keep, text_function
 from lapsewise.llm.words import Words, window_hashes
 
 _WINDOW = np.dtype([("hash", "<u8"), ("id", "<i8"), ("tie", "<i8"), ("start", "<i4")])
@@ -87,7 +87,7 @@ def remove_repeated_passages(
         .select(F.struct("key", "starts").alias(found))
     )
     marked = documents.join(keep(repeats, "repeats"), key == F.col(found)["key"], "left")
-    cut = batch_function(spark, partial(_cut, width=window_words), _CUT_COLUMNS)
+    cut = text_function(spark, partial(_cut, width=window_words), _CUT_COLUMNS)
     return with_fields(marked, cut(text_column, F.col(found)["starts"])).drop(found)
 
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import inspect
+from collections import Counter
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from lapsewise.cli import jobs_of
 from lapsewise.llm import jobs
 from lapsewise.llm.credentials import scan_for_credentials
 from lapsewise.llm.inputs import read_table
@@ -19,11 +20,7 @@ from tests.llm.samples import ODD_TEXTS, corpus, prose, with_clashing_columns
 from tests.support import rows
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
-JOBS = [
-    job
-    for _, job in inspect.getmembers(jobs, inspect.isfunction)
-    if [*inspect.signature(job).parameters][:2] == ["spark", "source"] and job != read_table
-]
+JOBS = [*jobs_of("llm").values()]
 
 
 def write_folder(spark, folder, documents, items=()) -> str:
@@ -75,6 +72,24 @@ def test_empty_tables_give_no_rows(spark, no_rows, job):
     assert rows(job(spark, no_rows)) == []
 
 
+@pytest.fixture(scope="module")
+def odd_rows(spark, tmp_path_factory) -> str:
+    """Each odd text twice under one id and once under none, and made-up invalid UTF-8."""
+    named = [(number, text, "aa", None, None) for number, text in enumerate(ODD_TEXTS)]
+    listed = [*named, *named, *((None, text, None, None, None) for text in ODD_TEXTS)]
+    source = write_folder(spark, tmp_path_factory.mktemp("odd"), listed, enumerate(ODD_TEXTS[:9]))
+    corrupt = F.lit(b"ta\xff token=abcdefg ann@example.org \xe2").cast("string")
+    one_row = read_table(spark, source).limit(1).withColumn("text", corrupt)
+    one_row.write.parquet(f"{source}/documents.parquet", mode="append")
+    return source
+
+
+@pytest.mark.parametrize("job", [job for job in JOBS if job != jobs.near_duplicate_embeddings])
+def test_odd_documents_each_get_one_row(spark, odd_rows, job):
+    ids = Counter(row.doc_id for row in job(spark, odd_rows).collect())
+    assert ids == Counter(n for (n,) in rows(read_table(spark, odd_rows).select("doc_id")))
+
+
 @pytest.mark.parametrize(
     "operator",
     [remove_repeated_passages, scan_for_credentials, lambda documents: assign_shards(documents, 2)],
