@@ -36,7 +36,7 @@ def refresh_warehouse(build: Build) -> None:
     build, warehouse = replace(build, keep_feeds=True), build.target
     spark, source = warehouse.spark, build.source.root.uri
     merges = [partial(merge, warehouse, read_feed(spark, source, f.name)) for merge, f in _MERGES]
-    build.run(_CHANGED_BY_FEEDS)
+    build.run([*tables.RAW, *_CHANGED_BY_FEEDS])
     in_step = list(filter(build.is_up_to_date, _RESTATED))
     _, _, appended, days = run_together(spark, *merges)
 

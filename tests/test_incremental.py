@@ -17,8 +17,17 @@ from lapsewise.quality.jobs import validation_suite
 from lapsewise.sources.exports import read_feed
 from lapsewise.sources.schemas import ExportError
 from lapsewise.sources.warehouse import Warehouse
-from tests.samples import messy_business
-from tests.support import Stopped, assert_same, reopen, rows, run_sql, sorted_rows, write_source
+from tests.samples import SIX_CUSTOMERS, messy_business
+from tests.support import (
+    Stopped,
+    assert_same,
+    reopen,
+    rows,
+    run_sql,
+    sorted_rows,
+    write_rows,
+    write_source,
+)
 
 
 def overlapping_parts(deliveries):
@@ -167,6 +176,18 @@ def test_a_refresh_carries_the_feeds_into_features_and_kpis_once(
         assert_same(warehouse.read(table), model[table])
 
 
+def test_a_refresh_gives_a_newly_exported_customer_their_earlier_facts(spark, tmp_path, warehouse):
+    everyone = SIX_CUSTOMERS["raw_customers"]
+    source = write_source(tmp_path / "exports", {**SIX_CUSTOMERS, "raw_customers": everyone[1:]})
+    build = Build(Warehouse(spark, source), warehouse)
+    build.run()
+    write_rows(tmp_path / "exports" / "raw_customers.parquet", "raw_customers", everyone)
+    refresh.refresh_warehouse(build)
+
+    first = warehouse.read(tables.CUSTOMER_FEATURES).where("customer_id = 1").first()
+    assert (first.payment_count, first.usage_days_count) == (2, 2)
+
+
 def test_a_trial_run_leaves_a_source_that_is_a_warehouse_alone(spark, tmp_path):
     root = write_source(tmp_path, messy_business())
     warehouse = build_tables(spark, root, root, [tables.FACT_SUBSCRIPTIONS])
