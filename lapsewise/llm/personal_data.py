@@ -98,7 +98,7 @@ class Policy:
 
     alpha: float = 1.25
     reach: int = 200
-    min_texts: int = 3
+    min_texts: int = 2
     protected: Sequence[str] = ()
 
     @property
