@@ -18,10 +18,10 @@ import numpy as np
 
 from lapsewise.llm.arrays import ranges
 
-_WALKS_PER_ROUND = 16
+_WALKS_PER_BANK = 16
 _KEYS_PER_WALK = 4
 _PLACES_PER_KEY = 4
-_MAX_ROUNDS = 256
+_MAX_BANKS = 256
 _TRIALS = 2000
 _WINDOWS_AT_ONCE = 1024
 _CELLS_AT_ONCE = 1 << 20
@@ -47,14 +47,14 @@ class _Filter:
         return self._known.take(hashes >> self._shift)
 
 
-class _Round:
+class _Bank:
     """Some independent walks with their samples, and the keys that they give the patterns."""
 
     def __init__(self, patterns: np.ndarray, random: np.random.Generator):
         # A walk moves on every other step on average, so this many steps cross a pattern.
         steps = 2 * patterns.shape[1]
-        shape = (_PLACES_PER_KEY, _KEYS_PER_WALK, _WALKS_PER_ROUND)
-        self._coins = _odd_numbers(random, (steps, _WALKS_PER_ROUND, 1))
+        shape = (_PLACES_PER_KEY, _KEYS_PER_WALK, _WALKS_PER_BANK)
+        self._coins = _odd_numbers(random, (steps, _WALKS_PER_BANK, 1))
         # One place from each stretch of the output, so that a key never rests on a single symbol.
         stretches = np.arange(_PLACES_PER_KEY)[:, None, None] + random.random(shape)
         self._places = (stretches * steps / _PLACES_PER_KEY).astype(int)
@@ -68,7 +68,7 @@ class _Round:
     def embed(self, windows: np.ndarray) -> np.ndarray:
         """What each walk writes down for each window, indexed by step, walk and window."""
         padded = np.pad(windows, ((0, 0), (0, 1)))
-        at = np.tile(np.arange(len(padded)) * padded.shape[1], (_WALKS_PER_ROUND, 1))
+        at = np.tile(np.arange(len(padded)) * padded.shape[1], (_WALKS_PER_BANK, 1))
         written = np.empty((len(self._coins), *at.shape), np.uint32)
         for symbols, coins in zip(written, self._coins):
             padded.take(at, out=symbols, mode="clip")
@@ -84,14 +84,14 @@ class _Round:
         return np.repeat(likely % len(windows), counts), self._owners[ranges(first, counts)]
 
     def _keys(self, windows: np.ndarray) -> np.ndarray:
-        sampled = self.embed(windows)[self._places, np.arange(_WALKS_PER_ROUND)]
+        sampled = self.embed(windows)[self._places, np.arange(_WALKS_PER_BANK)]
         return (sampled * self._weights).sum(axis=0, dtype=np.uint32)
 
 
 class PatternIndex:
     """Proposes the windows that may lie within ``edits`` of one of some equally long patterns.
 
-    Rounds of walks are added until the index finds the share ``recall`` of trial copies, each of
+    Banks of walks are added until the index finds the share ``recall`` of trial copies, each of
     which has the full number of random edits. Closer copies are found more often, exact ones
     always.
     """
@@ -100,26 +100,26 @@ class PatternIndex:
         random = np.random.default_rng([seed, patterns.shape[1]])
         self._length, self._edits = patterns.shape[1], edits
         self._pairs = _Filter(_pair_hashes(patterns))
-        self._rounds = []
+        self._banks = []
 
         sources = random.integers(len(patterns), size=_TRIALS)
         trials = np.array([_edited(patterns[source], edits, random) for source in sources])
         symbols, offsets = trials.ravel(), np.arange(_TRIALS + 1) * trials.shape[1]
         starts, limits = self._worth_embedding(symbols, offsets)
         found = np.zeros(_TRIALS, bool)
-        while found.mean() < recall or not self._rounds:
-            if len(self._rounds) == _MAX_ROUNDS:
+        while found.mean() < recall or not self._banks:
+            if len(self._banks) == _MAX_BANKS:
                 raise ValueError(f"A recall of {recall} is out of reach at {edits} edits")
-            self._rounds.append(_Round(patterns, random))
+            self._banks.append(_Bank(patterns, random))
             missed = ~found[starts // trials.shape[1]]
             starts, limits = starts[missed], limits[missed]
-            for at, pattern in self._probe(self._rounds[-1:], symbols, starts, limits):
+            for at, pattern in self._probe(self._banks[-1:], symbols, starts, limits):
                 trial = at // trials.shape[1]
                 found[trial[sources[trial] == pattern]] = True
 
     def candidates(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
         """Lots of window starts with pattern numbers. Texts begin at ``offsets``."""
-        return self._probe(self._rounds, symbols, *self._worth_embedding(symbols, offsets))
+        return self._probe(self._banks, symbols, *self._worth_embedding(symbols, offsets))
 
     def _worth_embedding(
         self, symbols: np.ndarray, offsets: np.ndarray
@@ -139,12 +139,12 @@ class PatternIndex:
         return starts[in_own_text], limits[in_own_text]
 
     def _probe(
-        self, rounds: list[_Round], symbols: np.ndarray, starts: np.ndarray, limits: np.ndarray
+        self, banks: list[_Bank], symbols: np.ndarray, starts: np.ndarray, limits: np.ndarray
     ) -> Iterator[np.ndarray]:
         for first in range(0, len(starts), _WINDOWS_AT_ONCE):
             lot = slice(first, first + _WINDOWS_AT_ONCE)
             windows = cut_windows(symbols, starts[lot], limits[lot], self._length)
-            window, pattern = np.hstack([each.collisions(windows) for each in rounds])
+            window, pattern = np.hstack([each.collisions(windows) for each in banks])
             pattern, window = np.divmod(np.unique(pattern * len(windows) + window), len(windows))
             yield np.array([starts[lot][window], pattern])
 

@@ -1,8 +1,8 @@
 """Language identification by cross-parsing, after Ziv and Merhav.
 
-Each language has a reference text, held as a suffix automaton. A document is cut from left to
-right into the longest phrases that occur in the reference. Pointing at a phrase takes
-log2(reference length) bits, so the number of phrases, normalised by that, estimates the
+Each language has an exemplar text, held as a suffix automaton. A document is cut from left to
+right into the longest phrases that occur in the exemplar. Pointing at a phrase takes
+log2(exemplar length) bits, so the number of phrases, normalised by that, estimates the
 document's cross entropy. The language that needs the fewest bits wins.
 """
 
@@ -24,7 +24,7 @@ from lapsewise.llm.words import LETTERS, Words, fold
 from lapsewise.operators.frames import small_frame
 
 UNDETERMINED = "und"
-# Bounds the broadcast model, in which a language takes about 14 bytes per byte of reference.
+# Bounds the broadcast model, in which a language takes about 14 bytes per byte of exemplar.
 MAX_LANGUAGES = 256
 
 # Texts are parsed in stretches of this many bytes, all stretches of a batch side by side.
@@ -34,7 +34,7 @@ _SPACE = ord(" ")
 
 @dataclass(frozen=True)
 class SuffixAutomaton:
-    """Recognises the substrings of a reference text.
+    """Recognises the substrings of an exemplar text.
 
     The moves of all states are interleaved in one table. A state is an offset into it, the start
     being 0, and its move on a byte is ``table[state + byte]``: the next state times 256, plus
@@ -42,12 +42,12 @@ class SuffixAutomaton:
     """
 
     table: np.ndarray
-    reference_bytes: int
+    exemplar_bytes: int
 
     @classmethod
-    def of(cls, reference: bytes) -> SuffixAutomaton:
-        """Build the automaton, in time and space linear in the reference."""
-        moves = _suffix_moves(reference)
+    def of(cls, exemplar: bytes) -> SuffixAutomaton:
+        """Build the automaton, in time and space linear in the exemplar."""
+        moves = _suffix_moves(exemplar)
         offsets, taken, offset = [], set(), 0
         for state in moves:
             while any(offset + byte in taken for byte in state):
@@ -59,12 +59,12 @@ class SuffixAutomaton:
         for offset, state in zip(offsets, moves):
             for byte, target in state.items():
                 table[offset + byte] = offsets[target] << 8 | byte
-        return cls(table, len(reference))
+        return cls(table, len(exemplar))
 
     def count_phrases(self, stretches: np.ndarray) -> np.ndarray:
         """The longest-match phrases in each column of bytes. Zeros pad the columns' ends.
 
-        A byte that the reference lacks is a phrase of its own.
+        A byte that the exemplar lacks is a phrase of its own.
         """
         every_byte = np.arange(256)
         dead_end = len(self.table) - 256
@@ -79,7 +79,7 @@ class SuffixAutomaton:
         return phrases
 
 
-def _suffix_moves(reference: bytes) -> list[dict[int, int]]:
+def _suffix_moves(exemplar: bytes) -> list[dict[int, int]]:
     """The moves of each state, by the online construction of Blumer and others."""
     moves, links, lengths, last = [{}], [-1], [0], 0
 
@@ -89,7 +89,7 @@ def _suffix_moves(reference: bytes) -> list[dict[int, int]]:
         lengths.append(length)
         return len(moves) - 1
 
-    for byte in reference:
+    for byte in exemplar:
         state, last = last, add_state({}, 0, lengths[last] + 1)
         while state >= 0 and byte not in moves[state]:
             moves[state][byte] = last
@@ -140,7 +140,7 @@ class LanguageModel:
         automata = self.automata.values()
         per_stretch = (automaton.count_phrases(columns) for automaton in automata)
         phrases = np.array([np.bincount(text, counts, len(texts)) for counts in per_stretch])
-        bits = phrases * np.array([[math.log2(a.reference_bytes + 256)] for a in automata])
+        bits = phrases * np.array([[math.log2(a.exemplar_bytes + 256)] for a in automata])
         winners = bits.argmin(axis=0)
         certainty = 1 / np.exp2(bits.min(axis=0) - bits).sum(axis=0)
         fit = 1 - phrases[winners, np.arange(len(texts))] / np.maximum(lengths, 1)
@@ -155,14 +155,14 @@ class LanguageModel:
 def learn_languages(
     labelled: DataFrame,
     sample_rows: int = 500,
-    reference_bytes: int = 200_000,
+    exemplar_bytes: int = 200_000,
     language_column: str = "lang",
     text_column: str = "text",
 ) -> LanguageModel:
     """Build an automaton for each language, one task each, from a bounded sample of its texts.
 
     The sample is the ``sample_rows`` distinct texts with the smallest hashes, so neither copies
-    nor the order of rows bear on it. The reference is up to ``reference_bytes`` drawn evenly from
+    nor the order of rows bear on it. The exemplar is up to ``exemplar_bytes`` drawn evenly from
     those. Rows without a language or without a letter teach nothing. More than ``MAX_LANGUAGES``
     languages are refused.
     """
@@ -179,10 +179,10 @@ def learn_languages(
     def build(sample: pa.Table) -> pa.Table:
         texts = sample.sort_by("draw")["text"][:sample_rows].combine_chunks()
         rows, _ = _stretches(texts)
-        stride = max(1.0, np.count_nonzero(rows) / reference_bytes)
+        stride = max(1.0, np.count_nonzero(rows) / exemplar_bytes)
         rows = rows[np.arange(0, len(rows) - 0.5, stride).astype(int)]
         automaton = SuffixAutomaton.of(rows[rows != 0].tobytes())
-        built = {"table": [automaton.table.tobytes()], "size": [automaton.reference_bytes]}
+        built = {"table": [automaton.table.tobytes()], "size": [automaton.exemplar_bytes]}
         return pa.table({"language": sample["language"][:1], **built})
 
     rates = F.broadcast(small_frame(labelled.sparkSession, rates, "language string, rate double"))
