@@ -36,13 +36,13 @@ def find_roots(edges: DataFrame, store: Store, edges_per_task: int = EDGES_PER_T
     ends = F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")
     edges = store(edges.where("node != root").select(*ends))
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _contract(batches, at_once=2 * edges_per_task)
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _stars_of_lot(batches, at_once=2 * edges_per_task)
 
     while True:
         lots = edges.count() // edges_per_task + 1
         dealt = edges.withColumn("lot", F.pmod(F.xxhash64("node"), F.lit(lots))).groupBy("lot")
-        stars = store(dealt.applyInArrow(contract, "node long, root long"))
+        stars = store(dealt.applyInArrow(to_stars, "node long, root long"))
         if lots == 1:
             return stars
         onward = store(
@@ -66,7 +66,7 @@ def with_component_minimum(
     return rooted.join(minima, "root").drop("root")
 
 
-def _contract(batches: Iterator[pa.RecordBatch], at_once: int) -> Iterator[pa.RecordBatch]:
+def _stars_of_lot(batches: Iterator[pa.RecordBatch], at_once: int) -> Iterator[pa.RecordBatch]:
     held, count = [], 0
     for batch in batches:
         held.append(np.stack([batch["node"].to_numpy(), batch["root"].to_numpy()]))

@@ -66,11 +66,11 @@ def flag_contaminated(
     listed = copies.groupBy("key").agg(F.array_sort(F.collect_set("match")).alias("matches"))
     listed = listed.select(F.struct("key", "matches").alias(found))
     same_document = document_key(id_column, text_column) == F.col(found)["key"]
-    verdict = {
+    flags = {
         "contaminated": F.col(found).isNotNull(),
         "matches": F.coalesce(F.col(found)["matches"], F.array()),
     }
-    return documents.join(listed, same_document, "left").withColumns(verdict).drop(found)
+    return documents.join(listed, same_document, "left").withColumns(flags).drop(found)
 
 
 def drop_contaminated(

@@ -234,10 +234,10 @@ def _each_entity() -> Column:
 def _disclosing_terms(holders: DataFrame, disclosures: DataFrame, store: Store) -> DataFrame:
     """Per ``digest``, the spans of all ``terms`` that disclose one of the text's own entities."""
     stems = disclosures.select("entity", F.col("term").alias("stem"), F.lit(True).alias("too"))
-    verdicts = store(
+    with_stems = store(
         disclosures.withColumn("stem", _stem(F.col("term"))).join(stems, ["entity", "stem"], "left")
     )
-    at_risk = store(verdicts.select("entity").distinct())
+    at_risk = store(with_stems.select("entity").distinct())
     exposed = store(holders.select("digest", _each_entity()).join(at_risk, "entity"))
     occurrences = (
         holders.join(exposed, "digest", "left_semi")
@@ -249,7 +249,7 @@ def _disclosing_terms(holders: DataFrame, disclosures: DataFrame, store: Store)
     must_go = F.col("too").isNotNull() | (F.length("term") <= _STEM_LENGTH)
     disclosing = (
         occurrences.select("digest", "term")
-        .join(verdicts, "term")
+        .join(with_stems, "term")
         .join(exposed, ["digest", "entity"], "left_semi")
         .groupBy("digest", "term")
         .agg(F.bool_or(must_go).alias("goes"))

@@ -21,11 +21,11 @@ from tests.llm.samples import SYLLABLES, corpus, prose
 from tests.support import rows, sorted_rows
 
 
-def phrases_by_search(text: bytes, reference: bytes) -> int:
+def phrases_by_search(text: bytes, exemplar: bytes) -> int:
     count = start = 0
     while start < len(text):
         end = start + 1
-        while end < len(text) and text[start : end + 1] in reference:
+        while end < len(text) and text[start : end + 1] in exemplar:
             end += 1
         count, start = count + 1, end
     return count
@@ -47,11 +47,11 @@ def model(spark):
 @pytest.mark.parametrize("seed", range(4))
 def test_the_automaton_counts_the_longest_matches(seed):
     random = Random(seed)
-    reference = bytes(random.choices(b"aab\xff", k=10 ** (seed + 1)))
+    exemplar = bytes(random.choices(b"aab\xff", k=10 ** (seed + 1)))
     texts = [bytes(random.choices(b"aaaaaaabbbb\xff\xffz", k=size)) for size in range(200)]
     columns = np.array([list(text.ljust(200, b"\0")) for text in texts], np.uint8).T
-    counts = SuffixAutomaton.of(reference).count_phrases(columns)
-    assert counts.tolist() == [phrases_by_search(text, reference) for text in texts]
+    counts = SuffixAutomaton.of(exemplar).count_phrases(columns)
+    assert counts.tolist() == [phrases_by_search(text, exemplar) for text in texts]
 
 
 def test_unseen_texts_get_their_language_however_little_was_learnt_of_it(spark, model):
