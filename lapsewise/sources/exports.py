@@ -61,12 +61,12 @@ def column_faults(
         for field in declared
         if types.get(field.name) != field.dataType.simpleString()
     }
-    if len(one_file.inputFiles()) > 1:
+    if len(one_file._jdf.inputFiles()) > 1:
         others = StructType([field for field in declared if field.name not in faults])
         rows = spark.read.schema(marking_absence(others)).parquet(*locations)
         # A file's statistics rule out the marks, so of a sound file only the footer is read.
-        marked = rows.where(" OR ".join(["false", *map(_is_absent, others)]))
-        absent = marked.select(F.explode(absent_columns(others))).distinct().collect()
+        marked = rows.where(lacks_columns(others))
+        absent = marked.select(F.explode(F.split(absent_columns(others), ","))).distinct().collect()
         faults |= {column: "missing" for (column,) in sorted(absent)}
     return faults
 
@@ -81,10 +81,14 @@ def marking_absence(declared: StructType) -> StructType:
     )
 
 
+def lacks_columns(declared: StructType) -> Column:
+    """For a row read with ``marking_absence``, whether its file lacks any column."""
+    return F.expr(" OR ".join(["false", *map(_is_absent, declared)]))
+
+
 def absent_columns(declared: StructType) -> Column:
-    """For a row read with ``marking_absence``, the names of the columns that its file lacks."""
-    names = (F.when(F.expr(_is_absent(field)), field.name) for field in declared)
-    return F.array_compact(F.array(*names))
+    """For such a row, the names of those columns, joined by commas."""
+    return F.concat_ws(",", *(F.when(F.expr(_is_absent(field)), field.name) for field in declared))
 
 
 def fingerprint(spark: SparkSession, locations: Sequence[str]) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lapsewise.sources import schemas
-from lapsewise.sources.exports import absent_columns, marking_absence
+from lapsewise.sources.exports import absent_columns, lacks_columns, marking_absence
 from lapsewise.sources.warehouse import Load, Warehouse
 
 
@@ -26,9 +26,9 @@ def read_deliveries(
     reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    absent = absent_columns(declared)
-    complaint = F.concat(F.lit(f"A delivery of {name} lacks "), F.array_join(absent, ", "))
-    sound = reader.parquet(folder).where(F.assert_true(F.size(absent) == 0, complaint).isNull())
+    complaint = F.concat(F.lit(f"A delivery of {name} lacks "), absent_columns(declared))
+    is_complete = F.when(lacks_columns(declared), F.raise_error(complaint)).otherwise(True)
+    sound = reader.parquet(folder).where(is_complete)
     # The marks must not pass into the schemas of stored tables.
     for column in declared.names:
         sound = sound.withMetadata(column, {})
