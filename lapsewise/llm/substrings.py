@@ -81,9 +81,9 @@ def remove_repeated_passages(
         documents.select(number.alias("id"), tie.alias("tie"), F.col(text_column).alias("text"))
         .mapInArrow(deal, "bucket long, settled boolean, windows binary")
         .groupBy("bucket")
-        .applyInArrow(_find_repeats, "id long, tie long, starts array<int>")
+        .applyInArrow(_find_repeats, "id long, tie long, start int")
         .groupBy(F.struct("id", "tie").alias("key"))
-        .agg(F.flatten(F.collect_list("starts")).alias("starts"))
+        .agg(F.collect_list("start").alias("starts"))
         .select(F.struct("key", "starts").alias(found))
     )
     marked = documents.join(keep(repeats, "repeats"), key == F.col(found)["key"], "left")
@@ -122,7 +122,7 @@ def _deal_windows(
 
 
 def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The repeats in one bucket by document. Only its distinct windows are held in memory."""
+    """One row for each repeat in a bucket. Only its distinct windows are held in memory."""
     known = np.empty(0, _WINDOW)
     for batch in batches:
         unsettled, settled = [known], []
@@ -131,7 +131,8 @@ def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         windows = np.concatenate(unsettled)
         earliest, repeats = _split_earliest(windows)
         known = windows.take(earliest)
-        yield from map(_by_document, [repeats, *settled])
+        for some in (repeats, *settled):
+            yield pa.record_batch({field: some[field].copy() for field in ("id", "tie", "start")})
 
 
 def _split_earliest(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -148,16 +149,6 @@ def _split_earliest(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(is_earliest), ranked.compress(follows & run_starts(ranked))
 
 
-def _by_document(windows: np.ndarray) -> pa.RecordBatch:
-    windows = windows.take(np.lexsort((windows["tie"], windows["id"])))
-    offsets = run_offsets(windows[["id", "tie"]])
-    starts = pa.ListArray.from_arrays(offsets, windows["start"].copy())
-    firsts = offsets[:-1]
-    return pa.record_batch(
-        {"id": windows["id"][firsts], "tie": windows["tie"][firsts], "starts": starts}
-    )
-
-
 def _pack(windows: np.ndarray) -> bytes:
     """About ten bytes a window: laid out byte column by byte column, ids and places shrink."""
     return zstandard.compress(windows.view(np.uint8).reshape(-1, _WINDOW.itemsize).T.tobytes(), 1)
