@@ -44,9 +44,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the token ``ids``, their number ``n_tokens`` and the text ``decoded`` from them."""
-    vocabulary = load_vocabulary()
-    encoded = bpe.encode(docs, vocabulary).withColumn("n_tokens", F.size("ids").cast("long"))
-    return bpe.decode(encoded, vocabulary)
+    return bpe.round_trip(docs, load_vocabulary())
 
 
 STAGES = [

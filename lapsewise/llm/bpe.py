@@ -17,7 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from lapsewise.llm.arrays import offsets_of, ranges
+from lapsewise.llm.arrays import offsets_of, ranges, record_array
+from lapsewise.llm.columns import with_fields
 from lapsewise.llm.execution import batch_function, share, text_function
 from lapsewise.llm.merging import Merges
 from lapsewise.llm.pieces import Splitter, UnsupportedVocabulary
@@ -145,3 +146,30 @@ def decode(
     shared = share(spark, vocabulary.spellings)
     text = batch_function(spark, lambda lists: shared.value.decode(lists), "string")
     return documents.withColumn(output, text(ids_column))
+
+
+def round_trip(
+    documents: DataFrame, vocabulary: Vocabulary, text_column: str = "text", packed: bool = False
+) -> DataFrame:
+    """Add ``ids``, ``n_tokens`` and ``decoded``, as ``encode`` and then ``decode`` would.
+
+    One Python worker does both, so the ids do not travel to a second one. With ``packed``, the ids
+    are a binary of little-endian 32-bit numbers, as token files hold them, instead of an array.
+    """
+    spark = documents.sparkSession
+    shared = share(spark, vocabulary)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = shared.value.encode(texts)
+        return record_array(
+            ids=_packed(ids) if packed else ids,
+            n_tokens=pc.list_value_length(ids).cast(pa.int64()),
+            decoded=shared.value.spellings.decode(ids),
+        )
+
+    returns = f"ids {'binary' if packed else 'array<int>'}, n_tokens long, decoded string"
+    return with_fields(documents, text_function(spark, there_and_back, returns)(text_column))
+
+
+def _packed(lists: pa.Array) -> pa.Array:
+    return pa.array([ids.values.to_numpy().astype("<u4").tobytes() for ids in lists], pa.binary())

@@ -8,17 +8,14 @@ the results cheap to store and to compare between runs.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.llm import bpe, credentials, languages, likelihood, personal_data
 from lapsewise.llm.contamination import flag_contaminated
 from lapsewise.llm.embeddings import near_duplicate_vectors
-from lapsewise.llm.execution import batch_function
 from lapsewise.llm.inputs import load_vocabulary, read_table
 from lapsewise.llm.near_duplicates import near_duplicate_classes
 from lapsewise.llm.sharding import assign_shards
@@ -32,12 +29,11 @@ def token_round_trip(spark: SparkSession, source: str, vocabulary: str | None =
     Gives the number of tokens, and digests of the ids as little-endian 32-bit numbers and of the
     decoded text.
     """
-    loaded = load_vocabulary(vocabulary)
-    decoded = bpe.decode(bpe.encode(read_table(spark, source), loaded), loaded)
+    decoded = bpe.round_trip(read_table(spark, source), load_vocabulary(vocabulary), packed=True)
     return decoded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        batch_function(spark, _id_digests, "string")("ids").alias("ids_sha256"),
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -141,11 +137,6 @@ def near_duplicate_embeddings(spark: SparkSession, source: str) -> DataFrame:
     return near_duplicate_vectors(read_table(spark, source, "embeddings"))
 
 
-def _id_digests(lists: pa.Array) -> pa.Array:
-    packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-    return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
-
 def _of_kinds(spans: Column, kinds: Sequence[str]) -> Column:
     return F.filter(spans, lambda span: span["kind"].isin(*kinds))
 

@@ -19,7 +19,7 @@ from lapsewise.llm.inputs import DEFAULT_VOCABULARY, read_table
 from lapsewise.llm.merging import SIDE_BY_SIDE, Merges
 from lapsewise.llm.pieces import UnsupportedVocabulary
 from tests.llm.samples import ODD_TEXTS, corpus, prose
-from tests.support import rows, sorted_rows
+from tests.support import assert_same, rows, sorted_rows
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 TEXTS = [
@@ -58,7 +58,9 @@ def test_the_tree_takes_the_leftmost_pair_of_lowest_rank(seed):
 @pytest.mark.parametrize("name", FILES)
 def test_ids_and_decoded_text_are_those_of_the_library(spark, name):
     library, vocabulary = Tokenizer.from_file(path_of(name)), bpe.Vocabulary(path_of(name))
-    result = bpe.decode(bpe.encode(corpus(spark, enumerate(TEXTS)), vocabulary), vocabulary)
+    documents = corpus(spark, enumerate(TEXTS))
+    result = bpe.decode(bpe.encode(documents, vocabulary), vocabulary).toArrow()
+    assert_same(bpe.round_trip(documents, vocabulary).drop("n_tokens"), result)
     for _, text, ids, decoded in rows(result):
         assert ids == library.encode(text or "", add_special_tokens=False).ids
         assert decoded == library.decode(ids, skip_special_tokens=False)
