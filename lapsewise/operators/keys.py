@@ -73,14 +73,18 @@ def holds_key(rows: DataFrame, key: Sequence[str]) -> bool:
     This compares row counts with bitmaps of the last key column. Where neighbouring ids or days
     are stored together, as in the largest facts, it shuffles a fraction of what ``audit_key`` does.
     """
-    *leading, last = key
-    kind = rows.schema[last].dataType
-    if not isinstance(kind, (IntegralType, DateType)):
+    if not isinstance(rows.schema[key[-1]].dataType, (IntegralType, DateType)):
         return audit_key(rows, key).first().accepted
-    number = F.unix_date(last) if isinstance(kind, DateType) else F.col(last)
+    return key_blocks(rows, key).where("broken").count() == 0
+
+
+def key_blocks(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per leading key columns and block of last ids or days: its ``count``, and if ``broken``."""
+    *leading, last = key
+    number = F.unix_date(last) if isinstance(rows.schema[last].dataType, DateType) else F.col(last)
     distinct = F.bit_count(bitmaps.mask(number, where=F.expr(_all_filled(key))))
     blocks = rows.groupBy(*leading, bitmaps.block(number))
-    return blocks.agg((F.count("*") > distinct).alias("broken")).where("broken").count() == 0
+    return blocks.agg(F.count("*").alias("count"), (F.count("*") > distinct).alias("broken"))
 
 
 def enforce_key(rows: DataFrame, key: Sequence[str], table: str) -> DataFrame:

@@ -18,9 +18,9 @@ from lapsewise.quality.findings import (
     ROWS,
     ROWS_WITHOUT_CUSTOMER,
     ROWS_WITHOUT_SUBSCRIPTION,
+    core_faults,
     duplicates,
     findings,
-    orphans,
 )
 from lapsewise.sources.warehouse import Table
 
@@ -107,10 +107,11 @@ def core_table_checks(model: Model) -> DataFrame:
         tables.FACT_USAGE_DAILY: _NULL_CUSTOMERS,
     }
     orphaned = {"orphan_customer_id": ORPHANED_ROWS}
+    repeated, orphans = core_faults(model)
     return _counters(
         *(findings(table, model[table], row_checks[table]) for table in row_checks),
-        *_duplicate_counters(model, *tables.CORE),
-        *(findings(fact, orphans(model, fact), orphaned) for fact in tables.FACTS),
+        *_duplicate_counters(repeated),
+        *(findings(fact, orphans[fact], orphaned) for fact in tables.FACTS),
     )
 
 
@@ -124,7 +125,7 @@ def analytics_table_checks(model: Model) -> DataFrame:
     }
     return _counters(
         *(findings(table, model[table], row_checks[table]) for table in row_checks),
-        *_duplicate_counters(model, tables.CHURN_LABELS, tables.CUSTOMER_FEATURES),
+        *_duplicate_counters(duplicates(model, tables.CHURN_LABELS, tables.CUSTOMER_FEATURES)),
     )
 
 
@@ -160,7 +161,7 @@ def _counters(*parts: DataFrame) -> DataFrame:
     return union_all(parts).drop("layer")
 
 
-def _duplicate_counters(model: Model, *keyed: Table) -> Iterator[DataFrame]:
-    for table, found in duplicates(model, *keyed).items():
+def _duplicate_counters(repeated: Mapping[Table, DataFrame]) -> Iterator[DataFrame]:
+    for table, found in repeated.items():
         key_name = table.key[0] if len(table.key) == 1 else "composite_key"
         yield findings(table, found, {f"duplicate_{key_name}": ROWS})

@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
-from lapsewise.operators.keys import holds_key, repeated_keys
+from lapsewise.operators.frames import small_frame
+from lapsewise.operators.keys import holds_key, key_blocks, repeated_keys
 from lapsewise.plans import tables
 from lapsewise.plans.model import Model
 from lapsewise.session import run_together
@@ -46,7 +48,28 @@ def duplicates(model: Model, *keyed: Table) -> dict[Table, DataFrame]:
     }
 
 
-def orphans(model: Model, fact: Table) -> DataFrame:
-    """The ``count`` of fact rows for each customer who is missing from the dimension."""
-    per_customer = model[fact].groupBy("customer_id").count()
-    return per_customer.join(model[tables.DIM_CUSTOMER], "customer_id", "left_anti")
+def core_faults(model: Model) -> tuple[dict[Table, DataFrame], dict[Table, DataFrame]]:
+    """The ``duplicates`` of each core table, and the ``count`` of each fact's orphaned rows.
+
+    Usage is by far the largest, and one pass over it answers both.
+    """
+    usage, spark = tables.FACT_USAGE_DAILY, model.warehouse.spark
+    known = model[tables.DIM_CUSTOMER].select("customer_id", F.lit(True).alias("known"))
+
+    def usage_totals() -> Row:
+        customers = key_blocks(model[usage], usage.key).groupBy("customer_id")
+        totals = customers.agg(F.sum("count").alias("count"), F.bool_or("broken").alias("broken"))
+        orphaned = F.expr("sum(count) FILTER (WHERE known IS NULL)")
+        return totals.join(known, "customer_id", "left").agg(orphaned, F.bool_or("broken")).first()
+
+    others = [table for table in tables.CORE if table != usage]
+    repeated, (orphaned, broken) = run_together(
+        spark, partial(duplicates, model, *others), usage_totals
+    )
+    repeated[usage] = repeated_keys(model[usage] if broken else model[usage].limit(0), usage.key)
+    orphans = {
+        fact: model[fact].groupBy("customer_id").count().join(known, "customer_id", "left_anti")
+        for fact in others
+        if fact in tables.FACTS
+    }
+    return repeated, {**orphans, usage: small_frame(spark, [(orphaned,)], "count bigint")}

@@ -16,9 +16,9 @@ from lapsewise.quality.findings import (
     ROWS,
     ROWS_WITHOUT_CUSTOMER,
     ROWS_WITHOUT_SUBSCRIPTION,
+    core_faults,
     duplicates,
     findings,
-    orphans,
 )
 from lapsewise.sources.warehouse import Table, Warehouse
 
@@ -70,10 +70,11 @@ def validate_core(model: Model) -> DataFrame:
         tables.FACT_SUBSCRIPTIONS: {"end_before_start": _expect_none(INVERTED_RANGES)},
     }
     no_orphans = {"orphan_customer_id": _expect_none(ORPHANED_ROWS, "orphans")}
+    repeated, orphans = core_faults(model)
     return _report(
-        *_unique_keys(model, *tables.CORE),
+        *_unique_keys(repeated),
         *(findings(table, model[table], row_checks[table]) for table in row_checks),
-        *(findings(fact, orphans(model, fact), no_orphans) for fact in tables.FACTS),
+        *(findings(fact, orphans[fact], no_orphans) for fact in tables.FACTS),
     )
 
 
@@ -89,7 +90,7 @@ def validate_analytics(model: Model) -> DataFrame:
     both_labels = model[features].join(in_dimension, "customer_id")
     agreement = _expect_none("count_if(churned != expected)", "mismatches")
     return _report(
-        *_unique_keys(model, labels, features),
+        *_unique_keys(duplicates(model, labels, features)),
         findings(labels, model[labels], label_checks),
         findings(features, model[features], {"negative_tenure": _expect_none(NEGATIVE_TENURES)}),
         findings(features, both_labels, {"churned_mismatch_with_dim": agreement}),
@@ -104,9 +105,9 @@ def _expect_none(violations: str, unit: str = "rows") -> str:
     return f"if({violations} = 0, '{PASS}', concat('{FAIL}', {violations}, ' {unit}'))"
 
 
-def _unique_keys(model: Model, *keyed: Table) -> list[DataFrame]:
+def _unique_keys(repeated: dict[Table, DataFrame]) -> list[DataFrame]:
     check = {"duplicate_pk": _expect_none(ROWS, "dupes")}
-    return [findings(table, found, check) for table, found in duplicates(model, *keyed).items()]
+    return [findings(table, found, check) for table, found in repeated.items()]
 
 
 def _plausible_signups(today: date) -> str:
