@@ -5,7 +5,8 @@
    node in any of its buckets, and an anchor's followers are cut into blocks of bounded size.
 3. Every block is compared within itself and with its anchor. That joins a group of near copies,
    however large, while sending each text once.
-4. Whatever still shares a bucket across blocks and classes is compared in tiles of two blocks.
+4. Whatever still shares a bucket across blocks and classes is compared in tiles of two blocks. In
+   crowded buckets, shingle counts first rule out the texts that merely share a template.
 
 No bucket is capped and no list of pairs is made: a tile returns one edge per class that it joins.
 Both sides of each join on a bucket or class are stored first, so Spark can split its hot keys.
@@ -30,6 +31,8 @@ from lapsewise.llm.shingles import Resemblance
 BLOCK_NODES = 1000
 # A set that is larger than this takes the room of several nodes in its block.
 _SHINGLES_PER_NODE = 500
+# A bucket is crowded if its nodes would fill more than this part of a block.
+_CROWDED = 0.1
 
 
 def near_duplicate_classes(
@@ -116,7 +119,12 @@ def _link(
 
     placed = candidates.join(homes, "node").join(roots, "node", "left")
     placed = store(placed.withColumn("label", F.coalesce("root", "node")))
-    visits = _visits(store(_unsettled(placed, store)), rule, store)
+    members = store(_unsettled(placed, store))
+    is_crowded = F.col("count") > block_nodes * _CROWDED
+    bounded = members.where(~is_crowded).withColumn("common", F.col("size"))
+    if not members.where(is_crowded).isEmpty():
+        bounded = bounded.unionByName(_count_common(members.where(is_crowded), texts, rule, store))
+    visits = _visits(bounded, rule, store)
     return find_roots(roots.unionByName(_compare(visits, texts, rule)), store)
 
 
@@ -152,33 +160,54 @@ def _unsettled(placed: DataFrame, store: Store) -> DataFrame:
     members = placed.withColumn("bucket", F.explode("buckets"))
     spans = (F.min("block") < F.max("block")) & (F.min("label") < F.max("label"))
     buckets = members.groupBy("bucket").agg(
-        spans.alias("spans"), F.max_by("label", "pull").alias("main")
+        spans.alias("spans"),
+        F.max_by("label", "pull").alias("main"),
+        F.count("*").alias("count"),
+        F.min("size").alias("smallest"),
     )
     return members.join(store(buckets.where("spans")), "bucket").selectExpr(
-        "bucket", "node", "size", "block", "label", "label = main AS inside"
+        "bucket", "node", "size", "block", "label", "count", "smallest", "label = main AS inside"
     )
 
 
+def _count_common(
+    members: DataFrame, texts: DataFrame, rule: Resemblance, store: Store
+) -> DataFrame:
+    """Add how many of a node's shingles it has in ``common`` with any member of another class."""
+
+    def sets(batch: pa.Array) -> pa.Array:
+        return pa.array([s.view(np.int64) for s in rule.shingle_sets(batch)], pa.list_(pa.int64()))
+
+    shingle = F.explode(batch_function(texts.sparkSession, sets, "array<long>")("text"))
+    labelled = members.select("node", "label").distinct().join(texts, "node")
+    shingles = store(labelled.select("node", "label", shingle.alias("shingle")))
+    spread = shingles.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("crosses"))
+    crossing = shingles.join(store(spread.where("crosses")), "shingle")
+    return members.join(crossing.groupBy("node").agg(F.count("*").alias("common")), "node")
+
+
 def _visits(members: DataFrame, rule: Resemblance, store: Store) -> DataFrame:
     """Send each node to a tile with every other block in which it may have a new link.
 
-    Nodes of a bucket's main class are joined only with the blocks that hold outsiders, so a huge
-    class with a few outsiders costs in proportion to its size.
+    A node that can share at most ``common`` shingles links only with sets up to a certain size,
+    its ``reach``. Nodes of a bucket's main class are joined only with the blocks that hold
+    outsiders, so a huge class with a few outsiders costs in proportion to its size.
     """
+    needed, out_of = rule.threshold.as_integer_ratio()
+    members = members.withColumn("reach", F.expr(f"common * {needed + out_of} div {needed} - size"))
+    members = store(members.where("reach >= greatest(common, smallest)"))
     hosts = members.groupBy("bucket", F.col("block").alias("host"), "inside").agg(
         F.min("size").alias("least"),
-        F.max("size").alias("most"),
+        F.max("reach").alias("furthest"),
         F.when(F.min("label") == F.max("label"), F.min("label")).alias("sole_label"),
     )
     visitors = F.when(F.col("inside"), F.lit([False])).otherwise(F.lit([False, True]))
     hosts = store(hosts.withColumn("inside", F.explode(visitors)))
-    needed, out_of = rule.threshold.as_integer_ratio()
     tile = F.xxhash64(F.least("block", "host"), F.greatest("block", "host"))
     return (
         members.join(hosts, ["bucket", "inside"])
         .where("block != host AND label IS DISTINCT FROM sole_label")
-        .where(F.col("size") * out_of >= F.col("least") * needed)
-        .where(F.col("most") * out_of >= F.col("size") * needed)
+        .where("reach >= least AND furthest >= size")
         .select(tile.alias("tile"), "node", "label", F.col("block").alias("side"))
         .distinct()
     )

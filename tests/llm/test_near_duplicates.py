@@ -9,14 +9,14 @@ from random import Random
 import numpy as np
 import pytest
 
-from lapsewise.llm import jobs
+from lapsewise.llm import jobs, near_duplicates, sql
 from lapsewise.llm.components import find_roots
 from lapsewise.llm.execution import working_tables
 from lapsewise.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from lapsewise.llm.shingles import Resemblance
 from lapsewise.operators.frames import small_frame
 from tests.llm.samples import ODD_TEXTS, corpus, prose, smallest_reachable, split, words
-from tests.support import rows, sorted_rows
+from tests.support import assert_same, rows, run_sql, sorted_rows
 
 
 def shingles(text: str | None) -> set[tuple]:
@@ -58,6 +58,21 @@ def test_classes_are_exact_however_the_work_is_cut(spark, block_nodes):
     assert sorted_rows(found) == classes_of_all_pairs(documents)
 
 
+def test_texts_from_one_template_are_not_compared_block_with_block(spark, monkeypatch):
+    random, sent, compare = Random(3), [], near_duplicates._compare
+    template = prose(random, 100)
+    documents = [(number, f"{template} {prose(random, 20)}") for number in range(600)]
+
+    def counting(visits, *arguments):
+        sent.append(visits.count())
+        return compare(visits, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_compare", counting)
+    found = near_duplicate_classes(corpus(spark, documents), block_nodes=20)
+    assert found.where("kept").count() == len(documents)
+    assert sum(sent) < 1.2 * len(documents)
+
+
 def test_exactly_one_row_of_a_class_stays_even_if_ids_repeat_or_are_null(spark):
     random = Random(1)
     first, second, third = (prose(random, 40) for _ in range(3))
@@ -91,6 +106,5 @@ def test_components_are_found_across_many_tasks(spark):
 
 
 def test_the_job_groups_the_sample_documents(spark, typical):
-    documents = rows(jobs.read_table(spark, typical).select("doc_id", "text"))
-    found = jobs.near_duplicate_documents(spark, typical)
-    assert sorted_rows(found) == classes_of_all_pairs(documents)
+    expected = run_sql(sql.NEAR_DUPLICATE_DOCUMENTS, typical)
+    assert_same(jobs.near_duplicate_documents(spark, typical), expected)
