@@ -157,7 +157,7 @@ def _tiles(coded: DataFrame, block_nodes: int, store: Store) -> DataFrame:
         .withColumn("tile", F.unhex(F.md5(F.to_json(tile))))
         .drop("group", "cell", "digest", "id", "bits", "tables", "count")
         .repartition("tile")
-        .sortWithinPartitions("tile", "block")
+        .sortWithinPartitions("tile", "block", "node")
     )
 
 
