@@ -135,7 +135,8 @@ def usage_before_churn(spark: SparkSession, source: str) -> DataFrame:
 
 def revenue_by_currency(spark: SparkSession, source: str) -> DataFrame:
     """Split monthly revenue by currency and payment method."""
-    return billing.revenue_by_currency(open_model(spark, source).payments)
+    dated = open_model(spark, source).payments_with("payment_date_clean")
+    return billing.revenue_by_currency(dated)
 
 
 def match_payments_to_subscriptions(spark: SparkSession, source: str) -> DataFrame:

@@ -48,7 +48,7 @@ def customer_snapshots(model: Model, cutoffs: Sequence[date] = CUTOFFS) -> DataF
     key = list(CUSTOMER_SNAPSHOTS.key)
     snapshots = (
         _subscribers(model[tables.FACT_SUBSCRIPTIONS], cutoffs)
-        .join(_spending(model.payments, cutoffs), key, "left")
+        .join(_spending(model.payments_with("payment_date_clean"), cutoffs), key, "left")
         .join(_recent_use(model, cutoffs), key, "left")
         .join(model.customers, "customer_id")
         .withColumn("tenure_days", F.datediff("cutoff", "signup_date_clean"))
@@ -83,8 +83,7 @@ def _subscribers(fact_subscriptions: DataFrame, cutoffs: Sequence[date]) -> Data
     ).where("subscribed")
 
 
-def _spending(payments: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
-    dated = payments.where("payment_date_clean IS NOT NULL")
+def _spending(dated: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     relevant = _at_each(dated, cutoffs, day="payment_date_clean").where(f"day <= {OUTCOME_DAYS}")
     late = F.expr("count_if(day <= 0 AND late_payment_flag_clean = 'TRUE')")
     return relevant.groupBy("cutoff", "customer_id").agg(

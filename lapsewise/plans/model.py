@@ -9,6 +9,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapsewise.operators.keys import with_filled
 from lapsewise.plans import core, features, kpis, labels, staging, tables
 from lapsewise.sources.exports import read_export
 from lapsewise.sources.warehouse import Table, Warehouse
@@ -66,6 +67,12 @@ class Model:
             return self[tables.FACT_PAYMENTS]
         return staging.PAYMENTS.keyed(self[tables.PAYMENTS_CLEAN])
 
+    def payments_with(self, *filled: str) -> DataFrame:
+        """The ``payments`` in which these columns are filled. Each is parsed at most once."""
+        if self.warehouse.has(tables.FACT_PAYMENTS):
+            return self.payments.where(" AND ".join(f"{column} IS NOT NULL" for column in filled))
+        return with_filled(self[tables.PAYMENTS_CLEAN], "customer_id", *filled)
+
     @property
     def usage(self) -> DataFrame:
         """The usage facts, for jobs that do not mind several rows per customer and day."""
@@ -168,7 +175,8 @@ RECIPES = {
     tables.CHURN_RATE_BY_COUNTRY: _churn_rate_recipe("country_clean"),
     tables.CHURN_RATE_BY_MARKETING_CHANNEL: _churn_rate_recipe("marketing_channel_clean"),
     tables.MONTHLY_REVENUE: Recipe(
-        (tables.FACT_PAYMENTS,), lambda m: kpis.monthly_revenue(m.payments)
+        (tables.FACT_PAYMENTS,),
+        lambda m: kpis.monthly_revenue(m.payments_with("payment_date_clean")),
     ),
     tables.USAGE_SUMMARY: Recipe((tables.FACT_USAGE_DAILY,), lambda m: kpis.usage_summary(m.usage)),
 }

@@ -120,7 +120,8 @@ def orphan_customers(spark: SparkSession, source: str) -> DataFrame:
 
 def duplicate_payments(spark: SparkSession, source: str) -> DataFrame:
     """Find payments that look booked more than once."""
-    return reconciliation.duplicate_payments(open_model(spark, source).payments)
+    payments = open_model(spark, source).payments_with("payment_date_clean", "amount_clean")
+    return reconciliation.duplicate_payments(payments)
 
 
 def subscription_status_audit(spark: SparkSession, source: str) -> DataFrame:
