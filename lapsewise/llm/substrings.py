@@ -3,7 +3,9 @@
 1. Every window is hashed. Each batch of texts counts its own windows first, so a passage that is
    everywhere goes on only once per batch.
 2. Spark groups the windows into buckets of bounded size. There, all but the earliest occurrence
-   of each window are marked as repeats.
+   of each window are marked as repeats. Windows travel in packed parcels. Where there are too many
+   buckets to fill a parcel for each, they get there in several shuffles, as in a radix sort, and
+   are counted again at every stop.
 3. The repeats return to their documents and merge into maximal intervals, which are cut out.
 
 Windows count as equal if they agree in a 64-bit hash and in their bucket, which a second hash
@@ -13,12 +15,15 @@ stays near 1e-13 at any size.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import chain, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +33,11 @@ from lapsewise.llm.columns import spare_name, with_fields
 from lapsewise.llm.execution import bound_batches, keep, text_function
 from lapsewise.llm.words import Words, window_hashes
 
-_WINDOW = np.dtype([("hash", "<u8"), ("id", "<i8"), ("tie", "<i8"), ("start", "<i4")])
+_WINDOW = np.dtype(
+    [("hash", "<u8"), ("id", "<i8"), ("tie", "<i8"), ("start", "<i4"), ("route", "<u4")]
+)
+# A settled parcel holds windows that are already known to be repeats.
+_PARCELS = "bucket long, settled boolean, windows binary"
 _BUCKET_BASE = 0xD6E8FEB86659FD93
 _LAST_ID = (1 << 63) - 1
 _INTERVAL = pa.struct([("start", pa.int32()), ("end", pa.int32())])
@@ -51,12 +60,14 @@ def remove_repeated_passages(
     id_column: str = "doc_id",
     text_column: str = "text",
     bucket_bytes: int = 5_000_000,
+    fan_out: int = 32_768,
 ) -> DataFrame:
     """Cut out every word that lies in a window whose words also start earlier in the corpus.
 
     Words lie between ASCII white space and are compared unchanged. Earlier means a smaller
     integer id, or an earlier place in the same document; windows are judged on the input. There
-    is one bucket for every ``bucket_bytes`` of text, which has no bearing on the result.
+    is one bucket for every ``bucket_bytes`` of text, and a shuffle splits that much text at most
+    ``fan_out`` ways. Neither has a bearing on the result.
 
     Adds ``n_words``, ``n_removed``, ``removed`` (maximal intervals of word positions, the end
     excluded) and ``kept_text``, which keeps its white space. They replace columns of those names.
@@ -65,6 +76,8 @@ def remove_repeated_passages(
     come after all others, and different texts under one id are ordered by a hash. Repeated rows
     are one document, and each gets its result. An empty table stays empty.
     """
+    if fan_out < 2:
+        raise ValueError("The fan-out must be at least 2")
     spark = documents.sparkSession
     bound_batches(spark)
     rows, ids, size = documents.agg(
@@ -75,12 +88,15 @@ def remove_repeated_passages(
     number = F.coalesce(F.col(id_column).cast("long"), F.lit(_LAST_ID))
     key = F.struct(number.alias("id"), tie.alias("tie"))
 
-    deal = partial(_deal_windows, width=window_words, buckets=(size or 0) // bucket_bytes + 1)
+    texts = documents.select(number.alias("id"), tie.alias("tie"), F.col(text_column).alias("text"))
+    first_leg, *later_legs = _legs((size or 0) // bucket_bytes + 1, fan_out)
+    parcels = texts.mapInArrow(partial(_deal_windows, width=window_words, leg=first_leg), _PARCELS)
+    for leg in later_legs:
+        parcels = _relayed(parcels, leg)
+
     found = spare_name(documents, "repeats")
     repeats = (
-        documents.select(number.alias("id"), tie.alias("tie"), F.col(text_column).alias("text"))
-        .mapInArrow(deal, "bucket long, settled boolean, windows binary")
-        .groupBy("bucket")
+        parcels.groupBy("bucket")
         .applyInArrow(_find_repeats, "id long, tie long, start int")
         .groupBy(F.struct("id", "tie").alias("key"))
         .agg(F.collect_list("start").alias("starts"))
@@ -91,50 +107,91 @@ def remove_repeated_passages(
     return with_fields(marked, cut(text_column, F.col(found)["starts"])).drop(found)
 
 
+class _Leg(NamedTuple):
+    """One shuffle, which narrows a window's way from a run of ``before`` buckets to ``after``.
+
+    A window's ``route`` is the place of its own bucket within the run that it has reached.
+    """
+
+    before: int
+    after: int
+
+    def send(self, windows: np.ndarray, origin: int) -> pa.RecordBatch:
+        """A parcel for each of the narrower runs. The origin picks the stop within the run."""
+        turns = windows["route"] // self.after
+        order = np.argsort(turns.astype(np.min_scalar_type(turns.max())), kind="stable")
+        turns, windows = turns[order].astype(np.int64), windows.take(order)
+        windows["route"] %= self.after
+        stops = origin - origin % self.before + turns * self.after + origin % self.after
+        runs = pairwise(run_offsets(turns))
+        return _parcels(((stops[start], windows[start:end]) for start, end in runs), settled=False)
+
+
+def _legs(buckets: int, fan_out: int) -> list[_Leg]:
+    """The fewest shuffles that reach at least so many buckets, each splitting equally many ways."""
+    shuffles = 1
+    while fan_out**shuffles < buckets:
+        shuffles += 1
+    ways = min(math.ceil(buckets ** (1 / shuffles)), fan_out)
+    return [_Leg(ways**left, ways ** (left - 1)) for left in range(shuffles, 0, -1)]
+
+
 def _deal_windows(
-    batches: Iterator[pa.RecordBatch], width: int, buckets: int
+    batches: Iterator[pa.RecordBatch], width: int, leg: _Leg
 ) -> Iterator[pa.RecordBatch]:
-    """One row per batch and bucket, and one for the windows that the batch settles as repeats."""
+    """Send off the distinct windows of each batch, and settle its other windows as repeats."""
     for batch in batches:
         words = Words.of(batch["text"])
         hashes, counts = words.hashes(), np.maximum(words.counts - width + 1, 0)
         firsts = ranges(words.offsets[:-1], counts)
         if not len(firsts):
             continue
-        windows = np.empty(len(firsts), _WINDOW)
+        windows = np.zeros(len(firsts), _WINDOW)
         windows["hash"] = window_hashes(hashes, firsts, width)
         windows["id"] = np.repeat(batch["id"].to_numpy(), counts)
         windows["tie"] = np.repeat(batch["tie"].to_numpy(), counts)
         windows["start"] = ranges(0, counts)
         earliest, repeats = _split_earliest(windows)
 
-        bucket = mix(window_hashes(hashes, firsts[earliest], width, _BUCKET_BASE)) % buckets
-        order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-        bucket, earliest = bucket[order], earliest[order]
-        rows = [
-            (int(bucket[start]), False, _pack(windows.take(earliest[start:end])))
-            for start, end in pairwise(run_offsets(bucket))
-        ]
-        repeats["hash"] = 0
-        any_bucket = mix(windows["hash"][:1] + windows["id"][:1].view(np.uint64))[0] % buckets
-        rows.append((int(any_bucket), True, _pack(repeats)))
-        yield pa.record_batch(list(zip(*rows)), ["bucket", "settled", "windows"])
+        origin = int(mix(windows["hash"][:1] + windows["id"][:1].view(np.uint64))[0]) % leg.before
+        second_hashes = mix(window_hashes(hashes, firsts[earliest], width, _BUCKET_BASE))
+        windows = windows.take(earliest)
+        windows["route"] = second_hashes % leg.before
+        yield leg.send(windows, origin)
+        yield _settled(repeats, origin)
+
+
+def _relayed(parcels: DataFrame, leg: _Leg) -> DataFrame:
+    """Gather the parcels at their stops, settle the repeats among them and send the rest on."""
+
+    def relay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = np.empty(0, _WINDOW)
+        for batch in batches:
+            stop = batch["bucket"][0].as_py()
+            known, repeats = _take_in(known, batch)
+            yield pa.concat_batches([batch.filter(batch["settled"]), _settled(repeats, stop)])
+        if len(known):
+            yield leg.send(known, stop)
+
+    return parcels.groupBy("bucket").applyInArrow(relay, _PARCELS)
 
 
 def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each repeat in a bucket. Only its distinct windows are held in memory."""
     known = np.empty(0, _WINDOW)
     for batch in batches:
-        unsettled, settled = [known], []
-        for is_settled, packed in zip(batch["settled"].to_pylist(), batch["windows"].to_pylist()):
-            (settled if is_settled else unsettled).append(_unpack(packed))
-        windows = np.concatenate(unsettled)
-        earliest, repeats = _split_earliest(windows)
-        known = windows.take(earliest)
-        for some in (repeats, *settled):
+        known, repeats = _take_in(known, batch)
+        for some in chain([repeats], _contents(batch, settled=True)):
             yield pa.record_batch({field: some[field].copy() for field in ("id", "tie", "start")})
 
 
+def _take_in(known: np.ndarray, parcels: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Add the unsettled parcels to the distinct windows so far, and give those and the repeats."""
+    windows = np.concatenate([known, *_contents(parcels, settled=False)])
+    earliest, repeats = _split_earliest(windows)
+    return windows.take(earliest), repeats
+
+
 def _split_earliest(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The index of the earliest window with each hash, and all windows that come later."""
     order = np.argsort(windows["hash"])
@@ -149,6 +206,22 @@ def _split_earliest(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(is_earliest), ranked.compress(follows & run_starts(ranked))
 
 
+def _settled(repeats: np.ndarray, stop: int) -> pa.RecordBatch:
+    """A parcel of repeats. Only their places matter now, and zeros pack into nothing."""
+    repeats["hash"] = repeats["route"] = 0
+    return _parcels([(stop, repeats)], settled=True)
+
+
+def _parcels(addressed: Iterable[tuple[int, np.ndarray]], settled: bool) -> pa.RecordBatch:
+    rows = [(int(bucket), settled, _pack(windows)) for bucket, windows in addressed]
+    return pa.record_batch(list(zip(*rows)), ["bucket", "settled", "windows"])
+
+
+def _contents(parcels: pa.RecordBatch, settled: bool) -> Iterator[np.ndarray]:
+    wanted = parcels["windows"].filter(pc.equal(parcels["settled"], settled))
+    return map(_unpack, wanted.to_pylist())
+
+
 def _pack(windows: np.ndarray) -> bytes:
     """About ten bytes a window: laid out byte column by byte column, ids and places shrink."""
     return zstandard.compress(windows.view(np.uint8).reshape(-1, _WINDOW.itemsize).T.tobytes(), 1)

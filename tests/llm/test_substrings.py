@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from random import Random
 
+import pyarrow as pa
 import pytest
 
-from lapsewise.llm import jobs, sql
+from lapsewise.llm import jobs, sql, substrings
 from lapsewise.llm.substrings import remove_repeated_passages
 from tests.llm.samples import ODD_TEXTS, corpus, prose, split
 from tests.support import assert_same, run_sql, setting, sorted_rows
@@ -25,8 +26,12 @@ def kept_words(texts: list[str | None], width: int) -> list[list[str]]:
     return kept
 
 
-@pytest.mark.parametrize("bucket_bytes, batch_rows", [(10**7, 10_000), (3000, 4)])
-def test_words_go_if_their_window_starts_earlier(spark, bucket_bytes, batch_rows):
+@pytest.mark.parametrize(
+    "bucket_bytes, fan_out, batch_rows",
+    [(10**7, 100, 10_000), (3000, 100, 4), (3000, 4, 4)],
+    ids=["one bucket", "one shuffle", "three shuffles"],
+)
+def test_words_go_if_their_window_starts_earlier(spark, bucket_bytes, fan_out, batch_rows):
     random = Random(0)
     passages = [prose(random, count) for count in (19, 20, 21, 60)]
     parts = [[random.choice([*passages, prose(random, 7)]) for _ in range(3)] for _ in range(120)]
@@ -34,7 +39,7 @@ def test_words_go_if_their_window_starts_earlier(spark, bucket_bytes, batch_rows
 
     with setting(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
         documents = corpus(spark, enumerate(texts, start=-50))
-        result = remove_repeated_passages(documents, bucket_bytes=bucket_bytes)
+        result = remove_repeated_passages(documents, bucket_bytes=bucket_bytes, fan_out=fan_out)
         result = result.orderBy("doc_id").collect()
     assert [split(row.kept_text) for row in result] == kept_words(texts, 20)
     for row in result:
@@ -43,6 +48,17 @@ def test_words_go_if_their_window_starts_earlier(spark, bucket_bytes, batch_rows
         assert row.removed or row.kept_text == row.text
 
 
+def test_parcels_stay_well_filled_among_the_buckets_of_a_hundred_terabytes():
+    random = Random(1)
+    texts = [prose(random, 519) for _ in range(1000)]
+    batch = pa.record_batch({"id": range(1000), "tie": [0] * 1000, "text": texts})
+    first, last = substrings._legs(20_000_000, fan_out=32_768)
+    parcels = pa.concat_batches(substrings._deal_windows(iter([batch]), 20, first))
+    assert (first.after, last.after) == (last.before, 1) and first.before >= 20_000_000
+    assert len(parcels) < 5000
+    assert parcels.nbytes < 16 * 500_000
+
+
 def test_touching_windows_merge_and_white_space_stays(spark):
     documents = corpus(spark, [(1, "a b . c d"), (2, "x\ta b c  d\ny\n\nz a b")])
     result = remove_repeated_passages(documents, window_words=2).where("doc_id = 2").first()
@@ -50,9 +66,10 @@ def test_touching_windows_merge_and_white_space_stays(spark):
     assert result.kept_text == "x\ty\n\nz "
 
 
-def test_repeated_rows_are_one_document_and_null_ids_come_last(spark):
+@pytest.mark.parametrize("layout", [{}, {"bucket_bytes": 3, "fan_out": 3}])
+def test_repeated_rows_are_one_document_and_null_ids_come_last(spark, layout):
     listed = [(None, "a b c"), (5, "a b"), (5, "a b"), (7, "p q r"), (7, "p q s")]
-    result = remove_repeated_passages(corpus(spark, listed), window_words=2)
+    result = remove_repeated_passages(corpus(spark, listed), window_words=2, **layout)
     removed = sorted_rows(result.select("doc_id", "n_removed"))
     assert removed == [(5, 0), (5, 0), (7, 0), (7, 2), (None, 2)]
 
