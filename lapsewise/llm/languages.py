@@ -9,17 +9,18 @@ document's cross entropy. The language that needs the fewest bits wins.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewise.llm.arrays import offsets_of, owners, record_array
+from lapsewise.llm.arrays import mix, offsets_of, owners, ranges, record_array
 from lapsewise.llm.columns import with_fields
-from lapsewise.llm.execution import share, text_function
+from lapsewise.llm.execution import bound_batches, share, text_function
 from lapsewise.llm.words import LETTERS, Words, fold
 from lapsewise.operators.frames import small_frame
 
@@ -162,32 +163,43 @@ def learn_languages(
     """Build an automaton for each language, one task each, from a bounded sample of its texts.
 
     The sample is the ``sample_rows`` distinct texts with the smallest hashes, so neither copies
-    nor the order of rows bear on it. The exemplar is up to ``exemplar_bytes`` drawn evenly from
-    those. Rows without a language or without a letter teach nothing. More than ``MAX_LANGUAGES``
-    languages are refused.
+    nor the order of rows bear on it. They take turns to fill an exemplar of ``exemplar_bytes``, so
+    a very long text does not crowd out the others. Rows without a language or without a letter
+    teach nothing. More than ``MAX_LANGUAGES`` languages are refused.
     """
     examples = labelled.select(
         F.col(language_column).cast("string").alias("language"),
         F.make_valid_utf8(text_column).alias("text"),
-    ).where(F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    ).where(F.col("language").isNotNull() & _has_letter("text"))
     examples = examples.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
     sizes = examples.groupBy("language").agg(F.approx_count_distinct("draw"))
     rates = [(name, 2 * sample_rows / size) for name, size in sizes.take(MAX_LANGUAGES + 1)]
     if len(rates) > MAX_LANGUAGES:
         raise ValueError(f"{language_column} holds more than {MAX_LANGUAGES} languages")
 
-    def build(sample: pa.Table) -> pa.Table:
-        texts = sample.sort_by("draw")["text"][:sample_rows].combine_chunks()
-        rows, _ = _stretches(texts)
-        stride = max(1.0, np.count_nonzero(rows) / exemplar_bytes)
-        rows = rows[np.arange(0, len(rows) - 0.5, stride).astype(int)]
-        automaton = SuffixAutomaton.of(rows[rows != 0].tobytes())
+    def build(sample: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, turns = np.empty((0, _STRETCH), np.uint8), np.empty(0)
+        for batch in sample:
+            more_rows, more_turns = _in_turns(batch)
+            rows, turns = np.vstack([rows, more_rows]), np.append(turns, more_turns)
+            order = np.argsort(turns)
+            order = order[offsets_of(np.count_nonzero(rows, axis=1)[order])[:-1] < exemplar_bytes]
+            rows, turns = rows[order], turns[order]
+        automaton = SuffixAutomaton.of(rows[rows != 0][:exemplar_bytes].tobytes())
         built = {"table": [automaton.table.tobytes()], "size": [automaton.exemplar_bytes]}
-        return pa.table({"language": sample["language"][:1], **built})
+        yield pa.record_batch({"language": batch["language"][:1], **built})
 
+    bound_batches(labelled.sparkSession)
     rates = F.broadcast(small_frame(labelled.sparkSession, rates, "language string, rate double"))
-    samples = examples.join(rates, "language").where("draw <= rate").distinct().groupBy("language")
-    built = samples.applyInArrow(build, "language string, table binary, size long")
+    built = (
+        examples.join(rates, "language")
+        .where("draw <= rate")
+        .distinct()
+        .withColumn("rank", F.row_number().over(Window.partitionBy("language").orderBy("draw")))
+        .where(F.col("rank") <= sample_rows)
+        .groupBy("language")
+        .applyInArrow(build, "language string, table binary, size long")
+    )
     return LanguageModel(
         {
             language: SuffixAutomaton(np.frombuffer(table, np.uint32), size)
@@ -196,6 +208,17 @@ def learn_languages(
     )
 
 
+def _in_turns(sample: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The stretches of the texts, and when it is each one's turn to join an exemplar.
+
+    Every text gives one stretch per turn, from anywhere in it. Its ``draw`` breaks ties.
+    """
+    rows, text = _stretches(sample["text"])
+    places = ranges(0, np.bincount(text))
+    shuffled = np.lexsort([mix(places.view(np.uint64)), text])
+    return rows[shuffled], places + sample["draw"].to_numpy()[text]
+
+
 def identify_languages(
     documents: DataFrame, model: LanguageModel, text_column: str = "text"
 ) -> DataFrame:
@@ -214,10 +237,20 @@ def identify_languages(
 def keep_identified(
     documents: DataFrame, model: LanguageModel, min_score: float = 0.25, text_column: str = "text"
 ) -> DataFrame:
-    """Keep, unchanged, the rows that ``identify_languages`` scores above ``min_score``."""
+    """Keep, unchanged, the rows that ``identify_languages`` scores above ``min_score``.
+
+    A model that has learnt no language has nothing to judge by, and rejects only the null texts
+    and those without a letter.
+    """
+    if not model.automata:
+        return documents.where(_has_letter(text_column))
     return documents.where(_prediction(documents, model, text_column)["score"] > min_score)
 
 
+def _has_letter(text_column: str) -> Column:
+    return F.col(text_column).rlike(r"\p{L}")
+
+
 def _prediction(documents: DataFrame, model: LanguageModel, text_column: str) -> Column:
     spark = documents.sparkSession
     shared = share(spark, model)

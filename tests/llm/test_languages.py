@@ -18,7 +18,7 @@ from lapsewise.llm.languages import (
 )
 from lapsewise.operators.frames import small_frame
 from tests.llm.samples import SYLLABLES, corpus, prose
-from tests.support import rows, sorted_rows
+from tests.support import rows, setting, sorted_rows
 
 
 def phrases_by_search(text: bytes, exemplar: bytes) -> int:
@@ -84,6 +84,25 @@ def test_a_tie_goes_to_the_first_name_and_no_labels_leave_all_undetermined(spark
     assert identify_languages(twins, learn_languages(twins.limit(0))).first().lang_pred == "und"
 
 
+def test_a_corpus_without_labels_keeps_every_text_that_has_a_letter(spark):
+    unlabelled = labelled(spark, [(None, "tako miru"), (None, "12 ?!"), (None, None)])
+    assert rows(keep_identified(unlabelled, learn_languages(unlabelled))) == [(None, "tako miru")]
+
+
+def test_one_very_long_text_does_not_crowd_the_others_out_of_the_exemplar(spark):
+    random = Random(3)
+    short = [prose(random, 20) for _ in range(30)]
+    examples = labelled(spark, [("aa", text) for text in [*short, "zzz " * 500_000]])
+    automaton = learn_languages(examples, exemplar_bytes=10_000).automata["aa"]
+    columns = np.array([list(f" {text}".encode().ljust(300, b"\0")) for text in short], np.uint8).T
+    assert automaton.exemplar_bytes == 10_000
+    assert automaton.count_phrases(columns).tolist() == [1] * len(short)
+
+    with setting(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        again = learn_languages(examples.repartition(5), exemplar_bytes=10_000).automata["aa"]
+    assert np.array_equal(again.table, automaton.table)
+
+
 def test_the_job_is_accurate_on_the_documents_that_it_holds_out(spark, typical):
     truth = dict(rows(read_table(spark, typical).select("doc_id", "lang")))
     result = sorted_rows(jobs.document_languages(spark, typical))
