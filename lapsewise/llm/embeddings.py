@@ -6,6 +6,10 @@
 3. A cell that is too large for one step is cut into blocks, which are compared in tiles of two.
 4. In a tile, pairs whose estimate lies below the confidence bound are dismissed, and the others
    are recomputed in double precision. A tile returns one row per linked node, never pairs.
+
+A label may hold a huge crowd of near copies, which no hyperplane parts. Those within half the
+threshold angle of its centre are certain to be linked with each other, so their links are counted,
+and they share tiles only with the nodes outside the crowd.
 """
 
 from __future__ import annotations
@@ -24,11 +28,13 @@ from pyspark.sql import functions as F
 from lapsewise.llm.arrays import run_offsets
 from lapsewise.llm.binary_codes import Quantizer, unit_rows
 from lapsewise.llm.components import find_roots, smallest_connected, with_component_minimum
-from lapsewise.llm.execution import Store, bound_batches, keep, working_tables
+from lapsewise.llm.execution import Store, batch_function, bound_batches, keep, working_tables
 
 BLOCK_NODES = 2048
 
 _MAX_BITS = 30
+# So many of a label's vectors are looked at to find its crowd, which has no bearing on the result.
+_SCOUTS = 64
 _ROWS_AT_ONCE = 256
 _NUMBERS_AT_ONCE = 1 << 20
 
@@ -52,6 +58,11 @@ class Closeness:
         if not 0 < self.threshold < 1:
             raise ValueError("The threshold must lie between 0 and 1")
 
+    @property
+    def crowd_threshold(self) -> float:
+        """The cosine of half the threshold angle, with a margin for rounding."""
+        return math.cos(math.acos(self.threshold) / 2) + 1e-9
+
     def cheapest_cutting(self, nodes: Column) -> Column:
         """The ``bits`` per cell and the number of ``tables`` that cost least for so many nodes."""
         same_side = 1 - math.acos(self.threshold) / math.pi
@@ -103,9 +114,11 @@ def near_duplicate_vectors(
             .toDF("digest", "group", "id", "copies", "vector")
             .withColumn("node", F.monotonically_increasing_id())
         )
-        tiles = _tiles(_coded(nodes, closeness, store), block_nodes, store)
-        compare = partial(_compare_tiles, closeness)
-        linked = store(tiles.mapInArrow(compare, "node long, root long, links long"))
+        coded = _coded(nodes, closeness, block_nodes, store)
+        compared = _tiles(coded, block_nodes, store).mapInArrow(
+            partial(_compare_tiles, closeness), "node long, root long, links long"
+        )
+        linked = store(compared.unionByName(_links_within_crowds(coded, store)))
         named = with_component_minimum(nodes.drop("vector"), find_roots(linked, store), "id", store)
         links = linked.groupBy("node").agg(F.sum("links").alias("links"))
         n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
@@ -116,16 +129,38 @@ def near_duplicate_vectors(
     return result.withColumn("kept", F.col(id_column).eqNullSafe(F.col("component_id")))
 
 
-def _coded(nodes: DataFrame, closeness: Closeness, store: Store) -> DataFrame:
-    """Add each node's ``code`` and ``factor``, and its ``cells``, one for each table."""
-    cuttings = nodes.groupBy("group").agg(closeness.cheapest_cutting(F.count("*")).alias("cutting"))
-    planned = nodes.join(store(cuttings.select("group", "cutting.bits", "cutting.tables")), "group")
-    returns = f"{planned.schema.toDDL()}, code binary, factor float, cells array<int>"
-    return store(planned.mapInArrow(partial(_encode, closeness.seed), returns))
+def _coded(nodes: DataFrame, closeness: Closeness, block_nodes: int, store: Store) -> DataFrame:
+    """Add each node's ``code`` and ``factor``, its ``cells``, one per table, and ``in_crowd``."""
+    centre = batch_function(nodes.sparkSession, partial(_centres, closeness), "array<double>")
+    plans = (
+        nodes.groupBy("group", F.pmod("digest.a", F.lit(_SCOUTS)))
+        .agg(F.count("*").alias("count"), F.min_by("vector", "digest").alias("scout"))
+        .groupBy("group")
+        .agg(F.sum("count").alias("count"), F.collect_list("scout").alias("scouts"))
+        .withColumn("cutting", closeness.cheapest_cutting(F.col("count")))
+        .withColumn("centre", centre(F.when(F.col("count") > block_nodes, F.col("scouts"))))
+        .select("group", "cutting.bits", "cutting.tables", "centre")
+    )
+    planned = nodes.join(store(plans), "group")
+    added = "code binary, factor float, cells array<int>, in_crowd boolean"
+    returns = f"{planned.drop('bits', 'tables', 'centre').schema.toDDL()}, {added}"
+    return store(planned.mapInArrow(partial(_encode, closeness), returns))
+
+
+def _centres(closeness: Closeness, samples: pa.Array) -> pa.Array:
+    """For each sample of vectors, the direction around which most of them are close together."""
+
+    def centre(sample: pa.Array) -> np.ndarray:
+        units = unit_rows(_matrix(sample))
+        is_close = (units @ units.T >= closeness.threshold) | np.eye(len(units), dtype=bool)
+        return unit_rows(is_close[[is_close.sum(axis=1).argmax()]] @ units)[0]
+
+    centres = [centre(sample.values) if sample.is_valid else None for sample in samples]
+    return pa.array(centres, pa.list_(pa.float64()))
 
 
-def _encode(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    quantizer = cache(partial(Quantizer, seed=seed))
+def _encode(closeness: Closeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    quantizer = cache(partial(Quantizer, seed=closeness.seed))
     for batch in batches:
         dimensions = pc.list_value_length(batch["vector"])
         shapes = np.column_stack([dimensions, batch["bits"], batch["tables"]])
@@ -134,28 +169,53 @@ def _encode(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             alike = batch.filter((shapes == shape).all(axis=1))
             units = unit_rows(_matrix(alike["vector"]))
             codes, factors = quantizer(dimension).encode(units)
-            random = np.random.default_rng([seed, *shape])
+            random = np.random.default_rng([closeness.seed, *shape])
             planes = (random.normal(size=(dimension, bits)) for _ in range(tables))
             cells = [(units @ normals > 0) @ (1 << np.arange(bits)) for normals in planes]
             offsets = np.arange(len(alike) + 1) * tables
             cells = pa.ListArray.from_arrays(offsets, np.array(cells, np.int32).T.ravel())
-            coded = alike.append_column("code", pa.array([code.tobytes() for code in codes]))
-            yield coded.append_column("factor", pa.array(factors)).append_column("cells", cells)
+            coded = alike.drop_columns(["bits", "tables", "centre"])
+            coded = coded.append_column("code", pa.array([code.tobytes() for code in codes]))
+            coded = coded.append_column("factor", pa.array(factors)).append_column("cells", cells)
+            yield coded.append_column("in_crowd", _in_crowd(units, alike["centre"], closeness))
+
+
+def _in_crowd(units: np.ndarray, centres: pa.Array, closeness: Closeness) -> pa.Array:
+    has_centre, cosines = centres.is_valid().to_numpy(zero_copy_only=False), np.zeros(len(units))
+    given = centres.flatten().to_numpy().reshape(-1, units.shape[1])
+    cosines[has_centre] = np.einsum("ij,ij->i", units[has_centre], given)
+    return pa.array(cosines >= closeness.crowd_threshold)
+
+
+def _links_within_crowds(coded: DataFrame, store: Store) -> DataFrame:
+    """Each member of a crowd with the first one as its ``root``, and its ``links`` to the rest."""
+    members = coded.where("in_crowd")
+    crowds = members.groupBy("group").agg(F.min("node").alias("root"), F.sum("copies").alias("n"))
+    return members.join(store(crowds), "group").selectExpr("node", "root", "n - copies AS links")
 
 
 def _tiles(coded: DataFrame, block_nodes: int, store: Store) -> DataFrame:
-    """Each node once for every tile that its block is in, with the rows of a tile together."""
-    cell = ["group", "table", "cell"]
+    """Each node once for every tile that its block is in, with the rows of a tile together.
+
+    A cell's blocks are numbered from 0, and those of its crowd from -1 downwards.
+    """
+    cell, in_crowd = ["group", "table", "cell"], F.col("in_crowd")
     members = coded.select("*", F.posexplode("cells").alias("table", "cell"))
-    sizes = store(members.groupBy(*cell).count().where("count > 1"))
-    blocks = F.ceil(F.col("count") / block_nodes)
+    sizes = members.groupBy(*cell).agg(
+        F.count_if(in_crowd).alias("inside"), F.count_if(~in_crowd).alias("outside")
+    )
+    sizes = store(sizes.where("outside > 0 AND inside + outside > 1"))
+    crowd_blocks, blocks = (F.ceil(F.col(side) / block_nodes) for side in ("inside", "outside"))
+    draw = F.xxhash64("digest")
+    block = F.when(in_crowd, -1 - F.pmod(draw, crowd_blocks)).otherwise(F.pmod(draw, blocks))
+    first_other = F.when(in_crowd, 0).otherwise(-crowd_blocks)
     tile = F.struct(*cell, F.least("block", "other"), F.greatest("block", "other"))
     return (
         members.join(sizes, cell)
-        .withColumn("block", F.pmod(F.xxhash64("digest"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumn("block", block)
+        .withColumn("other", F.explode(F.sequence(first_other, blocks - 1)))
         .withColumn("tile", F.unhex(F.md5(F.to_json(tile))))
-        .drop("group", "cell", "digest", "id", "bits", "tables", "count")
+        .drop("group", "cell", "digest", "id", "in_crowd", "inside", "outside")
         .repartition("tile")
         .sortWithinPartitions("tile", "block", "node")
     )

@@ -7,6 +7,7 @@ import math
 import numpy as np
 import pytest
 
+from lapsewise.llm import embeddings as embedding_dedup
 from lapsewise.llm import jobs, sql
 from lapsewise.llm.binary_codes import Quantizer, unit_rows
 from lapsewise.llm.embeddings import Closeness, near_duplicate_vectors
@@ -57,6 +58,34 @@ def test_links_are_exact_however_the_work_is_cut(spark, closeness, block_nodes):
     assert sorted_rows(found) == classes_of_all_pairs(rows(embeddings))
 
 
+@pytest.mark.parametrize("closeness", [Closeness(), Closeness(shipping_cost=4)])
+def test_links_are_exact_in_a_crowd_that_thins_out_towards_its_edge(spark, closeness):
+    random = np.random.default_rng(2)
+    noise = random.normal(size=(400, 32)) * random.uniform(0, 0.5, (400, 1))
+    crowd = (random.normal(size=32) + noise).tolist()
+    vectors = [*crowd, *crowd[:50], *random.normal(size=(100, 32)).tolist()]
+    embeddings = small_frame(spark, [(n, v, n % 7 // 6) for n, v in enumerate(vectors)], SCHEMA)
+    found = near_duplicate_vectors(embeddings, closeness, block_nodes=90)
+    assert sorted_rows(found) == classes_of_all_pairs(rows(embeddings))
+
+
+def test_a_tight_crowd_is_not_compared_block_with_block(spark, monkeypatch):
+    random, sent, tiles = np.random.default_rng(3), [], embedding_dedup._tiles
+    crowd = random.normal(size=32) + random.normal(0, 0.05, (1000, 32))
+    vectors = [*crowd.tolist(), *random.normal(size=(20, 32)).tolist()]
+
+    def counting(*arguments):
+        visits = tiles(*arguments)
+        sent.append(visits.count())
+        return visits
+
+    monkeypatch.setattr(embedding_dedup, "_tiles", counting)
+    embeddings = small_frame(spark, [(n, vector, 1) for n, vector in enumerate(vectors)], SCHEMA)
+    found = near_duplicate_vectors(embeddings, block_nodes=50)
+    assert found.where("n_links = 999 AND component_id = 0").count() == 1000
+    assert sum(sent) < 1.5 * len(vectors)
+
+
 def test_estimates_are_unbiased_and_stay_above_their_bound():
     pair = np.zeros((2, 64))
     pair[0, 0], pair[1, :2] = 1, (0.93, math.sqrt(1 - 0.93**2))
