@@ -2,7 +2,8 @@
 
 Every item-sized window of every document is a possible copy. The CGK index of ``cgk`` proposes
 windows for each item, and the exact edit distance in words decides. The corpus is only scanned:
-the index goes to it, for one block of the benchmark at a time.
+the index goes to it, for one block of the benchmark at a time. With a single block, no document is
+shuffled. With more, their matches are stored and then joined to the documents.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.llm.arrays import ranges, record_array, run_starts
@@ -61,16 +63,9 @@ def flag_contaminated(
     are all reported. Each document is judged by its own text, so null ids and repeated rows stay.
     An empty benchmark flags nothing, and an empty table stays empty.
     """
-    found = spare_name(documents, "found")
-    copies = _find_copies(documents, benchmark, tolerance, id_column, text_column, block_bytes)
-    listed = copies.groupBy("key").agg(F.array_sort(F.collect_set("match")).alias("matches"))
-    listed = listed.select(F.struct("key", "matches").alias(found))
-    same_document = document_key(id_column, text_column) == F.col(found)["key"]
-    flags = {
-        "contaminated": F.col(found).isNotNull(),
-        "matches": F.coalesce(F.col(found)["matches"], F.array()),
-    }
-    return documents.join(listed, same_document, "left").withColumns(flags).drop(found)
+    rows, matches = _search(documents, benchmark, tolerance, id_column, text_column, block_bytes)
+    flags = {"contaminated": F.size(matches) > 0, "matches": F.col(matches)}
+    return rows.withColumns(flags).drop(matches)
 
 
 def drop_contaminated(
@@ -82,39 +77,45 @@ def drop_contaminated(
     block_bytes: int = 2_000_000,
 ) -> DataFrame:
     """Keep, unchanged, the rows that ``flag_contaminated`` would not flag."""
-    key = spare_name(documents, "key")
-    copies = _find_copies(documents, benchmark, tolerance, id_column, text_column, block_bytes)
-    same_document = document_key(id_column, text_column) == F.col(key)
-    flagged = copies.select(F.col("key").alias(key)).distinct()
-    return documents.join(flagged, same_document, "left_anti")
+    rows, matches = _search(documents, benchmark, tolerance, id_column, text_column, block_bytes)
+    return rows.where(F.size(matches) == 0).drop(matches)
 
 
-def _find_copies(
+def _search(
     documents: DataFrame,
     benchmark: DataFrame,
     tolerance: Tolerance,
     id_column: str,
     text_column: str,
     block_bytes: int,
-) -> DataFrame:
-    """One row of ``key`` and ``match`` for each row of the documents and item that it holds."""
-    spark = documents.sparkSession
+) -> tuple[DataFrame, str]:
+    """The documents with one more column, which lists their matches in order, and its name."""
+    spark, found = documents.sparkSession, spare_name(documents, "found")
     items = benchmark.select("item_id", F.make_valid_utf8("text").alias("text")).distinct()
     size = items.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0]
     blocks = max(math.ceil((size or 0) / block_bytes), 1)
     returns = f"array<struct<item_id:{items.dtypes[0][1]},distance:int>>"
 
-    def copies_of(block: DataFrame) -> DataFrame:
-        index = share(spark, ItemIndex(block.toArrow(), tolerance))
-        search = text_function(spark, lambda texts: index.value.search(texts), returns)
-        key = document_key(id_column, text_column).alias("key")
-        matches = documents.select(key, search(text_column).alias("matches"))
-        copies = keep(matches.select("key", F.explode("matches").alias("match")), "copies")
-        index.destroy()
-        return copies
+    def index_of(block: DataFrame) -> Broadcast:
+        return share(spark, ItemIndex(block.toArrow(), tolerance))
+
+    def matches_in(index: Broadcast) -> Column:
+        return text_function(spark, lambda texts: index.value.search(texts), returns)(text_column)
 
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    return union_all([copies_of(items.where(block == number)) for number in range(blocks)])
+    if blocks == 1:
+        return documents.withColumn(found, F.array_sort(matches_in(index_of(items)))), found
+
+    key, copies = document_key(id_column, text_column), []
+    for number in range(blocks):
+        index = index_of(items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == number))
+        searched = documents.select(key.alias("key"), matches_in(index).alias("matches"))
+        copies.append(keep(searched.select("key", F.explode("matches").alias("match")), "copies"))
+        index.destroy()
+    listed = union_all(copies).groupBy("key").agg(F.collect_set("match").alias("matches"))
+    listed = listed.select(F.struct("key", "matches").alias(found))
+    matches = F.array_sort(F.coalesce(F.col(found)["matches"], F.array()))
+    joined = documents.join(listed, key == F.col(found)["key"], "left")
+    return joined.withColumn(found, matches), found
 
 
 class ItemIndex:

@@ -14,7 +14,7 @@ from lapsewise.llm.contamination import ItemIndex, Tolerance, drop_contaminated,
 from lapsewise.llm.inputs import read_table
 from lapsewise.operators.frames import small_frame
 from tests.llm.samples import ODD_TEXTS, corpus, prose, words
-from tests.support import rows, sorted_rows
+from tests.support import physical_plan, rows, sorted_rows
 
 
 def distance_within(item: list, text: list) -> int:
@@ -93,7 +93,14 @@ def test_documents_are_flagged_whatever_the_case_and_punctuation(spark, block_by
     hits = flagged.where("contaminated").select("doc_id", "matches.item_id", "matches.distance")
     assert sorted_rows(hits) == [(1, [None, 1], [0, 0]), (None, [2], [1]), (None, [2], [1])]
     clean = flagged.where("NOT contaminated").select("doc_id", "text")
-    assert sorted_rows(drop_contaminated(*arguments)) == sorted_rows(clean)
+    assert sorted_rows(drop_contaminated(*arguments, block_bytes=block_bytes)) == sorted_rows(clean)
+
+
+@pytest.mark.parametrize("operator", [flag_contaminated, drop_contaminated])
+def test_one_block_of_items_is_searched_in_one_scan_without_a_shuffle(spark, typical, operator):
+    plan = physical_plan(operator(read_table(spark, typical), benchmark_of(spark, [(1, "a b c")])))
+    assert plan.count("ArrowEvalPython") == 1
+    assert "Exchange" not in plan and "Join" not in plan
 
 
 def test_an_empty_benchmark_flags_nothing(spark):
