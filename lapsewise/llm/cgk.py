@@ -60,7 +60,7 @@ class _Bank:
         self._places = (stretches * steps / _PLACES_PER_KEY).astype(int)
         self._weights = _odd_numbers(random, (*shape, 1))
         lots = range(0, len(patterns), _WINDOWS_AT_ONCE)
-        keys = np.hstack([self._keys(patterns[at : at + _WINDOWS_AT_ONCE]) for at in lots]).ravel()
+        keys = np.dstack([self._keys(patterns[at : at + _WINDOWS_AT_ONCE]) for at in lots]).ravel()
         order = np.argsort(keys)
         self._known_keys, self._owners = keys[order], (order % len(patterns)).astype(np.int32)
         self._filter = _Filter(keys)

@@ -34,6 +34,11 @@ def edited(random: Random, item: list[str], edits: int) -> list[str]:
     return copy
 
 
+def index_of(items: list[list[str]]) -> ItemIndex:
+    table = pa.table({"item_id": range(len(items)), "text": [" ".join(item) for item in items]})
+    return ItemIndex(table, Tolerance())
+
+
 def benchmark_of(spark, items):
     return small_frame(spark, items, "item_id long, text string")
 
@@ -53,7 +58,6 @@ def test_distances_are_exact():
 def test_copies_with_all_allowed_edits_reach_the_recall_and_no_others_pass(lengths):
     random = Random(0)
     items = [words(random, length) for length in lengths]
-    table = pa.table({"item_id": range(len(items)), "text": [" ".join(item) for item in items]})
     planted = [random.randrange(len(items)) for _ in range(12_000 // max(lengths))]
     texts = []
     for item in map(items.__getitem__, planted):
@@ -61,7 +65,7 @@ def test_copies_with_all_allowed_edits_reach_the_recall_and_no_others_pass(lengt
         before, after = (words(random, random.choice([0, 9])) for _ in range(2))
         texts.append(before + edited(random, item, edits) + after)
 
-    found = ItemIndex(table, Tolerance()).search(pa.array(map(" ".join, texts))).to_pylist()
+    found = index_of(items).search(pa.array(map(" ".join, texts))).to_pylist()
     copies = []
     for text, number, matches in zip(texts, planted, found):
         for match in matches:
@@ -72,6 +76,13 @@ def test_copies_with_all_allowed_edits_reach_the_recall_and_no_others_pass(lengt
     assert np.mean(copies) >= 0.97
 
 
+def test_each_of_thousands_of_equally_long_items_is_found():
+    random = Random(2)
+    items = [words(random, 13) for _ in range(2500)]
+    found = index_of(items).search(pa.array(map(" ".join, items))).to_pylist()
+    assert found == [[{"item_id": number, "distance": 0}] for number in range(len(items))]
+
+
 @pytest.mark.parametrize("block_bytes", [10**6, 300])
 def test_documents_are_flagged_whatever_the_case_and_punctuation(spark, block_bytes):
     random = Random(1)
