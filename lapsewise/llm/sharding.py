@@ -2,8 +2,9 @@
 
 Equal texts form a group, whose load is a vector of the three. Groups are placed from the largest
 down, each in the shard whose remaining capacity has the highest dot product with that load. The
-few heavy groups are placed first. The light ones are dealt into lanes of bounded size, and each
-lane is packed by its own task into a proportional part of the capacity that is left.
+groups go in tiers, the few heavy ones first. A tier is dealt into lanes of bounded size, and each
+lane is packed by its own task into a proportional part of the capacity that is left. So each tier
+evens out what the lanes of the one before have left uneven.
 """
 
 from __future__ import annotations
@@ -17,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.llm.columns import text_digest
-from lapsewise.llm.execution import batch_function, working_tables
+from lapsewise.llm.execution import Store, batch_function, working_tables
 from lapsewise.llm.words import Words
+from lapsewise.operators.frames import union_all
 from lapsewise.operators.ordering import assign_surrogate_key
 
 # What a row takes up besides its text.
@@ -31,6 +33,8 @@ _WEIGHTS = np.array([1.0, 0.2, 0.02])
 # A group is heavy from this part of a shard's capacity on, in any measure. So there are at most
 # 3 * 64 heavy groups per shard.
 _HEAVY = 1 / 64
+# A group that would take this part of its lane's room in a shard goes into an earlier tier.
+_BULKY = 1 / 4
 # Up to this many copies stay together even if they overfill a shard.
 _ALWAYS_TOGETHER = 64
 
@@ -53,7 +57,7 @@ def assign_shards(
     Equal texts share a shard, except that a group of more than 64 rows which is too much for one
     shard is spread over many. A null text counts as an empty one, and a null token count as 0.
     Null ids take the last slots, and repeated rows get one each. A tie between shards goes to the
-    first. With fewer groups than shards, some shards stay empty, and so does an empty table.
+    lane's first. With fewer groups than shards, some shards stay empty, and so does an empty table.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
@@ -136,25 +140,41 @@ def _split_oversized(measured: DataFrame, capacity: np.ndarray) -> DataFrame:
 def _place_groups(
     groups: DataFrame, capacity: np.ndarray, shards: int, groups_per_lane: int, store: Store
 ) -> DataFrame:
-    is_heavy, room = _fill(capacity) >= _HEAVY, np.ones((shards, len(_MEASURES)))
-    heavy = store(_pack_in_lanes(groups.where(is_heavy), 1, capacity, room))
-    for shard, *load in heavy.groupBy("shard").agg(*_sums()).collect():
-        room[shard] -= load / capacity
-    lanes = groups.count() // groups_per_lane + 1
-    light = _pack_in_lanes(groups.where(~is_heavy), lanes, capacity, room)
-    return store(heavy.union(light).drop(*_MEASURES))
+    room, placed = np.ones((shards, len(_MEASURES))), []
+    for tier, lanes in _tiers(groups, _fill(capacity), groups_per_lane):
+        if placed:
+            for shard, *load in placed[-1].groupBy("shard").agg(*_sums()).collect():
+                room[shard] -= load / capacity
+        placed.append(store(_pack_in_lanes(tier, lanes, capacity, room)))
+    return store(union_all(placed).drop(*_MEASURES))
+
+
+def _tiers(groups: DataFrame, fill: Column, groups_per_lane: int) -> list[tuple[DataFrame, int]]:
+    """The groups in ranges of ``fill``, from the heavy ones down, each with its number of lanes."""
+    tiers, floor = [], 0.0
+    while floor < _HEAVY:
+        lanes = groups.where(fill >= floor).count() // groups_per_lane + 1
+        ceiling = min(max(_BULKY / lanes, 2 * floor), _HEAVY)
+        tiers.append((groups.where((fill >= floor) & (fill < ceiling)), lanes))
+        floor = ceiling
+    return [(groups.where(fill >= _HEAVY), 1), *reversed(tiers)]
 
 
 def _pack_in_lanes(
     groups: DataFrame, lanes: int, capacity: np.ndarray, room: np.ndarray
 ) -> DataFrame:
-    """Add each group's ``shard``. A lane gets as much of the ``room`` as its groups need."""
+    """Add each group's ``shard``. A lane gets as much of the ``room`` as its groups need.
+
+    Each lane counts the shards from another one, so that ties do not favour the same in all lanes.
+    """
 
     def pack_lane(lane: pa.Table) -> pa.Table:
         lane = lane.sort_by([("digest", "ascending"), ("part", "ascending")])
         loads = np.column_stack([lane[measure].to_numpy() for measure in _MEASURES]) / capacity
         own_room = room * loads.sum(axis=0) / np.maximum(room.sum(axis=0), 1e-12)
-        return lane.drop_columns("lane").append_column("shard", [pack(loads, own_room)[0]])
+        first = lane["lane"][0].as_py() * len(room) // lanes
+        bins, _ = pack(loads, np.roll(own_room, -first, axis=0))
+        return lane.drop_columns("lane").append_column("shard", [(bins + first) % len(room)])
 
     dealt = groups.withColumn("lane", F.pmod(F.xxhash64("digest", "part"), F.lit(lanes)))
     return dealt.groupBy("lane").applyInArrow(pack_lane, f"{groups.schema.toDDL()}, shard int")

@@ -81,3 +81,13 @@ def test_the_job_plans_forty_shards_of_nearly_equal_bytes(spark, typical):
     assert sorted_rows(plan.select("doc_id", "size", "text_crc32")) == expected
     assert sorted_rows(plan.select("shard").distinct()) == [(shard,) for shard in range(40)]
     assert spread(plan)[0] < 0.03
+
+
+@pytest.mark.parametrize("spread", [0, 1.5])
+def test_small_errors_of_many_lanes_do_not_add_up_in_one_shard(spark, spread):
+    length = F.least(F.exp(F.randn(0) * spread + 3), F.lit(2000)).cast("int")
+    text = F.concat(F.format_string("%05d", "id"), F.repeat(F.lit(" word"), length))
+    documents = spark.range(0, 20_000, 1, 4).select(F.col("id").alias("doc_id"), text.alias("text"))
+    assigned = assign_shards(documents, 40, carry=["doc_id"], groups_per_lane=300)
+    sizes = [size for _, size in assigned.groupBy("shard").sum("size").collect()]
+    assert len(sizes) == 40 and max(sizes) <= 1.05 * min(sizes)
