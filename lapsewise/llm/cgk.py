@@ -24,6 +24,7 @@ _PLACES_PER_KEY = 4
 _MAX_BANKS = 256
 _TRIALS = 2000
 _WINDOWS_AT_ONCE = 1024
+_PAIRS_AT_ONCE = 1 << 18
 _CELLS_AT_ONCE = 1 << 20
 
 
@@ -75,13 +76,18 @@ class _Bank:
             at += symbols * coins >> 31
         return written
 
-    def collisions(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of a window and of a pattern, for each key that they share."""
+    def look_up(self, windows: np.ndarray) -> np.ndarray:
+        """For each key that may be known: its window, its first entry and its number of entries."""
         keys = self._keys(windows).ravel()
         likely = np.flatnonzero(self._filter.may_hold(keys))
         first = self._known_keys.searchsorted(keys[likely], "left")
         counts = self._known_keys.searchsorted(keys[likely], "right") - first
-        return np.repeat(likely % len(windows), counts), self._owners[ranges(first, counts)]
+        return np.array([likely % len(windows), first, counts])
+
+    def collisions(self, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of a window and of a pattern, for each entry that was looked up."""
+        window, first, counts = hits
+        return np.repeat(window, counts), self._owners[ranges(first, counts)]
 
     def _keys(self, windows: np.ndarray) -> np.ndarray:
         sampled = self.embed(windows)[self._places, np.arange(_WALKS_PER_BANK)]
@@ -144,9 +150,23 @@ class PatternIndex:
         for first in range(0, len(starts), _WINDOWS_AT_ONCE):
             lot = slice(first, first + _WINDOWS_AT_ONCE)
             windows = cut_windows(symbols, starts[lot], limits[lot], self._length)
-            window, pattern = np.hstack([each.collisions(windows) for each in banks])
-            pattern, window = np.divmod(np.unique(pattern * len(windows) + window), len(windows))
-            yield np.array([starts[lot][window], pattern])
+            for window, pattern in _colliding(banks, windows):
+                yield np.array([starts[lot][window], pattern])
+
+
+def _colliding(banks: list[_Bank], windows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The distinct pairs of a window and a pattern that share a key.
+
+    Thousands of patterns may share one, so the pairs come in lots of about ``_PAIRS_AT_ONCE``.
+    """
+    hits = [bank.look_up(windows) for bank in banks]
+    window, _, counts = np.hstack(hits)
+    lots = np.bincount(window, counts, len(windows)).cumsum() // _PAIRS_AT_ONCE
+    for lot in np.unique(lots):
+        pairs = [bank.collisions(its[:, lots[its[0]] == lot]) for bank, its in zip(banks, hits)]
+        window, pattern = np.hstack(pairs)
+        pattern, window = np.divmod(np.unique(pattern * len(windows) + window), len(windows))
+        yield window, pattern
 
 
 @dataclass(frozen=True)
@@ -166,10 +186,9 @@ def best_distances(
     """
     firsts, lengths = patterns.offsets[which], np.diff(patterns.offsets)[which]
     distances = np.zeros(len(which), np.int32)
-    width = int((ends - starts).max(initial=0))
-    columns, at_once = np.arange(width + 1, dtype=np.int32), _CELLS_AT_ONCE // (width + 1) + 1
-    for lot in (slice(first, first + at_once) for first in range(0, len(which), at_once)):
+    for lot, width in _lots_of_like_width(ends - starts):
         windows = cut_windows(text, starts[lot], ends[lot], width)
+        columns = np.arange(width + 1, dtype=np.int32)
         row = np.zeros((len(windows), width + 1), np.int32)
         for done in range(lengths[lot].max()):
             differs = windows != patterns.symbols.take(firsts[lot] + done, mode="clip")[:, None]
@@ -177,10 +196,21 @@ def best_distances(
             row[:, 0] = done + 1
             row = np.minimum.accumulate(row - columns, axis=1) + columns
             complete = lengths[lot] == done + 1
-            distances[lot][complete] = row[complete].min(axis=1)
+            distances[lot[complete]] = row[complete].min(axis=1)
     return distances
 
 
+def _lots_of_like_width(widths: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
+    """Comparisons that can share a table of bounded size, and the width of that table."""
+    magnitudes = np.log2(widths + 1).astype(int)
+    for magnitude in np.unique(magnitudes):
+        alike = np.flatnonzero(magnitudes == magnitude)
+        width = int(widths[alike].max())
+        at_once = _CELLS_AT_ONCE // (width + 1) + 1
+        for first in range(0, len(alike), at_once):
+            yield alike[first : first + at_once], width
+
+
 def _odd_numbers(random: np.random.Generator, shape: tuple[int, ...] | int) -> np.ndarray:
     return random.integers(1 << 32, size=shape, dtype=np.uint32) | 1
 

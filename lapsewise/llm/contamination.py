@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewise.llm.arrays import ranges, record_array, run_starts
+from lapsewise.llm.arrays import offsets_of, owners, ranges, record_array, run_starts
 from lapsewise.llm.cgk import PatternIndex, Sequences, best_distances, cut_windows
 from lapsewise.llm.columns import document_key, spare_name
 from lapsewise.llm.execution import keep, share, text_function
@@ -131,6 +131,7 @@ class ItemIndex:
         self._items = _word_symbols(items["text"].combine_chunks())
         self._lengths = np.diff(self._items.offsets)
         self._edits = (self._lengths * tolerance.edit_rate + 1e-9).astype(int)
+        self._telltales = _rarest_symbols(self._items, np.minimum(self._edits + 1, self._lengths))
         self._indexes = []
         filled = _WINDOW_LENGTHS[_WINDOW_LENGTHS.searchsorted(self._lengths, "right") - 1]
         for length in np.unique(filled[filled > 0]).tolist():
@@ -146,10 +147,11 @@ class ItemIndex:
     def search(self, texts: pa.Array) -> pa.Array:
         """For each text, the ``item_id`` and least ``distance`` of the items that it holds."""
         words = _word_symbols(texts)
+        places = _Places(words.symbols)
         copies = [np.empty((3, 0), np.int64)]
         for index, item, shift in self._indexes:
             for starts, pattern in index.candidates(words.symbols, words.offsets):
-                copies.append(self._confirm(words, starts, item[pattern], shift[pattern]))
+                copies.append(self._confirm(words, places, starts, item[pattern], shift[pattern]))
         copies = np.hstack(copies)
         text, item, distance = copies[:, np.lexsort(copies[::-1])]
         closest = run_starts(text) | run_starts(item)
@@ -159,23 +161,57 @@ class ItemIndex:
         return pa.ListArray.from_arrays(text[closest].searchsorted(range(len(texts) + 1)), matches)
 
     def _confirm(
-        self, words: Sequences, starts: np.ndarray, item: np.ndarray, shift: np.ndarray
+        self,
+        words: Sequences,
+        places: _Places,
+        starts: np.ndarray,
+        item: np.ndarray,
+        shift: np.ndarray,
     ) -> np.ndarray:
         """Text, item and distance of the candidates that are copies.
 
-        Candidates for one item that start close together are settled by one comparison.
+        Candidates for one item that start close together are settled by one comparison. A copy with
+        k edits keeps one of any k + 1 words of its item, so a stretch that has none of the rarest
+        k + 1 needs no comparison. That dismisses texts which only share the items' template.
         """
         text = words.offsets.searchsorted(starts, "right") - 1
         stride = 2 * self._edits + 1
         cell = (starts - shift - words.offsets[text]) // stride[item]
-        text, item, cell = np.unique([text, item, cell], axis=1)
+        ranked = np.array([text, item, cell])[:, np.lexsort([cell, text, item])]
+        text, item, cell = ranked[:, np.any([run_starts(row) for row in ranked], axis=0)]
         begin = words.offsets[text] + (cell - 1) * stride[item]
         end = np.minimum(begin + 3 * stride[item] + self._lengths[item], words.offsets[text + 1])
         begin = np.maximum(begin, words.offsets[text])
+        is_possible = places.hold_any(self._telltales, item, begin, end)
+        text, item, begin, end = np.array([text, item, begin, end])[:, is_possible]
         distance = best_distances(self._items, item, words.symbols, begin, end)
         return np.array([text, item, distance])[:, distance <= self._edits[item]]
 
 
+class _Places:
+    """Where each symbol stands in a batch of texts."""
+
+    def __init__(self, symbols: np.ndarray):
+        self._entries = np.sort(symbols.astype(np.int64) << 31 | np.arange(len(symbols)))
+
+    def hold_any(
+        self, lists: Sequences, which: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> np.ndarray:
+        """Whether a symbol of list ``which[i]`` stands from ``starts[i]`` to before ``ends[i]``."""
+        counts = np.diff(lists.offsets)[which]
+        wanted = lists.symbols[ranges(lists.offsets[which], counts)].astype(np.int64) << 31
+        asker = owners(counts)
+        first, last = (self._entries.searchsorted(wanted | at[asker]) for at in (starts, ends))
+        return np.bincount(asker[first < last], minlength=len(which)) > 0
+
+
+def _rarest_symbols(items: Sequences, counts: np.ndarray) -> Sequences:
+    """So many symbols of each item, namely those that all items together use least."""
+    _, kinds, uses = np.unique(items.symbols, return_inverse=True, return_counts=True)
+    ranked = items.symbols[np.lexsort([uses[kinds], owners(np.diff(items.offsets))])]
+    return Sequences(ranked[ranges(items.offsets[:-1], counts)], offsets_of(counts))
+
+
 def _word_symbols(texts: pa.Array) -> Sequences:
     words = Words.of(fold(texts), ALPHANUMERIC)
     return Sequences(words.hashes().astype(np.uint32) | 1, words.offsets)

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from lapsewise.llm import jobs
+from lapsewise.llm import contamination, jobs
 from lapsewise.llm.cgk import Sequences, best_distances
 from lapsewise.llm.contamination import ItemIndex, Tolerance, drop_contaminated, flag_contaminated
 from lapsewise.llm.inputs import read_table
@@ -83,6 +83,23 @@ def test_each_of_thousands_of_equally_long_items_is_found():
     assert found == [[{"item_id": number, "distance": 0}] for number in range(len(items))]
 
 
+def test_texts_that_only_share_the_template_of_the_items_are_not_compared(monkeypatch):
+    random, compared = Random(3), []
+    template = words(random, 12)
+    items = [template + [f"w{number:03}x{at}" for at in range(8)] for number in range(300)]
+    texts = [template + words(random, 30) for _ in range(100)]
+    texts += [template + words(random, 4) + items[7][16:], items[8][:16] + words(random, 4)]
+
+    def counted(patterns, which, *stretches):
+        compared.extend(which.tolist())
+        return best_distances(patterns, which, *stretches)
+
+    monkeypatch.setattr(contamination, "best_distances", counted)
+    found = index_of(items).search(pa.array(map(" ".join, texts))).to_pylist()
+    assert found == [[]] * 100 + [[{"item_id": number, "distance": 4}] for number in (7, 8)]
+    assert set(compared) == {7, 8}
+
+
 @pytest.mark.parametrize("block_bytes", [10**6, 300])
 def test_documents_are_flagged_whatever_the_case_and_punctuation(spark, block_bytes):
     random = Random(1)
