@@ -19,7 +19,9 @@ import numpy as np
 from lapsewise.llm.arrays import ranges
 
 _WALKS_PER_BANK = 16
-_KEYS_PER_WALK = 4
+# The part of a walk's output that each of its keys samples. Walks seldom fall back into step after
+# a run of insertions or deletions, so two of the keys rest on one end alone.
+_KEY_SPANS = np.array([(0, 1), (0, 1), (0, 0.4), (0.6, 1)])
 _PLACES_PER_KEY = 4
 _MAX_BANKS = 256
 _TRIALS = 2000
@@ -54,15 +56,17 @@ class _Bank:
     def __init__(self, patterns: np.ndarray, random: np.random.Generator):
         # A walk moves on every other step on average, so this many steps cross a pattern.
         steps = 2 * patterns.shape[1]
-        shape = (_PLACES_PER_KEY, _KEYS_PER_WALK, _WALKS_PER_BANK)
+        shape = (_PLACES_PER_KEY, len(_KEY_SPANS), _WALKS_PER_BANK)
         self._coins = _odd_numbers(random, (steps, _WALKS_PER_BANK, 1))
-        # One place from each stretch of the output, so that a key never rests on a single symbol.
+        # One place from each stretch of the span, so that a key seldom rests on a single symbol.
         stretches = np.arange(_PLACES_PER_KEY)[:, None, None] + random.random(shape)
-        self._places = (stretches * steps / _PLACES_PER_KEY).astype(int)
+        shares = _KEY_SPANS[:, :1] + np.diff(_KEY_SPANS) * stretches / _PLACES_PER_KEY
+        self._places = (shares * steps).astype(int)
         self._weights = _odd_numbers(random, (*shape, 1))
         lots = range(0, len(patterns), _WINDOWS_AT_ONCE)
         keys = np.dstack([self._keys(patterns[at : at + _WINDOWS_AT_ONCE]) for at in lots]).ravel()
-        order = np.argsort(keys)
+        # A key of zero has sampled only padding, which all patterns have in common.
+        order = np.argsort(keys)[np.count_nonzero(keys == 0) :]
         self._known_keys, self._owners = keys[order], (order % len(patterns)).astype(np.int32)
         self._filter = _Filter(keys)
 
@@ -98,8 +102,8 @@ class PatternIndex:
     """Proposes the windows that may lie within ``edits`` of one of some equally long patterns.
 
     Banks of walks are added until the index finds the share ``recall`` of trial copies, each of
-    which has the full number of random edits. Closer copies are found more often, exact ones
-    always.
+    which has the full number of random edits. That must hold for scattered edits, and also for
+    those that come in one run. Closer copies are found more often, exact ones always.
     """
 
     def __init__(self, patterns: np.ndarray, edits: int, recall: float, seed: int):
@@ -109,11 +113,13 @@ class PatternIndex:
         self._banks = []
 
         sources = random.integers(len(patterns), size=_TRIALS)
-        trials = np.array([_edited(patterns[source], edits, random) for source in sources])
+        in_a_run = np.arange(_TRIALS) % 2 == 1
+        trials = [_edited(patterns[at], edits, run, random) for at, run in zip(sources, in_a_run)]
+        trials = np.array(trials)
         symbols, offsets = trials.ravel(), np.arange(_TRIALS + 1) * trials.shape[1]
         starts, limits = self._worth_embedding(symbols, offsets)
         found = np.zeros(_TRIALS, bool)
-        while found.mean() < recall or not self._banks:
+        while min(found[in_a_run].mean(), found[~in_a_run].mean()) < recall or not self._banks:
             if len(self._banks) == _MAX_BANKS:
                 raise ValueError(f"A recall of {recall} is out of reach at {edits} edits")
             self._banks.append(_Bank(patterns, random))
@@ -219,12 +225,15 @@ def _pair_hashes(symbols: np.ndarray) -> np.ndarray:
     return symbols[..., :-1] * 0x9E3779B1 + symbols[..., 1:]
 
 
-def _edited(pattern: np.ndarray, edits: int, random: np.random.Generator) -> np.ndarray:
+def _edited(
+    pattern: np.ndarray, edits: int, in_a_run: bool, random: np.random.Generator
+) -> np.ndarray:
     """A copy with random substitutions, insertions and deletions, amid other symbols."""
     copy = pattern.tolist()
-    for kind, where, symbol in zip(*random.integers(1, 1 << 32, size=(3, edits)).tolist()):
-        at = where % len(copy)
-        removed, added = ((1, [symbol]), (0, [symbol]), (1, []))[kind % 3]
+    for size in [edits] if in_a_run else [1] * edits:
+        kind, where, *symbols = random.integers(1, 1 << 32, size=2 + size).tolist()
+        at = where % (len(copy) - size + 1)
+        removed, added = ((size, symbols), (0, symbols), (size, []))[kind % 3]
         copy[at : at + removed] = added
     trial = _odd_numbers(random, len(pattern) + 3 * edits)
     trial[edits : edits + len(copy)] = copy

@@ -76,6 +76,21 @@ def test_copies_with_all_allowed_edits_reach_the_recall_and_no_others_pass(lengt
     assert np.mean(copies) >= 0.97
 
 
+@pytest.mark.parametrize("removed, added", [(1, 0), (0, 1), (1, 1)])
+def test_copies_with_all_edits_in_one_run_reach_the_recall(removed, added):
+    random = Random(4)
+    items = [words(random, length) for length in range(10, 64)]
+    planted, texts = [*range(len(items))] * 8, []
+    for item in map(items.__getitem__, planted):
+        edits = len(item) // 5
+        at = random.randrange(len(item) - edits)
+        copy = item[:at] + words(random, added * edits) + item[at + removed * edits :]
+        texts.append(words(random, 15) + copy + words(random, 15))
+    found = index_of(items).search(pa.array(map(" ".join, texts))).to_pylist()
+    hits = [number in [m["item_id"] for m in matches] for number, matches in zip(planted, found)]
+    assert np.mean(hits) >= 0.97
+
+
 def test_each_of_thousands_of_equally_long_items_is_found():
     random = Random(2)
     items = [words(random, 13) for _ in range(2500)]
