@@ -18,6 +18,7 @@ Store = Callable[[DataFrame], DataFrame]
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SLICE_BYTES = 1 << 20
 
 
 def bound_batches(spark: SparkSession) -> None:
@@ -32,11 +33,20 @@ def bound_batches(spark: SparkSession) -> None:
 def batch_function(
     spark: SparkSession, function: Callable[..., pa.Array], returns: DataType | str
 ) -> Callable[..., Column]:
-    """A column function that applies ``function`` to Arrow arrays, once for each row."""
+    """A column function that applies ``function`` to Arrow arrays, once for each row.
+
+    Python workers outlive their tasks and keep the memory that they once needed. So a batch is
+    worked through in slices of about a megabyte, and what Arrow has freed is handed back.
+    """
     bound_batches(spark)
 
     def apply(*columns: pa.Array) -> pa.Array:
-        return function(*columns)
+        rows = len(columns[0])
+        step = rows // (sum(column.nbytes for column in columns) // _SLICE_BYTES + 1) + 1
+        slices = ([column[at : at + step] for column in columns] for at in range(0, rows or 1, step))
+        result = pa.concat_arrays([function(*sliced) for sliced in slices])
+        pa.default_memory_pool().release_unused()
+        return result
 
     # Without this mark, the optimizer repeats the call for each filter and field that uses it.
     return F.arrow_udf(apply, returns).asNondeterministic()
