@@ -4,6 +4,10 @@ A document's score is the sum, over all of its tokens, of the log-probability th
 ``window_network`` gives the token when it sees only the neighbours on both sides. Both ends of
 the scale are telling: jumbled or foreign words are hard to predict, and filler far too easy.
 
+Every token of the corpus has its own probability. The network predicts the commonest directly, and
+the others as one class, within which each has the share of its count. Those counts grow with the
+corpus, so they stay in a table and are joined to the texts.
+
 The vocabulary is counted over all documents, and all of them are trained on. Training goes in
 steps, each over its own part of the corpus. A step's texts are dealt into lanes of bounded size;
 every lane trains its own copy of the network in one task, and Spark averages the copies.
@@ -26,13 +30,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.llm.arrays import offsets_of, owners, record_array
-from lapsewise.llm.columns import with_fields
-from lapsewise.llm.execution import Store, bound_batches, share, text_function, working_tables
+from lapsewise.llm.columns import spare_name, text_digest, with_fields
+from lapsewise.llm.execution import Store, bound_batches, keep, share, text_function, working_tables
 from lapsewise.llm.window_network import CodeTree, WindowNetwork
 from lapsewise.llm.words import WORDS_AND_MARKS, Words
 
 _COPIES = "lane long, examples long, weights binary"
 _COPIES_PER_AVERAGE = 8
+_PREDICTIONS = "n_tokens long, predicted double, rare array<struct<token:long,times:long>>"
+# A token that the corpus lacks is less likely than one that it has once.
+_UNSEEN_COUNT = 0.5
+# Whole numbers add up to the same sum in any order.
+_UNITS_PER_NAT = 1 << 24
 
 
 @dataclass(frozen=True)
@@ -41,6 +50,7 @@ class Training:
 
     Each of the ``epochs`` goes once through all distinct texts, in ``steps`` parts, and masks a
     fresh share ``mask_rate`` of their tokens. A lane holds about ``lane_tokens`` tokens.
+    The ``vocabulary_size`` commonest tokens have their own weights, and all others their counts.
     """
 
     vocabulary_size: int = 32_000
@@ -63,28 +73,35 @@ class Training:
 class MaskedModel:
     """A vocabulary of token hashes and a network over it, of a size that ``Training`` fixes.
 
-    Token 0 stands for all ``rare_tokens`` outside the vocabulary, which share its probability.
+    Token 0 is the class of all rare tokens, those outside the vocabulary. They occur ``rare_total``
+    times, and divide its probability by the table ``rare_counts``, which tasks are not sent.
     """
 
     vocabulary: pd.Index
-    rare_tokens: int
+    rare_total: int
     network: WindowNetwork
     weights: np.ndarray
+    rare_counts: DataFrame | None = None
 
     def tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of the texts end to end, and how many each text has."""
         hashes, lengths = _token_hashes(texts)
-        return (self.vocabulary.get_indexer(hashes) + 1).astype(np.uint16), lengths
+        return self._tokens(hashes), lengths
 
-    def score(self, texts: pa.Array) -> pa.Array:
-        """The columns that ``score_documents`` adds."""
-        tokens, lengths = self.tokenize(texts)
+    def predict(self, texts: pa.Array) -> pa.Array:
+        """Each text's log-likelihood if its ``rare`` tokens were all unseen, and those tokens."""
+        hashes, lengths = _token_hashes(texts)
+        tokens, text_of = self._tokens(hashes), owners(lengths)
         line, places = self.network.lay_out(tokens, lengths)
         scores = self.network.log_probabilities(self.weights, line, places)
-        scores[tokens == 0] -= math.log(self.rare_tokens)
-        totals = np.bincount(owners(lengths), scores, len(texts)).astype(np.float64)
-        perplexity = pa.array(np.exp(-totals / np.maximum(lengths, 1)), mask=lengths == 0)
-        return record_array(n_tokens=lengths, log_likelihood=totals, perplexity=perplexity)
+        is_rare = tokens == 0
+        scores[is_rare] += math.log(_UNSEEN_COUNT / (self.rare_total + _UNSEEN_COUNT))
+        totals = np.bincount(text_of, scores, len(texts)).astype(np.float64)
+        rare = _counts_per_text(hashes[is_rare], text_of[is_rare], len(texts))
+        return record_array(n_tokens=lengths, predicted=totals, rare=rare)
+
+    def _tokens(self, hashes: np.ndarray) -> np.ndarray:
+        return (self.vocabulary.get_indexer(hashes) + 1).astype(np.uint16)
 
 
 def train_model(
@@ -99,7 +116,7 @@ def train_model(
     spark = documents.sparkSession
     texts = documents.select(F.make_valid_utf8(text_column).alias("text"))
     with working_tables("masked-model") as store:
-        model = _untrained_model(texts, training, store)
+        model, rare_counts = _untrained_model(texts, training, store)
         shared = share(spark, model)
         tokens = text_function(spark, partial(_packed_tokens, shared), "binary")
         corpus = store(
@@ -113,7 +130,7 @@ def train_model(
             part = corpus.where(F.pmod("draw", F.lit(training.steps)) == step % training.steps)
             model = _train_step(model, part, lanes, training, step)
         shared.destroy()
-    return model
+    return replace(model, rare_counts=rare_counts)
 
 
 def score_documents(
@@ -123,13 +140,48 @@ def score_documents(
 
     The log-likelihood is in nats, and the perplexity is e to the power of minus its mean per
     token. A null or empty text has no tokens, log-likelihood 0 and a null perplexity. Each row
-    stands alone, so repeated rows stay and an empty table stays empty.
+    stands alone, so repeated rows stay and an empty table stays empty. A token that the model's
+    corpus lacks counts as half an occurrence.
     """
     spark = documents.sparkSession
-    shared = share(spark, model)
-    returns = "n_tokens long, log_likelihood double, perplexity double"
-    score = text_function(spark, lambda texts: shared.value.score(texts), returns)
-    return with_fields(documents, score(text_column))
+    shared = share(spark, replace(model, rare_counts=None))
+    predict = text_function(spark, lambda texts: shared.value.predict(texts), _PREDICTIONS)
+    text = F.col(text_column)
+    with working_tables("masked-scores") as store:
+        each = documents.select(text_digest(text).alias("digest"), predict(text).alias("record"))
+        predictions = store(each.select("digest", "record.*").dropDuplicates(["digest"]))
+        scores = keep(_scores(predictions, model.rare_counts), "masked-scores")
+    shared.destroy()
+
+    digest, score = spare_name(documents, "digest"), spare_name(documents, "score")
+    scored = documents.join(scores.toDF(digest, score), text_digest(text) == F.col(digest), "left")
+    return with_fields(scored, F.col(score)).drop(digest, score)
+
+
+def _scores(predictions: DataFrame, rare_counts: DataFrame) -> DataFrame:
+    """Per ``digest``, the ``score`` in which each rare token has the share of its own count."""
+    gain = (F.log(F.col("count") / _UNSEEN_COUNT) * _UNITS_PER_NAT).cast("long")
+    gains = (
+        predictions.select("digest", F.inline("rare"))
+        # A table of counts is small as a file, but several times as large once it is broadcast.
+        .join(rare_counts.hint("merge"), "token")
+        .groupBy("digest")
+        .agg((F.sum(F.col("times") * gain) / _UNITS_PER_NAT).alias("gain"))
+    )
+    total = F.col("predicted") + F.coalesce("gain", F.lit(0.0))
+    perplexity = F.exp(F.try_divide(-total, "n_tokens"))
+    score = F.struct("n_tokens", total.alias("log_likelihood"), perplexity.alias("perplexity"))
+    return predictions.join(gains, "digest", "left").select("digest", score.alias("score"))
+
+
+def _counts_per_text(hashes: np.ndarray, text_of: np.ndarray, texts: int) -> pa.Array:
+    """For each text, a list of every distinct ``token`` and how many ``times`` it occurs."""
+    occurrences = pa.table({"text": text_of, "token": hashes})
+    grouped = occurrences.group_by(["text", "token"], use_threads=False)
+    counted = grouped.aggregate([([], "count_all")]).sort_by("text")
+    text, token, times = (counted[name].to_numpy() for name in ("text", "token", "count_all"))
+    offsets = offsets_of(np.bincount(text, minlength=texts))
+    return pa.ListArray.from_arrays(offsets, record_array(token=token, times=times))
 
 
 def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -143,19 +195,25 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch(counted.flatten(), ["token", "count"])
 
 
-def _untrained_model(texts: DataFrame, training: Training, store: Store) -> MaskedModel:
+def _untrained_model(
+    texts: DataFrame, training: Training, store: Store
+) -> tuple[MaskedModel, DataFrame]:
+    """A model that knows only the counts, and the ``count`` of each ``token`` that is rare."""
     bound_batches(texts.sparkSession)
     per_batch = texts.mapInArrow(_count_tokens, "token long, count long")
     counts = store(per_batch.groupBy("token").agg(F.sum("count").alias("count")))
-    distinct, total = counts.agg(F.count("*"), F.sum("count")).first()
+    total = counts.agg(F.sum("count")).first()[0] or 0
     commonest = counts.orderBy(F.desc("count"), "token").take(training.vocabulary_size)
     # A tree needs two leaves, so an empty corpus gets one token that nothing hashes to.
     hashes, frequencies = np.array(commonest or [(0, 1)], np.int64).T
-    rare_count = (total or 0) - sum(count for _, count in commonest) + 1
-    tree = CodeTree.huffman(np.append(rare_count, frequencies))
+    rare_total = total - sum(count for _, count in commonest)
+    tree = CodeTree.huffman(np.append(rare_total + 1, frequencies))
     network = WindowNetwork(tree, training.reach, training.embedding_size, training.hidden_size)
     weights = network.initial_weights(training.seed)
-    return MaskedModel(pd.Index(hashes), distinct - len(commonest) + 1, network, weights)
+    last, least = int(hashes[-1]), int(frequencies[-1])
+    is_rare = (F.col("count") < least) | ((F.col("count") == least) & (F.col("token") > last))
+    rare_counts = keep(counts.where(is_rare), "masked-model")
+    return MaskedModel(pd.Index(hashes), rare_total, network, weights), rare_counts
 
 
 def _packed_tokens(model: Broadcast, texts: pa.Array) -> pa.Array:

@@ -11,7 +11,7 @@ from lapsewise.llm import jobs
 from lapsewise.llm.inputs import read_table
 from lapsewise.llm.likelihood import Training, score_documents, train_model
 from lapsewise.llm.window_network import CodeTree, WindowNetwork
-from tests.llm.samples import ODD_TEXTS, corpus
+from tests.llm.samples import ODD_TEXTS, corpus, with_clashing_columns
 from tests.support import rows
 
 TRAINING = Training(vocabulary_size=40, steps=2, epochs=2, mask_rate=0.5, lane_tokens=12_000)
@@ -66,6 +66,30 @@ def test_held_out_text_beats_the_same_words_jumbled_and_unknown_ones(spark, mode
     assert scores[0].max() < 10 < 30 < scores[1:].min()
 
 
+def test_rare_tokens_divide_their_class_by_their_counts(spark):
+    # Made up for the test: words with known counts, two of them tied for the vocabulary's end.
+    counts = {"the": 50, "ash": 9, "elm": 9, "oak": 4, "yew": 1}
+    texts = [word for word, count in counts.items() for _ in range(count)]
+    model = train_model(corpus(spark, enumerate(texts)), Training(vocabulary_size=2, steps=1))
+    probes = [*counts, "zzqx", "oak the oak yew", "zzqx the zzqy zzqz"]
+    *alone, real, junk = perplexities(spark, model, probes)
+    chance = {word: 1 / perplexity for word, perplexity in zip(probes, alone)}
+
+    assert chance["oak"] / chance["yew"] == pytest.approx(4, rel=1e-5)
+    assert chance["yew"] / chance["zzqx"] == pytest.approx(2, rel=1e-5)
+    assert sum(chance.values()) == pytest.approx(1, rel=1e-5)
+    assert (junk / real) ** 4 == pytest.approx(8 * 8 * 2, rel=1e-5)
+
+
+def test_scoring_keeps_repeated_rows_and_other_columns(spark, model):
+    documents = with_clashing_columns(corpus(spark, [(1, "w1 one"), (1, "w1 one"), (None, None)]))
+    scored = score_documents(documents, model)
+    assert scored.columns == [*documents.columns, "n_tokens", "log_likelihood", "perplexity"]
+    assert sorted(row.n_tokens for row in scored.collect()) == [0, 2, 2]
+    nothing = documents.limit(0)
+    assert score_documents(nothing, train_model(nothing)).collect() == []
+
+
 def test_odd_texts_have_defined_scores(spark, model):
     scored = score_documents(corpus(spark, enumerate(ODD_TEXTS)), model).orderBy("doc_id")
     result = rows(scored.select("n_tokens", "log_likelihood", "perplexity"))
