@@ -48,8 +48,9 @@ _UNITS_PER_NAT = 1 << 24
 class Training:
     """The shape of the model and the course of its training.
 
-    Each of the ``epochs`` goes once through all distinct texts, in ``steps`` parts, and masks a
-    fresh share ``mask_rate`` of their tokens. A lane holds about ``lane_tokens`` tokens.
+    Each of the ``epochs`` goes once through all distinct texts, in ``steps`` parts, and learns to
+    predict every token. A window leaves out its own centre, so a ``mask_rate`` below 1 only saves
+    work, by learning from a sample of that share. A lane holds about ``lane_tokens`` tokens.
     The ``vocabulary_size`` commonest tokens have their own weights, and all others their counts.
     """
 
@@ -59,7 +60,7 @@ class Training:
     hidden_size: int = 16
     epochs: int = 1
     steps: int = 4
-    mask_rate: float = 0.15
+    mask_rate: float = 1.0
     learning_rate: float = 0.1
     lane_tokens: int = 2_000_000
     seed: int = 0

@@ -81,6 +81,16 @@ def test_rare_tokens_divide_their_class_by_their_counts(spark):
     assert (junk / real) ** 4 == pytest.approx(8 * 8 * 2, rel=1e-5)
 
 
+def test_every_token_is_a_training_target_by_default(spark):
+    # Each word stands once, beside one other, so its embedding moves only if that one is a target.
+    texts = [f"a{number} b{number}" for number in range(200)]
+    model = train_model(corpus(spark, enumerate(texts)), Training(steps=1, epochs=2))
+    network = model.network
+    before = network.layers(network.initial_weights(Training().seed)).embeddings
+    moved = (network.layers(model.weights).embeddings != before).any(axis=1)
+    assert moved[1 : network.edge].sum() == 400
+
+
 def test_scoring_keeps_repeated_rows_and_other_columns(spark, model):
     documents = with_clashing_columns(corpus(spark, [(1, "w1 one"), (1, "w1 one"), (None, None)]))
     scored = score_documents(documents, model)
