@@ -6,9 +6,9 @@ term t discloses a protected entity e if it carries at least 1/alpha of the enti
     PMI(e, t) = log p(e | t) / p(e)   >=   -log p(e) / alpha
 
 The probabilities are shares of the corpus: p(e) of the rows hold the entity, and p(e | t) of the
-rows that hold the term have it near the entity. Every entity is masked. In the documents that
-hold it, each term that discloses it is generalised to its first letters, or removed if the class
-of all terms with those letters would still disclose it.
+rows that hold the term have the entity too, however far away. Every entity is masked. In the
+documents that hold it, each term that discloses it is generalised to its first letters, or removed
+if the class of all terms with those letters would still disclose it.
 
 Only term counts are gathered from all documents. The rest is done once for each distinct text
 that holds an entity. Both sides of each join on a term or entity are stored first, so Spark can
@@ -91,13 +91,12 @@ class Policy:
     """What is protected, and how strictly.
 
     ``alpha`` is 1 if only terms that never occur without the entity disclose it, and more to be
-    stricter. A term is near an entity within ``reach`` characters. It takes ``min_texts``
-    different texts to show that the two go together, since any rare word would seem to disclose
-    what it once stood beside. ``protected`` lists further entities, such as names or diagnoses.
+    stricter. It takes ``min_texts`` different texts to show that a term and an entity go together,
+    since any rare word would seem to disclose what it once stood beside. ``protected`` lists
+    further entities, such as names or diagnoses.
     """
 
     alpha: float = 1.25
-    reach: int = 200
     min_texts: int = 2
     protected: Sequence[str] = ()
 
@@ -187,38 +186,30 @@ def _stem(term: Column) -> Column:
     return F.concat(F.substring(term, 1, _STEM_LENGTH), F.lit("*"))
 
 
-def _terms_and_stems(text: Column, pattern: str = _TERM) -> Column:
-    terms = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(pattern), 0))
+def _terms_and_stems(text: Column) -> Column:
+    terms = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0))
     return let(terms, lambda each: F.concat(each, F.array_distinct(F.transform(each, _stem))))
 
 
 def _disclosures(holders: DataFrame, corpus: DataFrame, policy: Policy, store: Store) -> DataFrame:
     """The pairs of an ``entity`` and a ``term`` or stem that discloses it."""
-
-    def surroundings(excerpt: Callable[[Column, Column], Column]) -> Column:
-        def around(mention: Column) -> Column:
-            context = excerpt(mention["start"], mention["end"] + 2 * policy.reach + 2)
-            return F.struct(mention["entity"].alias("entity"), context.alias("context"))
-
-        return F.transform("entities", around)
-
-    # With a margin on both sides, a term that touches the edge of a context is one that was cut.
-    margin = F.lit(" " * (policy.reach + 1))
-    whole_term = rf"(?<!\A|{_LETTER}){_TERM}(?!\z)"
-    contexts = with_excerpts(F.concat(margin, "text", margin), surroundings)
+    held = store(holders.select("digest", "copies", _each_entity()))
+    entity_rows = store(_recurring_entities(held, policy))
+    recurring = store(
+        held.join(entity_rows, "entity", "left_semi")
+        .groupBy("digest")
+        .agg(F.collect_list("entity").alias("recurring"))
+    )
     pairs = store(
-        holders.select("digest", "copies", F.inline(contexts))
-        .withColumn("term", F.explode(_terms_and_stems(F.col("context"), whole_term)))
-        .select("entity", "term", "digest", "copies")
-        .distinct()
+        holders.join(recurring, "digest")
+        .select("copies", "recurring", F.explode(_terms_and_stems(F.col("text"))).alias("term"))
+        .select("copies", "term", F.explode("recurring").alias("entity"))
         .groupBy("entity", "term")
         .agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
         .where(F.col("texts") >= policy.min_texts)
     )
     terms = corpus.select(F.explode(_terms_and_stems(F.col("text"))).alias("term"))
     term_rows = store(terms.groupBy("term").agg(F.count("*").alias("term_rows")))
-    entities = holders.select("copies", _each_entity())
-    entity_rows = store(entities.groupBy("entity").agg(F.sum("copies").alias("entity_rows")))
 
     information = -F.log2(F.col("entity_rows") / max(corpus.count(), 1))
     disclosed = F.log2(F.col("together") / F.col("term_rows")) + information
@@ -227,6 +218,27 @@ def _disclosures(holders: DataFrame, corpus: DataFrame, policy: Policy, store: S
     return store(counted.where(discloses).select("entity", "term"))
 
 
+def _recurring_entities(held: DataFrame, policy: Policy) -> DataFrame:
+    """Each ``entity`` that enough texts hold for a term to disclose it, with its ``entity_rows``.
+
+    Entities held by exactly the same texts mark the same terms in them, so one stands for all.
+    That keeps a list of addresses from being paired with each of its own words.
+    """
+    same_texts = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "digest")) for seed in range(2)))
+    return (
+        held.groupBy("entity")
+        .agg(
+            F.sum("copies").alias("entity_rows"),
+            F.count("*").alias("texts"),
+            same_texts.alias("fingerprint"),
+        )
+        .where(F.col("texts") >= policy.min_texts)
+        .groupBy("fingerprint", "entity_rows")
+        .agg(F.min("entity").alias("entity"))
+        .drop("fingerprint")
+    )
+
+
 def _each_entity() -> Column:
     return F.explode(F.array_distinct("entities.entity")).alias("entity")
 

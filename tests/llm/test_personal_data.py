@@ -89,6 +89,22 @@ def test_a_disclosing_term_is_generalised_or_else_removed(spark):
     assert result[9:] == ["a bassoonist", *clean]
 
 
+def test_a_term_discloses_an_entity_from_anywhere_in_the_text(spark):
+    filler = "the baker sells bread " * 100
+    clean = [f"{filler}{number % 2}" for number in range(50)]
+    letters = [f"ann@example.org {filler}{number} Zyx" for number in range(2)]
+    result = sanitised(spark, letters + clean)
+    assert result == [f"[EMAIL] {filler}{number} [REMOVED]" for number in range(2)] + clean
+
+
+def test_long_lists_of_the_same_addresses_are_judged_whole(spark):
+    addresses = " ".join(f"user{number}@example.org" for number in range(10_000))
+    clean = [f"list {number % 2}" for number in range(50)]
+    lists = [f"list {number} {addresses} Zyx" for number in range(2)]
+    expected = [f"list {number} {'[EMAIL] ' * 10_000}[REMOVED]" for number in range(2)]
+    assert sanitised(spark, lists + clean) == expected + clean
+
+
 def test_terms_go_exactly_where_their_mutual_information_passes_the_threshold(spark):
     random, policy = Random(1), Policy(alpha=1.8, protected=["flu", "gout"])
     texts = []
