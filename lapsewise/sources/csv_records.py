@@ -16,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lapsewise.functions import bitmaps
+from lapsewise.operators.joins import MAX_BROADCAST_KEYS
 from lapsewise.sources.schemas import ExportError
 from lapsewise.sources.scratch import cut_lineage
 
@@ -57,7 +59,8 @@ def read_csv(spark: SparkSession, location: str) -> CsvFiles:
 
     A record that spans lines runs from one line with an odd number of quotes to the next, so the
     count of such lines since the start of the file tells each line where it belongs. Only the
-    splits that hold part of such a record are shuffled. A file that ends inside quotes is refused.
+    lines of such records and the first of each split are shuffled; all others are parsed where
+    they are read. A file that ends inside quotes is refused.
     """
     lines = spark.read.text(location, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
@@ -66,37 +69,70 @@ def read_csv(spark: SparkSession, location: str) -> CsvFiles:
         F.expr("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd"""),
         "value",
     )
-    splits = _count_quotes(lines)
-    is_tangled = F.expr("odd_lines > 0 OR odd_before % 2 = 1")
-    records = lines.join(splits.where(~is_tangled), ["file", "split"], "left_semi")
-    records = records.where(_is_filled()).drop("odd")
-    openings = splits.where(~is_tangled & F.isnotnull("first")).select("file", "split", "first.*")
-    if not splits.where(is_tangled).isEmpty():
-        _refuse_open_quotes(splits)
-        assembled = _assemble(lines.join(splits.where(is_tangled).drop("first"), ["file", "split"]))
-        records, openings = records.unionByName(assembled), openings.unionByName(assembled)
+    quotes, splits = _count_quotes(lines)
+    _refuse_open_quotes(splits)
+    picks = _lines_to_assemble(quotes, splits)
+    marked = lines.withColumn("block", bitmaps.block(F.col("line"))).join(picks, "block", "left")
+    is_picked = F.expr("getbit(coalesce(picked, 0), int(line & 63)) = 1")
+    offsets = splits.select("file", "split", "odd_before")
+    assembled = _assemble(marked.where(is_picked).join(offsets, ["file", "split"]))
 
     header = F.min(F.struct("split", "line", "value")).alias("header")
-    headers = openings.groupBy("file").agg(header).select(
+    headers = assembled.groupBy("file").agg(header).select(
         "file",
         _file_name(),
         F.struct("header.split", "header.line").alias("header_place"),
         F.transform(_fields(_without_line_end(F.col("header.value"))), _unquoted).alias("names"),
     )
     headers = cut_lineage(headers, "csv-headers")
-    body = records.join(headers.select("file", "header_place"), "file")
-    body = body.where(F.struct("split", "line") != F.col("header_place"))
+    body = assembled.join(headers.select("file", "header_place"), "file")
+    body = body.where(F.struct("split", "line") != F.col("header_place")).select("file", "value")
+    body = body.union(marked.where(~is_picked & _is_filled()).select("file", "value"))
     return CsvFiles(headers, body.select("file", _without_line_end(F.col("value")).alias("record")))
 
 
-def _count_quotes(lines: DataFrame) -> DataFrame:
-    """Per split: its ``odd_lines``, those before it in its file, and its ``first`` filled line."""
-    splits = lines.groupBy("file", "split").agg(
-        F.sum("odd").alias("odd_lines"),
-        F.min(F.when(_is_filled(), F.struct("line", "value"))).alias("first"),
+def _count_quotes(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``line`` with an odd number of quotes, and a row for each split.
+
+    That row has the split's ``odd_lines``, those before it in its file, and the numbers of its
+    ``first``, ``first_filled`` and ``last`` lines.
+    """
+    # The least of numbers can be kept in a hash table; that of texts would force a sort.
+    groups = lines.groupBy("file", "split", F.expr("if(odd = 1, line, NULL) AS line")).agg(
+        F.min("line").alias("first"),
+        F.min(F.when(_is_filled(), F.col("line"))).alias("first_filled"),
+        F.max("line").alias("last"),
+    )
+    groups = cut_lineage(groups, "csv-quotes")
+    splits = groups.groupBy("file", "split").agg(
+        F.count("line").alias("odd_lines"),
+        *(F.min(column).alias(column) for column in ("first", "first_filled")),
+        F.max("last").alias("last"),
     )
     so_far = F.sum("odd_lines").over(Window.partitionBy("file").orderBy("split"))
-    return cut_lineage(splits.withColumn("odd_before", so_far - F.col("odd_lines")), "csv-splits")
+    splits = cut_lineage(splits.withColumn("odd_before", so_far - F.col("odd_lines")), "csv-splits")
+    return groups.where("line IS NOT NULL").select("file", "split", "line"), splits
+
+
+def _lines_to_assemble(quotes: DataFrame, splits: DataFrame) -> DataFrame:
+    """Per ``block`` of lines, a mask of those ``picked``: parts of records, and possible headers."""
+    # A split that begins inside quotes is taken to open them on its first line.
+    inside = splits.where("odd_before % 2 = 1").selectExpr("file", "split", "first AS line")
+    in_split = Window.partitionBy("file", "split").orderBy("line")
+    paired = quotes.union(inside).withColumns(
+        {"opens": F.row_number().over(in_split) % 2 == 1, "until": F.lead("line").over(in_split)}
+    )
+    spans = paired.where("opens").join(splits, ["file", "split"])
+    spans = spans.selectExpr("line", "coalesce(until, last) AS until").union(
+        splits.where("first_filled IS NOT NULL").select("first_filled", "first_filled")
+    )
+    blocks = F.sequence(bitmaps.block(F.col("line")), bitmaps.block(F.col("until")))
+    each = spans.withColumn("block", F.explode(blocks)).selectExpr(
+        "block", "explode(sequence(greatest(line, block * 64), least(until, block * 64 + 63))) AS n"
+    )
+    masks = each.groupBy("block").agg(bitmaps.mask(F.col("n")).alias("picked"))
+    masks = cut_lineage(masks, "csv-picks")
+    return F.broadcast(masks) if masks.count() <= MAX_BROADCAST_KEYS else masks
 
 
 def _refuse_open_quotes(splits: DataFrame) -> None:

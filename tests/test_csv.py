@@ -14,7 +14,7 @@ from pyspark.errors import PySparkException
 
 from lapsewise.plans import tables
 from lapsewise.plans.jobs import customer_features
-from lapsewise.sources import csv_folder, jobs, schemas
+from lapsewise.sources import csv_folder, csv_records, jobs, schemas
 from lapsewise.sources.csv_exports import ingest_csv
 from lapsewise.sources.warehouse import Warehouse
 from tests.samples import SIX_CUSTOMERS
@@ -74,6 +74,27 @@ def test_one_file_is_read_by_several_tasks(spark, tmp_path, value):
         assert Counter(rows(loaded)) == Counter(notes)
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 1000])
+def test_a_record_that_spans_lines_does_not_have_its_neighbours_shuffled(
+    spark, tmp_path, monkeypatch, broadcast_limit
+):
+    notes = [(str(number), "a\nb\nc" if number == 62 else "a", None) for number in range(5000)]
+    source = write_exports(tmp_path / "csv", {"raw_churn_labels": notes})
+    shuffled, assemble = [], csv_records._assemble
+
+    def watch(lines):
+        shuffled.append(lines.count())
+        return assemble(lines)
+
+    monkeypatch.setattr(csv_records, "_assemble", watch)
+    monkeypatch.setattr(csv_records, "MAX_BROADCAST_KEYS", broadcast_limit, raising=False)
+    with setting(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        loaded = ingest_csv(spark, f"{source}/churn_labels.csv", "churn_labels")
+        assert Counter(rows(loaded)) == Counter(notes)
+    # The header and the three lines of that record.
+    assert shuffled == [4]
+
+
 def test_landing_stops_at_a_missing_export_or_column(spark, tmp_path):
     with pytest.raises(schemas.ExportError, match="missing from .*: customers, subscriptions"):
         jobs.land_raw_layer(spark, str(tmp_path))
