@@ -12,6 +12,7 @@ from lapsewise.operators.cleansing import repair_date_range
 from lapsewise.operators.joins import salted_join
 from lapsewise.operators.keys import one_row_per_key
 from lapsewise.operators.ordering import assign_surrogate_key
+from lapsewise.operators.spreading import spread
 from lapsewise.plans import staging
 
 USAGE_COUNTERS = ("logins_clean", "minutes_used_clean", "core_features_used_clean")
@@ -57,7 +58,12 @@ def fact_payments(payments_clean: DataFrame) -> DataFrame:
 
 def fact_usage_daily(usage_clean: DataFrame) -> DataFrame:
     """One row per customer and day with usage."""
-    return merge_usage_days(staging.USAGE.keyed(usage_clean))
+    return merge_usage_records(staging.USAGE.keyed(usage_clean), usage_clean.count())
+
+
+def merge_usage_records(usage: DataFrame, row_count: int) -> DataFrame:
+    """As ``merge_usage_days``, for up to ``row_count`` records and in tasks of bounded size."""
+    return merge_usage_days(spread(usage, row_count, "customer_id", "usage_date_clean"))
 
 
 def merge_usage_days(usage: DataFrame) -> DataFrame:

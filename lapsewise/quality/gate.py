@@ -33,7 +33,8 @@ def unscreened_tables(model: Model) -> dict[Table, DataFrame]:
         with_filled(model[tables.SUBSCRIPTIONS_CLEAN], "customer_id")
     )
     payments = model.derive(tables.FACT_PAYMENTS)
-    usage = core.merge_usage_days(with_filled(model[tables.USAGE_CLEAN], "customer_id"))
+    records = model[tables.USAGE_CLEAN]
+    usage = core.merge_usage_records(with_filled(records, "customer_id"), records.count())
     profiles = features.customer_profiles(
         customers,
         day,
