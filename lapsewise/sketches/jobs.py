@@ -27,7 +27,9 @@ def approx_returning_customers(spark: SparkSession, source: str) -> DataFrame:
 def approx_usage_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """Estimate typical and extreme daily minutes, which shared accounts distort less than means."""
     model = open_model(spark, source)
-    return usage.usage_quantiles(model.customers, model[tables.FACT_USAGE_DAILY])
+    days = model[tables.FACT_USAGE_DAILY]
+    stored = days if model.warehouse.has(tables.FACT_USAGE_DAILY) else model[tables.RAW_USAGE]
+    return usage.usage_quantiles(model.customers, days, stored.count())
 
 
 def heavy_usage_accounts(spark: SparkSession, source: str) -> DataFrame:

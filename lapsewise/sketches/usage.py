@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.functions.dates import month_start
 from lapsewise.operators.frames import rows_of
+from lapsewise.operators.spreading import spread
 from lapsewise.sources.warehouse import Table
 
 DAILY_CUSTOMER_SKETCHES = Table("analytics", "daily_customer_sketches", ("usage_date",))
@@ -60,12 +61,19 @@ def returning_customers(usage: DataFrame, horizon_months: int = 12) -> DataFrame
     return pairs.select("month", "later_month", "months_apart", returning)
 
 
-def usage_quantiles(customers: DataFrame, fact_usage_daily: DataFrame) -> DataFrame:
-    """The estimated median, 90th and 99th percentile of daily minutes per plan and month."""
+def usage_quantiles(
+    customers: DataFrame, fact_usage_daily: DataFrame, most_days: int | None = None
+) -> DataFrame:
+    """The estimated median, 90th and 99th percentile of daily minutes per plan and month.
+
+    ``most_days``, an upper bound on the facts' rows, saves counting them to size the tasks.
+    """
+    size = fact_usage_daily.count() if most_days is None else most_days
     minutes = F.col("minutes_used_clean")
     percentiles = (50, 90, 99)
     estimates = F.percentile_approx(minutes, [p / 100 for p in percentiles], QUANTILE_ACCURACY)
-    days = fact_usage_daily.where(minutes.isNotNull()).join(customers, "customer_id")
+    days = spread(fact_usage_daily.where(minutes.isNotNull()), size, "customer_id")
+    days = days.join(spread(customers, size, "customer_id"), "customer_id")
     return days.groupBy("plan_type_clean", month_start("usage_date_clean").alias("month")).agg(
         F.count("*").alias("usage_days"),
         F.max(minutes).alias("max_minutes"),
