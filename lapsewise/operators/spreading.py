@@ -21,6 +21,13 @@ def spread(rows: DataFrame, row_count: int, *key: str) -> DataFrame:
     return rows.repartition(_tasks_for(rows.sparkSession, row_count), *key)
 
 
+def spread_by_range(rows: DataFrame, row_count: int, *key: str) -> DataFrame:
+    """Cut about ``row_count`` rows into ranges of ``key``, each for one task of bounded size."""
+    if row_count <= ROWS_PER_TASK:
+        return rows.repartitionByRange(*key)
+    return rows.repartitionByRange(_tasks_for(rows.sparkSession, row_count), *key)
+
+
 def _tasks_for(spark: SparkSession, row_count: int) -> int:
     usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(usual, math.ceil(row_count / ROWS_PER_TASK))

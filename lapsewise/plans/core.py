@@ -66,12 +66,12 @@ def merge_usage_records(usage: DataFrame, row_count: int) -> DataFrame:
     return merge_usage_days(spread(usage, row_count, "customer_id", "usage_date_clean"))
 
 
-def merge_usage_days(usage: DataFrame) -> DataFrame:
-    """Add up records, or days merged earlier, per customer and day."""
+def merge_usage_days(usage: DataFrame, *within: str) -> DataFrame:
+    """Add up records, or days merged earlier, per customer and day, ``within`` further columns."""
     # The maximum of a rank can be kept in a hash table; that of a string would force a sort.
     flags = F.lit(list(MOBILE_PRECEDENCE))
     top_rank = F.max(F.array_position(flags, F.col("is_mobile_user_clean")))
-    return usage.groupBy("customer_id", "usage_date_clean").agg(
+    return usage.groupBy(*within, "customer_id", "usage_date_clean").agg(
         *(F.sum(counter).alias(counter) for counter in USAGE_COUNTERS),
         F.element_at(flags, top_rank.cast("int")).alias("is_mobile_user_clean"),
     )

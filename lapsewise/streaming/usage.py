@@ -15,6 +15,7 @@ from lapsewise.incremental.feeds import (
     stage_upsert,
     touched_rows,
 )
+from lapsewise.operators import joins
 from lapsewise.operators.frames import union_all
 from lapsewise.operators.timelines import (
     first_active_day,
@@ -23,10 +24,11 @@ from lapsewise.operators.timelines import (
     monthly_activity,
 )
 from lapsewise.plans import staging, tables
-from lapsewise.plans.core import fact_usage_daily, merge_usage_days
+from lapsewise.plans.core import merge_usage_days
+from lapsewise.plans.usage_days import stage_usage_days
 from lapsewise.session import run_together
 from lapsewise.sources.scratch import stored_briefly
-from lapsewise.sources.warehouse import Load, Table, Warehouse
+from lapsewise.sources.warehouse import Load, Table, Warehouse, partitions_of
 from lapsewise.streaming.runner import maintain
 
 ACTIVITY_PERIODS = Table(
@@ -43,6 +45,8 @@ FEED_QUALITY = Table("live", "usage_feed_quality", ("hour_start",))
 # Two days of one month are never further apart than this, so a month is never split.
 MAX_SILENCE_DAYS = 30
 LATE_AFTER_DAYS = 2
+# A batch rewrites at most this many stored days for each of its records.
+MAX_DAYS_REWRITTEN = 4
 
 
 def stream_usage_daily(
@@ -51,8 +55,9 @@ def stream_usage_daily(
     """Add raw usage records to the daily usage facts, however late they come."""
 
     def stage_days(batch: DataFrame) -> Load:
-        with stored_briefly(fact_usage_daily(staging.USAGE.clean(batch)), "usage-days") as days:
-            return stage_upsert(warehouse, tables.FACT_USAGE_DAILY, days, merge_usage_days)
+        records = staging.USAGE.keyed(staging.USAGE.clean(batch))
+        with stored_briefly(records, "usage-records") as stored:
+            return _stage_usage(warehouse, stored)
 
     def stage_batch(batch: DataFrame) -> list[Load]:
         rejected = staging.USAGE.unkeyed(batch)
@@ -65,6 +70,22 @@ def stream_usage_daily(
     return maintain(warehouse, "usage_daily", usage, stage_batch, interval)
 
 
+def _stage_usage(warehouse: Warehouse, records: DataFrame) -> Load:
+    """Add stored records to the daily facts, as a patch or by rewriting their months.
+
+    Records too many to broadcast have the stored days of their months shuffled either way. Unless
+    those are far more, rewriting them needs fewer shuffles and leaves readers no patch to resolve.
+    """
+    table, size = tables.FACT_USAGE_DAILY, records.count()
+    if size > joins.MAX_BROADCAST_KEYS:
+        months = partitions_of(table, records)
+        held = warehouse.read(table, months) if warehouse.has(table) else records.limit(0)
+        held_days = held.count()
+        if held_days <= MAX_DAYS_REWRITTEN * size:
+            return stage_usage_days(warehouse, held.unionByName(records), held_days + size, months)
+    return stage_upsert(warehouse, table, records, merge_usage_days)
+
+
 def stream_activity_periods(
     warehouse: Warehouse, usage: DataFrame, interval: str | None = None
 ) -> StreamingQuery:

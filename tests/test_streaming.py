@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 
 from lapsewise.incremental import feeds
 from lapsewise.incremental import sql as feed_sql
+from lapsewise.operators import joins, spreading
 from lapsewise.plans import sql, staging, tables
 from lapsewise.plans.jobs import monthly_revenue
 from lapsewise.plans.model import open_model
@@ -76,6 +77,18 @@ def test_daily_usage(spark, messy, run_with_stops):
     assert_same(warehouse.read(tables.quarantine("usage")), rejected)
 
 
+@pytest.mark.parametrize("days_per_record, is_patched", [(4, False), (0, True)])
+def test_large_usage_batches_rewrite_their_months_unless_those_are_far_larger(
+    messy, run_with_stops, monkeypatch, days_per_record, is_patched
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 1)
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 500)
+    monkeypatch.setattr(usage, "MAX_DAYS_REWRITTEN", days_per_record)
+    warehouse = run_with_stops(usage.stream_usage_daily, "usage")
+    assert_same(warehouse.read(tables.FACT_USAGE_DAILY), run_sql(sql.FACT_USAGE_DAILY, messy))
+    assert any(is_patch for *_, is_patch in warehouse.inventory()) == is_patched
+
+
 def test_monthly_revenue(messy, run_with_stops):
     warehouse = run_with_stops(payments.stream_monthly_revenue, "payments")
     assert_same(warehouse.read(tables.MONTHLY_REVENUE), run_sql(sql.MONTHLY_REVENUE, messy))
