@@ -69,6 +69,7 @@ class _Pass(NamedTuple):
     nodes: np.ndarray
     turns: np.ndarray
     hidden_per_turn: np.ndarray
+    output_per_turn: np.ndarray
     margins: np.ndarray
 
 
@@ -131,14 +132,15 @@ class WindowNetwork:
             lot = places[first : first + _EXAMPLES_PER_STEP]
             neighbours = self._neighbours(line, lot)
             done = self._forward(layers, neighbours, line[lot])
-            slopes = (done.turns / (1 + np.exp(done.margins.clip(-30, 30))))[:, None]
-            pulls = layers.output.take(done.nodes, axis=0) * slopes
+            slopes = done.turns / (1 + np.exp(done.margins.clip(-30, 30)))
+            slopes = slopes.repeat(self.hidden_size).reshape(-1, self.hidden_size)
+            pulls = np.multiply(done.output_per_turn, slopes, out=done.output_per_turn)
             hidden_slopes = np.add.reduceat(pulls, done.path_offsets) * (done.hidden > 0)
             hidden_slopes[:, 0] = 0
             input_slopes = hidden_slopes @ layers.hidden.T
-            output.climb(done.nodes, done.hidden_per_turn * slopes)
-            hidden.climb(np.arange(len(layers.hidden)), done.inputs.T @ hidden_slopes)
-            embeddings.climb(neighbours.ravel(), input_slopes.reshape(-1, self.embedding_size))
+            output.climb_rows(done.nodes, np.multiply(done.hidden_per_turn, slopes, out=slopes))
+            hidden.climb(done.inputs.T @ hidden_slopes)
+            embeddings.climb_rows(neighbours.ravel(), input_slopes.reshape(-1, self.embedding_size))
         return weights
 
     def _shapes(self) -> list[tuple[int, int]]:
@@ -149,7 +151,8 @@ class WindowNetwork:
         ]
 
     def _neighbours(self, line: np.ndarray, places: np.ndarray) -> np.ndarray:
-        return line[places[:, None] + [*range(-self.reach, 0), *range(1, self.reach + 1)]]
+        around = np.array([*range(-self.reach, 0), *range(1, self.reach + 1)])
+        return line.take(around[:, None] + places).T.astype(np.intp, order="C")
 
     def _forward(self, layers: Layers, neighbours: np.ndarray, targets: np.ndarray) -> _Pass:
         inputs = layers.embeddings.take(neighbours, axis=0).reshape(len(targets), -1)
@@ -160,25 +163,46 @@ class WindowNetwork:
         lengths = self.tree.offsets[targets + 1] - firsts
         steps = ranges(firsts, lengths)
         nodes, turns = self.tree.nodes[steps], self.tree.turns[steps]
-        per_turn = np.repeat(hidden, lengths, axis=0)
-        margins = np.einsum("ij,ij->i", layers.output.take(nodes, axis=0), per_turn) * turns
-        return _Pass(inputs, hidden, offsets_of(lengths)[:-1], nodes, turns, per_turn, margins)
+        per_turn = np.repeat(hidden, lengths, axis=0), layers.output.take(nodes, axis=0)
+        margins = np.einsum("ij,ij->i", *per_turn) * turns
+        return _Pass(inputs, hidden, offsets_of(lengths)[:-1], nodes, turns, *per_turn, margins)
 
 
 class _Adagrad:
-    """Gradient ascent on some rows of a layer. A row's steps shrink as its gradients add up."""
+    """Gradient ascent on a layer. A row's steps shrink as its gradients add up."""
 
     def __init__(self, layer: np.ndarray, rate: float):
         self._layer, self._rate = layer, rate
         self._squares = np.full(len(layer), 1.0)
-        self._slots = np.zeros(len(layer), np.int64)
-
-    def climb(self, rows: np.ndarray, slopes: np.ndarray) -> None:
-        width, order = self._layer.shape[1], np.arange(len(rows))
-        self._slots[rows] = order
-        touched = rows[self._slots[rows] == order]
-        self._slots[touched] = np.arange(len(touched)) * width
-        cells = self._slots[rows, None] + np.arange(width)
-        gradient = np.bincount(cells.ravel(), slopes.ravel()).reshape(-1, width)
-        self._squares[touched] += np.einsum("ij,ij->i", gradient, gradient) / width
-        self._layer[touched] += gradient * (self._rate / np.sqrt(self._squares[touched]))[:, None]
+        self._slots = np.zeros(len(layer), np.intp)
+        width = layer.shape[1]
+        # Indexing costs more than adding, so two floats go as one complex number where they can.
+        self._unit, self._units = (np.float64, width) if width % 2 else (np.complex128, width // 2)
+        self._cells = np.empty((0, self._units), np.intp)
+        self._whole_row = np.dtype((np.void, width * layer.itemsize))
+
+    def climb(self, gradient: np.ndarray) -> None:
+        self._layer += self._step(slice(None), gradient.astype(np.float64))
+
+    def climb_rows(self, rows: np.ndarray, slopes: np.ndarray) -> None:
+        order = np.arange(len(rows))
+        self._slots[rows[::-1].copy()] = order[::-1].copy()
+        is_first = self._slots[rows] == order
+        (firsts,), (repeats,) = is_first.nonzero(), (~is_first).nonzero()
+        touched, gradient = rows[firsts], slopes.take(firsts, axis=0).astype(np.float64)
+        self._slots[touched] = order[: len(touched)]
+        self._add(gradient, self._slots[rows[repeats]], slopes.take(repeats, axis=0))
+        moved = self._layer.take(touched, axis=0)
+        moved += self._step(touched, gradient)
+        self._layer.ravel().view(self._whole_row).put(touched, moved.ravel().view(self._whole_row))
+
+    def _add(self, gradient: np.ndarray, slots: np.ndarray, slopes: np.ndarray) -> None:
+        if len(gradient) > len(self._cells):
+            self._cells = np.arange(2 * len(gradient) * self._units).reshape(-1, self._units)
+        cells, values = self._cells.take(slots, axis=0), slopes.astype(np.float64)
+        np.add.at(gradient.ravel().view(self._unit), cells.ravel(), values.ravel().view(self._unit))
+
+    def _step(self, rows: np.ndarray | slice, gradient: np.ndarray) -> np.ndarray:
+        mean_squares = np.einsum("ij,ij->i", gradient, gradient) / gradient.shape[1]
+        self._squares[rows] = squares = self._squares[rows] + mean_squares
+        return np.einsum("ij,i->ij", gradient, self._rate / np.sqrt(squares))

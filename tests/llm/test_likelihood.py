@@ -10,7 +10,7 @@ import pytest
 from lapsewise.llm import jobs
 from lapsewise.llm.inputs import read_table
 from lapsewise.llm.likelihood import Training, score_documents, train_model
-from lapsewise.llm.window_network import CodeTree, WindowNetwork
+from lapsewise.llm.window_network import CodeTree, WindowNetwork, _Adagrad
 from tests.llm.samples import ODD_TEXTS, corpus, with_clashing_columns
 from tests.support import rows
 
@@ -55,6 +55,54 @@ def test_probabilities_add_up_to_one_and_depend_on_both_sides_within_reach():
     assert distribution([1, 2, 3], [4, 9, 6]) != pytest.approx(usual)
 
 
+@pytest.mark.parametrize("width", [5, 16])
+def test_only_repeated_rows_are_added_singly_and_no_bit_changes(monkeypatch, width):
+    random, added, add = np.random.default_rng(0), [], _Adagrad._add
+    layer, slopes = (random.normal(size=(n, width)).astype(np.float32) for n in (200, 300))
+    touched, gradient = random.integers(200, size=300), np.zeros((200, width))
+    np.add.at(gradient, touched, slopes)
+    rates = 0.1 / np.sqrt(1 + np.einsum("ij,ij->i", gradient, gradient) / width)
+    expected = (layer + gradient * rates[:, None]).astype(np.float32)
+
+    def watch(self, totals, slots, values):
+        added.append(len(slots))
+        add(self, totals, slots, values)
+
+    monkeypatch.setattr(_Adagrad, "_add", watch)
+    _Adagrad(layer, 0.1).climb_rows(touched, slopes)
+    assert np.array_equal(layer, expected)
+    assert added == [300 - len(set(touched))]
+
+
+@pytest.mark.parametrize("size, embedding_size, hidden_size", [(2, 4, 8), (300, 4, 8), (300, 3, 5)])
+def test_a_step_equals_one_worked_out_turn_by_turn(size, embedding_size, hidden_size):
+    tree, random = CodeTree.huffman(1000 // np.arange(1, size + 1)), np.random.default_rng(0)
+    network = WindowNetwork(tree, 1, embedding_size, hidden_size)
+    weights = random.normal(0, 0.5, len(network.initial_weights(0))).astype(np.float32)
+    line, places = network.lay_out(random.integers(size, size=400), np.array([400]))
+    layers, gradients = network.layers(weights), network.layers(np.zeros(len(weights)))
+    scores = []
+    for place in places:
+        neighbours = line[[place - 1, place + 1]]
+        path = slice(*tree.offsets[line[place] : line[place] + 2])
+        nodes, turns = tree.nodes[path], tree.turns[path]
+        inputs = layers.embeddings[neighbours].ravel()
+        hidden = np.append(1, np.maximum(inputs @ layers.hidden, 0)[1:])
+        chances = 1 / (1 + np.exp(-turns * (layers.output[nodes] @ hidden)))
+        scores.append(np.log(chances).sum())
+        slopes = turns * (1 - chances)
+        back = np.append(0, (slopes @ layers.output[nodes] * (hidden > 0))[1:])
+        gradients.output[nodes] += np.outer(slopes, hidden)
+        gradients.hidden[:] += np.outer(inputs, back)
+        np.add.at(gradients.embeddings, neighbours, (layers.hidden @ back).reshape(2, -1))
+
+    assert network.log_probabilities(weights, line, places) == pytest.approx(scores, abs=1e-5)
+    trained = network.layers(network.train(weights, line, places, 0.1))
+    for before, gradient, after in zip(layers, gradients, trained):
+        step = 0.1 * gradient / np.sqrt(1 + (gradient**2).mean(axis=1, keepdims=True))
+        assert after == pytest.approx(before + step, abs=1e-5)
+
+
 def test_held_out_text_beats_the_same_words_jumbled_and_unknown_ones(spark, model):
     random = Random(1)
     held_out = walks(random, 10)
