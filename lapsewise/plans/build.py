@@ -12,8 +12,10 @@ from datetime import date
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from lapsewise.operators.keys import enforce_key
 from lapsewise.plans import core, labels, staging, tables
 from lapsewise.plans.model import CHURN_RULE_NOTE, RECIPES, Model
+from lapsewise.plans.usage_days import stage_usage_days
 from lapsewise.session import run_together
 from lapsewise.sources import exports, schemas
 from lapsewise.sources.warehouse import Load, Table, Warehouse, open_target
@@ -137,11 +139,20 @@ class Build:
             load = target.stage_checked(table, model.derive(table))
             left_out = core.rows_left_out(view, raw, target.read_staged(load))
             return [load, target.stage(quarantine, left_out)]
-        return run_together(
-            target.spark,
-            lambda: target.stage_checked(table, model.derive(table)),
-            lambda: target.stage(quarantine, view.unkeyed(raw)),
-        )
+        # Parsing costs far more than storing its result, and a range shuffle reads its input twice.
+        with view.sorted_out(raw) as (keyed, unkeyed):
+            return run_together(
+                target.spark,
+                lambda: self._stage_facts(table, keyed, raw.count()),
+                lambda: target.stage(quarantine, unkeyed),
+            )
+
+    def _stage_facts(self, table: Table, records: DataFrame, row_count: int) -> Load:
+        if table == tables.FACT_PAYMENTS:
+            return self.target.stage_checked(table, core.fact_payments(records))
+        load = stage_usage_days(self.target, records, row_count)
+        enforce_key(self.target.read_staged(load), table.key, str(table))
+        return load
 
     def _signature(self, table: Table) -> str:
         parts = [self._version_of(needed) for needed in _inputs(table)]

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cache, cached_property, reduce
 from operator import and_
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from lapsewise.functions import parsing, vocabularies
 from lapsewise.operators.keys import with_filled
 from lapsewise.plans import tables
+from lapsewise.sources.scratch import stored_briefly
 from lapsewise.sources.warehouse import Table
 
 MISSING_KEY = "missing_key"
@@ -78,6 +80,16 @@ class View:
         """The raw rows that ``keyed`` leaves out, with their ``reason``."""
         return raw.where(~self.has_keys).withColumn("reason", F.lit(MISSING_KEY))
 
+    @contextmanager
+    def sorted_out(self, raw: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """Give the ``keyed`` and the ``unkeyed`` rows from one pass, stored until leaving."""
+        cleaned = self.clean(raw.withColumn("_raw", F.struct(*raw.columns)), keep=["_raw"])
+        has_keys = reduce(and_, (F.isnotnull(key.name) for key in self.keys))
+        judged = cleaned.withColumn("_raw", F.when(~has_keys, F.col("_raw")))
+        with stored_briefly(judged, self.table.name) as stored:
+            unkeyed = stored.where(~has_keys).select("_raw.*", F.lit(MISSING_KEY).alias("reason"))
+            yield stored.where(has_keys).drop("_raw"), unkeyed
+
 
 @cache
 def _expression(field: Field, strict: bool) -> Column:

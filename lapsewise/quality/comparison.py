@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.operators.frames import small_frame, union_all
+from lapsewise.operators.spreading import spread
 from lapsewise.plans import tables
 from lapsewise.plans.model import Model
 from lapsewise.quality.counters import row_counts
@@ -66,12 +67,20 @@ def _differences(table: Table, old: DataFrame, new: DataFrame) -> DataFrame:
         + (f" OR abs(before.{c} - after.{c}) <= {TOLERANCE})" if kind == "double" else ")")
         for c, kind in figures.items()
     )
-    before = old.select(F.struct(*key).alias("key"), F.struct(*figures).alias("before"))
-    after = new.select(F.struct(*key).alias("key"), F.struct(*figures).alias("after"))
-    compared = before.join(after, "key", "full").selectExpr(
+    size = new.count()
+    before, after = (
+        spread(rows.select(*key, *figures, F.lit(True).alias("_found")), size, *key).alias(side)
+        for side, rows in (("before", old), ("after", new))
+    )
+    # A primary key is never null, and only plain equality lets the join use the tasks as dealt.
+    equals = "=" if table.key else "<=>"
+    same_key = [F.expr(f"before.{c} {equals} after.{c}") for c in key]
+    either_key = ", ".join(f"coalesce(before.{c}, after.{c}) AS {c}" for c in key)
+    # Each task holds a bounded number of new rows, so they are looked up and nothing is sorted.
+    compared = before.join(after.hint("shuffle_hash"), same_key, "full").selectExpr(
         f"'{table.name}' AS table_name",
-        f"""CASE WHEN before IS NULL THEN 'added' WHEN after IS NULL THEN 'removed'
+        f"""CASE WHEN before._found IS NULL THEN 'added' WHEN after._found IS NULL THEN 'removed'
                  WHEN ({agree}) IS NOT TRUE THEN 'changed' END AS difference""",
-        "to_json(key) AS key",
+        f"to_json(struct({either_key})) AS key",
     )
     return compared.where("difference IS NOT NULL")
