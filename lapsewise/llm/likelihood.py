@@ -6,7 +6,8 @@ the scale are telling: jumbled or foreign words are hard to predict, and filler
 
 Every token of the corpus has its own probability. The network predicts the commonest directly, and
 the others as one class, within which each has the share of its count. Those counts grow with the
-corpus, so they stay in a table and are joined to the texts.
+corpus, so they stay in a table and are joined to the texts. Tasks look up a bounded number of the
+largest themselves, which spares the join its busiest keys.
 
 The vocabulary is counted over all documents, and all of them are trained on. Training goes in
 steps, each over its own part of the corpus. A step's texts are dealt into lanes of bounded size;
@@ -37,11 +38,14 @@ from lapsewise.llm.words import WORDS_AND_MARKS, Words
 
 _COPIES = "lane long, examples long, weights binary"
 _COPIES_PER_AVERAGE = 8
-_PREDICTIONS = "n_tokens long, predicted double, rare array<struct<token:long,times:long>>"
+_PREDICTIONS = (
+    "n_tokens long, predicted double, gain long, rare array<struct<token:long,times:long>>"
+)
 # A token that the corpus lacks is less likely than one that it has once.
 _UNSEEN_COUNT = 0.5
 # Whole numbers add up to the same sum in any order.
 _UNITS_PER_NAT = 1 << 24
+_MOST_GAINS_IN_TASKS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -89,17 +93,24 @@ class MaskedModel:
         hashes, lengths = _token_hashes(texts)
         return self._tokens(hashes), lengths
 
-    def predict(self, texts: pa.Array) -> pa.Array:
-        """Each text's log-likelihood if its ``rare`` tokens were all unseen, and those tokens."""
+    def predict(self, texts: pa.Array, gains: pd.Series) -> pa.Array:
+        """Each text's log-likelihood if its rare tokens were all unseen, and what corrects that.
+
+        Its ``gain`` is the sum of the ``gains`` of its tokens; those without one are in ``rare``.
+        """
         hashes, lengths = _token_hashes(texts)
         tokens, text_of = self._tokens(hashes), owners(lengths)
         line, places = self.network.lay_out(tokens, lengths)
         scores = self.network.log_probabilities(self.weights, line, places)
-        is_rare = tokens == 0
-        scores[is_rare] += math.log(_UNSEEN_COUNT / (self.rare_total + _UNSEEN_COUNT))
+        outside = np.flatnonzero(tokens == 0)
+        scores[outside] += math.log(_UNSEEN_COUNT / (self.rare_total + _UNSEEN_COUNT))
         totals = np.bincount(text_of, scores, len(texts)).astype(np.float64)
-        rare = _counts_per_text(hashes[is_rare], text_of[is_rare], len(texts))
-        return record_array(n_tokens=lengths, predicted=totals, rare=rare)
+        entries, gain = gains.index.get_indexer(hashes[outside]), np.zeros(len(texts), np.int64)
+        found = entries >= 0
+        np.add.at(gain, text_of[outside[found]], gains.to_numpy()[entries[found]])
+        rest = outside[~found]
+        rare = _counts_per_text(hashes[rest], text_of[rest], len(texts))
+        return record_array(n_tokens=lengths, predicted=totals, gain=gain, rare=rare)
 
     def _tokens(self, hashes: np.ndarray) -> np.ndarray:
         return (self.vocabulary.get_indexer(hashes) + 1).astype(np.uint16)
@@ -145,34 +156,47 @@ def score_documents(
     corpus lacks counts as half an occurrence.
     """
     spark = documents.sparkSession
-    shared = share(spark, replace(model, rare_counts=None))
-    predict = text_function(spark, lambda texts: shared.value.predict(texts), _PREDICTIONS)
+    in_tasks, in_table = _gains(model)
+    shared = share(spark, partial(replace(model, rare_counts=None).predict, gains=in_tasks))
+    predict = text_function(spark, lambda texts: shared.value(texts), _PREDICTIONS)
     text = F.col(text_column)
     with working_tables("masked-scores") as store:
         each = documents.select(text_digest(text).alias("digest"), predict(text).alias("record"))
-        predictions = store(each.select("digest", "record.*").dropDuplicates(["digest"]))
-        scores = keep(_scores(predictions, model.rare_counts), "masked-scores")
+        distinct = each.select("digest", "record.*").dropDuplicates(["digest"])
+        predictions = store(distinct.withColumn("number", F.monotonically_increasing_id()))
+        scores = keep(_scores(predictions, in_table), "masked-scores")
     shared.destroy()
 
     digest, score = spare_name(documents, "digest"), spare_name(documents, "score")
-    scored = documents.join(scores.toDF(digest, score), text_digest(text) == F.col(digest), "left")
+    # With the digest as a column, the text is hashed once and shuffled only if it is asked for.
+    keyed = documents.withColumn(digest, text_digest(text))
+    scored = keyed.join(scores.toDF(digest, score), digest, "left")
     return with_fields(scored, F.col(score)).drop(digest, score)
 
 
-def _scores(predictions: DataFrame, rare_counts: DataFrame) -> DataFrame:
+def _gains(model: MaskedModel) -> tuple[pd.Series, DataFrame]:
+    """The ``gain`` of each rare ``token`` over an unseen one: the largest, and all the others."""
+    gain = (F.log(F.col("count") / _UNSEEN_COUNT) * _UNITS_PER_NAT).cast("long").alias("gain")
+    # Fewer than n tokens can each have more than one n-th of the total.
+    is_large = F.col("count") > model.rare_total // _MOST_GAINS_IN_TASKS
+    large = model.rare_counts.where(is_large).select("token", gain).toArrow()
+    others = model.rare_counts.where(~is_large).select("token", gain)
+    return pd.Series(large["gain"].to_numpy(), large["token"].to_numpy()), others
+
+
+def _scores(predictions: DataFrame, gains: DataFrame) -> DataFrame:
     """Per ``digest``, the ``score`` in which each rare token has the share of its own count."""
-    gain = (F.log(F.col("count") / _UNSEEN_COUNT) * _UNITS_PER_NAT).cast("long")
-    gains = (
-        predictions.select("digest", F.inline("rare"))
+    joined = (
+        predictions.select("number", F.inline("rare"))
         # A table of counts is small as a file, but several times as large once it is broadcast.
-        .join(rare_counts.hint("merge"), "token")
-        .groupBy("digest")
-        .agg((F.sum(F.col("times") * gain) / _UNITS_PER_NAT).alias("gain"))
+        .join(gains.hint("merge"), "token")
+        .groupBy("number")
+        .agg(F.sum(F.col("times") * F.col("gain")).alias("joined"))
     )
-    total = F.col("predicted") + F.coalesce("gain", F.lit(0.0))
+    total = F.col("predicted") + (F.col("gain") + F.coalesce("joined", F.lit(0))) / _UNITS_PER_NAT
     perplexity = F.exp(F.try_divide(-total, "n_tokens"))
     score = F.struct("n_tokens", total.alias("log_likelihood"), perplexity.alias("perplexity"))
-    return predictions.join(gains, "digest", "left").select("digest", score.alias("score"))
+    return predictions.join(joined, "number", "left").select("digest", score.alias("score"))
 
 
 def _counts_per_text(hashes: np.ndarray, text_of: np.ndarray, texts: int) -> pa.Array:
@@ -192,8 +216,8 @@ def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counted = pc.value_counts(pa.array(_token_hashes(batch["text"])[0]))
-        yield pa.record_batch(counted.flatten(), ["token", "count"])
+        tokens, counts = np.unique(_token_hashes(batch["text"])[0], return_counts=True)
+        yield pa.record_batch({"token": tokens, "count": counts})
 
 
 def _untrained_model(

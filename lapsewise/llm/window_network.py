@@ -9,15 +9,20 @@ add up to 1, and one prediction costs about as many dot products as the text has
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from lapsewise.llm.arrays import offsets_of, ranges
+from lapsewise.llm.arrays import offsets_of, owners, ranges, run_offsets
 
 _EXAMPLES_PER_STEP = 512
-_PREDICTIONS_AT_ONCE = 4096
+_WINDOWS_AT_ONCE = 4096
+_PLACES_PER_BLOCK = 4 * _WINDOWS_AT_ONCE
+# The output weights of this many turns stay in the processor's cache.
+_TURNS_AT_ONCE = 8192
 
 
 @dataclass(frozen=True)
@@ -50,8 +55,13 @@ class CodeTree:
                 place = size + above[place][0]
             offsets.append(len(steps))
         nodes, turns = np.array(steps).T
-        as_floats = turns.astype(np.float32), np.array(log_odds, np.float32)
-        return cls(np.array(offsets), nodes.copy(), *as_floats)
+        compact = nodes.astype(np.min_scalar_type(size)), turns.astype(np.int8)
+        return cls(np.array(offsets), *compact, np.array(log_odds, np.float32))
+
+    def paths(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the path of each token begins, and its number of turns."""
+        firsts = self.offsets.take(tokens)
+        return firsts, self.offsets[1:].take(tokens) - firsts
 
 
 class Layers(NamedTuple):
@@ -62,15 +72,14 @@ class Layers(NamedTuple):
     output: np.ndarray
 
 
-class _Pass(NamedTuple):
-    inputs: np.ndarray
-    hidden: np.ndarray
+class _Examples(NamedTuple):
+    """What one step learns from: the windows, and the paths of their centres end to end."""
+
+    neighbours: np.ndarray
     path_offsets: np.ndarray
+    example_of: np.ndarray
     nodes: np.ndarray
     turns: np.ndarray
-    hidden_per_turn: np.ndarray
-    output_per_turn: np.ndarray
-    margins: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -114,11 +123,12 @@ class WindowNetwork:
     ) -> np.ndarray:
         """The log-probability of the token at each place, with that token masked."""
         layers, result = self.layers(weights), np.empty(len(places))
-        for first in range(0, len(places), _PREDICTIONS_AT_ONCE):
-            lot = slice(first, first + _PREDICTIONS_AT_ONCE)
-            done = self._forward(layers, self._neighbours(line, places[lot]), line[places[lot]])
-            inverse_odds = np.exp(-done.margins.clip(-30, 30)).astype(np.float64)
-            result[lot] = -np.log(np.multiply.reduceat(1 + inverse_odds, done.path_offsets))
+        for first in range(0, len(places), _PLACES_PER_BLOCK):
+            block = slice(first, first + _PLACES_PER_BLOCK)
+            neighbours, targets = self._windows(line, places[block])
+            lots = np.split(neighbours, range(_WINDOWS_AT_ONCE, len(targets), _WINDOWS_AT_ONCE))
+            hidden = np.concatenate([_activations(layers, lot)[1] for lot in lots])
+            result[block] = self._path_scores(layers.output, hidden, targets)
         return result
 
     def train(
@@ -128,19 +138,13 @@ class WindowNetwork:
         weights = weights.copy()
         layers = self.layers(weights)
         embeddings, hidden, output = (_Adagrad(layer, rate) for layer in layers)
-        for first in range(0, len(places), _EXAMPLES_PER_STEP):
-            lot = places[first : first + _EXAMPLES_PER_STEP]
-            neighbours = self._neighbours(line, lot)
-            done = self._forward(layers, neighbours, line[lot])
-            slopes = done.turns / (1 + np.exp(done.margins.clip(-30, 30)))
-            slopes = slopes.repeat(self.hidden_size).reshape(-1, self.hidden_size)
-            pulls = np.multiply(done.output_per_turn, slopes, out=done.output_per_turn)
-            hidden_slopes = np.add.reduceat(pulls, done.path_offsets) * (done.hidden > 0)
-            hidden_slopes[:, 0] = 0
-            input_slopes = hidden_slopes @ layers.hidden.T
-            output.climb_rows(done.nodes, np.multiply(done.hidden_per_turn, slopes, out=slopes))
-            hidden.climb(done.inputs.T @ hidden_slopes)
-            embeddings.climb_rows(neighbours.ravel(), input_slopes.reshape(-1, self.embedding_size))
+        for examples in self._steps(line, places):
+            inputs, units = _activations(layers, examples.neighbours)
+            hidden_slopes, output_slopes = _slopes(layers.output, units, examples)
+            output.climb_rows(examples.nodes, output_slopes)
+            input_slopes = (hidden_slopes @ layers.hidden.T).reshape(-1, self.embedding_size)
+            hidden.climb(inputs.T @ hidden_slopes)
+            embeddings.climb_rows(examples.neighbours.ravel(), input_slopes)
         return weights
 
     def _shapes(self) -> list[tuple[int, int]]:
@@ -150,22 +154,85 @@ class WindowNetwork:
             (self.edge - 1, self.hidden_size),
         ]
 
-    def _neighbours(self, line: np.ndarray, places: np.ndarray) -> np.ndarray:
-        around = np.array([*range(-self.reach, 0), *range(1, self.reach + 1)])
-        return line.take(around[:, None] + places).T.astype(np.intp, order="C")
+    def _windows(self, line: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The neighbours and the token at each place. A window is fetched in one piece."""
+        width = 2 * self.reach + 1
+        whole = _whole_rows(np.lib.stride_tricks.sliding_window_view(line, width))
+        windows = whole[places - self.reach].view(line.dtype).reshape(-1, width)
+        around = [*range(self.reach), *range(self.reach + 1, width)]
+        return windows.take(around, axis=1), windows[:, self.reach].astype(np.intp)
 
-    def _forward(self, layers: Layers, neighbours: np.ndarray, targets: np.ndarray) -> _Pass:
-        inputs = layers.embeddings.take(neighbours, axis=0).reshape(len(targets), -1)
-        hidden = np.maximum(inputs @ layers.hidden, 0)
-        # A constant unit, whose output weights are the nodes' biases.
-        hidden[:, 0] = 1
-        firsts = self.tree.offsets[targets]
-        lengths = self.tree.offsets[targets + 1] - firsts
-        steps = ranges(firsts, lengths)
-        nodes, turns = self.tree.nodes[steps], self.tree.turns[steps]
-        per_turn = np.repeat(hidden, lengths, axis=0), layers.output.take(nodes, axis=0)
-        margins = np.einsum("ij,ij->i", *per_turn) * turns
-        return _Pass(inputs, hidden, offsets_of(lengths)[:-1], nodes, turns, *per_turn, margins)
+    def _path_scores(
+        self, output: np.ndarray, hidden: np.ndarray, targets: np.ndarray
+    ) -> np.ndarray:
+        """Paths of one length form a rectangle, whose rows all meet the same hidden units."""
+        firsts, lengths = self.tree.paths(targets)
+        order, scores = lengths.astype(np.uint16).argsort(kind="stable"), np.empty(len(targets))
+        for start, end in pairwise(run_offsets(lengths[order])):
+            levels = np.arange(lengths[order[start]])[:, None]
+            at_once = _TURNS_AT_ONCE // len(levels) + 1
+            for first in range(start, end, at_once):
+                lot = order[first : min(first + at_once, end)]
+                steps = firsts[lot] + levels
+                outputs = _pick(output, _pick(self.tree.nodes, steps))
+                margins = _margins(_pick(hidden, lot), outputs, _pick(self.tree.turns, steps))
+                scores[lot] = -np.log((1 + np.exp(-margins).astype(np.float64)).prod(axis=0))
+        return scores
+
+    def _steps(self, line: np.ndarray, places: np.ndarray) -> Iterator[_Examples]:
+        """Windows and paths do not depend on the weights, so many steps share one lookup."""
+        for first in range(0, len(places), _PLACES_PER_BLOCK):
+            neighbours, targets = self._windows(line, places[first : first + _PLACES_PER_BLOCK])
+            firsts, lengths = self.tree.paths(targets)
+            offsets, steps = offsets_of(lengths), ranges(firsts, lengths)
+            nodes, turns = _pick(self.tree.nodes, steps), _pick(self.tree.turns, steps)
+            for start, end in pairwise([*range(0, len(targets), _EXAMPLES_PER_STEP), len(targets)]):
+                paths = slice(offsets[start], offsets[end])
+                yield _Examples(
+                    neighbours[start:end].astype(np.intp),
+                    offsets[start:end] - offsets[start],
+                    owners(lengths[start:end]),
+                    nodes[paths].astype(np.intp),
+                    turns[paths].astype(np.float32),
+                )
+
+
+def _activations(layers: Layers, neighbours: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The inputs and the hidden units of each window."""
+    inputs = _pick(layers.embeddings, neighbours).reshape(len(neighbours), -1)
+    hidden = np.maximum(inputs @ layers.hidden, 0)
+    # A constant unit, whose output weights are the nodes' biases.
+    hidden[:, 0] = 1
+    return inputs, hidden
+
+
+def _margins(hidden: np.ndarray, outputs: np.ndarray, turns: np.ndarray) -> np.ndarray:
+    """The log-odds of each turn taken."""
+    return (np.einsum("...j,...j->...", hidden, outputs) * turns).clip(-30, 30)
+
+
+def _slopes(
+    output: np.ndarray, hidden: np.ndarray, examples: _Examples
+) -> tuple[np.ndarray, np.ndarray]:
+    """The log-likelihood's slopes in each window's hidden units and each turn's output weights."""
+    units, outputs = _pick(hidden, examples.example_of), _pick(output, examples.nodes)
+    odds = np.exp(_margins(units, outputs, examples.turns))
+    slopes = (examples.turns / (1 + odds)).repeat(hidden.shape[1]).reshape(units.shape)
+    outputs *= slopes
+    units *= slopes
+    hidden_slopes = np.zeros_like(hidden)
+    np.add.reduceat(outputs[:, 1:], examples.path_offsets, out=hidden_slopes[:, 1:])
+    return hidden_slopes * (hidden > 0), units
+
+
+def _pick(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """``table[rows]`` for rows that are known to exist, without the cost of checking them."""
+    return table.take(rows, axis=0, mode="clip")
+
+
+def _whole_rows(table: np.ndarray) -> np.ndarray:
+    """A view in which each row is one element."""
+    return table.view((np.void, table.shape[1] * table.itemsize))[:, 0]
 
 
 class _Adagrad:
@@ -174,35 +241,42 @@ class _Adagrad:
     def __init__(self, layer: np.ndarray, rate: float):
         self._layer, self._rate = layer, rate
         self._squares = np.full(len(layer), 1.0)
-        self._slots = np.zeros(len(layer), np.intp)
+        self._slots = np.zeros(len(layer), np.int32)
         width = layer.shape[1]
         # Indexing costs more than adding, so two floats go as one complex number where they can.
         self._unit, self._units = (np.float64, width) if width % 2 else (np.complex128, width // 2)
         self._cells = np.empty((0, self._units), np.intp)
-        self._whole_row = np.dtype((np.void, width * layer.itemsize))
+        self._rows = _whole_rows(layer)
 
     def climb(self, gradient: np.ndarray) -> None:
         self._layer += self._step(slice(None), gradient.astype(np.float64))
 
     def climb_rows(self, rows: np.ndarray, slopes: np.ndarray) -> None:
-        order = np.arange(len(rows))
+        touched, gradient = self._gradient(rows, slopes)
+        moved = self._step(touched, gradient)
+        moved += _pick(self._layer, touched).astype(np.float64)
+        self._rows.put(touched, moved.astype(self._layer.dtype).view(self._rows.dtype))
+
+    def _gradient(self, rows: np.ndarray, slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct rows, and the sum of the slopes of each."""
+        order = np.arange(len(rows), dtype=np.int32)
         self._slots[rows[::-1].copy()] = order[::-1].copy()
-        is_first = self._slots[rows] == order
+        is_first = _pick(self._slots, rows) == order
         (firsts,), (repeats,) = is_first.nonzero(), (~is_first).nonzero()
-        touched, gradient = rows[firsts], slopes.take(firsts, axis=0).astype(np.float64)
+        touched, gradient = _pick(rows, firsts), _pick(slopes, firsts).astype(np.float64)
         self._slots[touched] = order[: len(touched)]
-        self._add(gradient, self._slots[rows[repeats]], slopes.take(repeats, axis=0))
-        moved = self._layer.take(touched, axis=0)
-        moved += self._step(touched, gradient)
-        self._layer.ravel().view(self._whole_row).put(touched, moved.ravel().view(self._whole_row))
+        self._add(gradient, _pick(self._slots, _pick(rows, repeats)), _pick(slopes, repeats))
+        return touched, gradient
 
     def _add(self, gradient: np.ndarray, slots: np.ndarray, slopes: np.ndarray) -> None:
         if len(gradient) > len(self._cells):
             self._cells = np.arange(2 * len(gradient) * self._units).reshape(-1, self._units)
-        cells, values = self._cells.take(slots, axis=0), slopes.astype(np.float64)
+        cells, values = _pick(self._cells, slots), slopes.astype(np.float64)
         np.add.at(gradient.ravel().view(self._unit), cells.ravel(), values.ravel().view(self._unit))
 
     def _step(self, rows: np.ndarray | slice, gradient: np.ndarray) -> np.ndarray:
+        """Scale ``gradient`` to the step of its rows, in place."""
         mean_squares = np.einsum("ij,ij->i", gradient, gradient) / gradient.shape[1]
         self._squares[rows] = squares = self._squares[rows] + mean_squares
-        return np.einsum("ij,i->ij", gradient, self._rate / np.sqrt(squares))
+        gradient *= (self._rate / np.sqrt(squares))[:, None]
+        return gradient

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
+from contextlib import redirect_stdout
+from io import StringIO
 from random import Random
 
 import numpy as np
 import pytest
 
-from lapsewise.llm import jobs
+from lapsewise.llm import jobs, likelihood, window_network
 from lapsewise.llm.inputs import read_table
 from lapsewise.llm.likelihood import Training, score_documents, train_model
 from lapsewise.llm.window_network import CodeTree, WindowNetwork, _Adagrad
@@ -103,6 +106,27 @@ def test_a_step_equals_one_worked_out_turn_by_turn(size, embedding_size, hidden_
         assert after == pytest.approx(before + step, abs=1e-5)
 
 
+def test_steps_share_a_lookup_of_paths_and_no_bit_changes(monkeypatch):
+    network = WindowNetwork(CodeTree.huffman(1000 // np.arange(1, 301)), 2, 4, 8)
+    tokens = np.random.default_rng(0).integers(300, size=20_000)
+    line, places = network.lay_out(tokens, np.array([1, 0, 19_999]))
+    lookups, ranges = [], window_network.ranges
+
+    def watch(firsts, lengths):
+        lookups.append(len(firsts))
+        return ranges(firsts, lengths)
+
+    monkeypatch.setattr(window_network, "ranges", watch)
+    weights = network.train(network.initial_weights(0), line, places, 0.1)
+    assert sum(lookups) == 20_000 and len(lookups) == 2
+    scores = network.log_probabilities(weights, line, places)
+
+    monkeypatch.setattr(window_network, "_PLACES_PER_BLOCK", window_network._EXAMPLES_PER_STEP)
+    monkeypatch.setattr(window_network, "_TURNS_AT_ONCE", 30)
+    assert np.array_equal(network.train(network.initial_weights(0), line, places, 0.1), weights)
+    assert network.log_probabilities(weights, line, places) == pytest.approx(scores, abs=1e-5)
+
+
 def test_held_out_text_beats_the_same_words_jumbled_and_unknown_ones(spark, model):
     random = Random(1)
     held_out = walks(random, 10)
@@ -129,6 +153,35 @@ def test_rare_tokens_divide_their_class_by_their_counts(spark):
     assert (junk / real) ** 4 == pytest.approx(8 * 8 * 2, rel=1e-5)
 
 
+def test_only_the_rarest_tokens_are_joined_and_no_score_changes(spark, monkeypatch):
+    # Made up for the test: 14 occurrences of rare words, and one word that the corpus lacks.
+    texts = ["the " * 50, "ash " * 9, "oak " * 4, "yew"]
+    model = train_model(corpus(spark, enumerate(texts)), Training(vocabulary_size=1, steps=1))
+    probes = corpus(spark, enumerate(["ash oak the oak yew ash zzqx", "the", None]))
+    joined, scores, results = [], likelihood._scores, []
+
+    def watch(predictions, gains):
+        joined.append(sum(len(row.rare) for row in predictions.collect()))
+        return scores(predictions, gains)
+
+    monkeypatch.setattr(likelihood, "_scores", watch)
+    for most in (1, 2, 4, 15):
+        monkeypatch.setattr(likelihood, "_MOST_GAINS_IN_TASKS", most)
+        results.append(score_documents(probes, model).orderBy("doc_id").collect())
+    assert joined == [4, 3, 2, 1]
+    assert results == [results[0]] * 4
+
+
+def test_texts_are_not_shuffled_to_meet_their_scores(spark, model, tmp_path):
+    corpus(spark, [(1, "w1 w2"), (2, "w3")]).write.parquet(str(tmp_path / "texts"))
+    documents = spark.read.parquet(str(tmp_path / "texts")).hint("merge")
+    scored = score_documents(documents, model).select("doc_id", "perplexity")
+    with redirect_stdout(StringIO()) as plan:
+        scored.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan.getvalue())
+    assert shuffled and not any("text#" in columns for columns in shuffled)
+
+
 def test_every_token_is_a_training_target_by_default(spark):
     # Each word stands once, beside one other, so its embedding moves only if that one is a target.
     texts = [f"a{number} b{number}" for number in range(200)]
